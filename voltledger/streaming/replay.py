@@ -1,0 +1,20 @@
+"""Feeding recorded rows to a continuous job, to build up its tables from history."""
+
+from pyspark.sql import DataFrame
+
+from voltledger.storage.folders import literal_path
+
+N_BATCHES = 3
+
+
+def replay(rows: DataFrame, arrival: str, folder: str, n_batches: int = N_BATCHES) -> DataFrame:
+    """Write ``rows`` to a new ``folder`` and read it as a stream of about ``n_batches`` batches.
+
+    Files hold consecutive ranges of the ``arrival`` column, and a batch has one file per core.
+    """
+    spark = rows.sparkSession
+    files_per_batch = spark.sparkContext.defaultParallelism
+    rows.repartitionByRange(n_batches * files_per_batch, arrival).write.parquet(folder)
+    n_files = len(spark.read.schema(rows.schema).parquet(literal_path(folder)).inputFiles())
+    reader = spark.readStream.schema(rows.schema)
+    return reader.option("maxFilesPerTrigger", -(-n_files // n_batches) or 1).parquet(folder)
