@@ -23,9 +23,8 @@ from voltledger.schema import FACT_KEY, INDICATOR_COLUMNS, SERIES_KEY
 from voltledger.scratch import materialize
 
 STANDARD_PERCENTILES = (5, 25, 50, 75, 95, 99)
-# Sketches misplace a value by at most 1/2000 of the rows. A summary of 200 quantiles adds at
-# most half a step, so an estimated percentile is within 0.3 points of the exact one.
-SKETCH_ACCURACY = 2_000
+# Half a step between quantiles is 0.25 points and Spark's sketch adds about 0.02, so an estimated
+# percentile is within 0.3 points of the exact one.
 SUMMARY_POINTS = 200
 
 
@@ -78,7 +77,7 @@ def summarize_histories(facts: DataFrame, points: int = SUMMARY_POINTS) -> DataF
         lambda value: {
             "available": is_available(value),
             "n_history": F.count("*"),
-            "quantiles": F.percentile_approx(value, grid, SKETCH_ACCURACY),
+            "quantiles": F.percentile_approx(value, grid),
         },
     )
     return summaries.where("available").drop("available")
@@ -111,7 +110,7 @@ def indicator_quantiles(
     sketches = per_indicator(
         lambda value: {
             "n_rows": F.count(value),
-            "estimates": F.percentile_approx(value, shares, SKETCH_ACCURACY),
+            "estimates": F.percentile_approx(value, shares),
         }
     )
     scope = F.when(F.grouping("distributor") == 1, "all").otherwise("distributor")

@@ -12,6 +12,8 @@ A passage has ``file_name``, the file's ``header`` fields and ``widest`` row, a
 ``lines``, and the number of ``rows_before`` them.
 """
 
+import codecs
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN")
 SKIPPED = ("empty", "malformed")
 
 _LINE_END = r"\r?(?:\n|\z)"
+_BYTE_ORDER_MARK = codecs.BOM_UTF8.decode(ENCODING)
 
 
 def is_accepted(file_name: Column) -> Column:
@@ -46,32 +49,16 @@ def passages_of_files(files: DataFrame) -> DataFrame:
 
 
 def passages_of_lines(scan: DataFrame) -> DataFrame:
-    """One passage per non-empty line of a text scan: ``file_name``, ``split_start``, ``raw_line``."""
+    """One passage per non-empty ``raw_line`` of a ``file_name``, ``file_size`` and ``split_start``."""
     line = F.regexp_replace(F.decode("raw_line", ENCODING), r"\r\z", "")
     lines = materialize(
-        scan.select("file_name", "split_start", line.alias("line"))
-        .where(F.col("line") != "")
-        .withColumn("serial", F.monotonically_increasing_id())
-    )
-    in_order = Window.partitionBy("file_name").orderBy("split_start")
-    splits = (
-        lines.groupBy("file_name", "split_start")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.min("serial").alias("first"),
-            F.min_by("line", "serial").alias("first_line"),
-            F.max(_width(F.col("line"))).alias("widest"),
-        )
-        .select(
-            "file_name",
-            "split_start",
-            _header_fields(F.first("first_line").over(in_order)).alias("header"),
-            F.max("widest").over(Window.partitionBy("file_name")).alias("widest"),
-            (F.sum("n_lines").over(in_order) - F.col("n_lines") - F.col("first")).alias("shift"),
-        )
+        scan.withColumns({"line": line, "n_bytes": F.length("raw_line") + 1})
+        .withColumn("serial", F.when(F.col("line") != "", F.monotonically_increasing_id()))
+        .drop("raw_line")
     )
     row_no = F.col("serial") + F.col("shift")
-    return join_lookup(lines, splits, ["file_name", "split_start"]).select(
+    filled = lines.where(F.col("serial").isNotNull())
+    return join_lookup(filled, _summarize_splits(lines), ["file_name", "split_start"]).select(
         "file_name",
         "header",
         "widest",
@@ -127,6 +114,32 @@ def file_report(listing: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
+def _summarize_splits(lines: DataFrame) -> DataFrame:
+    """Per split: its file's header and widest row, and the ``shift`` from serial to row number."""
+    file = Window.partitionBy("file_name")
+    so_far = file.orderBy("split_start")
+    # The text reader swallows a leading byte order mark, which shows as bytes gone missing.
+    lost_mark = F.when(F.col("file_size") > F.sum("n_bytes").over(file), _BYTE_ORDER_MARK)
+    header_line = F.concat_ws("", lost_mark, F.first("first_line", ignorenulls=True).over(so_far))
+    return (
+        lines.groupBy("file_name", "file_size", "split_start")
+        .agg(
+            F.sum("n_bytes").alias("n_bytes"),
+            F.count("serial").alias("n_lines"),
+            F.min("serial").alias("first"),
+            F.min_by("line", "serial").alias("first_line"),
+            F.max(_width(F.col("line"))).alias("widest"),
+        )
+        .select(
+            "file_name",
+            "split_start",
+            _header_fields(header_line).alias("header"),
+            F.max("widest").over(file).alias("widest"),
+            (F.sum("n_lines").over(so_far) - F.col("n_lines") - F.col("first")).alias("shift"),
+        )
+    )
+
+
 def _once(costly: Column) -> Column:
     """The value as a one-row generator, which the optimizer does not copy into later filters."""
     return F.explode(F.array(costly))

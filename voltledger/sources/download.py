@@ -50,6 +50,9 @@ class Paging:
     max_connections: int = 16
 
 
+DEFAULT_PAGING = Paging()
+
+
 @dataclass(frozen=True)
 class HttpFetch:
     """Requests a page by GET, with ``resource_id``, ``limit`` and ``offset`` as parameters."""
@@ -69,7 +72,9 @@ class HttpFetch:
             return None, None
 
 
-def download_pages(resources: DataFrame, fetch: Fetch, paging: Paging = Paging()) -> DataFrame:
+def download_pages(
+    resources: DataFrame, fetch: Fetch, paging: Paging = DEFAULT_PAGING
+) -> DataFrame:
     """Fetch each ``resource_id`` from its ``next_offset`` on, and return one row per attempt.
 
     A page that keeps failing stops its own resource only, and shows as a gap in the feed report.

@@ -72,6 +72,7 @@ class Inbox:
                 text = self.spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True)
             lines = text.where(accepted & ~is_small).select(
                 name.alias("file_name"),
+                "_metadata.file_size",
                 F.col("_metadata.file_block_start").alias("split_start"),
                 F.col("value").cast("binary").alias("raw_line"),
             )
