@@ -1,4 +1,4 @@
-"""Extracts made up for the tests, full of hot keys, ties, odd names and deliberately broken text."""
+"""Extracts made up for the tests: hot keys, ties, odd names and deliberately broken text."""
 
 import json
 import random
@@ -23,6 +23,7 @@ DISTRIBUTORS = [
 # UTF-16 and code point order disagree about these two.
 WIDE_NAMES = ["\N{FULLWIDTH LATIN CAPITAL LETTER Z}", "\N{ELECTRIC PLUG}"]
 SET_NAMES = ["Centro", " centro\t", "São José", "", 'Linha "B"; ramal', "#1, sul\\", "NA"]
+OTHER_YEARS = ["2024", "2020.0", " 2020", "2020.5", "2020,0", "s/d", None]
 VALUES = ["1,5", "1.50", ",25", "0", "2", " 3,75 ", "1e1", "7,5E-01"]
 BAD_VALUES = ["1.234,5", "NaN", "inf", "2d", "1e999", "", "-", None]
 
@@ -59,7 +60,8 @@ def _facts(rng: random.Random) -> list[dict]:
             if rng.random() < 0.05:
                 name = rng.choice([*SET_NAMES, *WIDE_NAMES, "two\nlines", "cr\r\nlf", '""'])
             month = index % 12 + 1
-            figures = _figures(rng, month) if flat is None else dict.fromkeys(INDICATOR_COLUMNS, flat)
+            constant = dict.fromkeys(INDICATOR_COLUMNS, flat)
+            figures = _figures(rng, month) if flat is None else constant
             identity = {"distributor": owner, "tax_id": f"0{len(owner)}", "set_name": name}
             rows.append(fact(str(number), 2019 + index // 12, month, **identity, **figures))
     rows += [
@@ -108,7 +110,7 @@ def _fields(rng: random.Random, publishable: bool) -> list[str | None]:
         ["0111"] * 8 + ["111", "222", None],
         ["1"] * 6 + ["01", " 1\xa0", "2", "3", " ", None],
         SET_NAMES * 3 + [None],
-        ["2020"] * 12 + ["2024", "2020.0", " 2020", "2020.5", "2020,0", "s/d", None, *invalid_years],
+        ["2020"] * 12 + OTHER_YEARS + invalid_years,
         ["1", "2"] * 8 + ["01", "2.0", "0", "13", "jan", "99999999999", None],
         ["DEC", "FEC"] * 6 + ["DIC", "dec", "FEC ", "QtdUC", "a.b`c", None],
         VALUES * 4 + BAD_VALUES + negatives * 2,
@@ -156,7 +158,8 @@ def _files(rng: random.Random) -> list[dict]:
     files["utf8.csv"] = content(30, usual).encode("utf-8")
     files["utf8_marked.csv"] = content(5, usual).encode("utf-8-sig")
     return [
-        {"file_name": name, "modified_at": day(0), "file_bytes": data} for name, data in files.items()
+        {"file_name": name, "modified_at": day(0), "file_bytes": data}
+        for name, data in files.items()
     ]
 
 

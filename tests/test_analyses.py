@@ -4,8 +4,8 @@ from datetime import date
 
 import pytest
 
-from tests.support import day, fact, frame, history, rows_of
-from voltledger.operators import anomalies, choices, kpis, percentiles, rankings, series
+from tests.support import day, fact, frame, history, rows_of, staged
+from voltledger.operators import anomalies, choices, kpis, percentiles, rankings, revisions, series
 from voltledger.operators.coverage import reporting_gaps
 from voltledger.operators.identity import distributor_lineage
 from voltledger.operators.indicators import available_indicators
@@ -98,6 +98,20 @@ def test_later_months_never_change_an_anomaly_against_the_past(facts_of):
     assert late[:-1] == early
 
 
+def test_a_lasting_change_is_a_level_shift_and_a_spike_is_not(facts_of):
+    rows = history([1, 2] * 8 + [6, 7] * 7) + history([1] * 15 + [50] + [1] * 15, set_id="spike")
+    rows += history([3] * 30, set_id="flat")
+    (shift,) = anomalies.level_shifts(facts_of(rows)).collect()
+    assert shift[2:6] == ("1", date(2011, 5, 1), 1.5, pytest.approx(6.5))
+
+
+def test_earlier_figures_can_be_reproduced(spark, facts_of):
+    rows = [staged(1, 10, dec=1.0), staged(2, 20, dec=5.0), staged(3, 20, set_id="2", dec=7.0)]
+    versions = revisions.revision_history(facts_of([fact()]), frame(spark, "staged_months", rows))
+    assert rows_of(revisions.as_of(versions, day(19)), "version_no", "ind_dec") == [(1, 1)]
+    assert rows_of(revisions.as_of(versions, day(20)), "version_no", "ind_dec") == [(1, 7), (2, 5)]
+
+
 def test_gaps_take_the_mean_of_the_monthly_means(facts_of):
     rows = history([1, 2, None, None, 6]) + history([1], set_id="2") + [fact(month=13, dec=99.0)]
     found = rows_of(series.monthly_series(facts_of(rows)), "month_start", "n_rows", "value")
@@ -112,7 +126,8 @@ def test_eligibility_counts_the_span_and_not_the_observations(facts_of):
 
 def test_a_line_plus_a_yearly_pattern_leaves_no_remainder(facts_of):
     facts = facts_of(history(100 + 2 * t + 12 * (t % 12 == 6) for t in range(30)))
-    parts = series.seasonal_decomposition(series.monthly_series(facts)).sort("month_start").collect()
+    decomposed = series.seasonal_decomposition(series.monthly_series(facts))
+    parts = decomposed.sort("month_start").collect()
     assert [row.remainder for row in parts] == [None] * 6 + [0.0] * 18 + [None] * 6
     assert [row.seasonal for row in parts[:12]] == pytest.approx([-1] * 6 + [11] + [-1] * 5)
 

@@ -11,7 +11,8 @@ from voltledger.settings import Settings, read_settings
 
 @pytest.fixture
 def settings_file(tmp_path) -> Path:
-    folders = "\n".join(f'{n} = "{tmp_path / n}"' for n in ("inbox", "table", "findings", "reports"))
+    names = ("inbox", "table", "findings", "reports")
+    folders = "\n".join(f'{name} = "{tmp_path / name}"' for name in names)
     path = tmp_path / "settings.toml"
     path.write_text(f"[paths]\n{folders}\n[rules]\nyear_range = [2000, 2030]\n")
     return path
@@ -62,8 +63,10 @@ def test_an_unreachable_feed_fails_the_load(command, settings_file, tmp_path):
 def test_the_inbox_can_be_inspected_and_watched(command, tmp_path):
     deliver(tmp_path, "a.csv", "A;1;1;N;2020;1;DEC;2")
     deliver(tmp_path, "b.txt")
-    assert [row[:2] for row in command("inbox-report")[1]] == [["b.txt", "ignored"], ["a.csv", "read"]]
-    assert command("watch", str(tmp_path / "job"))[1] == [["A", "2020", "1", "DEC", "1", "1", "2.0"]]
+    _, files = command("inbox-report")
+    assert [row[:2] for row in files] == [["b.txt", "ignored"], ["a.csv", "read"]]
+    _, totals = command("watch", str(tmp_path / "job"))
+    assert totals == [["A", "2020", "1", "DEC", "1", "1", "2.0"]]
 
 
 def test_a_ready_made_query_runs_by_name(command, sample_dir):

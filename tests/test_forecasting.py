@@ -11,6 +11,7 @@ from voltledger.forecasting import evaluation, forecasts, sarima, selection
 from voltledger.operators.series import monthly_series
 from voltledger.plans import deliveries_sql, histories_sql
 from voltledger.plans import forecasts as plans
+from voltledger.sources.extracts import read_extract
 
 SERIES = ["distributor", "indicator"]
 INTERVAL = list(forecasts.INTERVAL_COLUMNS)
@@ -28,7 +29,8 @@ def plain_css(y, phi, theta, seasonal_phi, seasonal_theta) -> float:
 
 def seasonal_line(n_months: int, noise: float = 0.0, seed: int = 0) -> np.ndarray:
     t = np.arange(n_months)
-    return 100 + 2.1 * t + 10 * (t % 12 == 6) + np.random.default_rng(seed).normal(0, noise, n_months)
+    scatter = np.random.default_rng(seed).normal(0, noise, n_months)
+    return 100 + 2.1 * t + 10 * (t % 12 == 6) + scatter
 
 
 def assert_sound_forecasts(found: pd.DataFrame, keys: list[str]) -> None:
@@ -76,7 +78,8 @@ def test_a_line_plus_a_yearly_pattern_continues_exactly(series_of, n_months):
 def test_zero_coefficients_give_a_random_walk_on_last_year(series_of):
     y = seasonal_line(40, noise=3)
     zeros = dict.fromkeys(sarima.COEFFICIENTS, 0)
-    found = forecasts.forecast_with_coefficients(series_of(history(y)), zeros).sort("step").toPandas()
+    forecast = forecasts.forecast_with_coefficients(series_of(history(y)), zeros)
+    found = forecast.sort("step").toPandas()
     np.testing.assert_allclose(found.forecast, y[-12:] + y[-1] - y[-13])
     variance = plain_css(y, 0, 0, 0, 0) / 27 * np.arange(1, 13)
     np.testing.assert_allclose(found.upper_bound - found.forecast, 1.959964 * np.sqrt(variance))
@@ -119,6 +122,39 @@ def test_every_distributor_series_is_forecast(spark, sample_dir, sample_series):
         assert (row.status == "too_short") == (len(months) < 24)
 
 
+def test_forecasts_do_not_depend_on_how_the_facts_are_partitioned(spark, sample_dir):
+    facts = read_extract(spark, sample_dir, "set_months")
+    as_stored, shuffled = (
+        forecasts.forecast_series(monthly_series(rows)).sort(*SERIES, "step").toPandas()
+        for rows in (facts, facts.repartition(7))
+    )
+    pd.testing.assert_frame_equal(as_stored, shuffled, rtol=1e-7)
+
+
+def test_the_time_line_runs_from_the_history_into_the_forecast(spark, sample_dir, sample_series):
+    found = plans.history_and_forecast(spark, sample_dir).sort("month_start").toPandas()
+    assert found.lower_bound.notna().equals(found.kind == "forecast")
+    assert found.groupby(SERIES).ngroups == len(sample_series)
+    for key, line in found.groupby(SERIES):
+        months = sample_series[key]
+        kinds = ["observed" if n_rows else "filled" for n_rows in months.n_rows]
+        assert line.kind.tolist() == kinds + ["forecast"] * 12 * (len(months) >= 24)
+        np.testing.assert_allclose(line.value[: len(months)], months.value)
+
+
+def test_renewed_forecasts_start_after_the_newest_delivery(spark, sample_dir, sample_series):
+    found = plans.renewed_forecasts(spark, sample_dir).toPandas()
+    assert_sound_forecasts(found, SERIES)
+    assert len(found) == 12 * sum(len(months) >= 24 for months in sample_series.values())
+    following = duckdb_over(sample_dir).sql(
+        f"""SELECT distributor, (max(make_date(ref_year, ref_month, 1)) + INTERVAL 1 MONTH)::DATE
+        FROM ({deliveries_sql.UPSERT_STAGED_MONTHS})
+        WHERE ref_month BETWEEN 1 AND 12 GROUP BY ALL"""
+    )
+    first = found[found.step == 1]
+    assert set(zip(first.distributor, first.month_start)) <= set(following.fetchall())
+
+
 def test_every_set_is_forecast_within_reason(spark, sample_dir):
     keys = [*SERIES, "set_id"]
     found = plans.set_forecasts(spark, sample_dir).toPandas()
@@ -194,7 +230,8 @@ def test_breaches_use_the_monthly_forecast_and_the_latest_deliveries(spark, samp
     )
     expected = {row[:2]: row[2:] for row in delivered.fetchall()}
     for month, row in found.xs("FEC", level="indicator").iterrows():
-        assert (row.n_rows, row.actual) == pytest.approx(expected.get(month, (0, np.nan)), nan_ok=True)
+        n_rows, actual = expected.get(month, (0, np.nan))
+        assert (row.n_rows, row.actual) == (n_rows, pytest.approx(actual, nan_ok=True))
 
 
 def test_orders_follow_the_nature_of_each_series(series_of):

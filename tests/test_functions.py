@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from voltledger.functions.dates import first_day, month_number, month_start, utc_date
 from voltledger.functions.numbers import parse_decimal_comma, parse_int
-from voltledger.functions.text import clean_text, percent_decode, split_fields, unquote
+from voltledger.functions.text import clean_text, count_fields, percent_decode, split_fields
 from voltledger.session import session_settings
 
 
@@ -25,8 +25,8 @@ def evaluate(spark):
 
 def test_decimal_commas_parse_and_everything_else_is_null(evaluate):
     numbers = {"1,5": 1.5, ",5": 0.5, "5,": 5.0, "1e3": 1e3, " -3,0 ": -3.0, "+1.50E+01": 15.0}
-    junk = ["1.234,56", "", ",", "abc", "1d", "1f", "NaN", "inf", "1e999", "0x1p3", "1\n", "1 2", None]
-    junk.append("\N{ARABIC-INDIC DIGIT THREE}")
+    junk = ["1.234,56", "", ",", "abc", "1d", "1f", "NaN", "inf", "1e999", "0x1p3", "1\n", "1 2"]
+    junk += ["\N{ARABIC-INDIC DIGIT THREE}", None]
     assert evaluate(parse_decimal_comma, [*numbers, *junk]) == {**numbers, **dict.fromkeys(junk)}
 
 
@@ -50,7 +50,8 @@ def test_fields_split_as_the_standard_csv_parser_splits_them(evaluate):
     lines.add('"' + 'long ""name""; ' * 20_000 + '";2')
     csv.field_size_limit(2**20)
     expected = {line: next(csv.reader([line], delimiter=";")) for line in lines}
-    assert evaluate(lambda line: F.transform(split_fields(line), unquote), lines) == expected
+    assert evaluate(split_fields, lines) == expected
+    assert evaluate(count_fields, lines) == {line: len(expected[line]) for line in lines}
 
 
 def test_percent_decoding_keeps_plus_signs(evaluate):
@@ -58,7 +59,8 @@ def test_percent_decoding_keeps_plus_signs(evaluate):
 
 
 def test_only_real_months_have_a_start(spark):
-    months = spark.createDataFrame([(2020, m) for m in (0, 1, 12, 13)], "ref_year int, ref_month int")
+    rows = [(2020, month) for month in (0, 1, 12, 13)]
+    months = spark.createDataFrame(rows, "ref_year int, ref_month int")
     found = months.select(month_start(), first_day(month_number())).collect()
     expected = [None, date(2020, 1, 1), date(2020, 12, 1), None]
     assert [tuple(row) for row in found] == [(start, start) for start in expected]

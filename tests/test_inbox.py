@@ -30,7 +30,8 @@ def test_columns_are_matched_by_each_file_s_own_header(inbox_of, findings, eithe
             "b.csv": '\r\n"AnoIndice";SigAgente;SigAgente;numcnpj\r\n2021;first;second;1\r\n',
         }
     )
-    assert rows_of(inbox.read(findings), "file_name", "row_no", "sigagente", "anoindice", "numcnpj") == [
+    rows = inbox.read(findings)
+    assert rows_of(rows, "file_name", "row_no", "sigagente", "anoindice", "numcnpj") == [
         ("a %41.csv", 1, " São ", "2020", None),
         ("a %41.csv", 2, 'x;"y"', None, None),
         ("a %41.csv", 3, "short", None, None),
@@ -43,21 +44,23 @@ def test_unreadable_files_are_skipped_whole_and_reported(inbox_of, findings, eit
     inbox = inbox_of(
         {
             "good.csv": good + "ALFA\n",
-            "narrow.csv": "SigAgente;NumCNPJ;AnoIndice;NumPeriodoIndice;SigIndicador;VlrIndiceEnviado",
+            "narrow.csv": HEADER.replace("Consumidoras", ""),
             "wide.csv": f"{good}{LINE};extra\n",
             "blank.csv": "\r\n\n",
             "nothing.csv": "",
-            **dict.fromkeys(["upper.CSV", ".hidden.csv", "old/good.csv"], good),
+            **dict.fromkeys(["upper.CSV", ".dot.csv", "_under.csv", "old/good.csv"], good),
         }
     )
     assert rows_of(inbox.read(findings), "file_name") == [("good.csv",)] * 2
     assert rows_of(findings.read("skipped_files")) == [
+        ("_under.csv", "hidden"),
         ("blank.csv", "empty"),
         ("nothing.csv", "empty"),
         ("wide.csv", "malformed"),
     ]
     assert rows_of(inbox.report().drop("n_bytes")) == [
-        (".hidden.csv", "ignored", None, None, None),
+        (".dot.csv", "ignored", None, None, None),
+        ("_under.csv", "hidden", None, None, None),
         ("blank.csv", "empty", None, None, None),
         ("good.csv", "read", 2, 1, ""),
         ("narrow.csv", "read", 0, 0, "IdeConjUndConsumidoras,DscConjUndConsumidoras"),

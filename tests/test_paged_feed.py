@@ -67,13 +67,19 @@ def test_fields_come_back_exactly_as_written(spark, findings):
     records += [json.dumps({"VlrIndiceEnviado": text}) for text in texts]
     records += ['{"VlrIndiceEnviado": null}', '{"vlrindiceenviado": "1"}', "null", "5"]
     body = f'{{"result": {{"records": [{",".join(records)}]}}}}'
-    found = rows_of(read_feed(responses_of(spark, (0, body)), findings), "record_no", "vlrindiceenviado")
+    landed = read_feed(responses_of(spark, (0, body)), findings)
+    found = rows_of(landed, "record_no", "vlrindiceenviado")
     assert found == list(enumerate([*numbers, *texts, None, None, None, None]))
 
 
 def test_the_earliest_response_supplies_a_record_and_a_gap_ends_the_feed(spark, findings):
     responses = responses_of(
-        spark, (1, page("b", "c")), (0, page("a", "x")), (3, None, None), (4, page("e")), (5, page())
+        spark,
+        (1, page("b", "c")),
+        (0, page("a", "x")),
+        (3, None, None),
+        (4, page("e")),
+        (5, page()),
     )
     assert rows_of(read_feed(responses, findings), "sigagente") == [("a",), ("b",), ("c",)]
     assert rows_of(findings.read("incomplete_resources")) == [("r", 5, 1, 5, 3, 1, False)]
@@ -95,7 +101,8 @@ def test_coverage_equals_marking_every_position(spark, either_size):
         expected.append((resource, gap, len(covered) - gap, (gap, 0) in pages))
     attempts = [(start, page(*"x" * n), 200, name) for name in spans for start, n in spans[name]]
     report = feed_report(page_sizes(responses_of(spark, *attempts)))
-    assert rows_of(report, "resource_id", "next_offset", "n_stranded", "complete") == sorted(expected)
+    found = rows_of(report, "resource_id", "next_offset", "n_stranded", "complete")
+    assert found == sorted(expected)
 
 
 def test_landing_resumes_without_losing_or_repeating_records(spark, tmp_path, findings):

@@ -34,7 +34,7 @@ def operators(plan: str) -> list[str]:
 def test_core_queries_stay_in_the_jvm_with_few_shuffles(plan_of, name, n_shuffles):
     steps = operators(plan_of(name))
     assert steps.count("Exchange") == n_shuffles
-    assert not [step for step in steps if re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", step)]
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", " ".join(steps))
 
 
 def test_all_sets_are_forecast_in_one_shuffle(plan_of):

@@ -1,4 +1,4 @@
-"""Every ready-made query that has SQL gives the same rows as DuckDB does, on three sets of extracts.
+"""Every ready-made query that has SQL gives the same rows as DuckDB, on three sets of extracts.
 
 * ``sample``: the shared sample data.
 * ``awkward``: hot keys, ties and odd names, run in a time zone other than UTC and with all size

@@ -70,7 +70,8 @@ def test_readings_that_cancel_out_leave_an_exact_zero(spark):
 
 
 def test_a_reading_without_a_place_still_names_its_set(spark):
-    raw = raw_of(spark, ["A;1;1;Old;2020;1;DEC;1", "B;?; 1;New;s/d;1;DEC;1", "A;1;1;Lost;2020;1;DEC;x"])
+    lines = ["A;1;1;Old;2020;1;DEC;1", "B;?; 1;New;s/d;1;DEC;1", "A;1;1;Lost;2020;1;DEC;x"]
+    raw = raw_of(spark, lines)
     assert rows_of(build_facts(clean_readings(raw)), "set_name") == [("New",)]
 
 
@@ -149,5 +150,6 @@ def test_rules_are_settings(spark):
 def test_the_schema_check_names_every_wrong_column_and_passes_extra_ones(spark):
     rows = frame(spark, "set_months", [])
     check_schema(rows.withColumn("note", F.lit("extra")))
-    with pytest.raises(SchemaMismatch, match="ref_year must be int but is string; ind_fic .* absent"):
+    problems = "ref_year must be int but is string; ind_fic must be double but is absent"
+    with pytest.raises(SchemaMismatch, match=problems):
         check_schema(rows.drop("ind_fic").withColumn("ref_year", F.lit("2020")))

@@ -62,12 +62,14 @@ def test_running_totals_continue_across_slices(rows, uneven, either_size):
         for group in worst_first(uneven)
         for row, total in zip(group, accumulate(member[2] for member in group))
     ]
-    assert rows_of(running_total(rows, ["group"], [F.desc("score"), "id"], "id")) == sorted(expected)
+    found = running_total(rows, ["group"], [F.desc("score"), "id"], "id")
+    assert rows_of(found) == sorted(expected)
 
 
 def test_the_last_row_is_kept_whole_and_null_keys_are_equal(spark):
     rows = spark.createDataFrame(
-        [("a", 1, 5.0), ("a", 2, None), (None, 4, 1.0), (None, 3, 2.0)], "key string, at int, x double"
+        [("a", 1, 5.0), ("a", 2, None), (None, 4, 1.0), (None, 3, 2.0)],
+        "key string, at int, x double",
     )
     kept = keep_last(rows, ["key"], ["at"], n=F.count("*"))
     assert rows_of(kept) == [(None, 4, 1.0, 2), ("a", 2, None, 2)]
@@ -76,7 +78,7 @@ def test_the_last_row_is_kept_whole_and_null_keys_are_equal(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookups_equal_plain_joins(spark, rows, how, either_size):
     rows = rows.replace("d", None)
-    entries = spark.createDataFrame([("h", 1), ("h", 2), ("a", 3), (None, 4)], "group string, x int")
+    entries = spark.createDataFrame([("h", 1), ("h", 2), ("a", 3), (None, 4)], ["group", "x"])
     assert rows_of(join_lookup(rows, entries, ["group"], how)) == rows_of(
         rows.join(entries, "group", how)
     )
@@ -85,7 +87,7 @@ def test_lookups_equal_plain_joins(spark, rows, how, either_size):
 def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, rows, monkeypatch, capsys):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 1000)
     for n_characters, broadcast in ((10, True), (2000, False)):
-        entries = Lookup(spark.createDataFrame([("h", "x" * n_characters)], "group string, x string"))
+        entries = Lookup(spark.createDataFrame([("h", "x" * n_characters)], ["group", "x"]))
         assert entries.fits_broadcast == broadcast
         plan = physical_plan(entries.join_to(rows, ["group"]), capsys)
         assert ("SortMergeJoin" in plan) != broadcast

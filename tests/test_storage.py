@@ -79,7 +79,7 @@ def test_a_write_that_fails_leaves_the_old_rows(table, facts):
 
 def test_data_that_was_never_marked_complete_stays_invisible(table, facts, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "_seal", stop)
+        patch.setattr(Table, "publish", stop)
         table.replace(facts.withColumn("ind_dec", F.lit(7.0)))
     assert rows_of(table.read()) == rows_of(facts)
     table.replace(facts.withColumn("ind_dec", F.lit(8.0)))
@@ -121,7 +121,8 @@ def test_reads_by_partition_never_open_the_others(table, facts):
 
 
 def test_exports_keep_every_character_and_digit(spark, tmp_path):
-    names = ["", " padded ", '""', 'a "b", c', "two\nlines", "cr\rlf\r\n", "#hash", "end\\", "São", "NA"]
+    names = ["", " padded ", '""', 'a "b", c', "two\nlines", "cr\rlf\r\n"]
+    names += ["#hash", "end\\", "São", "NA"]
     values = [0.1 + 0.2, 1e-300, 1.7976931348623157e308, 123456789.125]
     rows = [
         fact(f"00{index}", month=index, dec=values[index % 4], distributor=name, set_name=name)

@@ -51,7 +51,8 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
         [(resource_id, 0) for resource_id in feed.resource_ids],
         "resource_id string, next_offset bigint",
     )
-    responses = download_pages(resources, HttpFetch(feed.url, feed.timeout_seconds), settings.paging)
+    fetch = HttpFetch(feed.url, feed.timeout_seconds)
+    responses = download_pages(resources, fetch, settings.paging)
     table, findings = fact_table(spark, paths.table), Findings(spark, paths.findings)
     inbox = Inbox(spark, paths.inbox)
     result = run_load(inbox, responses, table, findings, settings.rules, feed.require_complete)

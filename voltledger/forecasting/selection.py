@@ -22,7 +22,7 @@ _FEWEST_MONTHS = 3
 
 
 def choose_differencing(series: DataFrame) -> DataFrame:
-    """Per series, the differencing that leaves the least variance among a year of points or more."""
+    """Per series, the differencing that leaves the least variance and at least twelve points."""
     in_order = Window.partitionBy(*SERIES_KEY).orderBy("month_start")
 
     def back(months: int) -> Column:

@@ -21,16 +21,15 @@ def clean_text(text: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Split a line at the semicolons that stand outside double quotes; fields keep their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ";"))
+    """The fields of a line, split at the semicolons outside double quotes, and unquoted."""
+    unquoted = F.transform(_quoted_fields(line), _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ";"))
 
 
-def unquote(field: Column) -> Column:
-    """Take off a field's enclosing quotes and undouble the ones between them."""
-    inside = F.replace(F.regexp_extract(field, _ENCLOSED, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_replace(field, _ENCLOSED, "")
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+def count_fields(line: Column) -> Column:
+    """The number of fields that :func:`split_fields` gives, at a fraction of its cost."""
+    n_semicolons = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(";")))
+    return F.when(line.contains('"'), F.size(_quoted_fields(line))).otherwise(n_semicolons + 1)
 
 
 def percent_decode(text: Column) -> Column:
@@ -41,3 +40,13 @@ def percent_decode(text: Column) -> Column:
 def names_where(conditions: dict[str, Column]) -> Column:
     """The names whose condition holds, in the given order and joined by commas."""
     return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])
+
+
+def _quoted_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD))
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, _ENCLOSED, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, _ENCLOSED, "")
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

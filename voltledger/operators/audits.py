@@ -62,6 +62,19 @@ def conflicting_readings(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def resent_figures(cleaned: DataFrame) -> DataFrame:
+    """Per file: its distinct figures, and how many of them a file earlier by name has sent too."""
+    figure = [*PIVOT_KEY, "indicator"]
+    sent = cleaned.where(is_placeable()).select("file_name", *figure).distinct()
+    first_sent = sent.groupBy(*figure).agg(F.min("file_name").alias("file_name"))
+    totals = sent.groupBy("file_name").agg(F.count("*").alias("n_figures"))
+    firsts = first_sent.groupBy("file_name").agg(F.count("*").alias("n_first"))
+    n_resent = F.col("n_figures") - F.coalesce("n_first", F.lit(0))
+    return totals.join(firsts, "file_name", "left").select(
+        "file_name", "n_figures", n_resent.alias("n_resent")
+    )
+
+
 def source_conflicts(cleaned: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Each figure that is ``lost``, ``added`` or ``changed`` when an api row replaces a csv row."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltledger.operators.lookup import join_lookup
-from voltledger.schema import INDICATORS, SERIES_KEY
+from voltledger.schema import INDICATOR_COLUMNS, INDICATORS, SERIES_KEY
 
 Figures = Callable[[Column], dict[str, Column]]
 
@@ -53,3 +53,12 @@ def available_indicators(facts: DataFrame) -> DataFrame:
 def only_available(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Keep the rows whose indicator is available for their distributor in ``facts``."""
     return join_lookup(rows, available_indicators(facts), SERIES_KEY, "left_semi")
+
+
+def blank_unavailable(facts: DataFrame) -> DataFrame:
+    """The facts, still wide, with null for the indicators that their distributor never reports."""
+    reports = facts.groupBy("distributor").agg(
+        *[is_available(F.col(name)).alias(f"reports_{name}") for name in INDICATOR_COLUMNS]
+    )
+    blanked = {name: F.when(F.col(f"reports_{name}"), F.col(name)) for name in INDICATOR_COLUMNS}
+    return join_lookup(facts, reports, ["distributor"]).withColumns(blanked).select(*facts.columns)

@@ -41,6 +41,7 @@ def seasonal_peer_groups(facts: DataFrame, n_groups: int = 4, seed: int = 1) ->
     centre = F.array(*[F.avg(F.col("profile")[month - 1]) for month in _MONTHS])
     centres = grouped.groupBy("group").agg(centre.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
+    # There are only k centres.
     return grouped.join(F.broadcast(centres), "group").select(
         *SET_KEY,
         "mean_level",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from voltledger.operators.choices import resolve_selections
 from voltledger.operators.indicators import (
     aggregate_indicators,
+    blank_unavailable,
     is_available,
     only_available,
     per_indicator,
@@ -100,12 +101,6 @@ def indicator_quantiles(
     facts: DataFrame, percentiles: Sequence[int] = STANDARD_PERCENTILES
 ) -> DataFrame:
     """Estimate the value at each percentile, per distributor and over all that report it."""
-    reports = facts.groupBy("distributor").agg(
-        *[is_available(F.col(name)).alias(f"reports_{name}") for name in INDICATOR_COLUMNS]
-    )
-    reported = join_lookup(facts, reports, ["distributor"]).withColumns(
-        {name: F.when(F.col(f"reports_{name}"), F.col(name)) for name in INDICATOR_COLUMNS}
-    )
     shares = [percentile / 100 for percentile in percentiles]
     sketches = per_indicator(
         lambda value: {
@@ -116,7 +111,8 @@ def indicator_quantiles(
     scope = F.when(F.grouping("distributor") == 1, "all").otherwise("distributor")
     estimates = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
     return (
-        reported.rollup("distributor")
+        blank_unavailable(facts.select("distributor", *INDICATOR_COLUMNS))
+        .rollup("distributor")
         .agg(scope.alias("scope"), sketches.alias("sketches"))
         .select("scope", "distributor", F.inline("sketches"))
         .select("*", F.explode(estimates).alias("percentile", "estimate"))

@@ -33,7 +33,7 @@ def discover_indicators(cleaned: DataFrame) -> dict[str, str]:
     codes = cleaned.where(is_placeable()).select("indicator").distinct()
     found = [row.indicator for row in codes.orderBy("indicator").take(most + 1)]
     if len(found) > most:
-        raise ValueError(f"over {most} indicator codes; raise spark.sql.pivotMaxValues to pivot them")
+        raise ValueError(f"over {most} indicator codes; raise spark.sql.pivotMaxValues")
     return {code: indicator_column(code) for code in (*INDICATORS, *found)}
 
 

@@ -1,13 +1,15 @@
 """How later deliveries differ from the stored facts."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltledger.functions.text import names_where
+from voltledger.operators.lookup import Lookup
 from voltledger.operators.precedence import latest_deliveries, valid_deliveries
 from voltledger.operators.quality import DEFAULT_RULES, Rules
 from voltledger.operators.runs import collapse_runs
-from voltledger.operators.lookup import Lookup
 from voltledger.schema import FACT_KEY, INDICATOR_COLUMNS
 
 _COMPARED = ("tax_id", "set_name", *INDICATOR_COLUMNS)
@@ -17,7 +19,7 @@ _ALWAYS = -(2**63)
 
 
 def change_preview(facts: DataFrame, staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """For each winning staged row: whether merging would ``insert``, ``update`` or be the ``same``."""
+    """Whether each winning staged row would be an ``insert``, an ``update`` or the ``same``."""
     stored = facts.select(*FACT_KEY, F.struct(*_COMPARED).alias("old"))
     old = F.col("old")
     differing = names_where({name: ~old[name].eqNullSafe(F.col(name)) for name in _COMPARED})
@@ -36,7 +38,9 @@ def change_preview(facts: DataFrame, staged: DataFrame, rules: Rules = DEFAULT_R
     )
 
 
-def revision_history(facts: DataFrame, staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def revision_history(
+    facts: DataFrame, staged: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every version of each set's month, valid from its delivery until the next different one.
 
     The stored row is the first version and has no ``valid_from``; the last has no ``valid_to``.
@@ -62,7 +66,14 @@ def revision_history(facts: DataFrame, staged: DataFrame, rules: Rules = DEFAULT
         *INDICATOR_COLUMNS,
     )
     unrevised = touched.join_to(stored.drop("since"), FACT_KEY, "left_anti")
-    return revised.unionByName(unrevised.withColumn("version_no", F.lit(1)), allowMissingColumns=True)
+    only_versions = unrevised.withColumn("version_no", F.lit(1))
+    return revised.unionByName(only_versions, allowMissingColumns=True)
+
+
+def as_of(history: DataFrame, instant: datetime) -> DataFrame:
+    """The versions of a :func:`revision_history` that held at an instant."""
+    begun = F.isnull("valid_from") | (F.col("valid_from") <= instant)
+    return history.where(begun & (F.isnull("valid_to") | (F.col("valid_to") > instant)))
 
 
 def _instant(position: str) -> Column:

@@ -75,7 +75,7 @@ def monthly_series(facts: DataFrame) -> DataFrame:
 
 
 def forecast_eligibility(facts: DataFrame, min_months: int = MIN_MONTHS) -> DataFrame:
-    """Whether each distributor's calendar span allows a forecast, and how much of it is observed."""
+    """Whether each distributor's calendar span allows a forecast, and how much is observed."""
     first, last = F.min("month_no"), F.max("month_no")
     n_months = F.coalesce(last - first + 1, F.lit(0))
     return (
@@ -133,7 +133,10 @@ def trailing_year_means(facts: DataFrame) -> DataFrame:
         *SET_KEY,
         month_start().alias("month_start"),
         F.count("*").over(year).cast("int").alias("n_months"),
-        *[F.avg(name).over(year).alias(f"{code.lower()}_mean") for code, name in INDICATORS.items()],
+        *[
+            F.avg(name).over(year).alias(f"{code.lower()}_mean")
+            for code, name in INDICATORS.items()
+        ],
     )
 
 

@@ -29,3 +29,8 @@ def anomalies_against_past(spark: SparkSession, data_dir: str) -> DataFrame:
 def widespread_anomaly_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which several of a distributor's sets were hit together, as by a storm."""
     return anomalies.widespread_anomaly_months(read_extract(spark, data_dir, "set_months"))
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets that became lastingly worse or better, and the month in which they did."""
+    return anomalies.level_shifts(read_extract(spark, data_dir, "set_months"))

@@ -28,7 +28,8 @@ SELECT staged_id, 'ind_' || lower(indicator) AS column_name, load_id,
     'non_negative' AS check_name, value AS failure_value
 FROM (SELECT staged_id, load_id, {EACH_INDICATOR} FROM staged_months) WHERE value < 0
 UNION
-SELECT staged_id, 'distributor', load_id, 'not_null', NULL FROM staged_months WHERE distributor IS NULL
+SELECT staged_id, 'distributor', load_id, 'not_null', NULL
+FROM staged_months WHERE distributor IS NULL
 UNION
 SELECT staged_id, 'ref_year', load_id, 'not_null', NULL FROM staged_months WHERE ref_year IS NULL
 UNION

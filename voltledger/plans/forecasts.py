@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltledger.forecasting import evaluation, forecasts, selection
 from voltledger.operators import series
-from voltledger.operators.precedence import latest_deliveries
+from voltledger.operators.precedence import latest_deliveries, newest_of
 from voltledger.plans.histories import monthly_series
 from voltledger.plans.workspace import Workspace
+from voltledger.scratch import materialize
 from voltledger.sources.extracts import read_extract
 from voltledger.storage.table import store
 
@@ -26,6 +27,12 @@ def monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.forecast_series(monthly_series(spark, data_dir))
 
 
+def history_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distributor's series continued by its forecast and interval, as a chart needs them."""
+    history = materialize(monthly_series(spark, data_dir))
+    return forecasts.history_and_forecast(history, forecasts.forecast_series(history))
+
+
 def set_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next twelve months of every single set, each from its own model."""
     return forecasts.forecast_sets(read_extract(spark, data_dir, "set_months"))
@@ -44,6 +51,14 @@ def forecast_with_given_model(
     return forecasts.forecast_with_coefficients(monthly_series(spark, data_dir), coefficients)
 
 
+def renewed_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts from the end of the newest deliveries, with the models fitted before them."""
+    delivered = latest_deliveries(read_extract(spark, data_dir, "staged_months"))
+    current = newest_of(read_extract(spark, data_dir, "set_months"), delivered)
+    models = forecast_model_fit(spark, data_dir)
+    return forecasts.renew_forecasts(series.monthly_series(current), models)
+
+
 def forecast_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that suit each series best, even a short one, and the forecast they give."""
     return selection.forecast_with_selected_orders(monthly_series(spark, data_dir))

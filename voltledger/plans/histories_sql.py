@@ -38,7 +38,8 @@ WITH trended AS (
         CASE WHEN count(*) OVER (months ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING) = 13
         THEN (sum(value) OVER (months ROWS BETWEEN 6 PRECEDING AND 5 FOLLOWING)
             + sum(value) OVER (months ROWS BETWEEN 5 PRECEDING AND 6 FOLLOWING)) / 24 END AS smooth
-    FROM ({LONG_SERIES}) WINDOW months AS (PARTITION BY distributor, indicator ORDER BY month_start)),
+    FROM ({LONG_SERIES})
+    WINDOW months AS (PARTITION BY distributor, indicator ORDER BY month_start)),
 pattern AS (
     SELECT distributor, indicator, calendar_month, avg(value - smooth)
         - avg(avg(value - smooth)) OVER (PARTITION BY distributor, indicator) AS effect
@@ -95,8 +96,10 @@ FROM numbered GROUP BY ALL
 
 DISTRIBUTOR_LINEAGE = """
 WITH RECURSIVE ids AS (
-    SELECT DISTINCT distributor, unnest(['tax ' || tax_id, 'set ' || set_id]) AS id FROM set_months),
-links AS (SELECT DISTINCT a.distributor AS here, b.distributor AS there FROM ids a JOIN ids b USING (id)),
+    SELECT DISTINCT distributor, unnest(['tax ' || tax_id, 'set ' || set_id]) AS id
+    FROM set_months),
+links AS (
+    SELECT DISTINCT a.distributor AS here, b.distributor AS there FROM ids a JOIN ids b USING (id)),
 reach AS (
     SELECT here AS distributor, there AS relative FROM links
     UNION

@@ -4,17 +4,17 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from voltledger.jobs import load
 from voltledger.jobs.landing import land_records
 from voltledger.jobs.updates import partition_totals
+from voltledger.operators import audits
+from voltledger.operators.cleaning import clean_readings
 from voltledger.operators.pivoting import standardize
 from voltledger.plans.workspace import Workspace
 from voltledger.schema import FACT_COLUMNS
 from voltledger.scratch import materialize
-from voltledger.sources import pages
-from voltledger.sources.archive import archive_report
+from voltledger.sources import archive, pages
 from voltledger.sources.extracts import read_extract
 from voltledger.storage.folders import Folder
 from voltledger.storage.table import Table
@@ -28,12 +28,19 @@ def read_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inbox file: read, ignored, empty or malformed, with its rows and missing columns."""
-    return archive_report(read_extract(spark, data_dir, "inbox_files"))
+    return archive.archive_report(read_extract(spark, data_dir, "inbox_files"))
+
+
+def resent_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each inbox file repeats figures that an earlier file delivered."""
+    rows = archive.archive_rows(read_extract(spark, data_dir, "inbox_files"))
+    return audits.resent_figures(clean_readings(rows))
 
 
 def api_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each resource's download is complete, and where it would have to resume."""
-    return pages.feed_report(materialize(pages.page_sizes(read_extract(spark, data_dir, "api_pages"))))
+    responses = read_extract(spark, data_dir, "api_pages")
+    return pages.feed_report(materialize(pages.page_sizes(responses)))
 
 
 def land_api_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,5 +102,5 @@ class _Stopped(Exception):
 class _StoppingTable(Table):
     """Stops its job at the worst moment: with all data written, but not yet marked complete."""
 
-    def _seal(self, folder: Folder, schema: StructType) -> None:
-        raise _Stopped(folder.path)
+    def publish(self, version: Folder) -> None:
+        raise _Stopped(version.path)

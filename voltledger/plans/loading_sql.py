@@ -1,6 +1,14 @@
 """DuckDB SQL for the results of :mod:`voltledger.plans.loading`."""
 
-from voltledger.plans.readings_sql import FACT_COLUMNS, IS_VALID, merged, standardized, trimmed
+from voltledger.plans.readings_sql import (
+    FACT_COLUMNS,
+    IS_VALID,
+    KEY,
+    cleaned,
+    merged,
+    standardized,
+    trimmed,
+)
 from voltledger.schema import RAW_COLUMNS, RAW_FIELDS
 
 _RAW = ", ".join(RAW_COLUMNS)
@@ -82,7 +90,8 @@ LAND_API_RECORDS = f"SELECT resource_id, record_no, {_JSON_FIELDS} FROM ({_COVER
 
 API_FEED_REPORT = f"""
 WITH coverage AS (
-    SELECT resource_id, count(*) FILTER (unbroken) AS reached, count(*) FILTER (NOT unbroken) AS beyond
+    SELECT resource_id, count(*) FILTER (unbroken) AS reached,
+        count(*) FILTER (NOT unbroken) AS beyond
     FROM ({_COVERED}) GROUP BY ALL)
 SELECT resource_id, count(*) AS n_responses, count(*) FILTER (records IS NULL) AS n_failed,
     coalesce(sum(len(records)), 0)::BIGINT AS n_received, coalesce(max(reached), 0) AS next_offset,
@@ -91,28 +100,45 @@ SELECT resource_id, count(*) AS n_responses, count(*) FILTER (records IS NULL) A
 FROM ({_PAGES}) LEFT JOIN coverage USING (resource_id) GROUP BY resource_id
 """
 
-FILE_READINGS = f"""(
-SELECT row_number() OVER (ORDER BY file_name, row_no) AS reading_id, 'csv' AS feed, file_name, {_RAW}
+_FILE_READINGS = f"""(
+SELECT row_number() OVER (ORDER BY file_name, row_no) AS reading_id, 'csv' AS feed,
+    file_name, {_RAW}
 FROM ({READ_CSV_FOLDER}))"""
 
 _PAGE_READINGS = f"""(
 SELECT row_number() OVER (ORDER BY resource_id, record_no) AS reading_id, 'api' AS feed, {_RAW}
 FROM ({LAND_API_RECORDS}))"""
 
-LOAD_CSV_FOLDER = f"SELECT {FACT_COLUMNS} FROM ({standardized(FILE_READINGS)})"
+PLACED_FILE_READINGS = f"""
+WITH delivered AS {_FILE_READINGS}
+SELECT c.*, file_name FROM ({cleaned("delivered")}) c JOIN delivered USING (reading_id)
+WHERE tax_id IS NOT NULL AND ref_year IS NOT NULL AND ref_month IS NOT NULL
+"""
+
+RESENT_FIGURES = f"""
+SELECT file_name, count(*) AS n_figures, count(*) FILTER (nth > 1) AS n_resent
+FROM (
+    SELECT DISTINCT file_name, tax_id, {KEY}, indicator,
+        dense_rank() OVER (PARTITION BY tax_id, {KEY}, indicator ORDER BY file_name) AS nth
+    FROM ({PLACED_FILE_READINGS}))
+GROUP BY file_name
+"""
+
+LOAD_CSV_FOLDER = f"SELECT {FACT_COLUMNS} FROM ({standardized(_FILE_READINGS)})"
 
 LOAD_API_FEED = f"SELECT {FACT_COLUMNS} FROM ({standardized(_PAGE_READINGS)})"
 
 FULL_LOAD = f"""
 SELECT *, bool_and({IS_VALID}) OVER () AS published
-FROM ({merged(f"({FILE_READINGS} UNION ALL BY NAME {_PAGE_READINGS})")})
+FROM ({merged(f"({_FILE_READINGS} UNION ALL BY NAME {_PAGE_READINGS})")})
 """
 
 LOAD_VERIFY_AND_LIST = f"""
 WITH stored AS (
     SELECT {trimmed("distributor")} AS name, distributor AS spelling, ref_year
     FROM ({FULL_LOAD}) WHERE published)
-SELECT name AS distributor, 'ready' AS status, (row_number() OVER (ORDER BY name))::INTEGER AS list_no,
+SELECT name AS distributor, 'ready' AS status,
+    (row_number() OVER (ORDER BY name))::INTEGER AS list_no,
     count(DISTINCT (ref_year, spelling)) AS n_partitions, count(*) AS n_rows
 FROM stored WHERE name <> '' GROUP BY name
 UNION ALL

@@ -23,6 +23,11 @@ def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_rollup(read_extract(spark, data_dir, "set_months"))
 
 
+def restoration_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours an outage lasted on average, per distributor and year."""
+    return kpis.restoration_times(read_extract(spark, data_dir, "set_months"))
+
+
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators and years that can be chosen for each distributor, defaults first."""
     return choices.filter_options(read_extract(spark, data_dir, "set_months"))

@@ -32,6 +32,13 @@ FROM (
     FROM ({AVAILABLE_FIGURES}) GROUP BY indicator, CUBE (distributor, ref_year))
 """
 
+RESTORATION_TIMES = """
+SELECT distributor, ref_year, count(*) FILTER (n_positive = 2) AS n_rows,
+    count(*) FILTER (n_positive = 1) AS n_half_reported,
+    sum(ind_dec) FILTER (n_positive = 2) / sum(ind_fec) FILTER (n_positive = 2) AS hours_per_outage
+FROM (SELECT *, sign(ind_dec) + sign(ind_fec) AS n_positive FROM set_months) GROUP BY ALL
+"""
+
 FILTER_OPTIONS = f"""
 SELECT distributor, 'indicator' AS kind, indicator AS choice,
     (row_number() OVER (PARTITION BY distributor
@@ -57,7 +64,8 @@ SELECTION_KPIS = f"""
 WITH kpis AS ({OVERVIEW_REPORT}),
 offered AS (SELECT DISTINCT distributor, indicator, true AS available FROM kpis)
 SELECT selection_id, distributor, indicator, ref_year,
-    CASE WHEN NOT known THEN 'unknown_distributor' WHEN available IS NULL THEN 'unavailable_indicator'
+    CASE WHEN NOT known THEN 'unknown_distributor'
+        WHEN available IS NULL THEN 'unavailable_indicator'
         WHEN n_rows IS NULL THEN 'no_year' ELSE 'ok' END AS status,
     n_rows, mean_value, worst_value, best_value
 FROM ({_RESOLVED}) LEFT JOIN offered USING (distributor, indicator)
@@ -66,10 +74,13 @@ FROM ({_RESOLVED}) LEFT JOIN offered USING (distributor, indicator)
 
 WHAT_IF_PERCENTILES = f"""
 WITH history AS ({AVAILABLE_FIGURES}),
-sizes AS (SELECT distributor, indicator, count(*) AS n_history, avg(value) AS mean FROM history GROUP BY ALL),
+sizes AS (
+    SELECT distributor, indicator, count(*) AS n_history, avg(value) AS mean
+    FROM history GROUP BY ALL),
 requests AS (
     SELECT selection_id, distributor, indicator,
-        CASE WHEN n_history > 0 THEN coalesce(what_if_value, round(mean, 9)) END AS candidate, n_history
+        CASE WHEN n_history > 0 THEN coalesce(what_if_value, round(mean, 9)) END AS candidate,
+        n_history
     FROM ({_RESOLVED}) LEFT JOIN sizes USING (distributor, indicator))
 SELECT *, 100 * (
     SELECT count(*) FROM history h

@@ -10,7 +10,7 @@ from voltledger.sources.extracts import read_extract
 
 
 def set_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the whole set analysis (ranking, both lists, anomalies, histories); give the ranking."""
+    """Store the set analysis (ranking, both lists, anomalies, histories); give the ranking."""
     work = Workspace(spark, data_dir)
     analysis = reports.analyse_sets(work.read("set_months"))
     return reports.store_reports(analysis, work.path("reports"))["set_analysis_report"]

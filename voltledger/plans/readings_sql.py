@@ -51,7 +51,8 @@ def standardized(raw: str) -> str:
     )
     return f"""
     WITH clean AS ({cleaned(raw)}),
-    names AS (SELECT feed, set_id, arg_max(set_name, reading_id) AS set_name FROM clean GROUP BY ALL),
+    names AS (
+        SELECT feed, set_id, arg_max(set_name, reading_id) AS set_name FROM clean GROUP BY ALL),
     wide AS (
         SELECT feed, tax_id, {KEY}, {means} FROM clean
         WHERE tax_id IS NOT NULL AND ref_year IS NOT NULL AND ref_month IS NOT NULL GROUP BY ALL)
@@ -90,7 +91,8 @@ FROM ({CLEAN_READINGS}) c GROUP BY feed, set_id
 """
 
 PIVOT_ALL_INDICATORS = f"""
-WITH cells AS (SELECT feed, tax_id, {KEY}, indicator, avg(value) AS cell FROM ({_PLACED}) GROUP BY ALL),
+WITH cells AS (
+    SELECT feed, tax_id, {KEY}, indicator, avg(value) AS cell FROM ({_PLACED}) GROUP BY ALL),
 wide AS (SELECT count(DISTINCT (feed, tax_id, {KEY})) AS n FROM cells),
 sent AS (SELECT indicator, count(*) AS n_sent, sum(cell) AS total FROM cells GROUP BY ALL),
 four AS (SELECT unnest(['DEC', 'FEC', 'DIC', 'FIC']) AS indicator, true AS filled)
@@ -104,11 +106,13 @@ FROM sent FULL JOIN four USING (indicator)
 VALIDATE_BEFORE_OVERWRITE = f"""
 WITH verdict AS (
     SELECT count(*) AS n_checked, coalesce(bool_and({IS_VALID}), false) AS published,
-        [count(*) FILTER (ref_year NOT BETWEEN 2000 AND 2025), count(*) FILTER (distributor IS NULL),
+        [count(*) FILTER (ref_year NOT BETWEEN 2000 AND 2025),
+         count(*) FILTER (distributor IS NULL),
          count(*) FILTER (ind_dec < 0), count(*) FILTER (ind_fec < 0),
          count(*) FILTER (ind_dic < 0), count(*) FILTER (ind_fic < 0)] AS failed
     FROM ({_KEPT}))
-SELECT unnest(['ref_year', 'distributor', 'ind_dec', 'ind_fec', 'ind_dic', 'ind_fic']) AS column_name,
+SELECT unnest(['ref_year', 'distributor', 'ind_dec', 'ind_fec', 'ind_dic', 'ind_fic'])
+        AS column_name,
     n_checked, unnest(failed) AS n_failed, published,
     CASE WHEN published THEN n_checked ELSE (SELECT count(*) FROM set_months) END AS n_table_rows
 FROM verdict
@@ -120,7 +124,8 @@ SELECT *, CASE WHEN {IS_VALID} THEN 'published' ELSE 'quarantined' END AS status
 
 BACKFILL_PARTITIONS = f"""
 WITH earlier AS (
-    SELECT ref_year, distributor, count(*) AS n, sum(ind_dec) AS total FROM set_months GROUP BY ALL),
+    SELECT ref_year, distributor, count(*) AS n, sum(ind_dec) AS total
+    FROM set_months GROUP BY ALL),
 fresh AS (
     SELECT ref_year, distributor, count(*) AS n, sum(ind_dec) AS total
     FROM ({VALID_FACTS}) GROUP BY ALL)
@@ -139,6 +144,16 @@ SELECT distributor, ref_year,
 FROM ({VALID_FACTS}) GROUP BY distributor, ref_year, set_id, set_name QUALIFY rank_no <= 20
 """
 
+CONSUMER_WEIGHTED_MEANS = f"""
+WITH figures AS (SELECT feed, tax_id, {KEY}, {EACH_INDICATOR} FROM ({VALID_FACTS})),
+sizes AS (
+    SELECT feed, tax_id, {KEY}, avg(value) AS consumers
+    FROM ({_PLACED}) WHERE indicator = 'QtdUC' GROUP BY ALL HAVING consumers > 0)
+SELECT distributor, ref_year, indicator, count(*) AS n_rows, count(consumers) AS n_weighted,
+    avg(value) AS mean_value, sum(value * consumers) / sum(consumers) AS weighted_mean
+FROM figures LEFT JOIN sizes USING (feed, tax_id, {KEY}) GROUP BY ALL
+"""
+
 LOAD_ROW_COUNTS = f"""
 SELECT label AS feed,
     (SELECT count(*) FROM raw_readings t WHERE label IN (t.feed, 'all')) AS n_read,
@@ -179,7 +194,8 @@ FROM figures LEFT JOIN sent USING (feed, tax_id, {KEY}, indicator) GROUP BY ALL
 
 EXACT_REPORTING_SETS = f"""
 WITH sets AS (
-    SELECT feed AS source, date_trunc('month', received_at AT TIME ZONE 'UTC')::DATE AS received_month,
+    SELECT feed AS source,
+        date_trunc('month', received_at AT TIME ZONE 'UTC')::DATE AS received_month,
         {trimmed("ideconjundconsumidoras")} AS set_id
     FROM raw_readings WHERE ideconjundconsumidoras IS NOT NULL)
 SELECT coalesce(source, 'all') AS feed, received_month, count(*) AS n_readings,

@@ -2,16 +2,14 @@
 
 from voltledger.plans.anomalies_sql import ALL_BASELINES
 from voltledger.plans.deliveries_sql import LATEST_STAGED, VALID_STAGED
-from voltledger.plans.loading_sql import FILE_READINGS
+from voltledger.plans.loading_sql import PLACED_FILE_READINGS
 from voltledger.plans.overview_sql import KPIS
-from voltledger.plans.readings_sql import CLEAN_READINGS, EACH_INDICATOR, KEY, VALID_FACTS, cleaned
+from voltledger.plans.readings_sql import CLEAN_READINGS, EACH_INDICATOR, KEY, VALID_FACTS
 
 STREAM_INBOX_FILES = f"""
-WITH delivered AS {FILE_READINGS}
 SELECT distributor, ref_year, ref_month, indicator, count(DISTINCT file_name) AS n_files,
     count(*) AS n_readings, avg(value) AS mean_value
-FROM ({cleaned("delivered")}) JOIN delivered USING (reading_id)
-WHERE tax_id IS NOT NULL AND ref_year IS NOT NULL AND ref_month IS NOT NULL GROUP BY ALL
+FROM ({PLACED_FILE_READINGS}) GROUP BY ALL
 """
 
 STREAM_FEED_TO_TABLE = VALID_FACTS
@@ -44,7 +42,8 @@ STREAM_INTAKE_MONITOR = f"""
 SELECT feed, received_day, count(*) AS n_readings, count(*) FILTER (value IS NULL) AS n_dropped,
     count(*) FILTER (
         CASE WHEN ref_year BETWEEN 2000 AND 2025 AND ref_month BETWEEN 1 AND 12
-        THEN received_day >= make_date(ref_year, ref_month, 1) + INTERVAL 3 MONTHS END) AS n_overdue,
+        THEN received_day >= make_date(ref_year, ref_month, 1) + INTERVAL 3 MONTHS END)
+        AS n_overdue,
     max(received_at) AS last_received_at
 FROM (SELECT *, (received_at AT TIME ZONE 'UTC')::DATE AS received_day FROM raw_readings)
     LEFT JOIN ({CLEAN_READINGS}) USING (reading_id, feed)

@@ -10,6 +10,8 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 # Higher is worse. The order is the order in which they are offered to analysts.
 INDICATORS = {"DEC": "ind_dec", "FEC": "ind_fec", "DIC": "ind_dic", "FIC": "ind_fic"}
 INDICATOR_COLUMNS = tuple(INDICATORS.values())
+# The code under which the feeds report a set's number of consumers.
+CONSUMERS_CODE = "QtdUC"
 
 # The fields as both feeds spell them, with their standard names.
 RAW_FIELDS = {

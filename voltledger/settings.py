@@ -51,5 +51,5 @@ def read_settings(path: str) -> Settings:
 
 
 def _section(name: str, values: dict) -> object:
-    fixed = {key: tuple(value) if isinstance(value, list) else value for key, value in values.items()}
-    return _SECTIONS[name](**fixed)
+    tuples = {key: tuple(value) for key, value in values.items() if isinstance(value, list)}
+    return _SECTIONS[name](**(values | tuples))

@@ -3,7 +3,6 @@
 import posixpath
 import re
 from collections.abc import Iterator
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -21,8 +20,12 @@ _ARROW_SCHEMES = {"s3a": "s3"}
 def archive_report(archive: DataFrame) -> DataFrame:
     """Account for every archived file without unpacking it."""
     listing = archive.select("file_name", F.length("file_bytes").cast("long").alias("n_bytes"))
-    deliveries = archive.where(csv_files.is_accepted(F.col("file_name")))
-    return csv_files.file_report(listing, csv_files.passages_of_files(deliveries))
+    return csv_files.file_report(listing, _passages(archive))
+
+
+def archive_rows(archive: DataFrame) -> DataFrame:
+    """The raw rows of the readable deliveries, without unpacking them."""
+    return csv_files.raw_rows(_passages(archive))
 
 
 def unpack_inbox(archive: DataFrame, folder: str) -> Inbox:
@@ -30,7 +33,7 @@ def unpack_inbox(archive: DataFrame, folder: str) -> Inbox:
     destination = Folder(archive.sparkSession, folder)
     if destination.exists():
         raise FileExistsError(f"{folder} already exists")
-    scheme, authority, path, *_ = urlsplit(destination.qualified(), allow_fragments=False)
+    scheme, authority, path = destination.address()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
@@ -48,5 +51,9 @@ def unpack_inbox(archive: DataFrame, folder: str) -> Inbox:
     return Inbox(archive.sparkSession, folder, encoded_names=True)
 
 
+def _passages(archive: DataFrame) -> DataFrame:
+    return csv_files.passages_of_files(archive.where(csv_files.is_accepted(F.col("file_name"))))
+
+
 def _encode_name(name: str) -> str:
     return re.sub(r"\A_|[%:]", lambda match: f"%{ord(match.group()):02X}", name)

@@ -17,7 +17,7 @@ import codecs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltledger.functions.text import names_where, split_fields, unquote
+from voltledger.functions.text import count_fields, names_where, split_fields
 from voltledger.operators.lookup import join_lookup
 from voltledger.schema import RAW_FIELDS
 from voltledger.scratch import materialize
@@ -25,9 +25,7 @@ from voltledger.scratch import materialize
 ENCODING = "ISO-8859-1"
 # Field contents that stand for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN")
-SKIPPED = ("empty", "malformed")
 
-_LINE_END = r"\r?(?:\n|\z)"
 _BYTE_ORDER_MARK = codecs.BOM_UTF8.decode(ENCODING)
 
 
@@ -38,18 +36,19 @@ def is_accepted(file_name: Column) -> Column:
 
 def passages_of_files(files: DataFrame) -> DataFrame:
     """One passage per row of ``file_name`` and ``file_bytes``."""
-    lines = F.array_remove(F.split(F.decode("file_bytes", ENCODING), _LINE_END), "")
+    text = F.concat(F.decode("file_bytes", ENCODING), F.lit("\n"))
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
     return files.select("file_name", _once(lines).alias("all")).select(
         "file_name",
-        _header_fields(F.get("all", 0)).alias("header"),
-        F.array_max(F.transform("all", _width)).alias("widest"),
+        split_fields(F.get("all", 0)).alias("header"),
+        F.array_max(F.transform("all", count_fields)).alias("widest"),
         F.slice("all", 2, F.size("all")).alias("lines"),
         F.lit(0).cast("long").alias("rows_before"),
     )
 
 
 def passages_of_lines(scan: DataFrame) -> DataFrame:
-    """One passage per non-empty ``raw_line`` of a ``file_name``, ``file_size`` and ``split_start``."""
+    """One passage per non-empty ``raw_line``, given its file's name, size and ``split_start``."""
     line = F.regexp_replace(F.decode("raw_line", ENCODING), r"\r\z", "")
     lines = materialize(
         scan.withColumns({"line": line, "n_bytes": F.length("raw_line") + 1})
@@ -73,7 +72,7 @@ def raw_rows(passages: DataFrame) -> DataFrame:
     readable_lines = F.when(~_is_malformed(), F.col("lines"))
 
     def field(index: int) -> Column:
-        text = unquote(F.get("fields", F.col("places")[index]))
+        text = F.get("fields", F.col("places")[index])
         return F.when(~text.isin(*NULL_TOKENS), text)
 
     return (
@@ -90,11 +89,14 @@ def raw_rows(passages: DataFrame) -> DataFrame:
 
 def file_report(listing: DataFrame, passages: DataFrame) -> DataFrame:
     """Each listed file's ``status`` and, if it was read, its row counts and missing columns."""
-    short_lines = F.filter("lines", lambda line: _width(line) < F.size("header"))
+    short_lines = F.filter("lines", lambda line: count_fields(line) < F.size("header"))
     missing = names_where({name: ~F.array_contains("header", name) for name in RAW_FIELDS})
     contents = (
         passages.groupBy("file_name", "header", "widest")
-        .agg(F.sum(F.size("lines")).alias("n_rows"), F.sum(F.size(short_lines)).alias("n_short_rows"))
+        .agg(
+            F.sum(F.size("lines")).alias("n_rows"),
+            F.sum(F.size(short_lines)).alias("n_short_rows"),
+        )
         .withColumn("missing_columns", missing)
     )
     status = (
@@ -128,12 +130,12 @@ def _summarize_splits(lines: DataFrame) -> DataFrame:
             F.count("serial").alias("n_lines"),
             F.min("serial").alias("first"),
             F.min_by("line", "serial").alias("first_line"),
-            F.max(_width(F.col("line"))).alias("widest"),
+            F.max(count_fields(F.col("line"))).alias("widest"),
         )
         .select(
             "file_name",
             "split_start",
-            _header_fields(header_line).alias("header"),
+            split_fields(header_line).alias("header"),
             F.max("widest").over(file).alias("widest"),
             (F.sum("n_lines").over(so_far) - F.col("n_lines") - F.col("first")).alias("shift"),
         )
@@ -145,13 +147,5 @@ def _once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
-def _header_fields(line: Column) -> Column:
-    return F.transform(split_fields(line), unquote)
-
-
-def _width(line: Column) -> Column:
-    return F.size(split_fields(line))
-
-
 def _is_malformed() -> Column:
     return F.col("widest") > F.size("header")

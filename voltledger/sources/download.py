@@ -61,7 +61,8 @@ class HttpFetch:
     timeout_seconds: float = 60
 
     def __call__(self, resource_id: str, offset: int, limit: int) -> tuple[int | None, str | None]:
-        query = urllib.parse.urlencode({"resource_id": resource_id, "limit": limit, "offset": offset})
+        parameters = {"resource_id": resource_id, "limit": limit, "offset": offset}
+        query = urllib.parse.urlencode(parameters)
         address = f"{self.url}{'&' if '?' in self.url else '?'}{query}"
         try:
             with urllib.request.urlopen(address, timeout=self.timeout_seconds) as response:

@@ -1,9 +1,8 @@
 """The inbox: the folder that CSV deliveries are dropped into."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +23,9 @@ MAX_WHOLE_FILE_BYTES = 8 * 2**20
 class Inbox:
     """A folder of deliveries, which may be missing or empty.
 
-    Spark cannot open files whose names start with an underscore or hold a colon. A sender that
-    needs such names percent-encodes them, and the inbox is opened with ``encoded_names``.
+    Spark's readers pass over files whose names start with an underscore, so such deliveries are
+    reported as ``hidden``. A sender that needs those names, or colons, percent-encodes them, and
+    the inbox is opened with ``encoded_names``.
     """
 
     spark: SparkSession
@@ -34,56 +34,75 @@ class Inbox:
 
     def read(self, findings: Findings) -> DataFrame:
         """The raw rows of all readable deliveries; the others are recorded as ``skipped_files``."""
-        files, passages = self.scan(self._roots())
-        uris = self._frame({"uri": pa.array(files, pa.string())})
-        listing = uris.select(self.file_name(F.col("uri")).alias("file_name"))
-        findings.record("skipped_files", skipped_files(listing, passages))
+        roots = self._roots()
+        files = self._open(roots, "binaryFile")
+        passages = self._passages(files, roots)
+        seen = self._names(files.inputFiles(), self.file_name)
+        hidden = self._names(Folder(self.spark, self.path).matching("_*.csv"), self._as_sent)
+        findings.record("skipped_files", self.skipped(seen.union(hidden), passages))
         return csv_files.raw_rows(passages)
 
     def report(self) -> DataFrame:
-        """Account for every file below the folder: read, ignored, empty or malformed."""
-        _, passages = self.scan(self._roots())
-        return csv_files.file_report(self.listing(), passages)
+        """Account for every file below the folder: read, ignored, or skipped and why."""
+        return self._judge(self.listing(), self.passages(self._roots()))
 
     def listing(self) -> DataFrame:
         """The ``file_name`` and ``n_bytes`` of every file below the folder."""
         sizes = dict(Folder(self.spark, self.path).files())
-        files = self._frame(
-            {"name": pa.array(sizes, pa.string()), "n_bytes": pa.array(sizes.values(), pa.int64())}
-        )
-        return files.select(self._as_sent(F.col("name")).alias("file_name"), "n_bytes")
+        columns = [pa.array(sizes.keys(), pa.string()), pa.array(sizes.values(), pa.int64())]
+        files = self.spark.createDataFrame(pa.table(columns, ["file_name", "n_bytes"]))
+        return files.withColumn("file_name", self._as_sent(F.col("file_name")))
 
-    def scan(self, paths: Sequence[str]) -> tuple[list[str], DataFrame]:
-        """The URIs of the files at or below ``paths``, and the passages of the deliveries there."""
-        patterns = [literal_path(path) for path in paths]
-        # A recursive lookup keeps subfolders from being taken for partitions.
-        with batched_listing(self.spark):
-            whole = self.spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
-        name = self.file_name(F.col("_metadata.file_path"))
-        accepted = csv_files.is_accepted(name)
-        is_small = F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES
-        passages = csv_files.passages_of_files(
-            whole.where(accepted & is_small).select(
-                name.alias("file_name"), F.col("content").alias("file_bytes")
-            )
-        )
-        if not whole.where(accepted & ~is_small).isEmpty():
-            with batched_listing(self.spark):
-                text = self.spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True)
-            lines = text.where(accepted & ~is_small).select(
-                name.alias("file_name"),
-                "_metadata.file_size",
-                F.col("_metadata.file_block_start").alias("split_start"),
-                F.col("value").cast("binary").alias("raw_line"),
-            )
-            passages = passages.unionByName(csv_files.passages_of_lines(lines))
-        return whole.inputFiles(), passages
+    def passages(self, paths: Sequence[str]) -> DataFrame:
+        """The passages of the deliveries at or below ``paths``."""
+        return self._passages(self._open(paths, "binaryFile"), paths)
+
+    def skipped(self, listing: DataFrame, passages: DataFrame) -> DataFrame:
+        """The listed deliveries that could not be read, with the ``status`` that says why."""
+        judged = self._judge(listing, passages)
+        return judged.where(~F.col("status").isin("read", "ignored")).select("file_name", "status")
 
     def file_name(self, uri: Column) -> Column:
         """The path below the inbox of a file that Spark names by its URI."""
-        folder = urlsplit(Folder(self.spark, self.path).qualified(), allow_fragments=False).path
         path = percent_decode(F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", ""))
-        return self._as_sent(F.substr(path, F.lit(len(folder) + 2)))
+        _, _, folder = Folder(self.spark, self.path).address()
+        return self._as_sent(F.substr(path, F.lit(len(folder.rstrip("/")) + 2)))
+
+    def _passages(self, files: DataFrame, paths: Sequence[str]) -> DataFrame:
+        name = self.file_name(F.col("_metadata.file_path"))
+        accepted = csv_files.is_accepted(name)
+        small = F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES
+        whole = files.where(accepted & small).select(
+            name.alias("file_name"), F.col("content").alias("file_bytes")
+        )
+        passages = csv_files.passages_of_files(whole)
+        if files.where(accepted & ~small).isEmpty():
+            return passages
+        lines = self._open(paths, "text").where(accepted & ~small)
+        lines = lines.select(
+            name.alias("file_name"),
+            "_metadata.file_size",
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("value").cast("binary").alias("raw_line"),
+        )
+        return passages.unionByName(csv_files.passages_of_lines(lines))
+
+    def _open(self, paths: Sequence[str], file_format: str) -> DataFrame:
+        # A recursive lookup keeps subfolders from being taken for partitions.
+        reader = self.spark.read.options(recursiveFileLookup=True, lineSep="\n")
+        with batched_listing(self.spark):
+            return reader.load([literal_path(path) for path in paths], file_format)
+
+    def _judge(self, listing: DataFrame, passages: DataFrame) -> DataFrame:
+        report = csv_files.file_report(listing, passages)
+        if self.encoded_names:
+            return report
+        hidden = (F.col("status") == "empty") & F.col("file_name").startswith("_")
+        return report.withColumn("status", F.when(hidden, "hidden").otherwise(F.col("status")))
+
+    def _names(self, texts: list[str], to_name: Callable[[Column], Column]) -> DataFrame:
+        rows = self.spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+        return rows.select(to_name(F.col("text")).alias("file_name"))
 
     def _as_sent(self, name: Column) -> Column:
         return percent_decode(name) if self.encoded_names else name
@@ -93,12 +112,3 @@ class Inbox:
             return [self.path]
         log.warning("the inbox %s does not exist", self.path)
         return []
-
-    def _frame(self, columns: dict[str, pa.Array]) -> DataFrame:
-        return self.spark.createDataFrame(pa.table(columns))
-
-
-def skipped_files(listing: DataFrame, passages: DataFrame) -> DataFrame:
-    """The listed deliveries that could not be read, with the ``status`` that says why."""
-    report = csv_files.file_report(listing, passages)
-    return report.where(F.col("status").isin(*csv_files.SKIPPED)).select("file_name", "status")

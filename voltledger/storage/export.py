@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltledger.functions.dates import month_start
+from voltledger.session import session_settings
 from voltledger.storage.table import Table
 
 # Files keep their own distributor column, so the folders need a copy under another name.
@@ -18,6 +19,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Splits a large distributor into files of some tens of megabytes, each written by its own task.
+_DOWNLOAD_SIZED_FILES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8MB"}
 
 
 def read_distributor(table: Table, distributor: str | None) -> DataFrame:
@@ -29,9 +32,9 @@ def read_distributor(table: Table, distributor: str | None) -> DataFrame:
 def export_csv(facts: DataFrame, path: str) -> str:
     """Replace the export at ``path``; return the folder that holds a subfolder per distributor."""
     export = _export_table(facts.sparkSession, path)
-    export.replace(
-        facts.withColumns({"month_start": month_start(), _FOLDER_COLUMN: F.col("distributor")})
-    )
+    rows = facts.withColumns({"month_start": month_start(), _FOLDER_COLUMN: F.col("distributor")})
+    with session_settings(facts.sparkSession, _DOWNLOAD_SIZED_FILES):
+        export.replace(rows)
     return export.location()
 
 

@@ -19,7 +19,7 @@ class Findings:
     folder: str
 
     def record(self, kind: str, rows: DataFrame) -> int:
-        """Store this run's findings of one kind, even if there are none, and return their number."""
+        """Store this run's findings of one kind, even if there are none; return their number."""
         table, written = self._table(kind), Observation()
         table.replace(rows.observe(written, F.count("*").alias("n_rows")))
         n_rows = written.get["n_rows"]

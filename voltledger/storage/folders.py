@@ -23,9 +23,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def qualified(self) -> str:
-        """The absolute path, with its file system's scheme and authority."""
-        return self._fs.makeQualified(self._location).toString()
+    def address(self) -> tuple[str, str, str]:
+        """The scheme, authority and absolute path, with the session's defaults filled in."""
+        uri = self._fs.makeQualified(self._location).toUri()
+        return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
@@ -43,6 +44,11 @@ class Folder:
         """The sorted names of the folder's entries."""
         return sorted(status.getPath().getName() for status in self._statuses())
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names of the folder's entries that match a glob pattern."""
+        found = self._fs.globStatus(self._make_path(f"{literal_path(self.path)}/{pattern}"))
+        return [status.getPath().getName() for status in found or []]
+
     def files(self) -> Iterator[tuple[str, int]]:
         """The relative path and size of every file below the folder, hidden ones included."""
         for status in self._statuses():

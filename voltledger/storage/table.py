@@ -21,6 +21,8 @@ from voltledger.storage.partitions import folder_label, name_from_label, write_p
 
 # Up to this many partitions are named in a scan's filter; more are matched by a join.
 MAX_NAMED_PARTITIONS = 20_000
+# An optional boolean column. Rows in which it is true are tombstones, which only merges see.
+WITHDRAWN = "withdrawn"
 
 _VERSION_NAME = re.compile(r"v[0-9]+")
 _SCHEMAS = "_schemas"
@@ -66,24 +68,36 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows, with the schema they were written with."""
-        return self._relabel(self._scan(self._current()), name_from_label)
+        rows = self._all_rows()
+        if WITHDRAWN not in rows.columns:
+            return rows
+        return rows.where(~F.col(WITHDRAWN).eqNullSafe(True)).drop(WITHDRAWN)
 
     def read_partitions(self, like: DataFrame) -> DataFrame:
-        """The current rows of just those partitions in which ``like`` has a row."""
+        """Everything stored in the partitions that ``like`` has a row in, tombstones included."""
         name = F.to_json(F.struct(*self.partition_by))
         wanted = like.select(*self.partition_by).distinct().select(name.alias("_partition"))
         named = wanted.take(MAX_NAMED_PARTITIONS + 1)
         if len(named) <= MAX_NAMED_PARTITIONS:
-            return self.read().where(name.isin([row[0] for row in named]))
-        stored = self.read().withColumn("_partition", name)
+            return self._all_rows().where(name.isin([row[0] for row in named]))
+        stored = self._all_rows().withColumn("_partition", name)
         return join_lookup(stored, wanted, ["_partition"], "left_semi").drop("_partition")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until all new ones are stored."""
+        self.publish(self.stage(rows))
+
+    def stage(self, rows: DataFrame) -> Folder:
+        """Write ``rows`` as a new version that readers do not see yet."""
         number = max((int(name[1:]) for name in self._version_names()), default=0) + 1
         version = self._root / f"v{number:06d}"
         self._write(self._relabel(rows, folder_label), version, self.partition_by)
-        self._seal(version, rows.schema)
+        _record_schema(version, rows.schema)
+        return version
+
+    def publish(self, version: Folder) -> None:
+        """Make a staged version the current one, in a single step."""
+        version.create(_COMPLETE)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that ``rows`` has a row in, leaving the others' files alone.
@@ -105,7 +119,8 @@ class Table:
             _record_schema(version, StructType([*stored, *added]))
         with (version / _PENDING).transient_subfolder() as change:
             self._write(self._relabel(rows, folder_label), change, ())
-            self._seal(change, rows.schema)
+            _record_schema(change, rows.schema)
+            change.create(_COMPLETE)
             self._apply(change, version)
 
     def merge(
@@ -138,9 +153,8 @@ class Table:
     def _write(self, rows: DataFrame, folder: Folder, by: Sequence[str], **options: str) -> None:
         write_partitioned(rows, folder.path, by, self._format, **self._options, **options)
 
-    def _seal(self, folder: Folder, schema: StructType) -> None:
-        _record_schema(folder, schema)
-        folder.create(_COMPLETE)
+    def _all_rows(self) -> DataFrame:
+        return self._relabel(self._scan(self._current()), name_from_label)
 
     def _scan(self, folder: Folder) -> DataFrame:
         schema = _schema_of(folder)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from voltledger.operators.cleaning import clean_readings, is_placeable
 from voltledger.scratch import materialize
 from voltledger.sources import csv_files
-from voltledger.sources.inbox import Inbox, skipped_files
+from voltledger.sources.inbox import Inbox
 from voltledger.storage.folders import Folder
 from voltledger.storage.table import Table
 from voltledger.streaming.job import BatchLog, BatchwiseJob, read_or_empty
@@ -46,8 +46,9 @@ class InboxWatcher(BatchwiseJob):
         return files.select("path", name.alias("file_name")).where(csv_files.is_accepted(name))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        _, passages = self.inbox.scan([row.path for row in batch.collect()])
-        self._skipped.append(skipped_files(batch, passages), batch_id)
+        # A batch has at most ``files_per_batch`` rows, each a path.
+        passages = self.inbox.passages([row.path for row in batch.collect()])
+        self._skipped.append(self.inbox.skipped(batch, passages), batch_id)
         self._landing.append(_cleaned(passages), batch_id)
         delivered = (
             self.readings()
@@ -72,15 +73,15 @@ class InboxWatcher(BatchwiseJob):
 
     def readings(self) -> DataFrame:
         """The landed readings."""
-        return self._landing.read(_cleaned(self.inbox.scan([])[1]).schema)
+        return self._landing.read(_cleaned(self.inbox.passages([])).schema)
 
     def skipped(self) -> DataFrame:
-        """The unreadable deliveries, including files of no bytes, which Spark never hands over."""
-        blank = self.inbox.listing().where(
-            csv_files.is_accepted(F.col("file_name")) & (F.col("n_bytes") == 0)
-        )
-        blank = blank.select("file_name", F.lit("empty").alias("status"))
-        return self._skipped.read(blank.schema).drop("batch_id").unionByName(blank)
+        """The unreadable deliveries, with the blank and hidden ones that no batch ever holds."""
+        unseen = F.col("n_bytes") == 0
+        if not self.inbox.encoded_names:
+            unseen |= F.col("file_name").startswith("_")
+        missed = self.inbox.skipped(self.inbox.listing().where(unseen), self.inbox.passages([]))
+        return self._skipped.read(missed.schema).drop("batch_id").unionByName(missed)
 
 
 def _cleaned(passages: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from voltledger.jobs.updates import kpi_table, newest_of
+from voltledger.jobs.updates import kpi_table
 from voltledger.operators.kpis import yearly_kpis
-from voltledger.operators.precedence import DELIVERY_ORDER, valid_deliveries
+from voltledger.operators.precedence import DELIVERY_ORDER, newest_of, valid_deliveries
 from voltledger.operators.quality import DEFAULT_RULES, Rules
 from voltledger.schema import FACT_KEY, INDICATOR_COLUMNS, PARTITION_KEY
 from voltledger.scratch import materialize

@@ -11,7 +11,7 @@ from voltledger.operators.precedence import source_order
 from voltledger.operators.quality import DEFAULT_RULES, Rules, failure_cases
 from voltledger.schema import FACT_COLUMNS, FACT_KEY, INDICATOR_COLUMNS, PARTITION_KEY, PIVOT_KEY
 from voltledger.scratch import materialize
-from voltledger.storage.table import Table, fact_table
+from voltledger.storage.table import WITHDRAWN, Table, fact_table
 from voltledger.streaming.job import BatchLog, BatchwiseJob, read_or_empty
 
 _NAME_KEY = ["feed", "set_id"]
@@ -32,7 +32,7 @@ class LiveTable(BatchwiseJob):
         super().__init__(readings.sparkSession, folder)
         self.readings = readings
         self.rules = rules
-        self._facts = fact_table(self.spark, f"{folder}/facts")
+        self.table = fact_table(self.spark, f"{folder}/facts")
         self._names = Table(self.spark, f"{folder}/names", ["feed"])
         self._failures = BatchLog(self.spark, f"{folder}/validation_failures")
 
@@ -48,24 +48,25 @@ class LiveTable(BatchwiseJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._facts.recover()
+        self.table.recover()
         self._names.recover()
         names = self._current_names(batch)
         changed = fill_indicators(batch.where(is_placeable())).drop("set_name", "reading_id")
         contenders = changed.withColumn("changed", F.lit(True))
-        if self._facts.exists():
+        if self.table.exists():
             stored = self._affected_rows(changed, names.where("renamed")).select(*changed.columns)
             contenders = contenders.unionByName(stored.withColumn("changed", F.lit(False)))
         winners = materialize(keep_last(contenders, FACT_KEY, [*source_order(), "changed"]))
 
-        self._failures.append(failure_cases(winners.where("changed"), FACT_KEY, self.rules), batch_id)
-        self._facts.replace_partitions(attach_names(self._withdraw_invalid(winners), names))
+        failures = failure_cases(winners.where("changed"), FACT_KEY, self.rules)
+        self._failures.append(failures, batch_id)
+        self.table.replace_partitions(attach_names(self._withdraw_invalid(winners), names))
         # Names go last: until they are stored, a repeated batch still sees the renames.
         self._names.replace_partitions(names.drop("renamed"))
 
     def result(self) -> DataFrame:
         schema = self.changes().select(*FACT_COLUMNS, "feed").schema
-        return read_or_empty(self._facts, schema).dropna("all", subset=INDICATOR_COLUMNS)
+        return read_or_empty(self.table, schema)
 
     def failures(self) -> DataFrame:
         """The rules that winning rows broke, with the batch in which they did."""
@@ -81,11 +82,14 @@ class LiveTable(BatchwiseJob):
 
     def _affected_rows(self, changed: DataFrame, renamed: DataFrame) -> DataFrame:
         """The stored partitions that hold a changed month or any month of a renamed set."""
-        misnamed = join_lookup(self._facts.read(), renamed.select(*_NAME_KEY), _NAME_KEY, "left_semi")
+        renamed_sets = renamed.select(*_NAME_KEY)
+        misnamed = join_lookup(self.table.read(), renamed_sets, _NAME_KEY, "left_semi")
         touched = changed.select(*PARTITION_KEY).union(misnamed.select(*PARTITION_KEY))
-        return self._facts.read_partitions(touched)
+        return self.table.read_partitions(touched)
 
     def _withdraw_invalid(self, winners: DataFrame) -> DataFrame:
-        """Blank invalid figures. A row that is invalid even so can never be stored, and is dropped."""
-        blanked = {name: F.when(self.rules.passes(), F.col(name)) for name in INDICATOR_COLUMNS}
-        return winners.drop("changed").withColumns(blanked).where(self.rules.passes())
+        """Turn rows with invalid figures into tombstones, and drop those with an invalid key."""
+        valid = self.rules.passes()
+        blanked = {name: F.when(valid, F.col(name)) for name in INDICATOR_COLUMNS}
+        storable = winners.drop("changed").withColumns(blanked).where(valid)
+        return storable.withColumn(WITHDRAWN, F.coalesce(*INDICATOR_COLUMNS).isNull())
