@@ -19,7 +19,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             # The tests run thousands of tiny jobs, for which the quick compiler is the faster one.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",

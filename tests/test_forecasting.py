@@ -9,8 +9,8 @@ import pytest
 from tests.support import duckdb_over, fact, frame, history, rows_of
 from voltledger.forecasting import evaluation, forecasts, sarima, selection
 from voltledger.operators.series import monthly_series
-from voltledger.plans import deliveries_sql, histories_sql
 from voltledger.plans import forecasts as plans
+from voltledger.plans import forecasts_sql, histories_sql
 from voltledger.sources.extracts import read_extract
 
 SERIES = ["distributor", "indicator"]
@@ -146,11 +146,7 @@ def test_renewed_forecasts_start_after_the_newest_delivery(spark, sample_dir, sa
     found = plans.renewed_forecasts(spark, sample_dir).toPandas()
     assert_sound_forecasts(found, SERIES)
     assert len(found) == 12 * sum(len(months) >= 24 for months in sample_series.values())
-    following = duckdb_over(sample_dir).sql(
-        f"""SELECT distributor, (max(make_date(ref_year, ref_month, 1)) + INTERVAL 1 MONTH)::DATE
-        FROM ({deliveries_sql.UPSERT_STAGED_MONTHS})
-        WHERE ref_month BETWEEN 1 AND 12 GROUP BY ALL"""
-    )
+    following = duckdb_over(sample_dir).sql(forecasts_sql.MONTH_AFTER_DELIVERIES)
     first = found[found.step == 1]
     assert set(zip(first.distributor, first.month_start)) <= set(following.fetchall())
 
@@ -159,12 +155,7 @@ def test_every_set_is_forecast_within_reason(spark, sample_dir):
     keys = [*SERIES, "set_id"]
     found = plans.set_forecasts(spark, sample_dir).toPandas()
     assert_sound_forecasts(found, keys)
-    spans = duckdb_over(sample_dir).sql(
-        f"""SELECT distributor, indicator, set_id, min(value) AS low, max(value) AS high,
-            max(ref_year * 12 + ref_month) - min(ref_year * 12 + ref_month) + 1 AS n_months
-        FROM ({histories_sql.AVAILABLE_FIGURES}) WHERE ref_month BETWEEN 1 AND 12
-        GROUP BY ALL HAVING high > 0"""
-    )
+    spans = duckdb_over(sample_dir).sql(forecasts_sql.SET_SERIES_SPANS)
     means = found.groupby([*keys, "n_months"], as_index=False).forecast.mean()
     both = means.merge(spans.df())
     assert len(both) == len(means) == len(spans)
@@ -224,12 +215,9 @@ def test_breaches_use_the_monthly_forecast_and_the_latest_deliveries(spark, samp
     found = plans.forecast_breaches(spark, sample_dir).toPandas().set_index(key).sort_index()
     forecast = plans.monthly_forecast(spark, sample_dir).where("status <> 'too_short'").toPandas()
     pd.testing.assert_frame_equal(found[INTERVAL], forecast.set_index(key).sort_index()[INTERVAL])
-    delivered = duckdb_over(sample_dir).sql(
-        f"""SELECT distributor, make_date(ref_year, ref_month, 1), count(*), avg(ind_fec)
-        FROM ({deliveries_sql.LATEST_STAGED}) WHERE ref_month BETWEEN 1 AND 12 GROUP BY ALL"""
-    )
-    expected = {row[:2]: row[2:] for row in delivered.fetchall()}
-    for month, row in found.xs("FEC", level="indicator").iterrows():
+    delivered = duckdb_over(sample_dir).sql(forecasts_sql.DELIVERED_MEANS)
+    expected = {row[:3]: row[3:] for row in delivered.fetchall()}
+    for month, row in found.iterrows():
         n_rows, actual = expected.get(month, (0, np.nan))
         assert (row.n_rows, row.actual) == (n_rows, pytest.approx(actual, nan_ok=True))
 

@@ -71,7 +71,7 @@ def select_models(series: DataFrame) -> DataFrame:
         .join(choose_differencing(series), list(SERIES_KEY))
         .select("*", F.inline(F.array(*combinations)))
         .where(n_points >= n_needed)
-        .repartition(series.sparkSession.sparkContext.defaultParallelism)
+        .repartition(series.sparkSession.sparkContext.defaultParallelism, *SERIES_KEY, *TERMS)
     )
     stable = F.greatest(*map(F.abs, COEFFICIENTS)) < 1
     fitted = fit_models(candidates).where(stable).withColumn("aicc", corrected_aic())

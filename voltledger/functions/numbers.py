@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 # Spark's cast alone would also accept "NaN", "inf", "2d" and hexadecimal floats.
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-_PLAIN_INT = r"\A[0-9]{1,9}\z"
+# Nearly all input has one of these forms, which are far cheaper to recognise than the general one.
+_PLAIN_DECIMAL = r"\A[0-9]{0,20}[,.][0-9]{1,20}\z"
+_PLAIN_PERIODS = [str(number) for number in (*range(1, 13), *range(2000, 2036))]
 
 RANKING_DECIMALS = 6
 
@@ -18,15 +20,26 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
 
 
+def is_decimal_comma(text: Column) -> Column:
+    """Whether text is a finite number with a decimal comma or point, and no thousands separator."""
+    general = parse_number(F.replace(text, F.lit(","), F.lit(".")))
+    return text.isNotNull() & (text.rlike(_PLAIN_DECIMAL) | general.isNotNull())
+
+
+def cast_decimal_comma(text: Column) -> Column:
+    """The value of text that has already passed :func:`is_decimal_comma`."""
+    return F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
+
+
 def parse_decimal_comma(text: Column) -> Column:
-    """A finite number with a decimal comma or point; a thousands separator makes it null."""
-    return parse_number(F.replace(text, F.lit(","), F.lit(".")))
+    """A finite number with a decimal comma or point, or null."""
+    return F.when(is_decimal_comma(text), cast_decimal_comma(text))
 
 
 def parse_int(text: Column) -> Column:
     """A whole 32-bit number, also when written like ``2020.0``, or null."""
     number = parse_number(text)
-    plain = F.when(text.rlike(_PLAIN_INT), text.try_cast("int"))
+    plain = F.when(text.isin(_PLAIN_PERIODS), text.try_cast("int"))
     return plain.when(number % 1 == 0, number.try_cast("int"))
 
 

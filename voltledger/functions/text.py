@@ -17,7 +17,10 @@ _ENCLOSED = rf'\A"({_QUOTED_TEXT})"?'
 
 def clean_text(text: Column) -> Column:
     """Strip Unicode white space from both ends; ``trim`` would leave tabs and no-break spaces."""
-    return F.btrim(text.cast("string"), F.lit(WHITE_SPACE))
+    # Most text starts and ends in visible ASCII, which its outer bytes show without decoding it.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_tight = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_tight, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def split_fields(line: Column) -> Column:

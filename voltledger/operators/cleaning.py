@@ -1,11 +1,18 @@
 """From raw text readings to typed ones, and an account of those lost on the way."""
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.functions.numbers import parse_decimal_comma, parse_int
+from voltledger.functions.numbers import (
+    cast_decimal_comma,
+    is_decimal_comma,
+    parse_decimal_comma,
+    parse_int,
+)
 from voltledger.functions.text import clean_text
 from voltledger.schema import PIVOT_KEY, RAW_COLUMNS, RAW_FIELDS
 
@@ -27,21 +34,8 @@ def type_readings(raw: DataFrame) -> DataFrame:
     unreadable year or month becomes null without making it incomplete. Only the set's id and
     name are trimmed. Columns other than the raw fields pass through.
     """
-    typed = {
-        "distributor": _sent("distributor"),
-        "tax_id": _sent("tax_id"),
-        "set_id": clean_text(_sent("set_id")),
-        "set_name": clean_text(_sent("set_name")),
-        "ref_year": parse_int(_sent("ref_year")),
-        "ref_month": parse_int(_sent("ref_month")),
-        "indicator": _sent("indicator"),
-        "value": parse_decimal_comma(_sent("value")),
-    }
-    return ensure_columns(raw).select(
-        *[name for name in raw.columns if name.lower() not in RAW_COLUMNS],
-        *[column.alias(name) for name, column in typed.items()],
-        (_has_required_text() & typed["value"].isNotNull()).alias("complete"),
-    )
+    columns = _standard_columns(raw, parse_decimal_comma(_sent("value")))
+    return ensure_columns(raw).select(*columns, _is_complete().alias("complete"))
 
 
 def drop_incomplete(typed: DataFrame) -> DataFrame:
@@ -50,8 +44,9 @@ def drop_incomplete(typed: DataFrame) -> DataFrame:
 
 
 def clean_readings(raw: DataFrame) -> DataFrame:
-    """Rename, type and trim raw readings, and drop the incomplete ones."""
-    return drop_incomplete(type_readings(raw))
+    """:func:`type_readings` and :func:`drop_incomplete` in one step, checking each value once."""
+    columns = _standard_columns(raw, cast_decimal_comma(_sent("value")))
+    return ensure_columns(raw).where(_is_complete()).select(*columns)
 
 
 def is_placeable() -> Column:
@@ -64,7 +59,7 @@ def rejected_readings(raw: DataFrame) -> DataFrame:
     has_period = _none_null(parse_int(_sent(name)) for name in ("ref_year", "ref_month"))
     reason = (
         F.when(_sent("value").isNull(), "missing_value")
-        .when(parse_decimal_comma(_sent("value")).isNull(), "bad_value")
+        .when(~is_decimal_comma(_sent("value")), "bad_value")
         .when(~_has_required_text(), "missing_field")
         .when(~has_period, "bad_period")
         .when(_sent("tax_id").isNull(), "missing_tax_id")
@@ -72,6 +67,25 @@ def rejected_readings(raw: DataFrame) -> DataFrame:
     return ensure_columns(raw).withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def _standard_columns(raw: DataFrame, value: Column) -> list[Column | str]:
+    typed = {
+        "distributor": _sent("distributor"),
+        "tax_id": _sent("tax_id"),
+        "set_id": clean_text(_sent("set_id")),
+        "set_name": clean_text(_sent("set_name")),
+        "ref_year": parse_int(_sent("ref_year")),
+        "ref_month": parse_int(_sent("ref_month")),
+        "indicator": _sent("indicator"),
+        "value": value,
+    }
+    passing = [name for name in raw.columns if name.lower() not in RAW_COLUMNS]
+    return [*passing, *[column.alias(name) for name, column in typed.items()]]
+
+
+def _is_complete() -> Column:
+    return _has_required_text() & is_decimal_comma(_sent("value"))
+
+
 def _sent(standard_name: str) -> Column:
     return F.col(_RAW_COLUMN_OF[standard_name]).cast("string")
 
@@ -81,7 +95,4 @@ def _has_required_text() -> Column:
 
 
 def _none_null(columns: Iterable[Column]) -> Column:
-    present = F.lit(True)
-    for column in columns:
-        present &= column.isNotNull()
-    return present
+    return reduce(and_, [column.isNotNull() for column in columns])

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, NumericType, StringType, StructField
+from pyspark.sql import types as T
 
 from voltledger.scratch import materialize, materialize_and_measure
 
@@ -20,6 +20,7 @@ MAX_SALTED_KEYS = 10_000
 
 _ROW_OVERHEAD_BYTES = 32
 _WORD_BYTES = 8
+_EXACT_TYPES = (T.StringType, T.IntegralType, T.DateType, T.TimestampType)
 
 
 class Lookup:
@@ -33,12 +34,14 @@ class Lookup:
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows.join(entries, on, how)`` for an inner, left, left semi or left anti join."""
         if self.fits_broadcast:
-            return rows.join(F.broadcast(self.entries), list(on), how)
-        if rows.isStreaming:
-            # A stream cannot be counted ahead; the size of a micro-batch bounds its skew.
-            return rows.join(self.entries.hint("merge"), list(on), how)
+            return self.join_unsalted(rows, on, how)
         return _salted_join(rows, self.entries, list(on), how)
 
+    def join_unsalted(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """The same for keys with a bounded number of rows, which need not be counted first."""
+        strategy = "broadcast" if self.fits_broadcast else "merge"
+        return rows.join(self.entries.hint(strategy), list(on), how)
+
 
 def join_lookup(
     rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "inner"
@@ -47,11 +50,11 @@ def join_lookup(
     return Lookup(entries).join_to(rows, on, how)
 
 
-def _stored_bytes(field: StructField) -> Column:
+def _stored_bytes(field: T.StructField) -> Column:
     value, kind = F.col(field.name), field.dataType
-    if isinstance(kind, AtomicType) and not isinstance(kind, StringType):
+    if isinstance(kind, T.AtomicType) and not isinstance(kind, T.StringType):
         return F.lit(_WORD_BYTES)
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         payload = F.array_size(value) * _WORD_BYTES
     else:
         payload = F.octet_length(value.cast("string"))
@@ -73,7 +76,8 @@ def _salted_join(rows: DataFrame, entries: DataFrame, on: list[str], how: str) -
         keyed = side.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(heavy), "_key", "left")
         return keyed.select(*side.columns, salt.alias("_salt"))
 
-    plain_columns = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    spread = salted(rows, F.pmod(F.xxhash64(*plain_columns), n_salts))
+    # A retried task must choose the same salts, and a recomputed sum may differ in its last digit.
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    spread = salted(rows, F.pmod(F.xxhash64("_key", *exact), n_salts))
     copies = salted(entries, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -1,6 +1,9 @@
-"""DuckDB SQL for those results of :mod:`voltledger.plans.forecasts` that need no fitting."""
+"""DuckDB SQL for the figures in :mod:`voltledger.plans.forecasts` that need no fitting."""
 
+from voltledger.plans.deliveries_sql import LATEST_STAGED, UPSERT_STAGED_MONTHS
 from voltledger.plans.histories_sql import DATED_FACTS, LONG_SERIES, snapped
+from voltledger.plans.overview_sql import FIGURES
+from voltledger.plans.readings_sql import EACH_INDICATOR
 
 FORECAST_ELIGIBILITY = f"""
 SELECT distributor, min(month_start) AS first_month, max(month_start) AS last_month,
@@ -40,3 +43,21 @@ SELECT distributor, indicator, step, (last_month + to_months(step))::DATE AS mon
     {snapped("mean + margin")} AS upper_bound
 FROM margins
 """
+
+SET_SERIES_SPANS = f"""
+SELECT distributor, indicator, set_id, min(value) AS low, max(value) AS high,
+    max(ref_year * 12 + ref_month) - min(ref_year * 12 + ref_month) + 1 AS n_months
+FROM ({FIGURES}) WHERE ref_month BETWEEN 1 AND 12 GROUP BY ALL HAVING high > 0
+"""
+
+DELIVERED_MEANS = f"""
+SELECT distributor, indicator, make_date(ref_year, ref_month, 1) AS month_start,
+    count(*) AS n_rows, avg(value) AS actual
+FROM (SELECT distributor, ref_year, ref_month, {EACH_INDICATOR} FROM ({LATEST_STAGED}))
+WHERE ref_month BETWEEN 1 AND 12 GROUP BY ALL
+"""
+
+MONTH_AFTER_DELIVERIES = f"""
+SELECT distributor, (max(make_date(ref_year, ref_month, 1)) + INTERVAL 1 MONTH)::DATE AS month_start
+FROM ({UPSERT_STAGED_MONTHS}) WHERE ref_month BETWEEN 1 AND 12 GROUP BY ALL
+"""

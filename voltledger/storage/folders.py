@@ -78,10 +78,14 @@ class Folder:
             raise OSError(f"could not create {self.path}/{name}")
 
     @contextmanager
-    def transient_subfolder(self) -> Iterator["Folder"]:
-        """A freshly named subfolder that is removed when the block succeeds, and kept otherwise."""
+    def transient_subfolder(self, marker: str) -> Iterator["Folder"]:
+        """A freshly named subfolder that is removed when the block succeeds, and kept otherwise.
+
+        Its ``marker`` file goes first, so that a half-removed folder is never taken for whole.
+        """
         own = self / uuid.uuid4().hex
         yield own
+        self._fs.delete(own._entry(marker), False)
         self._fs.delete(own._location, True)
 
     def _entry(self, name: str):

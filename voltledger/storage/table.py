@@ -75,12 +75,12 @@ class Table:
 
     def read_partitions(self, like: DataFrame) -> DataFrame:
         """Everything stored in the partitions that ``like`` has a row in, tombstones included."""
-        name = F.to_json(F.struct(*self.partition_by))
-        wanted = like.select(*self.partition_by).distinct().select(name.alias("_partition"))
-        named = wanted.take(MAX_NAMED_PARTITIONS + 1)
+        digest = f"md5(to_json(struct({', '.join(self.partition_by)})))"
+        wanted = like.select(*self.partition_by).distinct().selectExpr(f"{digest} AS _partition")
+        named = [f"'{row[0]}'" for row in wanted.take(MAX_NAMED_PARTITIONS + 1)]
         if len(named) <= MAX_NAMED_PARTITIONS:
-            return self._all_rows().where(name.isin([row[0] for row in named]))
-        stored = self._all_rows().withColumn("_partition", name)
+            return self._all_rows().where(f"{digest} IN ({', '.join(named)})" if named else "false")
+        stored = self._all_rows().withColumn("_partition", F.expr(digest))
         return join_lookup(stored, wanted, ["_partition"], "left_semi").drop("_partition")
 
     def replace(self, rows: DataFrame) -> None:
@@ -117,7 +117,7 @@ class Table:
         added = [field for field in rows.schema if field.name not in stored.names]
         if added:
             _record_schema(version, StructType([*stored, *added]))
-        with (version / _PENDING).transient_subfolder() as change:
+        with (version / _PENDING).transient_subfolder(_COMPLETE) as change:
             self._write(self._relabel(rows, folder_label), change, ())
             _record_schema(change, rows.schema)
             change.create(_COMPLETE)
@@ -144,11 +144,11 @@ class Table:
             change = version / _PENDING / name
             if change.has(_COMPLETE) and not change.has(_APPLIED):
                 self._apply(change, version)
+                change.create(_APPLIED)
 
     def _apply(self, change: Folder, version: Folder) -> None:
         in_place = {"mode": "overwrite", "partitionOverwriteMode": "dynamic"}
         self._write(self._scan(change), version, self.partition_by, **in_place)
-        change.create(_APPLIED)
 
     def _write(self, rows: DataFrame, folder: Folder, by: Sequence[str], **options: str) -> None:
         write_partitioned(rows, folder.path, by, self._format, **self._options, **options)

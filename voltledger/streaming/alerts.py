@@ -1,19 +1,18 @@
 """Alerts for arriving months that depart from their set's stored history."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from voltledger.functions.scores import ANOMALY_THRESHOLD, sample_std
-from voltledger.operators.anomalies import SCORE_COLUMNS, anomalies, score_figures
-from voltledger.operators.indicators import unpivot_indicators
-from voltledger.operators.lookup import join_lookup
+from voltledger.functions.scores import ANOMALY_THRESHOLD
+from voltledger.operators.anomalies import SCORE_COLUMNS, anomalies, score_against
 from voltledger.operators.precedence import valid_deliveries
 from voltledger.operators.quality import DEFAULT_RULES, Rules
-from voltledger.schema import FACT_KEY, INDICATOR_COLUMNS, SET_KEY
+from voltledger.schema import FACT_KEY
 from voltledger.storage.folders import literal_path
 from voltledger.streaming.job import StreamJob
 
+_ALERT_KEY = ["staged_id", "indicator"]
+
 
 class AnomalyAlerts(StreamJob):
     """Scores each valid staged row against baselines that are fixed when the job is created.
@@ -30,8 +29,9 @@ class AnomalyAlerts(StreamJob):
         threshold: float = ANOMALY_THRESHOLD,
     ):
         super().__init__(staged.sparkSession, folder)
-        scored = score_deliveries(valid_deliveries(staged, rules), facts)
-        self._alerts = anomalies(scored, threshold).dropDuplicates(["staged_id", "indicator"])
+        scored = score_against(valid_deliveries(staged, rules), facts, ["staged_id", *FACT_KEY])
+        raised = anomalies(scored, threshold).select(*_ALERT_KEY, *FACT_KEY, *SCORE_COLUMNS)
+        self._alerts = raised.dropDuplicates(_ALERT_KEY)
         self._path = f"{folder}/alerts"
 
     def writer(self) -> DataStreamWriter:
@@ -39,22 +39,3 @@ class AnomalyAlerts(StreamJob):
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(self._alerts.schema).parquet(literal_path(self._path))
-
-
-def score_deliveries(delivered: DataFrame, facts: DataFrame) -> DataFrame:
-    """Score staged rows, batch or stream, against their sets' histories; new sets get no score."""
-    baselines = facts.groupBy(*SET_KEY).agg(
-        *[F.avg(name).alias(f"{name}_mean") for name in INDICATOR_COLUMNS],
-        *[sample_std(F.col(name)).alias(f"{name}_std") for name in INDICATOR_COLUMNS],
-    )
-    figures = {
-        name: F.struct(
-            F.col(name).alias("value"),
-            F.col(f"{name}_mean").alias("mean"),
-            F.col(f"{name}_std").alias("std"),
-        )
-        for name in INDICATOR_COLUMNS
-    }
-    with_baselines = join_lookup(delivered, baselines, SET_KEY).withColumns(figures)
-    scored = unpivot_indicators(with_baselines, ["staged_id", *FACT_KEY], score_figures)
-    return scored.select("staged_id", "indicator", *FACT_KEY, *SCORE_COLUMNS)

@@ -1,6 +1,9 @@
 """Feeding recorded rows to a continuous job, to build up its tables from history."""
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voltledger.storage.folders import literal_path
 
@@ -12,9 +15,12 @@ def replay(rows: DataFrame, arrival: str, folder: str, n_batches: int = N_BATCHE
 
     Files hold consecutive ranges of the ``arrival`` column, and a batch has one file per core.
     """
-    spark = rows.sparkSession
-    files_per_batch = spark.sparkContext.defaultParallelism
-    rows.repartitionByRange(n_batches * files_per_batch, arrival).write.parquet(folder)
-    n_files = len(spark.read.schema(rows.schema).parquet(literal_path(folder)).inputFiles())
-    reader = spark.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", -(-n_files // n_batches) or 1).parquet(folder)
+    spark, path = rows.sparkSession, literal_path(folder)
+    n_ranges = n_batches * spark.sparkContext.defaultParallelism
+    # The serial number lets rows that arrived together spread over several files.
+    numbered = rows.withColumn("_serial", F.monotonically_increasing_id())
+    numbered.repartitionByRange(n_ranges, arrival, "_serial").drop("_serial").write.parquet(folder)
+    n_files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+    files_per_batch = max(math.ceil(n_files / n_batches), 1)
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
