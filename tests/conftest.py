@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import MANY_SMALL_TASKS, exceed_size_limits
+from tests.support import AS_IF_LARGE
 from voltledger.session import build_session, session_settings
 from voltledger.storage.findings import Findings
 
@@ -41,10 +41,9 @@ def findings(spark, tmp_path) -> Findings:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
+def as_if_large(spark) -> Iterator[None]:
     """Make small inputs take the paths that are meant for large ones."""
-    exceed_size_limits(monkeypatch)
-    with session_settings(spark, MANY_SMALL_TASKS):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

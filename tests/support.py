@@ -11,28 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from voltledger.operators import lookup
+from voltledger import limits
 from voltledger.schema import RAW_COLUMNS, RAW_FIELDS
-from voltledger.sources import inbox
 from voltledger.sources.extracts import SCHEMAS
-from voltledger.storage import table
 
 HEADER = ";".join(RAW_FIELDS)
-MANY_SMALL_TASKS = {
+# Session settings under which a few rows take the code paths that are meant for large data.
+AS_IF_LARGE = {
+    limits.MAX_BROADCAST_BYTES.setting: "-1",
+    limits.ROWS_PER_SALT.setting: "20",
+    limits.MAX_WHOLE_FILE_BYTES.setting: "0",
+    limits.MAX_NAMED_PARTITIONS.setting: "0",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }
 
 
-def exceed_size_limits(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Lower every limit beyond which the library changes its way of working."""
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 20)
-    monkeypatch.setattr(inbox, "MAX_WHOLE_FILE_BYTES", 0)
-    monkeypatch.setattr(table, "MAX_NAMED_PARTITIONS", 0)
-
-
 def day(number: float) -> datetime:
     """An instant that many days into 2024."""
     return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(days=number)

@@ -3,8 +3,8 @@
 import pytest
 
 from tests.support import HEADER, physical_plan, rows_of
+from voltledger.limits import MAX_WHOLE_FILE_BYTES
 from voltledger.session import session_settings
-from voltledger.sources import inbox as inbox_module
 from voltledger.sources.archive import unpack_inbox
 from voltledger.sources.inbox import Inbox
 
@@ -71,13 +71,11 @@ def test_unreadable_files_are_skipped_whole_and_reported(inbox_of, findings, eit
     ]
 
 
-def test_a_large_file_is_split_over_tasks_without_losing_its_order(
-    spark, inbox_of, findings, monkeypatch
-):
-    monkeypatch.setattr(inbox_module, "MAX_WHOLE_FILE_BYTES", 1000)
+def test_a_large_file_is_split_over_tasks_without_losing_its_order(spark, inbox_of, findings):
+    sizes = {MAX_WHOLE_FILE_BYTES.setting: "1000", "spark.sql.files.maxPartitionBytes": "2000"}
     body = "\n" * 3000 + "SigAgente;NumCNPJ\n" + "".join(f"ç{n};1\r\n\n" for n in range(1, 2001))
     inbox = inbox_of({"large.csv": body, "spoilt.csv": body + ";;", "small.csv": "SigAgente\nç1"})
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with session_settings(spark, sizes):
         rows = inbox.read(findings)
         assert rows.rdd.getNumPartitions() > 10
         found = rows_of(rows, "file_name", "row_no", "sigagente")

@@ -16,13 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_extracts
-from tests.support import (
-    MANY_SMALL_TASKS,
-    arrow_table,
-    assert_same_table,
-    duckdb_over,
-    exceed_size_limits,
-)
+from tests.support import AS_IF_LARGE, arrow_table, assert_same_table, duckdb_over
 from voltledger.plans.catalog import ready_made_queries
 from voltledger.sources.extracts import SCHEMAS
 
@@ -33,7 +27,7 @@ SQL = {
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 AWKWARD_SESSION = {
-    **MANY_SMALL_TASKS,
+    **AS_IF_LARGE,
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.session.timeZone": "America/Sao_Paulo",
 }
@@ -63,12 +57,9 @@ def run(request, spark, sample_dir, tmp_path_factory) -> Iterator[Run]:
 
     cases = [item.callspec.params for item in request.session.items if "run" in item.fixturenames]
     names = [case["name"] for case in cases if case["run"] == request.param]
-    with pytest.MonkeyPatch.context() as monkeypatch:
-        if awkward:
-            exceed_size_limits(monkeypatch)
-        pool = ThreadPoolExecutor(6)
-        yield Run(data_dir, {name: pool.submit(compute, name) for name in names})
-        pool.shutdown(cancel_futures=True)
+    pool = ThreadPoolExecutor(6)
+    yield Run(data_dir, {name: pool.submit(compute, name) for name in names})
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SQL)

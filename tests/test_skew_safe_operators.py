@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan, rows_of
-from voltledger.operators import lookup
+from voltledger.limits import MAX_BROADCAST_BYTES
 from voltledger.operators.components import smallest_connected
-from voltledger.operators.lookup import Lookup, join_lookup
+from voltledger.operators.lookup import join_lookup
 from voltledger.operators.ordering import keep_last, rank_within, running_total, top_within
 from voltledger.operators.runs import collapse_runs
 from voltledger.session import session_settings
@@ -84,13 +84,15 @@ def test_lookups_equal_plain_joins(spark, rows, how, either_size):
     )
 
 
-def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, rows, monkeypatch, capsys):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 1000)
-    for n_characters, broadcast in ((10, True), (2000, False)):
-        entries = Lookup(spark.createDataFrame([("h", "x" * n_characters)], ["group", "x"]))
-        assert entries.fits_broadcast == broadcast
-        plan = physical_plan(entries.join_to(rows, ["group"]), capsys)
-        assert ("SortMergeJoin" in plan) != broadcast
+@pytest.mark.parametrize("even_keys", [False, True])
+@pytest.mark.parametrize(("n_characters", "fits"), [(10, True), (2000, False)])
+def test_a_lookup_is_broadcast_only_if_its_bytes_fit(
+    spark, rows, capsys, n_characters, fits, even_keys
+):
+    entries = spark.createDataFrame([("h", "x" * n_characters)], ["group", "x"])
+    with session_settings(spark, {MAX_BROADCAST_BYTES.setting: "1000"}):
+        joined = join_lookup(rows, entries, ["group"], even_keys=even_keys)
+    assert ("SortMergeJoin" in physical_plan(joined, capsys)) != fits
 
 
 @pytest.mark.parametrize("hot_key", ["h", None])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from voltledger.forecasting.forecasts import forecast_models, pack_histories
 from voltledger.forecasting.models import DIFFERENCES, TERMS, corrected_aic, fit_models
 from voltledger.forecasting.sarima import COEFFICIENTS, PERIOD
+from voltledger.limits import full_width
 from voltledger.operators.ordering import keep_last
 from voltledger.schema import SERIES_KEY
 
@@ -71,7 +72,7 @@ def select_models(series: DataFrame) -> DataFrame:
         .join(choose_differencing(series), list(SERIES_KEY))
         .select("*", F.inline(F.array(*combinations)))
         .where(n_points >= n_needed)
-        .repartition(series.sparkSession.sparkContext.defaultParallelism, *SERIES_KEY, *TERMS)
+        .repartition(full_width(series.sparkSession), *SERIES_KEY, *TERMS)
     )
     stable = F.greatest(*map(F.abs, COEFFICIENTS)) < 1
     fitted = fit_models(candidates).where(stable).withColumn("aicc", corrected_aic())

@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltledger.limits import MAX_BROADCAST_BYTES, ROWS_PER_SALT
 from voltledger.scratch import materialize, materialize_and_measure
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-ROWS_PER_SALT = 500_000
 # A key outside the heaviest 10,000 holds under 0.01% of the rows and joins unsalted.
-MAX_SALTED_KEYS = 10_000
+_MAX_SALTED_KEYS = 10_000
 
 _ROW_OVERHEAD_BYTES = 32
 _WORD_BYTES = 8
@@ -29,25 +28,33 @@ class Lookup:
     def __init__(self, entries: DataFrame):
         row_bytes = sum(map(_stored_bytes, entries.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
         self.entries, measured = materialize_and_measure(entries, n_bytes=F.sum(row_bytes))
-        self.fits_broadcast = (measured["n_bytes"] or 0) <= MAX_BROADCAST_BYTES
+        n_bytes = measured["n_bytes"] or 0
+        self.fits_broadcast = n_bytes <= MAX_BROADCAST_BYTES.of(entries.sparkSession)
 
-    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """``rows.join(entries, on, how)`` for an inner, left, left semi or left anti join."""
+    def join_to(
+        self, rows: DataFrame, on: Sequence[str], how: str = "inner", *, even_keys: bool = False
+    ) -> DataFrame:
+        """``rows.join(entries, on, how)`` for an inner, left, left semi or left anti join.
+
+        ``even_keys`` says that no key can be heavy, which saves counting the rows of each.
+        """
         if self.fits_broadcast:
-            return self.join_unsalted(rows, on, how)
+            return rows.join(F.broadcast(self.entries), list(on), how)
+        if even_keys:
+            return rows.join(self.entries.hint("merge"), list(on), how)
         return _salted_join(rows, self.entries, list(on), how)
 
-    def join_unsalted(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """The same for keys with a bounded number of rows, which need not be counted first."""
-        strategy = "broadcast" if self.fits_broadcast else "merge"
-        return rows.join(self.entries.hint(strategy), list(on), how)
-
 
 def join_lookup(
-    rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    entries: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    even_keys: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a :class:`Lookup` that is needed only once."""
-    return Lookup(entries).join_to(rows, on, how)
+    return Lookup(entries).join_to(rows, on, how, even_keys=even_keys)
 
 
 def _stored_bytes(field: T.StructField) -> Column:
@@ -65,10 +72,10 @@ def _salted_join(rows: DataFrame, entries: DataFrame, on: list[str], how: str) -
     """Spread each heavy key's rows over as many salts as it needs, and copy its entries to each."""
     heavy = materialize(
         rows.groupBy(F.xxhash64(*on).alias("_key"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_n_salts"))
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT.of(rows.sparkSession)).alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
         .orderBy(F.desc("_n_salts"))
-        .limit(MAX_SALTED_KEYS)
+        .limit(_MAX_SALTED_KEYS)
     )
     n_salts = F.coalesce("_n_salts", F.lit(1))
 

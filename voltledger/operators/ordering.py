@@ -45,6 +45,9 @@ def rank_within(
     rows: DataFrame, group: Sequence[str], order: Order, name: str = "rank_no", dtype: str = "int"
 ) -> DataFrame:
     """Number each group's rows from 1 in ``order``; an empty ``group`` numbers the whole table."""
+    if not group:
+        as_one_group = rows.withColumn("_all", F.lit(True))
+        return rank_within(as_one_group, ["_all"], order, name, dtype).drop("_all")
     sliced = _slice(rows, group, order)
     shift = _sum_of_earlier_slices("_size", group) - F.col("_first") + 1
     shifts = (

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltledger.limits import full_width
 from voltledger.operators.choices import resolve_selections
 from voltledger.operators.indicators import (
     aggregate_indicators,
@@ -73,7 +74,7 @@ def summarize_histories(facts: DataFrame, points: int = SUMMARY_POINTS) -> DataF
     """Evenly spaced ``quantiles`` and the exact size of each available indicator's history."""
     grid = [(point + 0.5) / points for point in range(points)]
     summaries = aggregate_indicators(
-        facts,
+        _in_long_tasks(facts),
         ["distributor"],
         lambda value: {
             "available": is_available(value),
@@ -111,7 +112,7 @@ def indicator_quantiles(
     scope = F.when(F.grouping("distributor") == 1, "all").otherwise("distributor")
     estimates = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
     return (
-        blank_unavailable(facts.select("distributor", *INDICATOR_COLUMNS))
+        _in_long_tasks(blank_unavailable(facts.select("distributor", *INDICATOR_COLUMNS)))
         .rollup("distributor")
         .agg(scope.alias("scope"), sketches.alias("sketches"))
         .select("scope", "distributor", F.inline("sketches"))
@@ -120,6 +121,11 @@ def indicator_quantiles(
     )
 
 
+def _in_long_tasks(facts: DataFrame) -> DataFrame:
+    """Each task sends a sketch per group to be merged, so bound their number by the cluster's."""
+    return facts.coalesce(full_width(facts.sparkSession))
+
+
 def _figures(facts: DataFrame, keep: Sequence[str]) -> DataFrame:
     return unpivot_indicators(facts, keep, lambda value: {"value": value})
 

@@ -78,7 +78,7 @@ def latest_names(cleaned: DataFrame, order: Sequence[str] = ("reading_id",)) ->
 def attach_names(wide: DataFrame, names: DataFrame) -> DataFrame:
     """Give each wide row its feed's name for the set, and put the fact columns first."""
     key = ["feed", "set_id"]
-    named = join_lookup(wide, names.select(*key, "set_name"), key, "left")
+    named = join_lookup(wide, names.select(*key, "set_name"), key, "left", even_keys=True)
     others = [name for name in wide.columns if name not in FACT_COLUMNS]
     return named.fillna({"set_name": UNKNOWN_SET_NAME}).select(*FACT_COLUMNS, *others)
 

@@ -53,7 +53,7 @@ def revision_history(
     stored = facts.select(*FACT_KEY, F.lit(_ALWAYS).alias("since"), *INDICATOR_COLUMNS)
     touched = Lookup(valid.select(*FACT_KEY).distinct())
     revised = collapse_runs(
-        touched.join_to(stored, FACT_KEY, "left_semi").unionByName(delivered),
+        touched.join_to(stored, FACT_KEY, "left_semi", even_keys=True).unionByName(delivered),
         FACT_KEY,
         position=F.col("since"),
         state=INDICATOR_COLUMNS,
@@ -65,7 +65,7 @@ def revision_history(
         _instant("run_next").alias("valid_to"),
         *INDICATOR_COLUMNS,
     )
-    unrevised = touched.join_to(stored.drop("since"), FACT_KEY, "left_anti")
+    unrevised = touched.join_to(stored.drop("since"), FACT_KEY, "left_anti", even_keys=True)
     only_versions = unrevised.withColumn("version_no", F.lit(1))
     return revised.unionByName(only_versions, allowMissingColumns=True)
 

@@ -56,8 +56,8 @@ def passages_of_lines(scan: DataFrame) -> DataFrame:
         .drop("raw_line")
     )
     row_no = F.col("serial") + F.col("shift")
-    filled = lines.where(F.col("serial").isNotNull())
-    return join_lookup(filled, _summarize_splits(lines), ["file_name", "split_start"]).select(
+    filled, splits = lines.where(F.col("serial").isNotNull()), _summarize_splits(lines)
+    return join_lookup(filled, splits, ["file_name", "split_start"], even_keys=True).select(
         "file_name",
         "header",
         "widest",

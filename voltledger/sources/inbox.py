@@ -9,15 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltledger.functions.text import percent_decode
+from voltledger.limits import MAX_WHOLE_FILE_BYTES
 from voltledger.sources import csv_files
 from voltledger.storage.findings import Findings
 from voltledger.storage.folders import Folder, batched_listing, literal_path
 
 log = logging.getLogger(__name__)
 
-# Larger files are read in splits, by many tasks.
-MAX_WHOLE_FILE_BYTES = 8 * 2**20
-
 
 @dataclass(frozen=True)
 class Inbox:
@@ -71,7 +69,7 @@ class Inbox:
     def _passages(self, files: DataFrame, paths: Sequence[str]) -> DataFrame:
         name = self.file_name(F.col("_metadata.file_path"))
         accepted = csv_files.is_accepted(name)
-        small = F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES
+        small = F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES.of(self.spark)
         whole = files.where(accepted & small).select(
             name.alias("file_name"), F.col("content").alias("file_bytes")
         )

@@ -2,8 +2,8 @@
 
 Spark's plain overwrite deletes the old data before it writes the new. Here each full write goes
 to a folder of its own, ``v000001``, ``v000002`` and so on, and readers take the newest one that
-is marked complete. That folder is an ordinary partitioned data set. Older versions stay
-until a retention job removes them. A table takes one writer at a time.
+is marked complete. That folder is an ordinary partitioned data set. Older versions stay until a
+retention job removes them. A table takes one writer at a time.
 """
 
 import json
@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from voltledger.limits import MAX_NAMED_PARTITIONS
 from voltledger.operators.lookup import join_lookup
 from voltledger.schema import PARTITION_KEY
 from voltledger.storage.folders import Folder, batched_listing, literal_path
 from voltledger.storage.partitions import folder_label, name_from_label, write_partitioned
 
-# Up to this many partitions are named in a scan's filter; more are matched by a join.
-MAX_NAMED_PARTITIONS = 20_000
 # An optional boolean column. Rows in which it is true are tombstones, which only merges see.
 WITHDRAWN = "withdrawn"
 
@@ -77,8 +76,9 @@ class Table:
         """Everything stored in the partitions that ``like`` has a row in, tombstones included."""
         digest = f"md5(to_json(struct({', '.join(self.partition_by)})))"
         wanted = like.select(*self.partition_by).distinct().selectExpr(f"{digest} AS _partition")
-        named = [f"'{row[0]}'" for row in wanted.take(MAX_NAMED_PARTITIONS + 1)]
-        if len(named) <= MAX_NAMED_PARTITIONS:
+        most = MAX_NAMED_PARTITIONS.of(self.spark)
+        named = [f"'{row[0]}'" for row in wanted.take(most + 1)]
+        if len(named) <= most:
             return self._all_rows().where(f"{digest} IN ({', '.join(named)})" if named else "false")
         stored = self._all_rows().withColumn("_partition", F.expr(digest))
         return join_lookup(stored, wanted, ["_partition"], "left_semi").drop("_partition")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from voltledger.limits import full_width
 from voltledger.scratch import materialize
 from voltledger.session import session_settings
 from voltledger.storage.folders import Folder, batched_listing, literal_path
@@ -31,7 +32,9 @@ class StreamJob(ABC):
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the query with a trigger such as ``processingTime="5 minutes"``."""
         writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        with batched_listing(self.spark):
+        state_stores = {"spark.sql.shuffle.partitions": str(full_width(self.spark))}
+        # The query keeps the settings that the session has at this moment.
+        with batched_listing(self.spark), session_settings(self.spark, state_stores):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:

@@ -82,8 +82,9 @@ class LiveTable(BatchwiseJob):
 
     def _affected_rows(self, changed: DataFrame, renamed: DataFrame) -> DataFrame:
         """The stored partitions that hold a changed month or any month of a renamed set."""
-        renamed_sets = renamed.select(*_NAME_KEY)
-        misnamed = join_lookup(self.table.read(), renamed_sets, _NAME_KEY, "left_semi")
+        misnamed = join_lookup(
+            self.table.read(), renamed.select(*_NAME_KEY), _NAME_KEY, "left_semi", even_keys=True
+        )
         touched = changed.select(*PARTITION_KEY).union(misnamed.select(*PARTITION_KEY))
         return self.table.read_partitions(touched)
 
