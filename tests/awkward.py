@@ -28,9 +28,9 @@ VALUES = ["1,5", "1.50", ",25", "0", "2", " 3,75 ", "1e1", "7,5E-01"]
 BAD_VALUES = ["1.234,5", "NaN", "inf", "2d", "1e999", "", "-", None]
 
 
-def awkward_extracts() -> dict[str, list[dict]]:
-    """The rows of every extract."""
-    rng = random.Random(7)
+def awkward_extracts(seed: int = 7) -> dict[str, list[dict]]:
+    """The rows of every extract. The inbox and the paged feed pass validation."""
+    rng = random.Random(seed)
     facts = _facts(rng)
     return {
         "set_months": facts,
@@ -42,6 +42,14 @@ def awkward_extracts() -> dict[str, list[dict]]:
     }
 
 
+def refused_extracts() -> dict[str, list[dict]]:
+    """Other such extracts, with one delivery for a year that validation refuses."""
+    extracts = awkward_extracts(seed=8)
+    content = f"{HEADER}\nALFA;1;1;Centro;1999;1;DEC;1".encode()
+    delivery = {"file_name": "old.csv", "modified_at": day(0), "file_bytes": content}
+    return {**extracts, "inbox_files": [*extracts["inbox_files"], delivery]}
+
+
 def _figures(rng: random.Random, month: int) -> dict[str, float]:
     storm = 20 if rng.random() < 0.04 else 1
     dec = rng.choice([0, 0.5, 1, 1.5]) * storm + (month in (1, 2))

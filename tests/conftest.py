@@ -26,6 +26,9 @@ def spark() -> Iterator[SparkSession]:
         },
     )
     session.sparkContext.setLogLevel("OFF")
+    # A handful of rows is not worth generating code for. New sessions made from this one still do.
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
+    session.conf.set("spark.sql.codegen.factoryMode", "NO_CODEGEN")
     yield session
     session.stop()
 

@@ -3,9 +3,11 @@
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -77,6 +79,13 @@ def arrow_table(extract: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[extract])))
 
 
+def write_extracts(folder: Path, extracts: dict[str, list[dict]]) -> str:
+    """Write all extracts to a folder, empty unless given, and return its path."""
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, extracts.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def frame(spark: SparkSession, extract: str, rows: Iterable[dict]) -> DataFrame:
     """Rows as a DataFrame with the schema of an extract."""
     return spark.createDataFrame(arrow_table(extract, rows))

@@ -33,8 +33,9 @@ def deliver(tmp_path: Path, name: str, *lines: str) -> None:
     (tmp_path / "inbox" / name).write_text("\n".join([HEADER, *lines]), encoding="latin-1")
 
 
-def test_from_delivery_to_answers(command, tmp_path):
-    deliver(tmp_path, "a.csv", "FORÇA;1;1;Norte;2028;1;DEC;1,5", "FORÇA;1;2;Sul;2028;1;DEC;4,5")
+def test_from_delivery_to_answers(command, settings_file, tmp_path):
+    settings_file.write_text(settings_file.read_text() + "[load]\ntrim_distributors = true\n")
+    deliver(tmp_path, "a.csv", "FORÇA;1;1;Norte;2028;1;DEC;1,5", "FORÇA ;1;2;Sul;2028;1;DEC;4,5")
     assert command("load") == (cli.OK, [["FORÇA", "ready", "1", "1", "2"]])
     assert command("reports")[0] == cli.OK
     _, ranking = command("show", "set_analysis_report", "FORÇA", "--year", "2028")

@@ -1,24 +1,22 @@
-"""Every ready-made query that has SQL gives the same rows as DuckDB, on three sets of extracts.
+"""Every ready-made query that has SQL gives the same rows as DuckDB, on several sets of extracts.
 
 * ``sample``: the shared sample data.
 * ``awkward``: hot keys, ties and odd names, run in a time zone other than UTC and with all size
   limits exceeded, so that the salted, sliced and split code paths produce the result.
+* ``refused``: such data with the usual limits, but with a delivery that blocks the load.
 * ``empty``: no rows at all.
 """
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
-from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
-from tests.awkward import awkward_extracts
-from tests.support import AS_IF_LARGE, arrow_table, assert_same_table, duckdb_over
+from tests.awkward import awkward_extracts, refused_extracts
+from tests.support import AS_IF_LARGE, assert_same_table, duckdb_over, write_extracts
 from voltledger.plans.catalog import ready_made_queries
-from voltledger.sources.extracts import SCHEMAS
 
 QUERIES = ready_made_queries()
 SQL = {
@@ -26,6 +24,11 @@ SQL = {
     for name, query in QUERIES.items()
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
+LOADS = ("read_csv_folder", "full_load", "load_verify_and_list", "reload_after_stop")
+CASES = [
+    *[("refused", name) for name in LOADS],
+    *[(extracts, name) for extracts in ("sample", "awkward", "empty") for name in SQL],
+]
 AWKWARD_SESSION = {
     **AS_IF_LARGE,
     "spark.sql.shuffle.partitions": "3",
@@ -33,36 +36,31 @@ AWKWARD_SESSION = {
 }
 
 
-class Run(NamedTuple):
-    data_dir: str
-    results: dict[str, Future]
+@pytest.fixture(scope="module")
+def folders(spark, sample_dir, tmp_path_factory) -> dict[str, str]:
+    built = {"awkward": awkward_extracts(), "refused": refused_extracts(), "empty": {}}
+    written = {name: write_extracts(tmp_path_factory.mktemp(name), built[name]) for name in built}
+    return {"sample": sample_dir, **written}
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def run(request, spark, sample_dir, tmp_path_factory) -> Iterator[Run]:
-    """Start the selected queries on one set of extracts, several at a time to use all cores."""
-    awkward = request.param == "awkward"
-    data_dir = sample_dir
-    if request.param != "sample":
-        data_dir = str(tmp_path_factory.mktemp(request.param))
-        extracts = awkward_extracts() if awkward else {}
-        for name in SCHEMAS:
-            pq.write_table(arrow_table(name, extracts.get(name, [])), f"{data_dir}/{name}.parquet")
+@pytest.fixture(scope="module")
+def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """Start the selected cases, several at a time to use all cores."""
 
-    def compute(name: str) -> pa.Table:
+    def compute(extracts: str, name: str) -> pa.Table:
         session = spark.newSession()
-        for setting, value in (AWKWARD_SESSION if awkward else {}).items():
+        for setting, value in (AWKWARD_SESSION if extracts == "awkward" else {}).items():
             session.conf.set(setting, value)
-        return QUERIES[name](session, data_dir).toArrow()
+        return QUERIES[name](session, folders[extracts]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "run" in item.fixturenames]
-    names = [case["name"] for case in cases if case["run"] == request.param]
-    pool = ThreadPoolExecutor(6)
-    yield Run(data_dir, {name: pool.submit(compute, name) for name in names})
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [(item.callspec.params["extracts"], item.callspec.params["name"]) for item in selected]
+    pool = ThreadPoolExecutor(8)
+    yield {case: pool.submit(compute, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(run, name):
-    expected = duckdb_over(run.data_dir).sql(SQL[name]).to_arrow_table()
-    assert_same_table(run.results[name].result(), expected)
+@pytest.mark.parametrize(("extracts", "name"), CASES)
+def test_query_matches_its_sql(folders, results, extracts, name):
+    expected = duckdb_over(folders[extracts]).sql(SQL[name]).to_arrow_table()
+    assert_same_table(results[extracts, name].result(), expected)

@@ -43,11 +43,13 @@ def data_files(table: Table) -> set[Path]:
 
 
 def test_any_name_survives_as_a_partition(spark, table):
-    names = [*DISTRIBUTORS, "~", "x._COPYING_", "..", "a:b", "%41", "null", "2020-01-01", "\t\n"]
+    names = [*DISTRIBUTORS, "~", "é+~%", "x._COPYING_", "..", "a:b", "%41"]
+    names += ["null", "2020-01-01", "\t\n"]
     rows = frame(spark, "set_months", [fact(distributor=name) for name in names])
     table.replace(rows)
     assert rows_of(table.read()) == rows_of(rows)
-    for name in ("", "007", "A/B=C 100%"):
+    assert all(path.parent.name.isascii() for path in data_files(table))
+    for name in ("", "007", "A/B=C 100%", "FORÇA [1]*"):
         assert rows_of(read_distributor(table, name), "distributor") == [(name,)]
 
 

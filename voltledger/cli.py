@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
     responses = download_pages(resources, fetch, settings.paging)
     table, findings = fact_table(spark, paths.table), Findings(spark, paths.findings)
     inbox = Inbox(spark, paths.inbox)
-    result = run_load(inbox, responses, table, findings, settings.rules, feed.require_complete)
+    result = run_load(inbox, responses, table, findings, settings.rules, **asdict(settings.load))
     _print(verify_and_list(table).orderBy("list_no"), args)
     if result.published:
         return OK

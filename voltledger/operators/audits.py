@@ -9,6 +9,7 @@ from voltledger.operators.pivoting import fill_indicators, pivot_indicators
 from voltledger.operators.precedence import merge_feeds
 from voltledger.operators.quality import DEFAULT_RULES, Rules
 from voltledger.schema import FACT_KEY, FEEDS, INDICATOR_COLUMNS, PIVOT_KEY
+from voltledger.scratch import materialize
 
 _MEAN_DECIMALS = 9
 _STAGES = ("n_read", "n_cleaned", "n_wide", "n_kept")
@@ -65,7 +66,7 @@ def conflicting_readings(cleaned: DataFrame) -> DataFrame:
 def resent_figures(cleaned: DataFrame) -> DataFrame:
     """Per file: its distinct figures, and how many of them a file earlier by name has sent too."""
     figure = [*PIVOT_KEY, "indicator"]
-    sent = cleaned.where(is_placeable()).select("file_name", *figure).distinct()
+    sent = materialize(cleaned.where(is_placeable()).select("file_name", *figure).distinct())
     first_sent = sent.groupBy(*figure).agg(F.min("file_name").alias("file_name"))
     totals = sent.groupBy("file_name").agg(F.count("*").alias("n_figures"))
     firsts = first_sent.groupBy("file_name").agg(F.count("*").alias("n_first"))

@@ -89,8 +89,9 @@ def estimate_percentiles(selections: DataFrame, summaries: DataFrame) -> DataFra
     """Answer the selections that name an indicator and a value, from the summaries alone."""
     columns = ["selection_id", "distributor", "indicator_code", "what_if_value"]
     requests = selections.select(*columns).dropna().distinct()
-    below = F.filter("quantiles", lambda quantile: quantile < F.col("what_if_value"))
-    pct_below = 100.0 * F.size(below) / F.size("quantiles")
+    value = F.col("what_if_value")
+    n_below = F.array_position(F.sort_array(F.array_append("quantiles", value)), value) - 1
+    pct_below = 100.0 * n_below / F.size("quantiles")
     return join_lookup(
         requests,
         summaries.withColumnRenamed("indicator", "indicator_code"),

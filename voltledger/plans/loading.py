@@ -33,8 +33,7 @@ def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each inbox file repeats figures that an earlier file delivered."""
-    rows = archive.archive_rows(read_extract(spark, data_dir, "inbox_files"))
-    return audits.resent_figures(clean_readings(rows))
+    return audits.resent_figures(clean_readings(read_csv_folder(spark, data_dir)))
 
 
 def api_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:

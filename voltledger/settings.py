@@ -25,7 +25,14 @@ class Feed:
     url: str = ""
     resource_ids: tuple[str, ...] = ()
     timeout_seconds: float = 60
-    require_complete: bool = True
+
+
+@dataclass(frozen=True)
+class Load:
+    """The options of :func:`voltledger.jobs.load.run_load`."""
+
+    require_complete_feed: bool = True
+    trim_distributors: bool = False
 
 
 @dataclass(frozen=True)
@@ -35,10 +42,11 @@ class Settings:
     paths: Paths
     feed: Feed = Feed()
     paging: Paging = DEFAULT_PAGING
+    load: Load = Load()
     rules: Rules = DEFAULT_RULES
 
 
-_SECTIONS = {"paths": Paths, "feed": Feed, "paging": Paging, "rules": Rules}
+_SECTIONS = {"paths": Paths, "feed": Feed, "paging": Paging, "load": Load, "rules": Rules}
 
 
 def read_settings(path: str) -> Settings:

@@ -3,6 +3,7 @@
 import posixpath
 import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -20,12 +21,8 @@ _ARROW_SCHEMES = {"s3a": "s3"}
 def archive_report(archive: DataFrame) -> DataFrame:
     """Account for every archived file without unpacking it."""
     listing = archive.select("file_name", F.length("file_bytes").cast("long").alias("n_bytes"))
-    return csv_files.file_report(listing, _passages(archive))
-
-
-def archive_rows(archive: DataFrame) -> DataFrame:
-    """The raw rows of the readable deliveries, without unpacking them."""
-    return csv_files.raw_rows(_passages(archive))
+    deliveries = archive.where(csv_files.is_accepted(F.col("file_name")))
+    return csv_files.file_report(listing, csv_files.passages_of_files(deliveries))
 
 
 def unpack_inbox(archive: DataFrame, folder: str) -> Inbox:
@@ -51,9 +48,6 @@ def unpack_inbox(archive: DataFrame, folder: str) -> Inbox:
     return Inbox(archive.sparkSession, folder, encoded_names=True)
 
 
-def _passages(archive: DataFrame) -> DataFrame:
-    return csv_files.passages_of_files(archive.where(csv_files.is_accepted(F.col("file_name"))))
-
-
 def _encode_name(name: str) -> str:
-    return re.sub(r"\A_|[%:]", lambda match: f"%{ord(match.group()):02X}", name)
+    """Percent-encode what Spark or the JVM might not take: leading underscores, colons, accents."""
+    return re.sub(r"\A_", "%5F", quote(name, safe="/ ()="))

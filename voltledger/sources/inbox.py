@@ -106,7 +106,10 @@ class Inbox:
         return percent_decode(name) if self.encoded_names else name
 
     def _roots(self) -> list[str]:
-        if Folder(self.spark, self.path).exists():
-            return [self.path]
-        log.warning("the inbox %s does not exist", self.path)
-        return []
+        folder = Folder(self.spark, self.path)
+        if not folder.exists():
+            log.warning("the inbox %s does not exist", self.path)
+            return []
+        if not (self.encoded_names or folder.keeps_accents()):
+            log.warning("without a UTF-8 locale, Spark cannot see files with accented names")
+        return [self.path]

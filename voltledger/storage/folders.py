@@ -28,6 +28,11 @@ class Folder:
         uri = self._fs.makeQualified(self._location).toUri()
         return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
+    def keeps_accents(self) -> bool:
+        """Whether names beyond ASCII work here; on a local disk that depends on the locale."""
+        encoding = self.spark._jvm.System.getProperty("sun.jnu.encoding")
+        return self.address()[0] != "file" or encoding == "UTF-8"
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._fs.exists(self._location)

@@ -15,19 +15,22 @@ _WRITE_SETTINGS = {
 
 
 def folder_label(name: Column) -> Column:
-    """A partition value that survives storage.
+    """A partition value that survives storage. Ordinary names stay as they are.
 
-    Spark reads an empty value, or its own null marker, back as null, and hides folders that end
-    in ``._COPYING_``. Such names get a trailing tilde; ordinary names stay as they are.
+    Spark reads an empty value, or its own null marker, back as null, and hides folders that end in
+    ``._COPYING_``. A JVM without a UTF-8 locale mangles accents. Such names are URL-encoded with
+    tildes for percent signs, and end in a tilde: ``FORÇA`` is stored as ``FOR~C3~87A~``.
     """
-    return F.when(F.right(name, F.lit(1)).isin("", "_", "~"), F.concat(name, F.lit("~"))).otherwise(
-        name
-    )
+    is_ascii = F.length(name) == F.octet_length(name)
+    is_ordinary = is_ascii & (name != "") & ~name.endswith("_") & ~name.endswith("~")
+    encoded = F.concat(F.replace(F.url_encode(name), F.lit("%"), F.lit("~")), F.lit("~"))
+    return F.when(is_ordinary, name).otherwise(encoded)
 
 
 def name_from_label(label: Column) -> Column:
     """The inverse of :func:`folder_label`."""
-    return F.when(label.endswith("~"), F.left(label, F.length(label) - 1)).otherwise(label)
+    encoded = F.replace(F.left(label, F.length(label) - 1), F.lit("~"), F.lit("%"))
+    return F.when(label.endswith("~"), F.url_decode(encoded)).otherwise(label)
 
 
 def write_partitioned(
