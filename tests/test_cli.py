@@ -4,9 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import HEADER
+from tests.support import HEADER, fact, frame, rows_of, staged
 from voltledger import cli
 from voltledger.settings import Settings, read_settings
+from voltledger.storage.table import fact_table
 
 
 @pytest.fixture
@@ -70,6 +71,18 @@ def test_the_inbox_can_be_inspected_and_watched(command, tmp_path):
     assert totals == [["A", "2020", "1", "DEC", "1", "1", "2.0"]]
 
 
+def test_staged_months_can_be_previewed_followed_and_merged(spark, command, tmp_path):
+    table, delivered = fact_table(spark, str(tmp_path / "table")), str(tmp_path / "staged")
+    table.replace(frame(spark, "set_months", [fact()]))
+    frame(spark, "staged_months", [staged(1, dec=5.0)]).write.parquet(delivered)
+    assert command("merge", delivered, "--dry-run") == (cli.OK, [["update", "1"]])
+    assert rows_of(table.read(), "ind_dec") == [(1.0,)]
+    _, alerts = command("follow", "alerts", delivered, str(tmp_path / "job"))
+    assert [row[:2] for row in alerts] == [["1", "DEC"]]
+    assert command("merge", delivered)[0] == cli.OK
+    assert rows_of(table.read(), "ind_dec") == [(5.0,)]
+
+
 def test_a_ready_made_query_runs_by_name(command, sample_dir):
     status, rows = command("query", "load_row_counts", sample_dir)
     assert (status, [row[0] for row in rows]) == (cli.OK, ["csv", "api", "all"])

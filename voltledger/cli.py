@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from voltledger.jobs.load import run_load, verify_and_list
 from voltledger.jobs.reports import refresh_reports
+from voltledger.jobs.updates import upsert_deliveries
 from voltledger.operators.choices import slice_facts
 from voltledger.operators.percentiles import what_if_percentiles
+from voltledger.operators.revisions import change_preview
 from voltledger.plans.catalog import ready_made_queries
-from voltledger.schema import INDICATORS
+from voltledger.schema import FEEDS, INDICATORS
 from voltledger.session import build_session
-from voltledger.settings import read_settings
+from voltledger.settings import Settings, read_settings
 from voltledger.sources.download import HttpFetch, download_pages
 from voltledger.sources.extracts import SCHEMAS
 from voltledger.sources.inbox import Inbox
@@ -23,7 +25,14 @@ from voltledger.sources.pages import IncompleteFeed
 from voltledger.storage.export import export_csv
 from voltledger.storage.findings import Findings
 from voltledger.storage.table import Table, TableNotFound, fact_table
+from voltledger.streaming.alerts import AnomalyAlerts
+from voltledger.streaming.disagreements import FeedDisagreements
 from voltledger.streaming.inbox import InboxWatcher
+from voltledger.streaming.inputs import follow_folder
+from voltledger.streaming.intake import IntakeMonitor
+from voltledger.streaming.job import StreamJob
+from voltledger.streaming.kpis import LiveKpis
+from voltledger.streaming.live_table import LiveTable
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +63,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
     )
     fetch = HttpFetch(feed.url, feed.timeout_seconds)
     responses = download_pages(resources, fetch, settings.paging)
-    table, findings = fact_table(spark, paths.table), Findings(spark, paths.findings)
+    table, findings = _table_and_findings(spark, settings)
     inbox = Inbox(spark, paths.inbox)
     result = run_load(inbox, responses, table, findings, settings.rules, **asdict(settings.load))
     _print(verify_and_list(table).orderBy("list_no"), args)
@@ -69,13 +78,39 @@ def inbox_report(spark: SparkSession, args: argparse.Namespace) -> int:
     return _print(report.orderBy(F.col("status") == "read", "file_name"), args)
 
 
+def merge(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge a Parquet folder of staged months into the fact table, after showing the changes."""
+    settings = read_settings(args.settings)
+    table, findings = _table_and_findings(spark, settings)
+    staged = spark.read.schema(SCHEMAS["staged_months"]).parquet(args.staged)
+    changes = change_preview(table.read(), staged, settings.rules)
+    _print(changes.groupBy("change_kind").count().orderBy("change_kind"), args)
+    if not args.dry_run:
+        upsert_deliveries(table, staged, findings, settings.rules)
+    return OK
+
+
 def watch(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Take in the inbox's new files and keep running totals, once or at an interval."""
-    watcher = InboxWatcher(Inbox(spark, read_settings(args.settings).paths.inbox), args.folder)
-    if args.every:
-        watcher.start(processingTime=args.every).awaitTermination()
-        return OK
-    return _print(watcher.catch_up(), args)
+    """Take in the inbox's new files and keep running totals."""
+    inbox = Inbox(spark, read_settings(args.settings).paths.inbox)
+    return _run_stream(InboxWatcher(inbox, args.folder), args)
+
+
+def follow(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run a continuous job on the Parquet files of readings or staged months in a folder."""
+    settings = read_settings(args.settings)
+    raw = follow_folder(spark, args.source, SCHEMAS["raw_readings"])
+    staged = follow_folder(spark, args.source, SCHEMAS["staged_months"])
+    feeds = [raw.where(F.col("feed") == feed) for feed in FEEDS]
+    table, folder, rules = fact_table(spark, settings.paths.table), args.folder, settings.rules
+    jobs = {
+        "table": lambda: LiveTable(raw, folder, rules),
+        "intake": lambda: IntakeMonitor(raw, folder, rules),
+        "disagreements": lambda: FeedDisagreements(*feeds, folder),
+        "kpis": lambda: LiveKpis(staged, folder, rules),
+        "alerts": lambda: AnomalyAlerts(staged, table.read(), folder, rules),
+    }
+    return _run_stream(jobs[args.job](), args)
 
 
 def reports(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -129,6 +164,17 @@ def _facts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return slice_facts(table.read(), args.distributor)
 
 
+def _table_and_findings(spark: SparkSession, settings: Settings) -> tuple[Table, Findings]:
+    return fact_table(spark, settings.paths.table), Findings(spark, settings.paths.findings)
+
+
+def _run_stream(job: StreamJob, args: argparse.Namespace) -> int:
+    if args.every:
+        job.start(processingTime=args.every).awaitTermination()
+        return OK
+    return _print(job.catch_up(), args)
+
+
 def _print(rows: DataFrame, args: argparse.Namespace) -> int:
     rows.show(args.rows, truncate=False)
     return OK
@@ -149,7 +195,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add(load)
     add(inbox_report)
-    add(watch, "folder").add_argument("--every", help='such as "5 minutes"')
+    add(merge, "staged").add_argument("--dry-run", action="store_true", help="write nothing")
+    following = add(follow)
+    following.add_argument("job", choices=["table", "intake", "disagreements", "kpis", "alerts"])
+    following.add_argument("source")
+    for stream in (add(watch), following):
+        stream.add_argument("folder", help="where the job keeps its tables and its checkpoint")
+        stream.add_argument("--every", help='such as "5 minutes"; default: catch up and stop')
     add(reports)
     showing = add(show, "report", "distributor")
     showing.add_argument("--indicator", choices=INDICATORS)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltledger.operators.lookup import join_lookup
 from voltledger.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -56,7 +57,8 @@ def rank_within(
         .select(*group, "_slice", shift.alias("_shift"))
     )
     rank = (F.col("_serial") + F.col("_shift")).cast(dtype)
-    return sliced.join(shifts, [*group, "_slice"], "left").select(*rows.columns, rank.alias(name))
+    shifted = join_lookup(sliced, shifts, [*group, "_slice"], "left")
+    return shifted.select(*rows.columns, rank.alias(name))
 
 
 def running_total(rows: DataFrame, group: Sequence[str], order: Order, weight: str) -> DataFrame:

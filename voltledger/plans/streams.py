@@ -1,7 +1,5 @@
 """The continuous jobs, each run over a replay of its extract until it has caught up."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,16 +8,16 @@ from voltledger.schema import FEEDS
 from voltledger.streaming.alerts import AnomalyAlerts
 from voltledger.streaming.disagreements import FeedDisagreements
 from voltledger.streaming.inbox import InboxWatcher
+from voltledger.streaming.inputs import batch_size, replay
 from voltledger.streaming.intake import IntakeMonitor
 from voltledger.streaming.kpis import LiveKpis
 from voltledger.streaming.live_table import LiveTable
-from voltledger.streaming.replay import N_BATCHES, replay
 
 
 def stream_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the inbox, take in each file once, and keep running totals of what was delivered."""
     work = Workspace(spark, data_dir)
-    files_per_batch = max(math.ceil(work.read("inbox_files").count() / N_BATCHES), 1)
+    files_per_batch = batch_size(work.read("inbox_files").count())
     watcher = InboxWatcher(work.inbox(), work.path("job"), files_per_batch)
     totals = watcher.catch_up()
     work.findings.record("skipped_files", watcher.skipped())

@@ -8,7 +8,7 @@ from voltledger.sources.extracts import read_extract
 from voltledger.sources.inbox import Inbox
 from voltledger.storage.findings import Findings
 from voltledger.storage.table import Table, fact_table
-from voltledger.streaming.replay import replay
+from voltledger.streaming.inputs import replay
 
 
 class Workspace:

@@ -1,23 +1,21 @@
 """Alerts for arriving months that depart from their set's stored history."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from voltledger.functions.scores import ANOMALY_THRESHOLD
-from voltledger.operators.anomalies import SCORE_COLUMNS, anomalies, score_against
+from voltledger.operators.anomalies import SCORE_COLUMNS, anomalies, score_rows, wide_baselines
+from voltledger.operators.lookup import Lookup
 from voltledger.operators.precedence import valid_deliveries
 from voltledger.operators.quality import DEFAULT_RULES, Rules
-from voltledger.schema import FACT_KEY
-from voltledger.storage.folders import literal_path
-from voltledger.streaming.job import StreamJob
-
-_ALERT_KEY = ["staged_id", "indicator"]
+from voltledger.schema import FACT_KEY, INDICATOR_COLUMNS, SET_KEY
+from voltledger.streaming.job import BatchLog, StreamJob, no_rows
 
 
 class AnomalyAlerts(StreamJob):
     """Scores each valid staged row against baselines that are fixed when the job is created.
 
-    Repeats are removed after scoring, so the state store holds the alerts and not all rows.
+    The alert table is the job's only memory: a row that is already in it raises nothing again.
     """
 
     def __init__(
@@ -29,13 +27,24 @@ class AnomalyAlerts(StreamJob):
         threshold: float = ANOMALY_THRESHOLD,
     ):
         super().__init__(staged.sparkSession, folder)
-        scored = score_against(valid_deliveries(staged, rules), facts, ["staged_id", *FACT_KEY])
-        raised = anomalies(scored, threshold).select(*_ALERT_KEY, *FACT_KEY, *SCORE_COLUMNS)
-        self._alerts = raised.dropDuplicates(_ALERT_KEY)
-        self._path = f"{folder}/alerts"
+        self._valid = valid_deliveries(staged, rules)
+        self._threshold = threshold
+        self._baselines = Lookup(wide_baselines(facts))
+        self._alerts = BatchLog(self.spark, f"{folder}/alerts")
+
+    def changes(self) -> DataFrame:
+        return self._valid.select("staged_id", *FACT_KEY, *INDICATOR_COLUMNS)
 
-    def writer(self) -> DataStreamWriter:
-        return self._alerts.writeStream.format("parquet").option("path", self._path)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        raised = self._alerts_for(batch.distinct())
+        earlier = self._alerts.read(raised.schema).where(F.col("batch_id") < batch_id)
+        self._alerts.append(raised.join(earlier, "staged_id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._alerts.schema).parquet(literal_path(self._path))
+        schema = self._alerts_for(no_rows(self.spark, self.changes().schema)).schema
+        return self._alerts.read(schema).drop("batch_id")
+
+    def _alerts_for(self, rows: DataFrame) -> DataFrame:
+        scored = score_rows(self._baselines.join_to(rows, SET_KEY), ["staged_id", *FACT_KEY])
+        raised = anomalies(scored, self._threshold)
+        return raised.select("staged_id", "indicator", *FACT_KEY, *SCORE_COLUMNS)

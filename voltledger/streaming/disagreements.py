@@ -9,13 +9,13 @@ from voltledger.operators.cleaning import clean_readings
 from voltledger.operators.lookup import join_lookup
 from voltledger.schema import FACT_KEY
 from voltledger.scratch import materialize
-from voltledger.streaming.job import BatchLog, BatchwiseJob
+from voltledger.streaming.job import BatchLog, StreamJob
 
 _FIGURE_KEY = [*FACT_KEY, "indicator"]
 _CELL = ("value", "period", "is_new")
 
 
-class FeedDisagreements(BatchwiseJob):
+class FeedDisagreements(StreamJob):
     """Reports each pair of a csv and an api reading of one figure with different values.
 
     No reading is too late to be matched, so a stream-stream join could never drop any state.

@@ -8,22 +8,22 @@ from voltledger.operators.cleaning import clean_readings, is_placeable
 from voltledger.scratch import materialize
 from voltledger.sources import csv_files
 from voltledger.sources.inbox import Inbox
-from voltledger.storage.folders import Folder
 from voltledger.storage.table import Table
-from voltledger.streaming.job import BatchLog, BatchwiseJob, read_or_empty
+from voltledger.streaming.inputs import FILES_PER_BATCH, follow_folder
+from voltledger.streaming.job import BatchLog, StreamJob, read_or_empty
 
 _TOTALS_KEY = ["distributor", "ref_year", "ref_month", "indicator"]
 _TOTALS = ("n_files", "n_readings", "value_sum")
 
 
-class InboxWatcher(BatchwiseJob):
+class InboxWatcher(StreamJob):
     """Takes in each new delivery once: lands its cleaned readings and adds them to running totals.
 
     The stream carries file names only. A batch is then read like a folder, which splits large
     files over tasks and keeps each file within one batch, so that counts of files add up.
     """
 
-    def __init__(self, inbox: Inbox, folder: str, files_per_batch: int = 10_000):
+    def __init__(self, inbox: Inbox, folder: str, files_per_batch: int = FILES_PER_BATCH):
         super().__init__(inbox.spark, folder)
         self.inbox = inbox
         self.files_per_batch = files_per_batch
@@ -32,15 +32,9 @@ class InboxWatcher(BatchwiseJob):
         self._totals = Table(self.spark, f"{folder}/totals", ["ref_year"])
 
     def changes(self) -> DataFrame:
-        Folder(self.spark, self.inbox.path).make()
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema(self.spark.read.load([], "binaryFile").schema)
-            .option("recursiveFileLookup", True)
-            .option("maxFilesPerTrigger", self.files_per_batch)
-            # By default Spark passes over files dated a week before the newest one it has seen.
-            .option("maxFileAge", "36500d")
-            .load(self.inbox.path)
+        schema = self.spark.read.load([], "binaryFile").schema
+        files = follow_folder(
+            self.spark, self.inbox.path, schema, self.files_per_batch, "binaryFile"
         )
         name = self.inbox.file_name(F.col("_metadata.file_path"))
         return files.select("path", name.alias("file_name")).where(csv_files.is_accepted(name))

@@ -7,7 +7,7 @@ from voltledger.functions.dates import month_number, month_number_of, utc_date
 from voltledger.operators.cleaning import type_readings
 from voltledger.operators.quality import DEFAULT_RULES, Rules
 from voltledger.storage.table import Table
-from voltledger.streaming.job import BatchwiseJob, read_or_empty
+from voltledger.streaming.job import StreamJob, read_or_empty
 
 # A January figure is overdue from the first of April.
 OVERDUE_AFTER_MONTHS = 3
@@ -31,7 +31,7 @@ def daily_intake(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-class IntakeMonitor(BatchwiseJob):
+class IntakeMonitor(StreamJob):
     """Keeps :func:`daily_intake` current. Its state is a row per feed and day, so none expires."""
 
     output_mode = "update"

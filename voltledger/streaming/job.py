@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from voltledger.limits import full_width
@@ -15,15 +15,25 @@ from voltledger.storage.table import Table
 
 
 class StreamJob(ABC):
-    """A streaming query that keeps its checkpoint and its tables under one ``folder``."""
+    """Folds each micro-batch into tables, which lie with the checkpoint under one ``folder``.
+
+    After a stop Spark repeats the unfinished batch under the same id, so :meth:`apply` must
+    leave the same tables however much of it ran before.
+    """
+
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     @abstractmethod
-    def writer(self) -> DataStreamWriter:
-        """The query, still without a checkpoint or trigger."""
+    def changes(self) -> DataFrame:
+        """The stream whose batches are applied."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the effect of one batch, which is already computed and cheap to read again."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -31,38 +41,23 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the query with a trigger such as ``processingTime="5 minutes"``."""
-        writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = (
+            self.changes()
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self._on_batch)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(**trigger)
+        )
         state_stores = {"spark.sql.shuffle.partitions": str(full_width(self.spark))}
         # The query keeps the settings that the session has at this moment.
         with batched_listing(self.spark), session_settings(self.spark, state_stores):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and give the result."""
         self.start(availableNow=True).awaitTermination()
         return self.result()
 
-
-class BatchwiseJob(StreamJob):
-    """A job that folds each micro-batch into stored tables.
-
-    After a stop Spark repeats the unfinished batch under the same id, so :meth:`apply` must
-    leave the same tables however much of it ran before.
-    """
-
-    output_mode = "append"
-
-    @abstractmethod
-    def changes(self) -> DataFrame:
-        """The stream whose batches are applied."""
-
-    @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the effect of one batch, which is already computed and cheap to read again."""
-
-    def writer(self) -> DataStreamWriter:
-        return self.changes().writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
-
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         computed = materialize(batch)
         # Stateful streams turn adaptive execution off, but what follows is plain batch work.

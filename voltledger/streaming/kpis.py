@@ -9,10 +9,10 @@ from voltledger.operators.quality import DEFAULT_RULES, Rules
 from voltledger.schema import FACT_KEY, INDICATOR_COLUMNS, PARTITION_KEY
 from voltledger.scratch import materialize
 from voltledger.storage.table import fact_table
-from voltledger.streaming.job import BatchwiseJob, read_or_empty
+from voltledger.streaming.job import StreamJob, read_or_empty
 
 
-class LiveKpis(BatchwiseJob):
+class LiveKpis(StreamJob):
     """Keeps the latest row of every set and month, and the KPIs of those rows.
 
     A correction can lower a maximum, which no running aggregate can undo. So each batch

@@ -12,12 +12,12 @@ from voltledger.operators.quality import DEFAULT_RULES, Rules, failure_cases
 from voltledger.schema import FACT_COLUMNS, FACT_KEY, INDICATOR_COLUMNS, PARTITION_KEY, PIVOT_KEY
 from voltledger.scratch import materialize
 from voltledger.storage.table import WITHDRAWN, Table, fact_table
-from voltledger.streaming.job import BatchLog, BatchwiseJob, read_or_empty
+from voltledger.streaming.job import BatchLog, StreamJob, read_or_empty
 
 _NAME_KEY = ["feed", "set_id"]
 
 
-class LiveTable(BatchwiseJob):
+class LiveTable(StreamJob):
     """Keeps the fact table equal to a full load of all readings so far, minus its invalid rows.
 
     Spark's state store holds the running means of every wide row and emits those that a batch
