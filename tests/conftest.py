@@ -6,7 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import AS_IF_LARGE
+from tests.awkward import awkward_extracts
+from tests.support import AS_IF_LARGE, write_extracts
 from voltledger.session import build_session, session_settings
 from voltledger.storage.findings import Findings
 
@@ -38,6 +39,17 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_extracts())
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """Run a test on the sample extracts and on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def findings(spark, tmp_path) -> Findings:
     return Findings(spark, str(tmp_path / "findings"))

@@ -33,6 +33,11 @@ def seasonal_line(n_months: int, noise: float = 0.0, seed: int = 0) -> np.ndarra
     return 100 + 2.1 * t + 10 * (t % 12 == 6) + scatter
 
 
+def series_by_sql(data_dir: str) -> dict[tuple, pd.DataFrame]:
+    months = duckdb_over(data_dir).sql(histories_sql.MONTHLY_SERIES).df()
+    return dict(list(months.sort_values("month_start").groupby(SERIES)))
+
+
 def assert_sound_forecasts(found: pd.DataFrame, keys: list[str]) -> None:
     found = found.sort_values("step")
     assert found.groupby(keys).step.agg(list).map(lambda steps: steps == [*range(1, 13)]).all()
@@ -49,10 +54,9 @@ def series_of(spark):
     return lambda rows: monthly_series(frame(spark, "set_months", rows))
 
 
-@pytest.fixture(scope="module")
-def sample_series(sample_dir) -> dict[tuple, pd.DataFrame]:
-    months = duckdb_over(sample_dir).sql(histories_sql.MONTHLY_SERIES).df()
-    return dict(list(months.sort_values("month_start").groupby(SERIES)))
+@pytest.fixture
+def exact_series(data_dir) -> dict[tuple, pd.DataFrame]:
+    return series_by_sql(data_dir)
 
 
 def test_known_coefficients_are_recovered():
@@ -111,12 +115,12 @@ def test_stored_coefficients_renew_a_forecast_without_fitting(series_of):
     assert rows_of(renewed, "month_start", "status")[0] == (date(2015, 2, 1), "ok")
 
 
-def test_every_distributor_series_is_forecast(spark, sample_dir, sample_series):
-    found = plans.monthly_forecast(spark, sample_dir).toPandas()
+def test_every_distributor_series_is_forecast(spark, data_dir, exact_series):
+    found = plans.monthly_forecast(spark, data_dir).toPandas()
     assert_sound_forecasts(found, SERIES)
-    assert len(found) == 12 * len(sample_series)
+    assert len(found) == 12 * len(exact_series)
     for row in found.itertuples():
-        months = sample_series[row.distributor, row.indicator].month_start
+        months = exact_series[row.distributor, row.indicator].month_start
         assert row.n_months == len(months)
         assert row.month_start == (months.iloc[-1] + pd.DateOffset(months=row.step)).date()
         assert (row.status == "too_short") == (len(months) < 24)
@@ -131,45 +135,50 @@ def test_forecasts_do_not_depend_on_how_the_facts_are_partitioned(spark, sample_
     pd.testing.assert_frame_equal(as_stored, shuffled, rtol=1e-7)
 
 
-def test_the_time_line_runs_from_the_history_into_the_forecast(spark, sample_dir, sample_series):
-    found = plans.history_and_forecast(spark, sample_dir).sort("month_start").toPandas()
+def test_the_time_line_runs_from_the_history_into_the_forecast(spark, data_dir, exact_series):
+    found = plans.history_and_forecast(spark, data_dir).sort("month_start").toPandas()
     assert found.lower_bound.notna().equals(found.kind == "forecast")
-    assert found.groupby(SERIES).ngroups == len(sample_series)
+    assert found.groupby(SERIES).ngroups == len(exact_series)
     for key, line in found.groupby(SERIES):
-        months = sample_series[key]
+        months = exact_series[key]
         kinds = ["observed" if n_rows else "filled" for n_rows in months.n_rows]
         assert line.kind.tolist() == kinds + ["forecast"] * 12 * (len(months) >= 24)
         np.testing.assert_allclose(line.value[: len(months)], months.value)
 
 
-def test_renewed_forecasts_start_after_the_newest_delivery(spark, sample_dir, sample_series):
-    found = plans.renewed_forecasts(spark, sample_dir).toPandas()
+def test_renewed_forecasts_start_after_the_newest_delivery(spark, data_dir, exact_series):
+    found = plans.renewed_forecasts(spark, data_dir).toPandas()
     assert_sound_forecasts(found, SERIES)
-    assert len(found) == 12 * sum(len(months) >= 24 for months in sample_series.values())
-    following = duckdb_over(sample_dir).sql(forecasts_sql.MONTH_AFTER_DELIVERIES)
+    assert len(found) == 12 * sum(len(months) >= 24 for months in exact_series.values())
+    following = duckdb_over(data_dir).sql(forecasts_sql.MONTH_AFTER_DELIVERIES)
     first = found[found.step == 1]
     assert set(zip(first.distributor, first.month_start)) <= set(following.fetchall())
 
 
-def test_every_set_is_forecast_within_reason(spark, sample_dir):
+def test_every_set_is_forecast(spark, data_dir):
     keys = [*SERIES, "set_id"]
-    found = plans.set_forecasts(spark, sample_dir).toPandas()
+    found = plans.set_forecasts(spark, data_dir).toPandas()
     assert_sound_forecasts(found, keys)
-    spans = duckdb_over(sample_dir).sql(forecasts_sql.SET_SERIES_SPANS)
+    spans = duckdb_over(data_dir).sql(forecasts_sql.SET_SERIES_SPANS)
     means = found.groupby([*keys, "n_months"], as_index=False).forecast.mean()
     both = means.merge(spans.df())
     assert len(both) == len(means) == len(spans)
-    long = both[both.n_months >= 60].dropna()
+
+
+def test_long_histories_of_sets_give_forecasts_within_their_range(spark, sample_dir):
+    found = plans.set_forecasts(spark, sample_dir).where("status = 'ok' and n_months >= 60")
+    means = found.toPandas().groupby([*SERIES, "set_id"], as_index=False).forecast.mean()
+    long = means.merge(duckdb_over(sample_dir).sql(forecasts_sql.SET_SERIES_SPANS).df())
     assert long.forecast.between(long.low, long.high).mean() >= 0.8
 
 
-def test_fitted_coefficients_locally_minimise_the_sum_of_squares(spark, sample_dir, sample_series):
-    models = plans.forecast_model_fit(spark, sample_dir).collect()
-    assert len(models) == sum(len(months) >= 24 for months in sample_series.values())
+def test_fitted_coefficients_locally_minimise_the_sum_of_squares(spark, data_dir, exact_series):
+    models = plans.forecast_model_fit(spark, data_dir).collect()
+    assert len(models) == sum(len(months) >= 24 for months in exact_series.values())
     nudges = np.vstack([np.eye(4), -np.eye(4)]) / 100
     at_minimum = []
     for model in models:
-        y = sample_series[model.distributor, model.indicator].value.tolist()
+        y = exact_series[model.distributor, model.indicator].value.tolist()
         fitted = np.array([model[name] for name in sarima.COEFFICIENTS])
         assert model.n_points == len(y) - 13
         assert model.css <= model.css_zero == pytest.approx(plain_css(y, 0, 0, 0, 0))
@@ -179,14 +188,18 @@ def test_fitted_coefficients_locally_minimise_the_sum_of_squares(spark, sample_d
     assert np.mean(at_minimum) >= 0.97
 
 
-def test_the_model_beats_repeating_last_year(spark, sample_dir, sample_series):
-    found = plans.forecast_backtest(spark, sample_dir).toPandas()
-    assert len(found) == sum(len(months) >= 36 for months in sample_series.values())
+def test_the_backtest_scores_the_observed_held_out_months(spark, data_dir, exact_series):
+    found = plans.forecast_backtest(spark, data_dir).toPandas()
+    assert len(found) == sum(len(months) >= 36 for months in exact_series.values())
     for row in found.itertuples():
-        observed = sample_series[row.distributor, row.indicator].observed_mean.to_numpy()
+        observed = exact_series[row.distributor, row.indicator].observed_mean.to_numpy()
         train, test = np.nan_to_num(observed[:-12], nan=np.nanmean(observed[:-12])), observed[-12:]
         assert (row.n_train, row.n_test) == (len(train), np.isfinite(test).sum())
         assert row.naive_mae == pytest.approx(np.nanmean(np.abs(test - train[-12:])), abs=1e-9)
+
+
+def test_the_model_beats_repeating_last_year(spark, sample_dir):
+    found = plans.forecast_backtest(spark, sample_dir).toPandas()
     long = found[(found.n_train >= 60) & (found.naive_mae > 0)].dropna()
     assert (long.model_mae / long.naive_mae).median() <= 1.0
     assert long.n_covered.sum() / long.n_test.sum() >= 0.85
@@ -210,12 +223,12 @@ def test_delivered_months_are_judged_against_the_interval(spark, series_of):
     assert verdicts == ["expected", "worse", "better", *["no_data"] * 9, *["no_forecast"] * 12]
 
 
-def test_breaches_use_the_monthly_forecast_and_the_latest_deliveries(spark, sample_dir):
+def test_breaches_use_the_monthly_forecast_and_the_latest_deliveries(spark, data_dir):
     key = [*SERIES, "month_start"]
-    found = plans.forecast_breaches(spark, sample_dir).toPandas().set_index(key).sort_index()
-    forecast = plans.monthly_forecast(spark, sample_dir).where("status <> 'too_short'").toPandas()
+    found = plans.forecast_breaches(spark, data_dir).toPandas().set_index(key).sort_index()
+    forecast = plans.monthly_forecast(spark, data_dir).where("status <> 'too_short'").toPandas()
     pd.testing.assert_frame_equal(found[INTERVAL], forecast.set_index(key).sort_index()[INTERVAL])
-    delivered = duckdb_over(sample_dir).sql(forecasts_sql.DELIVERED_MEANS)
+    delivered = duckdb_over(data_dir).sql(forecasts_sql.DELIVERED_MEANS)
     expected = {row[:3]: row[3:] for row in delivered.fetchall()}
     for month, row in found.iterrows():
         n_rows, actual = expected.get(month, (0, np.nan))
@@ -245,8 +258,8 @@ def test_orders_follow_the_nature_of_each_series(series_of):
     assert chosen["young"].forecast == pytest.approx(shapes["young"].mean(), abs=0.1)
 
 
-def test_selected_orders_do_as_well_as_the_fixed_ones_on_held_out_months(spark, sample_series):
-    long = [months for months in sample_series.values() if len(months) >= 36]
+def test_selected_orders_do_as_well_as_the_fixed_ones_on_held_out_months(spark, sample_dir):
+    long = [months for months in series_by_sql(sample_dir).values() if len(months) >= 36]
     train = pd.concat(months[:-12] for months in long)
     test = pd.concat(months[-12:] for months in long).dropna()
     for months in (train, test):

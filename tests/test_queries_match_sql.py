@@ -14,7 +14,7 @@ from importlib import import_module
 import pyarrow as pa
 import pytest
 
-from tests.awkward import awkward_extracts, refused_extracts
+from tests.awkward import refused_extracts
 from tests.support import AS_IF_LARGE, assert_same_table, duckdb_over, write_extracts
 from voltledger.plans.catalog import ready_made_queries
 
@@ -37,10 +37,10 @@ AWKWARD_SESSION = {
 
 
 @pytest.fixture(scope="module")
-def folders(spark, sample_dir, tmp_path_factory) -> dict[str, str]:
-    built = {"awkward": awkward_extracts(), "refused": refused_extracts(), "empty": {}}
+def folders(sample_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    built = {"refused": refused_extracts(), "empty": {}}
     written = {name: write_extracts(tmp_path_factory.mktemp(name), built[name]) for name in built}
-    return {"sample": sample_dir, **written}
+    return {"sample": sample_dir, "awkward": awkward_dir, **written}
 
 
 @pytest.fixture(scope="module")

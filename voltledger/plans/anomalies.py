@@ -7,30 +7,48 @@ from voltledger.sources.extracts import read_extract
 
 
 def set_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every set's all-time mean and spread per indicator."""
+    """What is normal for each set: the mean and sample standard deviation of all its months.
+
+    A set that changed owner has a baseline under each.
+    """
     return anomalies.set_baselines(read_extract(spark, data_dir, "set_months"))
 
 
 def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every set's mean and spread once its own anomalies are removed."""
+    """Each set's mean and spread after repeatedly removing its outliers.
+
+    One storm can inflate a plain spread so much that lesser anomalies go unnoticed.
+    """
     return anomalies.clipped_baselines(read_extract(spark, data_dir, "set_months"))
 
 
 def set_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months in which a set was unusually bad or good against its whole history."""
+    """The months over 2.5 standard deviations from their set's mean, the worst first.
+
+    A month is part of its own baseline, so a set needs nine months before one can stand out.
+    """
     return anomalies.set_anomalies(read_extract(spark, data_dir, "set_months"))
 
 
 def anomalies_against_past(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months that were anomalous given only what was known before them."""
+    """The months that stood out against at least twelve earlier ones.
+
+    Later data never changes a verdict, so this is what could have been known at the time.
+    """
     return anomalies.anomalies_against_past(read_extract(spark, data_dir, "set_months"))
 
 
 def widespread_anomaly_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months in which several of a distributor's sets were hit together, as by a storm."""
+    """The months in which two or more of a distributor's sets were unusually bad.
+
+    A shared cause, such as a storm, calls for another response than a local fault.
+    """
     return anomalies.widespread_anomaly_months(read_extract(spark, data_dir, "set_months"))
 
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets that became lastingly worse or better, and the month in which they did."""
+    """The sets that became lastingly worse or better, and the month in which they did.
+
+    Such a step widens a set's spread, so none of its months need look anomalous.
+    """
     return anomalies.level_shifts(read_extract(spark, data_dir, "set_months"))

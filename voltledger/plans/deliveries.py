@@ -12,25 +12,38 @@ from voltledger.storage.table import store
 
 
 def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One staged row per set and month, by source precedence."""
+    """The one staged row that stands for each set and month, and how many it displaced.
+
+    The paged feed wins over files, then the greater tax id, then the later arrival.
+    """
     staged = read_extract(spark, data_dir, "staged_months")
     return precedence.merge_staged_sources(staged.select("staged_id", "feed", *FACT_COLUMNS))
 
 
 def validation_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quality rule that a staged row breaks."""
+    """One row for each rule that a staged row breaks, with the offending value.
+
+    Listing them all lets a sender fix a delivery in one go.
+    """
     failures = updates.staged_failures(read_extract(spark, data_dir, "staged_months"))
     return failures.select("staged_id", "column_name", "load_id", "check_name", "failure_value")
 
 
 def publish_valid_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each delivery entirely or not at all, and give the verdicts."""
+    """Build the table from the deliveries that are wholly valid; give a verdict for each delivery.
+
+    A bad delivery is held back as a unit, without holding back any other.
+    """
     work = Workspace(spark, data_dir)
     return updates.publish_valid_loads(work.read("staged_months"), work.new_table(), work.findings)
 
 
 def upsert_staged_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge new and corrected months into the stored table, and give the table."""
+    """Apply the valid staged rows to a stored table, and give the table.
+
+    Only the partitions that they touch are rewritten. ``staged_id`` traces each changed row to its
+    delivery.
+    """
     work = Workspace(spark, data_dir)
     table = work.loaded_table()
     updates.upsert_deliveries(table, work.read("staged_months"), work.findings)
@@ -38,20 +51,29 @@ def upsert_staged_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What merging the staged rows would insert or change, without writing anything."""
+    """Whether each winning staged row is new, different or already stored, and in which columns.
+
+    It writes nothing, so a delivery can be checked before it is merged.
+    """
     facts = read_extract(spark, data_dir, "set_months")
     return revisions.change_preview(facts, read_extract(spark, data_dir, "staged_months"))
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every version of each set's month with the period in which it held."""
+    """Store each set's month as a chain of versions, each with its period of validity.
+
+    A report published last spring can then be rebuilt with the figures known at the time.
+    """
     work = Workspace(spark, data_dir)
     history = revisions.revision_history(work.read("set_months"), work.read("staged_months"))
     return store(history, work.path("history"), ["ref_year"])
 
 
 def refresh_touched_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the yearly KPIs, then recompute only those that the deliveries touch."""
+    """Store the yearly KPIs, then recompute the distributors and years with new deliveries.
+
+    The outcome equals a full recomputation, at the cost of the affected rows alone.
+    """
     work = Workspace(spark, data_dir)
     facts, kpis = work.read("set_months"), updates.kpi_table(spark, work.path("kpis"))
     kpis.replace(yearly_kpis(facts))

@@ -18,28 +18,44 @@ TYPICAL_COEFFICIENTS = {"phi": 0.3, "theta": -0.8, "seasonal_phi": 0.1, "seasona
 
 
 def forecast_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which distributors have enough history for a forecast."""
+    """Each distributor's span of months, how many have rows, and whether it can be forecast.
+
+    Only the span has to reach 24, so a low ``n_observed`` warns of a forecast built on filled
+    months.
+    """
     return series.forecast_eligibility(read_extract(spark, data_dir, "set_months"))
 
 
 def monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next twelve months of every distributor's series, with 95% intervals."""
+    """The coming twelve months of every distributor's series, with 95% intervals.
+
+    A series that is too short or cannot be fitted gets a ``status`` instead of numbers.
+    """
     return forecasts.forecast_series(monthly_series(spark, data_dir))
 
 
 def history_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distributor's series continued by its forecast and interval, as a chart needs them."""
+    """Every distributor's series continued by its forecast and interval.
+
+    It is the one table that a forecast chart needs.
+    """
     history = materialize(monthly_series(spark, data_dir))
     return forecasts.history_and_forecast(history, forecasts.forecast_series(history))
 
 
 def set_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next twelve months of every single set, each from its own model."""
+    """The coming twelve months of every set's own series, with 95% intervals.
+
+    Maintenance is planned per set, where a distributor's mean says little.
+    """
     return forecasts.forecast_sets(read_extract(spark, data_dir, "set_months"))
 
 
 def forecast_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each series' coefficients, so that forecasts can be renewed without fitting again."""
+    """Fit every series of 24 months or more, and store its four coefficients.
+
+    ``css`` beside ``css_zero`` shows how much the coefficients explain.
+    """
     models = forecasts.model_table(monthly_series(spark, data_dir))
     return store(models, Workspace(spark, data_dir).path("models"))
 
@@ -47,12 +63,18 @@ def forecast_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_with_given_model(
     spark: SparkSession, data_dir: str, coefficients: Mapping[str, float] = TYPICAL_COEFFICIENTS
 ) -> DataFrame:
-    """The next twelve months of every distributor's series under the given coefficients."""
+    """Twelve-month forecasts under coefficients that the caller supplies.
+
+    Nothing is estimated, so the numbers can be reproduced by hand.
+    """
     return forecasts.forecast_with_coefficients(monthly_series(spark, data_dir), coefficients)
 
 
 def renewed_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts from the end of the newest deliveries, with the models fitted before them."""
+    """Forecasts from the end of the newest deliveries, with the models fitted before them.
+
+    Coefficients change slowly, so a new month does not call for a new fit.
+    """
     delivered = latest_deliveries(read_extract(spark, data_dir, "staged_months"))
     current = newest_of(read_extract(spark, data_dir, "set_months"), delivered)
     models = forecast_model_fit(spark, data_dir)
@@ -60,16 +82,25 @@ def renewed_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that suit each series best, even a short one, and the forecast they give."""
+    """The model orders that suit each series best, and the forecast that they give.
+
+    Series without a yearly pattern, or too short for the standard model, get a simpler one.
+    """
     return selection.forecast_with_selected_orders(monthly_series(spark, data_dir))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's error on each series' last year, beside that of repeating the year before."""
+    """The model's error on a held-out last year, beside that of repeating the year before.
+
+    ``n_covered`` tells whether the intervals are as wide as they should be.
+    """
     return evaluation.backtest(monthly_series(spark, data_dir))
 
 
 def forecast_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether newly delivered months lie within what was forecast for them."""
+    """A verdict on every forecast month, given what has since been delivered for it.
+
+    A month above its interval is worse than trend and season can explain.
+    """
     delivered = latest_deliveries(read_extract(spark, data_dir, "staged_months"))
     return evaluation.breaches(monthly_forecast(spark, data_dir), delivered)

@@ -7,40 +7,64 @@ from voltledger.sources.extracts import read_extract
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distributor's gap-free monthly series per indicator."""
+    """Each distributor's mean across sets for every calendar month of its history.
+
+    Months without rows take the series' mean, because forecasts need an unbroken series.
+    """
     return series.monthly_series(read_extract(spark, data_dir, "set_months"))
 
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distributor's series split into trend, yearly pattern and remainder."""
+    """Trend, yearly pattern and remainder of every series of two years or more.
+
+    It separates real deterioration from the usual stormy season.
+    """
     return series.seasonal_decomposition(monthly_series(spark, data_dir))
 
 
 def trailing_year_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each set's means over the last twelve months, at every month."""
+    """A rolling twelve-month mean of each indicator, for every set and month.
+
+    Each window spans all seasons, so sets can be compared at any time of year.
+    """
     return series.trailing_year_means(read_extract(spark, data_dir, "set_months"))
 
 
 def set_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each set is getting worse or better."""
+    """The yearly slope of each set's figures, for sets with 24 months or more.
+
+    It finds sets that are drifting towards the worst list before they reach it.
+    """
     return series.set_trends(read_extract(spark, data_dir, "set_months"))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a set reported nothing, and whether its distributor was silent too."""
+    """Each hole in a set's monthly reports, and how much of it the whole distributor shares.
+
+    A shared hole points to a lost delivery rather than to the set.
+    """
     return coverage.reporting_gaps(read_extract(spark, data_dir, "set_months"))
 
 
 def set_identity_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each set's changes of name, owner and tax id."""
+    """The spells in which each set kept one owner, tax id and name.
+
+    Rankings go by name and baselines by owner, so every new spell can split a set's figures.
+    """
     return identity.set_identity_history(read_extract(spark, data_dir, "set_months"))
 
 
 def distributor_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The families of distributor names tied by respelling, renaming or transfers of sets."""
+    """The family of each distributor name: all names linked to it by shared tax ids or sets.
+
+    Names are stored as sent, so one company's history can lie under several.
+    """
     return identity.distributor_lineage(read_extract(spark, data_dir, "set_months"))
 
 
 def seasonal_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four groups of sets, across distributors, by the shape of their outage year."""
+    """Four clusters of sets with a similar course of outages through the year.
+
+    Profiles are relative to each set's own level, so peers share a season, not a size.
+    """
     return peers.seasonal_peer_groups(read_extract(spark, data_dir, "set_months"))

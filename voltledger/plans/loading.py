@@ -21,48 +21,76 @@ from voltledger.storage.table import Table
 
 
 def read_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows of every readable inbox file, aligned by header name."""
+    """Every data line of the inbox's readable files, as eight text fields.
+
+    Senders order their columns differently, so fields are found by header name. One over-long line
+    casts doubt on its whole file, which is then skipped and recorded.
+    """
     work = Workspace(spark, data_dir)
     return work.inbox().read(work.findings)
 
 
 def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every inbox file: read, ignored, empty or malformed, with its rows and missing columns."""
+    """What becomes of each inbox file, with its size, row counts and missing columns.
+
+    This is the first place to look when a delivery seems not to have arrived.
+    """
     return archive.archive_report(read_extract(spark, data_dir, "inbox_files"))
 
 
 def resent_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each inbox file repeats figures that an earlier file delivered."""
+    """How much of each inbox file repeats figures that an earlier file delivered.
+
+    Repeats are averaged, so a file that is sent again counts twice against any correction.
+    """
     return audits.resent_figures(clean_readings(read_csv_folder(spark, data_dir)))
 
 
 def api_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each resource's download is complete, and where it would have to resume."""
+    """Per resource: attempts, failures, the first missing offset, and whether that is the end.
+
+    A download that broke off looks like a short one. Only an empty page at the first missing offset
+    proves that nothing is left.
+    """
     responses = read_extract(spark, data_dir, "api_pages")
     return pages.feed_report(materialize(pages.page_sizes(responses)))
 
 
 def land_api_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each record of the paged feed once, whatever failed, repeated or overlapped."""
+    """Append the paged feed's records to a landing folder, one per position, and give the folder.
+
+    Retried and overlapping pages would otherwise count twice in the means. Records beyond a gap
+    wait until the gap is filled.
+    """
     work = Workspace(spark, data_dir)
     return land_records(work.read("api_pages"), work.path("records"), work.findings)
 
 
 def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inbox alone as wide rows, not yet deduplicated or validated."""
+    """The inbox alone as wide rows, one per distributor, tax id, set and month.
+
+    Nothing is merged or validated yet, so this shows what the files themselves say.
+    """
     cleaned = load.take_in(load.from_files(read_csv_folder(spark, data_dir)))
     return standardize(cleaned, load.INPUT_ORDER).drop("feed")
 
 
 def load_api_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The paged feed alone as wide rows, not yet deduplicated or validated."""
+    """The paged feed alone as wide rows, one per distributor, tax id, set and month.
+
+    Nothing is merged or validated yet, so this shows what the service itself says.
+    """
     work = Workspace(spark, data_dir)
     cleaned = load.take_in(load.from_pages(pages.read_feed(work.read("api_pages"), work.findings)))
     return standardize(cleaned, load.INPUT_ORDER).drop("feed")
 
 
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole load. Gives the table if it was published, and the refused rows if not."""
+    """Both feeds merged, validated and stored as the fact table.
+
+    One invalid row blocks everything. The result is then the refused rows, with ``published``
+    false, so that they can be inspected.
+    """
     work = Workspace(spark, data_dir)
     table = work.new_table()
     result = load.run_load(work.inbox(), work.read("api_pages"), table, work.findings)
@@ -71,7 +99,11 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_verify_and_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the load, check in storage that a complete table is there, and list its distributors."""
+    """Load into an empty location, then list the distributors that storage really holds.
+
+    The check does not rely on the load's own account. Without a complete table the result is a
+    single ``no_table`` row.
+    """
     work = Workspace(spark, data_dir)
     table = work.new_table()
     load.run_load(work.inbox(), work.read("api_pages"), table, work.findings)
@@ -79,7 +111,10 @@ def load_verify_and_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: the table's partitions after a load is stopped, and after its restart."""
+    """A recovery drill: the table's partitions after a load is stopped, and after its restart.
+
+    Readers must see exactly the old table in the first phase and exactly the new one in the second.
+    """
     work = Workspace(spark, data_dir)
     table, inbox, responses = work.loaded_table(), work.inbox(), work.read("api_pages")
 

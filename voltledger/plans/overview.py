@@ -9,49 +9,78 @@ from voltledger.storage.table import store
 
 
 def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distributor's yearly mean, worst and best value per indicator."""
+    """Mean, worst and best monthly figure per distributor, indicator and year.
+
+    These are the headline numbers. The best figure leaves out zeros, which may only mean "not
+    reported".
+    """
     return kpis.overview(read_extract(spark, data_dir, "set_months"))
 
 
 def annual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distributor's yearly means, with the change since the year before."""
+    """Every distributor's yearly means, with the change since the calendar year before.
+
+    A positive change means that service got worse.
+    """
     return kpis.annual_trend(read_extract(spark, data_dir, "set_months"))
 
 
 def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPIs per distributor and year, per distributor, per year and overall."""
+    """The headline numbers with subtotals by distributor and by year, and a grand total.
+
+    Every level is computed from the monthly rows, so small distributors do not distort the totals.
+    """
     return kpis.kpi_rollup(read_extract(spark, data_dir, "set_months"))
 
 
 def restoration_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many hours an outage lasted on average, per distributor and year."""
+    """How many hours an outage lasted on average, per distributor and year.
+
+    It tells slow repairs apart from frequent faults, which DEC alone mixes.
+    """
     return kpis.restoration_times(read_extract(spark, data_dir, "set_months"))
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicators and years that can be chosen for each distributor, defaults first."""
+    """Each distributor's menus of indicators and years, numbered from the default.
+
+    Indicators that a distributor never reported are left out, as they would show only zeros.
+    """
     return choices.filter_options(read_extract(spark, data_dir, "set_months"))
 
 
 def selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPIs that each of the analysts' selections asks for."""
+    """The headline numbers for every logged selection, or the reason why it has none.
+
+    An open indicator or year takes the default from the distributor's menus.
+    """
     selections = read_extract(spark, data_dir, "selections")
     return choices.selection_kpis(selections, read_extract(spark, data_dir, "set_months"))
 
 
 def what_if_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact share of its distributor's records below each requested value."""
+    """For every requested value, the exact share of its distributor's records that are lower.
+
+    It tells an analyst how ordinary a figure would be. Without a value, the all-time mean is
+    placed.
+    """
     selections = read_extract(spark, data_dir, "selections")
     return percentiles.what_if_percentiles(selections, read_extract(spark, data_dir, "set_months"))
 
 
 def record_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact share of its distributor's records below each stored figure."""
+    """For every stored figure, the exact share of its distributor's records that are lower.
+
+    This puts distributors with very different levels on one scale.
+    """
     return percentiles.record_percentiles(read_extract(spark, data_dir, "set_months"))
 
 
 def approx_what_if_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small summary of each history, and answer the what-if requests from those alone."""
+    """The what-if shares to within 0.3 points, from a stored summary per history.
+
+    The summaries do not grow with the facts, so new requests can be answered without a scan.
+    """
     work = Workspace(spark, data_dir)
     summaries = percentiles.summarize_histories(work.read("set_months"))
     stored = store(summaries, work.path("summaries"))
@@ -59,5 +88,8 @@ def approx_what_if_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About which value reaches a given percentile, per distributor and across all of them."""
+    """The approximate figure at six standard percentiles, per distributor and nationwide.
+
+    It turns a goal such as "among the best quarter" into a number.
+    """
     return percentiles.indicator_quantiles(read_extract(spark, data_dir, "set_months"))

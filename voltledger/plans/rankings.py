@@ -10,39 +10,60 @@ from voltledger.sources.extracts import read_extract
 
 
 def set_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the set analysis (ranking, both lists, anomalies, histories); give the ranking."""
+    """Store the set analysis (ranking, both lists, anomalies, histories); give the ranking.
+
+    Each entry has its place from either end and its number of anomalous months.
+    """
     work = Workspace(spark, data_dir)
     analysis = reports.analyse_sets(work.read("set_months"))
     return reports.store_reports(analysis, work.path("reports"))["set_analysis_report"]
 
 
 def worst_and_best_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 worst and the 20 best sets of every distributor, indicator and year."""
+    """Both ends of each distributor's yearly ranking of sets, 20 entries each.
+
+    Sets that reported nothing have a mean of 0 and so appear among the best.
+    """
     return rankings.worst_and_best_sets(_entries(spark, data_dir))
 
 
 def extreme_set_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's worst and best set, traced through all years."""
+    """The yearly means of whichever set came first or last in a given year.
+
+    It shows whether that year was typical of the set or an exception.
+    """
     return rankings.extreme_set_history(materialize(_entries(spark, data_dir)))
 
 
 def chronic_worst_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets that stay among their distributor's 20 worst for three years running or more."""
+    """The streaks of three or more years that a set spent on its distributor's worst list.
+
+    One bad year can be weather; a streak suggests a weak network.
+    """
     return rankings.chronic_worst_sets(_entries(spark, data_dir))
 
 
 def national_set_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of all distributors ranked together, per indicator and year."""
+    """One ranking of all distributors' sets per indicator and year, with percentiles.
+
+    The worst set of a good distributor may still be better than most.
+    """
     return rankings.national_set_ranking(_entries(spark, data_dir))
 
 
 def set_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each set moved in its distributor's ranking from one year to the next."""
+    """Each set's place within its distributor, beside its place the year before.
+
+    Sets are matched by id, so a renamed set keeps its past.
+    """
     return rankings.set_rank_movement(read_extract(spark, data_dir, "set_months"))
 
 
 def distributor_league(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distributors ranked against each other, beside their standing the year before."""
+    """A yearly league table of distributors, worst first, with last year's mean and place.
+
+    ``n_sets`` shows how much evidence stands behind each mean.
+    """
     return rankings.distributor_league(read_extract(spark, data_dir, "set_months"))
 
 

@@ -15,7 +15,10 @@ from voltledger.streaming.live_table import LiveTable
 
 
 def stream_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the inbox, take in each file once, and keep running totals of what was delivered."""
+    """Running totals per distributor, month and indicator, as files arrive in the inbox.
+
+    Each file is read once, so the work follows the new deliveries and not the whole folder.
+    """
     work = Workspace(spark, data_dir)
     files_per_batch = batch_size(work.read("inbox_files").count())
     watcher = InboxWatcher(work.inbox(), work.path("job"), files_per_batch)
@@ -25,26 +28,38 @@ def stream_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the fact table current as readings, repeats and corrections arrive from both feeds."""
+    """The fact table, built batch by batch from a stream of readings.
+
+    It ends as a load of all readings would leave it, whatever their order of arrival.
+    """
     work = Workspace(spark, data_dir)
     return LiveTable(work.stream("raw_readings", "received_at"), work.path("job")).catch_up()
 
 
 def stream_yearly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the yearly KPIs current as corrections replace earlier figures."""
+    """The yearly KPIs, updated after every batch of staged rows.
+
+    A corrected figure leaves no trace, even if it was the year's worst.
+    """
     work = Workspace(spark, data_dir)
     return LiveKpis(work.stream("staged_months", "staged_id"), work.path("job")).catch_up()
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score arriving months against each set's stored history, and raise each alert once."""
+    """One alert for each arriving figure that lies far from its set's stored history.
+
+    A row that is delivered again does not alert again.
+    """
     work = Workspace(spark, data_dir)
     staged = work.stream("staged_months", "staged_id")
     return AnomalyAlerts(staged, work.read("set_months"), work.path("job")).catch_up()
 
 
 def stream_feed_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the two feeds as they arrive, and report contradictions within 30 days."""
+    """Pairs of a csv and an api reading that give one figure different values within 30 days.
+
+    So close together, a difference is more likely an error than a revision.
+    """
     work = Workspace(spark, data_dir)
     raw = work.read("raw_readings")
     csv, api = (
@@ -54,6 +69,9 @@ def stream_feed_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_intake_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each feed's daily volume and its unusable and overdue readings current."""
+    """Readings received, dropped and overdue per feed and day, updated after every batch.
+
+    It shows a feed that has stalled, broken its format or fallen behind.
+    """
     work = Workspace(spark, data_dir)
     return IntakeMonitor(work.stream("raw_readings", "received_at"), work.path("job")).catch_up()
