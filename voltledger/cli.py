@@ -170,7 +170,7 @@ def _table_and_findings(spark: SparkSession, settings: Settings) -> tuple[Table,
 
 def _run_stream(job: StreamJob, args: argparse.Namespace) -> int:
     if args.every:
-        job.start(processingTime=args.every).awaitTermination()
+        job.run(processingTime=args.every)
         return OK
     return _print(job.catch_up(), args)
 

@@ -8,7 +8,7 @@ from voltledger.schema import FEEDS
 from voltledger.streaming.alerts import AnomalyAlerts
 from voltledger.streaming.disagreements import FeedDisagreements
 from voltledger.streaming.inbox import InboxWatcher
-from voltledger.streaming.inputs import batch_size, replay
+from voltledger.streaming.inputs import batch_size
 from voltledger.streaming.intake import IntakeMonitor
 from voltledger.streaming.kpis import LiveKpis
 from voltledger.streaming.live_table import LiveTable
@@ -61,10 +61,8 @@ def stream_feed_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     So close together, a difference is more likely an error than a revision.
     """
     work = Workspace(spark, data_dir)
-    raw = work.read("raw_readings")
-    csv, api = (
-        replay(raw.where(F.col("feed") == feed), "received_at", work.path(feed)) for feed in FEEDS
-    )
+    raw = work.stream("raw_readings", "received_at")
+    csv, api = (raw.where(F.col("feed") == feed) for feed in FEEDS)
     return FeedDisagreements(csv, api, work.path("job")).catch_up()
 
 

@@ -67,11 +67,10 @@ def new_disagreements(readings: DataFrame, reach: int) -> DataFrame:
     cells that contradict each other are unfolded again, so a figure that both feeds repeat a
     million times in agreement costs one comparison.
     """
-    placed = readings.withColumn("period", F.floor(F.col("time") / (reach + 1)))
-    cells = materialize(
-        placed.groupBy("feed", *_FIGURE_KEY, *_CELL).agg(
-            F.min("time").alias("first"), F.max("time").alias("last")
-        )
+    period = F.floor(F.col("time") / (reach + 1))
+    placed = materialize(_contested(readings).withColumn("period", period))
+    cells = placed.groupBy("feed", *_FIGURE_KEY, *_CELL).agg(
+        F.min("time").alias("first"), F.max("time").alias("last")
     )
     neighbours = F.explode(F.sequence(F.col("csv_period") - 1, F.col("csv_period") + 1))
     clashes = (
@@ -91,6 +90,16 @@ def new_disagreements(readings: DataFrame, reach: int) -> DataFrame:
     return _pair_columns(pairs.where(F.abs(F.col("csv_time") - F.col("api_time")) <= reach))
 
 
+def _contested(readings: DataFrame) -> DataFrame:
+    """The readings of the few figures that have both feeds, several values and a new reading."""
+    in_both = F.bool_or(F.col("feed") == "csv") & F.bool_or(F.col("feed") == "api")
+    contested = in_both & (F.min("value") < F.max("value")) & F.bool_or("is_new")
+    # Figures that share a hash only let a few more readings through to the exact comparison.
+    hashed = readings.withColumn("figure", F.xxhash64(*_FIGURE_KEY))
+    figures = hashed.groupBy("figure").agg(contested.alias("contested")).where("contested")
+    return join_lookup(hashed, figures, ["figure"], "left_semi").drop("figure")
+
+
 def _side(rows: DataFrame, feed: str) -> DataFrame:
     """One feed's rows, with its name before every column outside the shared key."""
     own = {name: f"{feed}_{name}" for name in rows.columns if name not in _FIGURE_KEY}

@@ -50,12 +50,18 @@ class StreamJob(ABC):
         )
         state_stores = {"spark.sql.shuffle.partitions": str(full_width(self.spark))}
         # The query keeps the settings that the session has at this moment.
-        with batched_listing(self.spark), session_settings(self.spark, state_stores):
+        with session_settings(self.spark, state_stores):
             return writer.start()
 
+    def run(self, **trigger: str | bool) -> None:
+        """Start the query and wait until it ends."""
+        # A file source lists each batch's files again, through the session that defined it.
+        with batched_listing(self.spark):
+            self.start(**trigger).awaitTermination()
+
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and give the result."""
-        self.start(availableNow=True).awaitTermination()
+        self.run(availableNow=True)
         return self.result()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
