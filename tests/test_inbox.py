@@ -96,7 +96,9 @@ def test_a_missing_or_empty_folder_gives_no_rows(spark, tmp_path, findings):
         assert inbox.report().isEmpty()
 
 
-def test_an_archive_is_never_unpacked_over_existing_files(spark, tmp_path):
-    archive = spark.createDataFrame([("a.csv", b"")], "file_name string, file_bytes binary")
+def test_an_archive_is_unpacked_only_inside_a_new_folder(spark, tmp_path):
+    archive = spark.createDataFrame([("../a.csv", b"")], "file_name string, file_bytes binary")
+    assert rows_of(unpack_inbox(archive, str(tmp_path / "new")).listing()) == [("../a.csv", 0)]
+    assert not (tmp_path / "a.csv").exists()
     with pytest.raises(FileExistsError):
         unpack_inbox(archive, str(tmp_path))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltledger.jobs import updates
 from voltledger.operators import precedence, revisions
 from voltledger.operators.kpis import yearly_kpis
+from voltledger.operators.quality import DEFAULT_RULES, Rules
 from voltledger.plans.workspace import Workspace
 from voltledger.schema import FACT_COLUMNS
 from voltledger.sources.extracts import read_extract
@@ -20,22 +21,26 @@ def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return precedence.merge_staged_sources(staged.select("staged_id", "feed", *FACT_COLUMNS))
 
 
-def validation_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_failures(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """One row for each rule that a staged row breaks, with the offending value.
 
     Listing them all lets a sender fix a delivery in one go.
     """
-    failures = updates.staged_failures(read_extract(spark, data_dir, "staged_months"))
+    failures = updates.staged_failures(read_extract(spark, data_dir, "staged_months"), rules)
     return failures.select("staged_id", "column_name", "load_id", "check_name", "failure_value")
 
 
 def publish_valid_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table from the deliveries that are wholly valid; give a verdict for each delivery.
+    """Build the table from the deliveries that are wholly valid; store a verdict for each delivery.
 
     A bad delivery is held back as a unit, without holding back any other.
     """
     work = Workspace(spark, data_dir)
-    return updates.publish_valid_loads(work.read("staged_months"), work.new_table(), work.findings)
+    staged = work.read("staged_months")
+    verdicts = updates.publish_valid_loads(staged, work.new_table(), work.findings)
+    return store(verdicts, work.path("verdicts"))
 
 
 def upsert_staged_months(spark: SparkSession, data_dir: str) -> DataFrame:

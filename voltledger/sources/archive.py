@@ -49,5 +49,5 @@ def unpack_inbox(archive: DataFrame, folder: str) -> Inbox:
 
 
 def _encode_name(name: str) -> str:
-    """Percent-encode what Spark or the JVM might not take: leading underscores, colons, accents."""
-    return re.sub(r"\A_", "%5F", quote(name, safe="/ ()="))
+    """Percent-encode what Spark might not open, and any ``..`` that would leave the folder."""
+    return re.sub(r"\A_", "%5F", quote(name, safe="/ ()=")).replace("../", ".%2E/")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from voltledger.functions.text import percent_decode
 from voltledger.limits import MAX_WHOLE_FILE_BYTES
+from voltledger.session import no_rows
 from voltledger.sources import csv_files
+from voltledger.sources.extracts import SCHEMAS
 from voltledger.storage.findings import Findings
 from voltledger.storage.folders import Folder, batched_listing, literal_path
 
@@ -53,6 +55,8 @@ class Inbox:
 
     def passages(self, paths: Sequence[str]) -> DataFrame:
         """The passages of the deliveries at or below ``paths``."""
+        if not paths:
+            return csv_files.passages_of_files(no_rows(self.spark, SCHEMAS["inbox_files"]))
         return self._passages(self._open(paths, "binaryFile"), paths)
 
     def skipped(self, listing: DataFrame, passages: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from voltledger.operators.lookup import Lookup
 from voltledger.operators.precedence import valid_deliveries
 from voltledger.operators.quality import DEFAULT_RULES, Rules
 from voltledger.schema import FACT_KEY, INDICATOR_COLUMNS, SET_KEY
-from voltledger.streaming.job import BatchLog, StreamJob, no_rows
+from voltledger.session import no_rows
+from voltledger.streaming.job import BatchLog, StreamJob
 
 
 class AnomalyAlerts(StreamJob):

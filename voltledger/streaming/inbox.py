@@ -1,5 +1,7 @@
 """Watching the inbox."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +14,9 @@ from voltledger.storage.table import Table
 from voltledger.streaming.inputs import FILES_PER_BATCH, follow_folder
 from voltledger.streaming.job import BatchLog, StreamJob, read_or_empty
 
+log = logging.getLogger(__name__)
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _TOTALS_KEY = ["distributor", "ref_year", "ref_month", "indicator"]
 _TOTALS = ("n_files", "n_readings", "value_sum")
 
@@ -32,9 +37,8 @@ class InboxWatcher(StreamJob):
         self._totals = Table(self.spark, f"{folder}/totals", ["ref_year"])
 
     def changes(self) -> DataFrame:
-        schema = self.spark.read.load([], "binaryFile").schema
         files = follow_folder(
-            self.spark, self.inbox.path, schema, self.files_per_batch, "binaryFile"
+            self.spark, self.inbox.path, _FILE_SCHEMA, self.files_per_batch, "binaryFile"
         )
         name = self.inbox.file_name(F.col("_metadata.file_path"))
         return files.select("path", name.alias("file_name")).where(csv_files.is_accepted(name))
@@ -42,7 +46,8 @@ class InboxWatcher(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A batch has at most ``files_per_batch`` rows, each a path.
         passages = self.inbox.passages([row.path for row in batch.collect()])
-        self._skipped.append(self.inbox.skipped(batch, passages), batch_id)
+        if n_skipped := self._skipped.append(self.inbox.skipped(batch, passages), batch_id):
+            log.warning("batch %d: skipped %d unreadable files", batch_id, n_skipped)
         self._landing.append(_cleaned(passages), batch_id)
         delivered = (
             self.readings()

@@ -2,14 +2,14 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from voltledger.limits import full_width
 from voltledger.scratch import materialize
-from voltledger.session import session_settings
+from voltledger.session import no_rows, session_settings
 from voltledger.storage.folders import Folder, batched_listing, literal_path
 from voltledger.storage.table import Table
 
@@ -77,10 +77,13 @@ class BatchLog:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        writer = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
+    def append(self, rows: DataFrame, batch_id: int) -> int:
+        """Store the rows of one batch, and return their number."""
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("n_rows"))
+        writer = counted.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, "overwrite")
+        return written.get["n_rows"]
 
     def read(self, schema: StructType) -> DataFrame:
         """All rows stored so far, with their ``batch_id``."""
@@ -92,11 +95,6 @@ class BatchLog:
             return spark.read.schema(stored).parquet(literal_path(self._folder.path))
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty batch DataFrame."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 def read_or_empty(table: Table, schema: StructType) -> DataFrame:
     """A table's rows, or none before the first batch has written it."""
     return table.read().select(*schema.names) if table.exists() else no_rows(table.spark, schema)

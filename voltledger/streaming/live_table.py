@@ -1,5 +1,7 @@
 """The load, run continuously."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from voltledger.scratch import materialize
 from voltledger.storage.table import WITHDRAWN, Table, fact_table
 from voltledger.streaming.job import BatchLog, StreamJob, read_or_empty
 
+log = logging.getLogger(__name__)
+
 _NAME_KEY = ["feed", "set_id"]
 
 
@@ -59,7 +63,8 @@ class LiveTable(StreamJob):
         winners = materialize(keep_last(contenders, FACT_KEY, [*source_order(), "changed"]))
 
         failures = failure_cases(winners.where("changed"), FACT_KEY, self.rules)
-        self._failures.append(failures, batch_id)
+        if n_failures := self._failures.append(failures, batch_id):
+            log.warning("batch %d: %d validation failures", batch_id, n_failures)
         self.table.replace_partitions(attach_names(self._withdraw_invalid(winners), names))
         # Names go last: until they are stored, a repeated batch still sees the renames.
         self._names.replace_partitions(names.drop("renamed"))
