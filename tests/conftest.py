@@ -2,15 +2,24 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward import awkward_extracts
+from tests.awkward import awkward_extracts, refused_extracts
+from tests.comparisons import Comparison
 from tests.support import AS_IF_LARGE, write_extracts
 from voltledger.session import build_session, session_settings
 from voltledger.storage.findings import Findings
 
+# The tests run thousands of tiny jobs, for which compiling less is faster.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+INTERPRETED = {
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -18,22 +27,36 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny jobs, for which the quick compiler is the faster one.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    # A handful of rows is not worth generating code for. New sessions made from this one still do.
-    session.conf.set("spark.sql.codegen.wholeStage", "false")
-    session.conf.set("spark.sql.codegen.factoryMode", "NO_CODEGEN")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def query_results(request, spark) -> Iterator[dict[Comparison, Future]]:
+    """Run the selected comparisons' queries in the background, on otherwise idle cores."""
+    tests = [test for test in request.session.items if "comparison" in test.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        case: pool.submit(case.run, spark, request.getfixturevalue(f"{case.extracts}_dir"))
+        for case in (test.callspec.params["comparison"] for test in tests)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(autouse=True)
+def interpret_hand_built_rows(request, spark) -> Iterator[None]:
+    """Generate code only for tests that run on whole extracts."""
+    on_extracts = {"sample_dir", "data_dir"} & set(request.fixturenames)
+    with session_settings(spark, {} if on_extracts else INTERPRETED):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -44,6 +67,16 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_extracts())
 
 
+@pytest.fixture(scope="session")
+def refused_dir(spark, tmp_path_factory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("refused"), refused_extracts())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     """Run a test on the sample extracts and on the awkward ones."""
@@ -67,3 +100,8 @@ def either_size(request) -> None:
     """Run a test once as it is and once as if its input were large."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Look at the background results last, when they are ready."""
+    items.sort(key=lambda test: "comparison" in test.fixturenames)

@@ -1,66 +1,13 @@
-"""Every ready-made query that has SQL gives the same rows as DuckDB, on several sets of extracts.
+"""Every ready-made query that has SQL gives the same rows as DuckDB."""
 
-* ``sample``: the shared sample data.
-* ``awkward``: hot keys, ties and odd names, run in a time zone other than UTC and with all size
-  limits exceeded, so that the salted, sliced and split code paths produce the result.
-* ``refused``: such data with the usual limits, but with a delivery that blocks the load.
-* ``empty``: no rows at all.
-"""
-
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-from importlib import import_module
-
-import pyarrow as pa
 import pytest
 
-from tests.awkward import refused_extracts
-from tests.support import AS_IF_LARGE, assert_same_table, duckdb_over, write_extracts
-from voltledger.plans.catalog import ready_made_queries
-
-QUERIES = ready_made_queries()
-SQL = {
-    name: sql
-    for name, query in QUERIES.items()
-    if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
-}
-LOADS = ("read_csv_folder", "full_load", "load_verify_and_list", "reload_after_stop")
-CASES = [
-    *[("refused", name) for name in LOADS],
-    *[(extracts, name) for extracts in ("sample", "awkward", "empty") for name in SQL],
-]
-AWKWARD_SESSION = {
-    **AS_IF_LARGE,
-    "spark.sql.shuffle.partitions": "3",
-    "spark.sql.session.timeZone": "America/Sao_Paulo",
-}
-
-
-@pytest.fixture(scope="module")
-def folders(sample_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
-    built = {"refused": refused_extracts(), "empty": {}}
-    written = {name: write_extracts(tmp_path_factory.mktemp(name), built[name]) for name in built}
-    return {"sample": sample_dir, "awkward": awkward_dir, **written}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
-    """Start the selected cases, several at a time to use all cores."""
-
-    def compute(extracts: str, name: str) -> pa.Table:
-        session = spark.newSession()
-        for setting, value in (AWKWARD_SESSION if extracts == "awkward" else {}).items():
-            session.conf.set(setting, value)
-        return QUERIES[name](session, folders[extracts]).toArrow()
-
-    selected = [item for item in request.session.items if "results" in item.fixturenames]
-    cases = [(item.callspec.params["extracts"], item.callspec.params["name"]) for item in selected]
-    pool = ThreadPoolExecutor(8)
-    yield {case: pool.submit(compute, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+from tests.comparisons import COMPARISONS, SQL
+from tests.support import assert_same_table, duckdb_over
 
 
-@pytest.mark.parametrize(("extracts", "name"), CASES)
-def test_query_matches_its_sql(folders, results, extracts, name):
-    expected = duckdb_over(folders[extracts]).sql(SQL[name]).to_arrow_table()
-    assert_same_table(results[extracts, name].result(), expected)
+@pytest.mark.parametrize("comparison", COMPARISONS, ids="-".join)
+def test_query_matches_its_sql(request, query_results, comparison):
+    data_dir = request.getfixturevalue(f"{comparison.extracts}_dir")
+    expected = duckdb_over(data_dir).sql(SQL[comparison.query]).to_arrow_table()
+    assert_same_table(query_results[comparison].result(), expected)

@@ -81,7 +81,7 @@ def test_a_write_that_fails_leaves_the_old_rows(table, facts):
 
 def test_data_that_was_never_marked_complete_stays_invisible(table, facts, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "publish", stop)
+        patch.setattr(table, "publish", stop)
         table.replace(facts.withColumn("ind_dec", F.lit(7.0)))
     assert rows_of(table.read()) == rows_of(facts)
     table.replace(facts.withColumn("ind_dec", F.lit(8.0)))
@@ -99,7 +99,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table, either_
 def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, table, monkeypatch):
     change = frame(spark, "set_months", [fact("2", dec=5.0)])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "_apply", stop)
+        patch.setattr(table, "_apply", stop)
         table.upsert(change, FACT_KEY)
     # The worst moment: the old partition is gone and the new one is not there yet.
     shutil.rmtree(Path(table.location(), "ref_year=2020", "distributor=ALFA"))
