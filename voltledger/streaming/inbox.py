@@ -48,10 +48,10 @@ class InboxWatcher(StreamJob):
         passages = self.inbox.passages([row.path for row in batch.collect()])
         if n_skipped := self._skipped.append(self.inbox.skipped(batch, passages), batch_id):
             log.warning("batch %d: skipped %d unreadable files", batch_id, n_skipped)
-        self._landing.append(_cleaned(passages), batch_id)
+        readings = _cleaned(passages)
+        self._landing.append(readings, batch_id)
         delivered = (
-            self.readings()
-            .where(F.col("batch_id") == batch_id)
+            self._landing.read(readings.schema, batch_id)
             .groupBy(*_TOTALS_KEY, "batch_id")
             .agg(
                 F.count_distinct("file_name").alias("n_files"),

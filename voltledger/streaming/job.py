@@ -85,14 +85,16 @@ class BatchLog:
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, "overwrite")
         return written.get["n_rows"]
 
-    def read(self, schema: StructType) -> DataFrame:
-        """All rows stored so far, with their ``batch_id``."""
+    def read(self, schema: StructType, batch_id: int | None = None) -> DataFrame:
+        """The rows of all batches so far, or of a single one, with their ``batch_id``."""
         spark = self._folder.spark
         stored = StructType(list(schema)).add("batch_id", "long")
-        if not self._folder.exists():
+        folder = self._folder if batch_id is None else self._folder / f"batch_id={batch_id}"
+        if not folder.exists():
             return no_rows(spark, stored)
+        reader = spark.read.schema(stored).option("basePath", self._folder.path)
         with batched_listing(spark):
-            return spark.read.schema(stored).parquet(literal_path(self._folder.path))
+            return reader.parquet(literal_path(folder.path))
 
 
 def read_or_empty(table: Table, schema: StructType) -> DataFrame:
