@@ -115,6 +115,16 @@ def test_codes_that_differ_only_in_case_or_spacing_get_their_own_columns():
     assert all(name.isidentifier() for name in names)
 
 
+def test_a_large_vocabulary_is_pivoted_like_a_small_one(spark):
+    codes = ["DEC", "dec", "DEC ", "", "feed", "a.b`c", *(f"X{number}" for number in range(40))]
+    lines = [f"A;1;1;N;2020;{n % 2 + 1};{code};{n}" for n, code in enumerate(codes * 2)]
+    cleaned = clean_readings(raw_of(spark, lines))
+    wide = pivoting.pivot_indicators(cleaned, pivoting.discover_indicators(cleaned))
+    expected = [(code, 1, 1, n + len(codes) / 2) for n, code in enumerate(codes)]
+    expected += [(code, 0, 2, None) for code in ("FEC", "DIC", "FIC")]
+    assert rows_of(pivoting.profile_indicators(wide)) == sorted(expected)
+
+
 def test_a_runaway_vocabulary_fails_instead_of_losing_codes(spark, raw):
     with session_settings(spark, {"spark.sql.pivotMaxValues": "2"}):
         with pytest.raises(ValueError, match="indicator codes"):

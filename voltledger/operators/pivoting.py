@@ -17,6 +17,8 @@ UNKNOWN_SET_NAME = "Não identificado"
 
 # Readings that cancel out must not leave a tiny negative mean, which would fail validation.
 _ZERO_TOLERANCE = 1e-12
+# Testing each reading against this many codes is cheaper than the second shuffle of Spark's pivot.
+_FEW_CODES = 32
 
 
 def indicator_column(code: str) -> str:
@@ -38,18 +40,23 @@ def discover_indicators(cleaned: DataFrame) -> dict[str, str]:
 
 
 def indicator_means(columns: Mapping[str, str] = INDICATORS) -> list[Column]:
-    """Aggregates: the mean reading of each code, in a column whose metadata holds the code."""
+    """Aggregates: the mean reading of each code."""
     return [
-        F.avg(F.when(F.col("indicator") == code, F.col("value"))).alias(
-            name, metadata={"indicator": code}
-        )
+        _tagged(F.avg(F.when(F.col("indicator") == code, F.col("value"))), name, code)
         for code, name in columns.items()
     ]
 
 
 def pivot_indicators(cleaned: DataFrame, columns: Mapping[str, str] = INDICATORS) -> DataFrame:
     """One row per feed, tax id, set and month. Repeats are averaged; unreported cells are null."""
-    return cleaned.where(is_placeable()).groupBy("feed", *PIVOT_KEY).agg(*indicator_means(columns))
+    key, placed = ["feed", *PIVOT_KEY], cleaned.where(is_placeable())
+    if len(columns) <= _FEW_CODES:
+        return placed.groupBy(*key).agg(*indicator_means(columns))
+    cells = placed.groupBy(*key, "indicator").agg(F.avg("value").alias("value"))
+    wide = cells.repartition(*key).groupBy(*key).pivot("indicator", list(columns)).max("value")
+    return wide.toDF(*key, *columns.values()).select(
+        *key, *[_tagged(F.col(name), name, code) for code, name in columns.items()]
+    )
 
 
 def fill_indicators(wide: DataFrame, fill: float | None = 0.0) -> DataFrame:
@@ -58,9 +65,8 @@ def fill_indicators(wide: DataFrame, fill: float | None = 0.0) -> DataFrame:
     def filled(mean: Column) -> Column:
         return F.when(mean.isNull(), fill).when(F.abs(mean) <= _ZERO_TOLERANCE, 0.0).otherwise(mean)
 
-    for code, name in INDICATORS.items():
-        wide = wide.withColumn(name, filled(F.col(name)).alias(name, metadata={"indicator": code}))
-    return wide
+    four = {name: _tagged(filled(F.col(name)), name, code) for code, name in INDICATORS.items()}
+    return wide.select(*[four.get(name, name) for name in wide.columns])
 
 
 def latest_names(cleaned: DataFrame, order: Sequence[str] = ("reading_id",)) -> DataFrame:
@@ -107,3 +113,8 @@ def profile_indicators(wide: DataFrame) -> DataFrame:
         if "indicator" in field.metadata
     ]
     return wide.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
+def _tagged(cell: Column, name: str, code: str) -> Column:
+    """Name an indicator column, keeping its exact code in the metadata that tables store."""
+    return cell.alias(name, metadata={"indicator": code})
