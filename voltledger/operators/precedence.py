@@ -40,6 +40,14 @@ def latest_deliveries(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return keep_last(valid_deliveries(staged, rules), FACT_KEY, DELIVERY_ORDER)
 
 
+def with_delivery_order(facts: DataFrame) -> DataFrame:
+    """Facts with ``staged_at`` and ``staged_id``, which are null until a delivery is merged."""
+    if set(DELIVERY_ORDER) <= set(facts.columns):
+        return facts
+    types = dict(zip(DELIVERY_ORDER, ("timestamp", "bigint")))
+    return facts.withColumns({name: F.lit(None).cast(dtype) for name, dtype in types.items()})
+
+
 def newest_of(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The most recently delivered row per set and month; rows of a full load count as oldest."""
     both = stored.unionByName(delivered, allowMissingColumns=True)

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from voltledger.functions.text import names_where
 from voltledger.operators.lookup import Lookup
-from voltledger.operators.precedence import latest_deliveries, valid_deliveries
+from voltledger.operators.precedence import (
+    DELIVERY_ORDER,
+    latest_deliveries,
+    valid_deliveries,
+    with_delivery_order,
+)
 from voltledger.operators.quality import DEFAULT_RULES, Rules
 from voltledger.operators.runs import collapse_runs
 from voltledger.schema import FACT_KEY, INDICATOR_COLUMNS
@@ -19,11 +24,21 @@ _ALWAYS = -(2**63)
 
 
 def change_preview(facts: DataFrame, staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Whether each winning staged row would be an ``insert``, an ``update`` or the ``same``."""
-    stored = facts.select(*FACT_KEY, F.struct(*_COMPARED).alias("old"))
+    """Whether each winning staged row would be an ``insert``, an ``update`` or the ``same``.
+
+    It is ``stale``, and would change nothing, if a later delivery has already been merged.
+    """
+    stored = with_delivery_order(facts).select(
+        *FACT_KEY, F.struct(*_COMPARED, F.struct(*DELIVERY_ORDER).alias("delivery")).alias("old")
+    )
     old = F.col("old")
     differing = names_where({name: ~old[name].eqNullSafe(F.col(name)) for name in _COMPARED})
-    kind = F.when(old.isNull(), "insert").when(differing == "", "same").otherwise("update")
+    kind = (
+        F.when(old.isNull(), "insert")
+        .when(old["delivery"] > F.struct(*DELIVERY_ORDER), "stale")
+        .when(differing == "", "same")
+        .otherwise("update")
+    )
     return (
         latest_deliveries(staged, rules)
         .join(stored, list(FACT_KEY), "left")

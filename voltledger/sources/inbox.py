@@ -37,9 +37,7 @@ class Inbox:
         roots = self._roots()
         files = self._open(roots, "binaryFile")
         passages = self._passages(files, roots)
-        seen = self._names(files.inputFiles(), self.file_name)
-        hidden = self._names(Folder(self.spark, self.path).matching("_*.csv"), self._as_sent)
-        findings.record("skipped_files", self.skipped(seen.union(hidden), passages))
+        findings.record("skipped_files", self.skipped(self._candidates(files), passages))
         return csv_files.raw_rows(passages)
 
     def report(self) -> DataFrame:
@@ -64,6 +62,12 @@ class Inbox:
         judged = self._judge(listing, passages)
         return judged.where(~F.col("status").isin("read", "ignored")).select("file_name", "status")
 
+    def unscanned(self) -> DataFrame:
+        """The deliveries that no scan or stream returns: those of no bytes, and hidden ones."""
+        files = self._open(self._roots(), "binaryFile")
+        scanned = files.select(self.file_name(F.col("_metadata.file_path")).alias("file_name"))
+        return self.skipped(self._candidates(files).subtract(scanned), self.passages([]))
+
     def file_name(self, uri: Column) -> Column:
         """The path below the inbox of a file that Spark names by its URI."""
         path = percent_decode(F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", ""))
@@ -102,9 +106,15 @@ class Inbox:
         hidden = (F.col("status") == "empty") & F.col("file_name").startswith("_")
         return report.withColumn("status", F.when(hidden, "hidden").otherwise(F.col("status")))
 
-    def _names(self, texts: list[str], to_name: Callable[[Column], Column]) -> DataFrame:
-        rows = self.spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
-        return rows.select(to_name(F.col("text")).alias("file_name"))
+    def _candidates(self, files: DataFrame) -> DataFrame:
+        """The names in Spark's index of ``files``, and the hidden ones; quicker than a listing."""
+
+        def named(texts: list[str], to_name: Callable[[Column], Column]) -> DataFrame:
+            rows = self.spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+            return rows.select(to_name(F.col("text")).alias("file_name"))
+
+        hidden = Folder(self.spark, self.path).matching("_*.csv")
+        return named(files.inputFiles(), self.file_name).union(named(hidden, self._as_sent))
 
     def _as_sent(self, name: Column) -> Column:
         return percent_decode(name) if self.encoded_names else name

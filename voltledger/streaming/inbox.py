@@ -76,10 +76,7 @@ class InboxWatcher(StreamJob):
 
     def skipped(self) -> DataFrame:
         """The unreadable deliveries, with the blank and hidden ones that no batch ever holds."""
-        unseen = F.col("n_bytes") == 0
-        if not self.inbox.encoded_names:
-            unseen |= F.col("file_name").startswith("_")
-        missed = self.inbox.skipped(self.inbox.listing().where(unseen), self.inbox.passages([]))
+        missed = self.inbox.unscanned()
         return self._skipped.read(missed.schema).drop("batch_id").unionByName(missed)
 
 
