@@ -22,6 +22,7 @@ HEADER = ";".join(RAW_FIELDS)
 AS_IF_LARGE = {
     limits.MAX_BROADCAST_BYTES.setting: "-1",
     limits.ROWS_PER_SALT.setting: "20",
+    limits.MAX_GROUP_ROWS.setting: "2",
     limits.MAX_WHOLE_FILE_BYTES.setting: "0",
     limits.MAX_NAMED_PARTITIONS.setting: "0",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

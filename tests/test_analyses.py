@@ -5,10 +5,12 @@ from datetime import date
 import pytest
 
 from tests.support import day, fact, frame, history, rows_of, staged
+from voltledger.limits import MAX_GROUP_ROWS
 from voltledger.operators import anomalies, choices, kpis, percentiles, rankings, revisions, series
 from voltledger.operators.coverage import reporting_gaps
 from voltledger.operators.identity import distributor_lineage
 from voltledger.operators.indicators import available_indicators
+from voltledger.session import session_settings
 
 
 @pytest.fixture
@@ -90,6 +92,17 @@ def test_clipping_goes_on_until_nothing_is_left_to_remove(facts_of):
     assert rows_of(anomalies.clipped_baselines(facts))[0][3:] == (60, 20, 40, 0.1, 0.0)
 
 
+@pytest.mark.parametrize("threshold", [2.5, 0.5])
+def test_long_histories_are_clipped_in_passes_to_the_same_result(spark, facts_of, threshold):
+    values = [0.1] * 20 + [10.0**power for power in range(1, 7)]
+    rows = [fact("undated", month=100 + n, dec=value) for n, value in enumerate(values)]
+    rows += history([1, 2] * 10, set_id="even") + history([3] * 11 + [90], set_id="short")
+    in_tasks = rows_of(anomalies.clipped_baselines(facts_of(rows), threshold))
+    with session_settings(spark, {MAX_GROUP_ROWS.setting: "12"}):
+        mixed = rows_of(anomalies.clipped_baselines(facts_of(rows), threshold))
+    assert mixed == [pytest.approx(row) for row in in_tasks]
+
+
 def test_later_months_never_change_an_anomaly_against_the_past(facts_of):
     values = [1, 2] * 6 + [9]
     early = rows_of(anomalies.anomalies_against_past(facts_of(history(values))))

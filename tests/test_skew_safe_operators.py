@@ -8,10 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan, rows_of
-from voltledger.limits import MAX_BROADCAST_BYTES
+from voltledger.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from voltledger.operators.components import smallest_connected
+from voltledger.operators.group_sizes import by_group_size
 from voltledger.operators.lookup import join_lookup
-from voltledger.operators.ordering import keep_last, rank_within, running_total, top_within
+from voltledger.operators.ordering import (
+    keep_last,
+    rank_within,
+    ranks_within,
+    running_total,
+    top_within,
+)
+from voltledger.operators.percentiles import with_pct_below
 from voltledger.operators.runs import collapse_runs
 from voltledger.session import session_settings
 
@@ -28,6 +36,12 @@ def rows(spark, uneven):
     return spark.createDataFrame(uneven, "group string, score int, id int")
 
 
+@pytest.fixture(params=[1000, 200, 0], ids=["no_large_group", "one_large_group", "all_large"])
+def any_group_limit(spark, request, either_size):
+    with session_settings(spark, {MAX_GROUP_ROWS.setting: str(request.param)}):
+        yield
+
+
 def worst_first(uneven):
     ordered = sorted(uneven, key=lambda row: (row[0], -row[1], row[2]))
     return [list(members) for _, members in groupby(ordered, key=lambda row: row[0])]
@@ -38,7 +52,34 @@ def largest_task_share(result) -> float:
     return max(sizes.values()) / sizes.total()
 
 
-def test_ranks_equal_a_sort_of_each_group(rows, uneven, either_size):
+def test_only_groups_beyond_the_limit_count_as_large(spark, rows, uneven, either_size):
+    sizes = Counter(group for group, _, _ in uneven)
+    second_largest = sizes.most_common(2)[1][1]
+    with session_settings(spark, {MAX_GROUP_ROWS.setting: str(second_largest)}):
+        found = by_group_size(
+            rows,
+            ["group"],
+            lambda groups: groups.withColumn("large", F.lit(False)),
+            lambda groups: groups.withColumn("large", F.lit(True)),
+        )
+    assert rows_of(found) == sorted((*row, row[0] == "h") for row in uneven)
+
+
+def test_small_groups_are_ranked_both_ways_in_one_shuffle(rows, capsys):
+    ranked = ranks_within(rows, ["group"], {"up": ["id"], "down": [F.desc("id")]})
+    assert physical_plan(ranked, capsys).count(") Exchange") == 1
+
+
+def test_shares_below_equal_a_count_of_each_group(rows, uneven, any_group_limit):
+    expected = [
+        (*row, 100.0 * sum(other[1] < row[1] for other in group) / len(group))
+        for group in worst_first(uneven)
+        for row in group
+    ]
+    assert rows_of(with_pct_below(rows, ["group"], "score")) == sorted(expected)
+
+
+def test_ranks_equal_a_sort_of_each_group(rows, uneven, any_group_limit):
     expected = [(*row, n) for group in worst_first(uneven) for n, row in enumerate(group, 1)]
     assert rows_of(rank_within(rows, ["group"], [F.desc("score"), "id"])) == sorted(expected)
 
@@ -56,7 +97,7 @@ def test_top_rows_do_not_depend_on_the_map_side_limit(spark, rows, uneven, map_s
         assert rows_of(top_within(rows, ["group"], [F.desc("score"), "id"], 3)) == sorted(expected)
 
 
-def test_running_totals_continue_across_slices(rows, uneven, either_size):
+def test_running_totals_continue_across_slices(rows, uneven, any_group_limit):
     expected = [
         (*row, total, sum(member[2] for member in group))
         for group in worst_first(uneven)

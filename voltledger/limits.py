@@ -24,6 +24,8 @@ class Limit(NamedTuple):
 MAX_BROADCAST_BYTES = Limit("spark.voltledger.maxBroadcastBytes", 64 * 2**20)
 # In such a join, a key is spread over one more salt for every so many of its rows.
 ROWS_PER_SALT = Limit("spark.voltledger.rowsPerSalt", 500_000)
+# A larger group is never sorted or gathered by one task.
+MAX_GROUP_ROWS = Limit("spark.voltledger.maxGroupRows", 100_000)
 # A larger CSV file is read in splits, by many tasks.
 MAX_WHOLE_FILE_BYTES = Limit("spark.voltledger.maxWholeFileBytes", 8 * 2**20)
 # Up to this many partitions are named in a scan's filter; more are matched by a join.

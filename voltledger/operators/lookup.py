@@ -29,6 +29,7 @@ class Lookup:
         row_bytes = sum(map(_stored_bytes, entries.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
         self.entries, measured = materialize_and_measure(entries, n_bytes=F.sum(row_bytes))
         n_bytes = measured["n_bytes"] or 0
+        self.is_empty = n_bytes == 0
         self.fits_broadcast = n_bytes <= MAX_BROADCAST_BYTES.of(entries.sparkSession)
 
     def join_to(

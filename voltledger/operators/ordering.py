@@ -1,15 +1,17 @@
-"""Order-dependent operators that never put a whole group into one task.
+"""Order-dependent operators that never put a large group into one task.
 
-A plain window sorts each group on one executor. Here groups are cut into consecutive slices by
-a range shuffle, each slice is handled on its own, and only one summary row per slice meets the
-others of its group. Group columns must not be null.
+A plain window sorts each group on one executor, so it only gets the groups that were counted and
+found small. The others are cut into consecutive slices by a range shuffle, each slice is handled
+on its own, and only one summary row per slice meets the others of its group. Group columns must
+not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from voltledger.operators.group_sizes import by_group_size
 from voltledger.operators.lookup import join_lookup
 from voltledger.scratch import materialize
 
@@ -49,6 +51,45 @@ def rank_within(
     if not group:
         as_one_group = rows.withColumn("_all", F.lit(True))
         return rank_within(as_one_group, ["_all"], order, name, dtype).drop("_all")
+    return ranks_within(rows, group, {name: order}, dtype)
+
+
+def ranks_within(
+    rows: DataFrame, group: Sequence[str], orders: Mapping[str, Order], dtype: str = "int"
+) -> DataFrame:
+    """Add a rank column for each of the named ``orders``; small groups shuffle once for all."""
+
+    def whole(groups: DataFrame) -> DataFrame:
+        for name, order in orders.items():
+            place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+            groups = groups.withColumn(name, place.cast(dtype))
+        return groups
+
+    def in_slices(groups: DataFrame) -> DataFrame:
+        for name, order in orders.items():
+            groups = _rank_in_slices(groups, group, order, name, dtype)
+        return groups
+
+    return by_group_size(materialize(rows), group, whole, in_slices)
+
+
+def running_total(rows: DataFrame, group: Sequence[str], order: Order, weight: str) -> DataFrame:
+    """Add ``running_total`` of ``weight`` up to and including each row, and ``group_total``."""
+    totals = {
+        "running_total": F.sum(weight).over(_so_far(group, order)),
+        "group_total": F.sum(weight).over(Window.partitionBy(*group)),
+    }
+    return by_group_size(
+        materialize(rows),
+        group,
+        lambda groups: groups.withColumns(totals),
+        lambda groups: _total_in_slices(groups, group, order, weight),
+    )
+
+
+def _rank_in_slices(
+    rows: DataFrame, group: Sequence[str], order: Order, name: str, dtype: str
+) -> DataFrame:
     sliced = _slice(rows, group, order)
     shift = _sum_of_earlier_slices("_size", group) - F.col("_first") + 1
     shifts = (
@@ -61,8 +102,7 @@ def rank_within(
     return shifted.select(*rows.columns, rank.alias(name))
 
 
-def running_total(rows: DataFrame, group: Sequence[str], order: Order, weight: str) -> DataFrame:
-    """Add ``running_total`` of ``weight`` up to and including each row, and ``group_total``."""
+def _total_in_slices(rows: DataFrame, group: Sequence[str], order: Order, weight: str) -> DataFrame:
     sliced = _slice(rows, group, order)
     offsets = (
         sliced.groupBy(*group, "_slice")
@@ -74,12 +114,7 @@ def running_total(rows: DataFrame, group: Sequence[str], order: Order, weight: s
             F.sum("_size").over(Window.partitionBy(*group)).alias("group_total"),
         )
     )
-    so_far = (
-        Window.partitionBy(*group, "_slice")
-        .orderBy("_serial")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    total = F.col("_offset") + F.sum(weight).over(so_far)
+    total = F.col("_offset") + F.sum(weight).over(_so_far([*group, "_slice"], ["_serial"]))
     return sliced.join(offsets, [*group, "_slice"], "left").select(
         *rows.columns, total.alias("running_total"), "group_total"
     )
@@ -92,5 +127,10 @@ def _slice(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     return materialize(ordered.withColumns(positions))
 
 
+def _so_far(group: Sequence[str], order: Order) -> WindowSpec:
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _sum_of_earlier_slices(size: str, group: Sequence[str]) -> Column:
     return F.sum(size).over(Window.partitionBy(*group).orderBy("_slice")) - F.col(size)

@@ -6,11 +6,12 @@ is the share of records that *beat* the value.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltledger.limits import full_width
 from voltledger.operators.choices import resolve_selections
+from voltledger.operators.group_sizes import by_group_size
 from voltledger.operators.indicators import (
     aggregate_indicators,
     blank_unavailable,
@@ -32,9 +33,18 @@ SUMMARY_POINTS = 200
 
 def with_pct_below(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add the exact ``pct_below`` of each row's ``value`` within its group."""
-    histogram = rows.groupBy(*group, value).agg(F.count("*").alias("n"))
-    shares = _shares_below(histogram, group, value).select(*group, value, "pct_below")
-    return join_lookup(rows, shares, [*group, value]).select(*rows.columns, "pct_below")
+
+    def by_sorting(groups: DataFrame) -> DataFrame:
+        whole = Window.partitionBy(*group)
+        n_below = F.rank().over(whole.orderBy(value)) - 1
+        return groups.withColumn("pct_below", 100.0 * n_below / F.count("*").over(whole))
+
+    def by_counting(groups: DataFrame) -> DataFrame:
+        histogram = groups.groupBy(*group, value).agg(F.count("*").alias("n"))
+        shares = _shares_below(histogram, group, value).select(*group, value, "pct_below")
+        return join_lookup(groups, shares, [*group, value])
+
+    return by_group_size(rows, group, by_sorting, by_counting)
 
 
 def record_percentiles(facts: DataFrame) -> DataFrame:
