@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +13,7 @@ from tests.awkward import DISTRIBUTORS
 from tests.support import fact, frame, rows_of
 from voltledger.schema import FACT_COLUMNS, FACT_KEY
 from voltledger.scratch import scratch_folder, shared_folder
-from voltledger.session import session_settings
+from voltledger.session import concurrently, session_settings
 from voltledger.storage.export import export_csv, read_distributor, read_export
 from voltledger.storage.table import Table, TableNotFound, fact_table
 
@@ -49,7 +50,7 @@ def test_any_name_survives_as_a_partition(spark, table):
     table.replace(rows)
     assert rows_of(table.read()) == rows_of(rows)
     assert all(path.parent.name.isascii() for path in data_files(table))
-    for name in ("", "007", "A/B=C 100%", "FORÇA [1]*"):
+    for name in names:
         assert rows_of(read_distributor(table, name), "distributor") == [(name,)]
 
 
@@ -122,6 +123,27 @@ def test_reads_by_partition_never_open_the_others(table, facts):
     assert rows_of(table.read_partitions(facts.where("set_id = '3'")), "set_id") == [("3",)]
 
 
+def test_reads_by_partition_never_list_the_files_of_the_others(table, facts):
+    assert len(table.read().inputFiles()) == 3
+    assert len(read_distributor(table, "BETA").inputFiles()) == 1
+    assert len(table.read(ref_year=2020).inputFiles()) == 2
+    assert len(table.read_partitions(facts.where("ref_year = 2021")).inputFiles()) == 1
+
+
+def test_absent_partitions_read_as_no_rows(spark, table, facts):
+    elsewhere = frame(spark, "set_months", [fact(year=2021, distributor="BETA")])
+    reads = [table.read(distributor=name) for name in ("ALF", "ALFA ", None)]
+    for rows in (*reads, table.read_partitions(elsewhere)):
+        assert (rows.dtypes, rows.collect()) == (facts.dtypes, [])
+
+
+def test_null_and_negative_partition_values_are_found(spark, table, facts, either_size):
+    for row in (fact(year=None), fact(year=-1), fact(distributor=None), fact(distributor="{a,b}")):
+        odd = frame(spark, "set_months", [row])
+        table.replace(facts.union(odd))
+        assert rows_of(table.read_partitions(odd)) == rows_of(odd)
+
+
 def test_exports_keep_every_character_and_digit(spark, tmp_path):
     names = ["", " padded ", '""', 'a "b", c', "two\nlines", "cr\rlf\r\n"]
     names += ["#hash", "end\\", "São", "NA"]
@@ -164,3 +186,22 @@ def test_session_settings_are_put_back(spark):
     with pytest.raises(Stopped), session_settings(spark, dict.fromkeys(names, "3")):
         stop()
     assert [spark.conf.get(name) for name in names] == before
+
+
+def test_concurrent_steps_overlap_and_keep_the_callers_job_description(spark):
+    context, both_running = spark.sparkContext, Barrier(2, timeout=30)
+
+    def step(n_rows: int) -> tuple[int, str]:
+        both_running.wait()
+        return spark.range(n_rows).count(), context.getLocalProperty("spark.job.description")
+
+    context.setJobDescription("nightly")
+    results = concurrently(spark, lambda: step(3), lambda: step(5))
+    context.setJobDescription(None)
+    assert results == [(3, "nightly"), (5, "nightly")]
+
+
+def test_a_failed_step_is_raised_after_the_others_have_ended(spark, table, facts):
+    with pytest.raises(Stopped):
+        concurrently(spark, stop, lambda: table.replace(facts.limit(1)))
+    assert table.read().count() == 1

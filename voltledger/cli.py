@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from voltledger.jobs.load import run_load, verify_and_list
 from voltledger.jobs.reports import refresh_reports
 from voltledger.jobs.updates import upsert_deliveries
-from voltledger.operators.choices import slice_facts
 from voltledger.operators.percentiles import what_if_percentiles
 from voltledger.operators.revisions import change_preview
 from voltledger.plans.catalog import ready_made_queries
@@ -161,7 +160,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _facts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     table = fact_table(spark, read_settings(args.settings).paths.table)
-    return slice_facts(table.read(), args.distributor)
+    return table.read() if args.distributor is None else table.read(distributor=args.distributor)
 
 
 def _table_and_findings(spark: SparkSession, settings: Settings) -> tuple[Table, Findings]:

@@ -25,8 +25,7 @@ _DOWNLOAD_SIZED_FILES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8MB
 
 def read_distributor(table: Table, distributor: str | None) -> DataFrame:
     """One distributor's rows with their ``month_start``, read from its partitions alone."""
-    rows = table.read().where(F.col("distributor") == F.lit(distributor))
-    return rows.withColumn("month_start", month_start())
+    return table.read(distributor=distributor).withColumn("month_start", month_start())
 
 
 def export_csv(facts: DataFrame, path: str) -> str:

@@ -51,8 +51,11 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The names of the folder's entries that match a glob pattern."""
-        found = self._fs.globStatus(self._make_path(f"{literal_path(self.path)}/{pattern}"))
-        return [status.getPath().getName() for status in found or []]
+        return [status.getPath().getName() for status in self._glob(pattern)]
+
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything below the folder matches a glob pattern."""
+        return len(self._glob(pattern)) > 0
 
     def files(self) -> Iterator[tuple[str, int]]:
         """The relative path and size of every file below the folder, hidden ones included."""
@@ -96,6 +99,9 @@ class Folder:
     def _entry(self, name: str):
         return self._make_path(f"{self.path}/{name}")
 
+    def _glob(self, pattern: str):
+        return self._fs.globStatus(self._make_path(f"{literal_path(self.path)}/{pattern}")) or []
+
     def _statuses(self):
         return self._fs.listStatus(self._location) if self.exists() else []
 

@@ -1,6 +1,7 @@
 """Writing partitioned folders evenly, and getting every name back from them unchanged."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ _WRITE_SETTINGS = {
     # Opening a file costs more than filling a small one, so even little data uses every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
 }
+# Beyond this many values of a column, all of its folders are listed.
+_MAX_GLOB_CHOICES = 64
 
 
 def folder_label(name: Column) -> Column:
@@ -33,6 +36,22 @@ def name_from_label(label: Column) -> Column:
     return F.when(label.endswith("~"), F.url_decode(encoded)).otherwise(label)
 
 
+def folder_glob(partition_by: Sequence[str], wanted: Mapping[str, Collection]) -> str:
+    """A glob for the folders with the ``wanted`` values of some columns; empty for all folders.
+
+    It may match a few more, so it spares listing the others but does not replace a filter.
+    """
+    levels, depth = [], 0
+    for name in partition_by:
+        choices = sorted(set(map(_value_glob, wanted.get(name, ()))))
+        if 0 < len(choices) <= _MAX_GLOB_CHOICES and "*" not in choices:
+            levels.append(f"{name}={{{','.join(choices)}}}")
+            depth = len(levels)
+        else:
+            levels.append(f"{name}=*")
+    return "/".join(levels[:depth])
+
+
 def write_partitioned(
     rows: DataFrame,
     path: str,
@@ -45,3 +64,9 @@ def write_partitioned(
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
     with session_settings(rows.sparkSession, _WRITE_SETTINGS if partition_by else {}):
         balanced.write.save(path, file_format, mode, list(partition_by), **options)
+
+
+def _value_glob(value: object) -> str:
+    """Only ASCII letters and digits are sure to stand unchanged in a folder's name."""
+    text = str(value) if type(value) in (str, int) else ""
+    return text if text.isascii() and text.isalnum() else re.sub("[^A-Za-z0-9]+", "*", f"{text}~")

@@ -8,7 +8,7 @@ retention job removes them. A table takes one writer at a time.
 
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,14 @@ from pyspark.sql.types import StringType, StructType
 from voltledger.limits import MAX_NAMED_PARTITIONS
 from voltledger.operators.lookup import join_lookup
 from voltledger.schema import PARTITION_KEY
+from voltledger.session import no_rows
 from voltledger.storage.folders import Folder, batched_listing, literal_path
-from voltledger.storage.partitions import folder_label, name_from_label, write_partitioned
+from voltledger.storage.partitions import (
+    folder_glob,
+    folder_label,
+    name_from_label,
+    write_partitioned,
+)
 
 # An optional boolean column. Rows in which it is true are tombstones, which only merges see.
 WITHDRAWN = "withdrawn"
@@ -65,9 +71,15 @@ class Table:
         paths = [f"{self._root.path}/{name}" for name in self._version_names()]
         return paths[: paths.index(self.location())]
 
-    def read(self) -> DataFrame:
-        """The current rows, with the schema they were written with."""
-        rows = self._all_rows()
+    def read(self, **equal_to: object) -> DataFrame:
+        """The current rows, with the schema they were written with.
+
+        ``read(distributor="ALFA")`` gives the same rows as a filter on that partition column, but
+        without first listing the files of all other partitions.
+        """
+        rows = self._all_rows({name: [value] for name, value in equal_to.items()})
+        for name, value in equal_to.items():
+            rows = rows.where(F.col(name) == F.lit(value))
         if WITHDRAWN not in rows.columns:
             return rows
         return rows.where(~F.col(WITHDRAWN).eqNullSafe(True)).drop(WITHDRAWN)
@@ -75,13 +87,16 @@ class Table:
     def read_partitions(self, like: DataFrame) -> DataFrame:
         """Everything stored in the partitions that ``like`` has a row in, tombstones included."""
         digest = f"md5(to_json(struct({', '.join(self.partition_by)})))"
-        wanted = like.select(*self.partition_by).distinct().selectExpr(f"{digest} AS _partition")
+        wanted = like.select(*self.partition_by).distinct().withColumn("_partition", F.expr(digest))
         most = MAX_NAMED_PARTITIONS.of(self.spark)
-        named = [f"'{row[0]}'" for row in wanted.take(most + 1)]
-        if len(named) <= most:
-            return self._all_rows().where(f"{digest} IN ({', '.join(named)})" if named else "false")
-        stored = self._all_rows().withColumn("_partition", F.expr(digest))
-        return join_lookup(stored, wanted, ["_partition"], "left_semi").drop("_partition")
+        named = wanted.take(most + 1)
+        if len(named) > most:
+            stored = self._all_rows({}).withColumn("_partition", F.expr(digest))
+            digests = wanted.select("_partition")
+            return join_lookup(stored, digests, ["_partition"], "left_semi").drop("_partition")
+        stored = self._all_rows({name: {row[name] for row in named} for name in self.partition_by})
+        listed = ", ".join(f"'{row['_partition']}'" for row in named)
+        return stored.where(f"{digest} IN ({listed})" if named else "false")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until all new ones are stored."""
@@ -153,14 +168,20 @@ class Table:
     def _write(self, rows: DataFrame, folder: Folder, by: Sequence[str], **options: str) -> None:
         write_partitioned(rows, folder.path, by, self._format, **self._options, **options)
 
-    def _all_rows(self) -> DataFrame:
-        return self._relabel(self._scan(self._current()), name_from_label)
+    def _all_rows(self, wanted: Mapping[str, Collection]) -> DataFrame:
+        rows = self._scan(self._current(), folder_glob(self.partition_by, wanted))
+        return self._relabel(rows, name_from_label)
 
-    def _scan(self, folder: Folder) -> DataFrame:
+    def _scan(self, folder: Folder, glob: str = "") -> DataFrame:
         schema = _schema_of(folder)
+        if glob and not folder.has_match(glob):
+            return no_rows(self.spark, schema)
+        root = literal_path(folder.path)
+        # Spark logs a stack trace for a lone glob, so the marker, which it skips, goes along.
+        paths = [f"{root}/{glob}", f"{root}/{_COMPLETE}"] if glob else [root]
+        reader = self.spark.read.options(basePath=folder.path, **self._options)
         with batched_listing(self.spark):
-            path = literal_path(folder.path)
-            rows = self.spark.read.load(path, self._format, schema, **self._options)
+            rows = reader.load(paths, self._format, schema)
         return rows.select(*schema.names)
 
     def _relabel(self, rows: DataFrame, convert: Callable[[Column], Column]) -> DataFrame:
