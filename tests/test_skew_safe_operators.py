@@ -1,6 +1,7 @@
 """The building blocks for uneven data, against plain Python."""
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate, groupby
 
@@ -167,3 +168,11 @@ def test_components_span_long_chains_and_hubs(spark, either_size):
     roots = smallest_connected(spark.createDataFrame(edges * 2, "a long, b long"), "a", "b")
     members = {1: [2], 100: range(101, 160), 200: [*range(201, 240), 299]}
     assert rows_of(roots) == [(node, root) for root, nodes in members.items() for node in nodes]
+
+
+def test_size_estimates_do_not_compound_over_the_passes(spark, capsys):
+    chain = spark.range(40).selectExpr("id AS a", "id + 1 AS b")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        smallest_connected(chain, "a", "b").explain("cost")
+    estimates = re.findall(r"sizeInBytes=([^,)]+)", capsys.readouterr().out)
+    assert estimates and all(re.fullmatch(r"[0-9.]+ (B|KiB)", size) for size in estimates)

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltledger.operators.lookup import join_lookup
-from voltledger.scratch import materialize
+from voltledger.scratch import write_out
 
 
 def smallest_connected(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Map each ``node`` to the smallest node of its component, its ``root``; roots get no row."""
     links = _links(edges, F.col(one), F.col(other))
     while True:
-        links = materialize(links.mapInPandas(_contract_batches, links.schema))
+        links = write_out(links.mapInPandas(_contract_batches, links.schema))
         if _all_stars(links):
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
         links = _small_star(_large_star(links))

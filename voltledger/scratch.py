@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from voltledger.storage.folders import literal_path
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
@@ -31,8 +34,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, also evaluating whole-table aggregates in the same pass."""
+def write_out(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, into Parquet files in the shared folder.
+
+    That suits large results, which shrink and are read back by column. It also suits loops: a
+    checkpoint inherits its plan's size estimate, which self-joins square until planning stalls.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+
+
+def materialize_and_measure(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, /, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Compute and ``keep`` the rows, also evaluating whole-table aggregates in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return keep(rows.observe(observation, *named)), observation.get
