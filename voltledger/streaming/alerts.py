@@ -38,7 +38,11 @@ class AnomalyAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         raised = self._alerts_for(batch.distinct())
-        earlier = self._alerts.read(raised.schema).where(F.col("batch_id") < batch_id)
+        # Ids rise with arrival, so their range lets the scan skip nearly all older alerts.
+        in_range = F.col("staged_id").between(
+            *batch.agg(F.min("staged_id"), F.max("staged_id")).first()
+        )
+        earlier = self._alerts.read(raised.schema).where(in_range & (F.col("batch_id") < batch_id))
         self._alerts.append(raised.join(earlier, "staged_id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:

@@ -73,10 +73,9 @@ def new_disagreements(readings: DataFrame, reach: int) -> DataFrame:
         F.min("time").alias("first"), F.max("time").alias("last")
     )
     neighbours = F.explode(F.sequence(F.col("csv_period") - 1, F.col("csv_period") + 1))
+    csv_cells = _side(cells, "csv").withColumn("api_period", neighbours)
     clashes = (
-        _side(cells, "csv")
-        .withColumn("api_period", neighbours)
-        .join(_side(cells, "api"), [*_FIGURE_KEY, "api_period"])
+        join_lookup(csv_cells, _side(cells, "api"), [*_FIGURE_KEY, "api_period"])
         .where(F.col("csv_value") != F.col("api_value"))
         .where(F.col("csv_is_new") | F.col("api_is_new"))
         .where(_overlap("csv_first", "csv_last", reach))

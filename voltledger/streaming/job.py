@@ -13,6 +13,14 @@ from voltledger.session import no_rows, session_settings
 from voltledger.storage.folders import Folder, batched_listing, literal_path
 from voltledger.storage.table import Table
 
+# Keeps state off the executors' heap, and uploads only what each batch changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """Folds each micro-batch into tables, which lie with the checkpoint under one ``folder``.
@@ -22,6 +30,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Whether the query's state grows with the data, and so may outgrow memory.
+    has_large_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -49,6 +59,9 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         state_stores = {"spark.sql.shuffle.partitions": str(full_width(self.spark))}
+        if self.has_large_state:
+            for name, default in _STATE_ON_DISK.items():
+                state_stores[name] = self.spark.conf.get(name, default)
         # The query keeps the settings that the session has at this moment.
         with session_settings(self.spark, state_stores):
             return writer.start()

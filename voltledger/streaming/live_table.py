@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltledger.operators.cleaning import clean_readings, is_placeable
-from voltledger.operators.lookup import join_lookup
+from voltledger.operators.lookup import Lookup
 from voltledger.operators.ordering import keep_last
 from voltledger.operators.pivoting import attach_names, fill_indicators, indicator_means
 from voltledger.operators.precedence import source_order
@@ -31,6 +31,7 @@ class LiveTable(StreamJob):
     """
 
     output_mode = "update"
+    has_large_state = True
 
     def __init__(self, readings: DataFrame, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(readings.sparkSession, folder)
@@ -87,10 +88,10 @@ class LiveTable(StreamJob):
 
     def _affected_rows(self, changed: DataFrame, renamed: DataFrame) -> DataFrame:
         """The stored partitions that hold a changed month or any month of a renamed set."""
-        misnamed = join_lookup(
-            self.table.read(), renamed.select(*_NAME_KEY), _NAME_KEY, "left_semi", even_keys=True
-        )
-        touched = changed.select(*PARTITION_KEY).union(misnamed.select(*PARTITION_KEY))
+        touched, renames = changed.select(*PARTITION_KEY), Lookup(renamed.select(*_NAME_KEY))
+        if not renames.is_empty:
+            misnamed = renames.join_to(self.table.read(), _NAME_KEY, "left_semi", even_keys=True)
+            touched = touched.union(misnamed.select(*PARTITION_KEY))
         return self.table.read_partitions(touched)
 
     def _withdraw_invalid(self, winners: DataFrame) -> DataFrame:
