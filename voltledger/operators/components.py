@@ -6,6 +6,7 @@ number of links never grows, and long chains shrink in a polylogarithmic number
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,20 @@ def smallest_connected(edges: DataFrame, one: str, other: str) -> DataFrame:
         links = _small_star(_large_star(links))
 
 
+def stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same nodes as the given ones: each node to the smallest it reaches."""
+    nodes, positions = np.unique(np.concatenate([one, other]), return_inverse=True)
+    ends, root = positions.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    attached = root != np.arange(len(nodes))
+    return nodes[attached], nodes[root[attached]]
+
+
 def _links(edges: DataFrame, one: Column, other: Column) -> DataFrame:
     ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     return edges.where(one != other).select(*ends).distinct()
@@ -56,17 +71,5 @@ def _all_stars(links: DataFrame) -> bool:
 def _contract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace each Arrow batch's links by stars, which saves passes as a combiner saves rows."""
     for batch in batches:
-        parent = {}
-        for high, low in zip(batch["high"], batch["low"]):
-            smaller, larger = sorted((_root(parent, high), _root(parent, low)))
-            if smaller != larger:
-                parent[larger] = smaller
-        nodes = list(parent)
-        yield pd.DataFrame({"high": nodes, "low": [_root(parent, node) for node in nodes]})
-
-
-def _root(parent: dict, node):
-    while node in parent:
-        parent[node] = parent.get(parent[node], parent[node])
-        node = parent[node]
-    return node
+        high, low = stars(batch["high"].to_numpy(), batch["low"].to_numpy())
+        yield pd.DataFrame({"high": high, "low": low})

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from voltledger.storage.folders import literal_path
+from voltledger.storage.folders import Folder, literal_path
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,16 +43,25 @@ def write_out(rows: DataFrame) -> DataFrame:
     That suits large results, which shrink and are read back by column. It also suits loops: a
     checkpoint inherits its plan's size estimate, which self-joins square until planning stalls.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+    return _stored(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A :func:`write_out` for tables that nothing reads after the block, which removes them."""
+    with Folder(spark, shared_folder(spark)).working_subfolder() as own:
+        yield lambda rows: _stored(rows, f"{own.path}/{uuid.uuid4().hex}")
 
 
 def materialize_and_measure(
-    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, /, **metrics: Column
+    rows: DataFrame, keep: Keep = materialize, /, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Compute and ``keep`` the rows, also evaluating whole-table aggregates in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     return keep(rows.observe(observation, *named)), observation.get
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))

@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +13,6 @@ from voltledger.sources import csv_files
 from voltledger.sources.inbox import Inbox
 from voltledger.storage.folders import Folder
 
-# File systems that Arrow knows under another scheme than Hadoop does.
-_ARROW_SCHEMES = {"s3a": "s3"}
-
 
 def archive_report(archive: DataFrame) -> DataFrame:
     """Account for every archived file without unpacking it."""
@@ -27,16 +23,13 @@ def archive_report(archive: DataFrame) -> DataFrame:
 
 def unpack_inbox(archive: DataFrame, folder: str) -> Inbox:
     """Have the executors write the archived files into a new shared ``folder``."""
-    destination = Folder(archive.sparkSession, folder)
-    if destination.exists():
-        raise FileExistsError(f"{folder} already exists")
-    scheme, authority, path = destination.address()
+    destination = Folder(archive.sparkSession, folder).make_new()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+        storage, root = destination.connect()
         for batch in batches:
             names = batch["file_name"].to_pylist()
-            targets = [f"{root.rstrip('/')}{path}/{_encode_name(name)}" for name in names]
+            targets = [f"{root}/{_encode_name(name)}" for name in names]
             for parent in set(map(posixpath.dirname, targets)):
                 storage.create_dir(parent)
             for target, content in zip(targets, batch["file_bytes"]):

@@ -71,7 +71,7 @@ class Inbox:
     def file_name(self, uri: Column) -> Column:
         """The path below the inbox of a file that Spark names by its URI."""
         path = percent_decode(F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", ""))
-        _, _, folder = Folder(self.spark, self.path).address()
+        folder = Folder(self.spark, self.path).address().path
         return self._as_sent(F.substr(path, F.lit(len(folder.rstrip("/")) + 2)))
 
     def _passages(self, files: DataFrame, paths: Sequence[str]) -> DataFrame:

@@ -4,11 +4,31 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from voltledger.session import session_settings
 
+# File systems that Arrow knows under another scheme than Hadoop does.
+_ARROW_SCHEMES = {"s3a": "s3"}
+
+
+@dataclass(frozen=True)
+class Address:
+    """Where a folder is, in a form that can be sent to tasks."""
+
+    scheme: str
+    authority: str
+    path: str
+
+    def connect(self) -> tuple[FileSystem, str]:
+        """The Arrow file system that holds the folder, and the folder's path in it."""
+        scheme = _ARROW_SCHEMES.get(self.scheme, self.scheme)
+        storage, root = FileSystem.from_uri(f"{scheme}://{self.authority}/")
+        return storage, root.rstrip("/") + self.path
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist."""
@@ -23,15 +43,15 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def address(self) -> tuple[str, str, str]:
+    def address(self) -> Address:
         """The scheme, authority and absolute path, with the session's defaults filled in."""
         uri = self._fs.makeQualified(self._location).toUri()
-        return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+        return Address(uri.getScheme(), uri.getAuthority() or "", uri.getPath())
 
     def keeps_accents(self) -> bool:
         """Whether names beyond ASCII work here; on a local disk that depends on the locale."""
         encoding = self.spark._jvm.System.getProperty("sun.jnu.encoding")
-        return self.address()[0] != "file" or encoding == "UTF-8"
+        return self.address().scheme != "file" or encoding == "UTF-8"
 
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
@@ -41,6 +61,13 @@ class Folder:
         """Create the folder unless it exists."""
         self._fs.mkdirs(self._location)
 
+    def make_new(self) -> Address:
+        """Create the folder, which must not exist yet, for tasks to write into."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} already exists")
+        self.make()
+        return self.address()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""
         return self._fs.exists(self._entry(name))
@@ -96,6 +123,16 @@ class Folder:
         self._fs.delete(own._entry(marker), False)
         self._fs.delete(own._location, True)
 
+    @contextmanager
+    def working_subfolder(self) -> Iterator["Folder"]:
+        """A new subfolder that is removed again however the block ends."""
+        own = self / f"working-{uuid.uuid4().hex}"
+        own.make_new()
+        try:
+            yield own
+        finally:
+            self._fs.delete(own._location, True)
+
     def _entry(self, name: str):
         return self._make_path(f"{self.path}/{name}")
 
