@@ -35,6 +35,11 @@ class Ragged:
         """Per row, the sum of whole numbers or flags that are given per value."""
         return np.diff(offsets_of(counts)[self.offsets])
 
+    def append(self, more: "Ragged") -> "Ragged":
+        """These rows, followed by some more."""
+        offsets = np.append(self.offsets, self.offsets[-1] + more.offsets[1:])
+        return Ragged(np.append(self.values, more.values), offsets)
+
     def expand(self, table: "Ragged") -> "Ragged":
         """Replace every value ``v`` by the whole row ``v`` of ``table``."""
         sizes = table.sizes[self.values]

@@ -5,85 +5,101 @@ Columns named ``ids`` are binary and hold little-endian unsigned 32-bit integers
 """
 
 import os
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from voltledger.llm.ragged import Ragged, offsets_of, to_numpy
-from voltledger.llm.words import split_words
+from voltledger.llm.words import Words, replace_in_punctuated, split_words
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of so many short words; any other word is encoded once per chunk.
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_LENGTH = 24
-_STRINGS_PER_CALL = 4096
+# A worker remembers the ids of the words it meets until their spellings take up so many bytes.
+_REMEMBERED_BYTES = 8 * 2**20
+_WORDS_PER_CALL = 64
+_PUNCTUATION_APART = {r"^([A-Za-zÀ-ÖØ-öø-ÿ]+)([[:punct:]]+)$": r"\1 \2"}
 
 
 class Encoder:
     """Encodes whole texts without special tokens, and closes each with ``end_id``.
 
-    A tokenizer that discards white space encodes each word on its own. With such a tokenizer only
-    the distinct words are encoded, which gives the same ids several times faster.
+    Many tokenizers discard white space, and encode each word and the punctuation after it on their
+    own. For these only the distinct words are encoded, which gives the same ids much faster.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):
         tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        vocabulary = tokenizer.get_vocab()
         self.end_id = end_id
-        self.largest_id = max(end_id, *tokenizer.get_vocab().values())
-        self.by_word = _discards_white_space(tokenizer)
-        # Executors need no copy of the file, and a worker keeps its known words between tasks.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self.largest_id = max(end_id, *vocabulary.values())
+        self.by_word = _encodes_words_apart(tokenizer)
+        ends_word = np.zeros(self.largest_id + 1, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            ends_word[[id_ for token, id_ in vocabulary.items() if token.endswith(suffix)]] = True
+        # Executors need no copy of the file, and a worker keeps its memory between tasks.
+        self._shared = spark.sparkContext.broadcast((tokenizer, ends_word, []))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """One row of ids for each text."""
-        tokenizer, known = self._shared.value
+        tokenizer, _, _ = self._shared.value
         if self.by_word:
-            words = split_words(texts)
-            entries = _recall(tokenizer, known, to_numpy(words.vocabulary).tolist())
-            ids = words.codes.expand(_as_rows(entries))
+            ids = self._encode_words(_words_of(texts))
         else:
-            ids = _as_rows(_tokenize(tokenizer, to_numpy(texts).tolist()))
+            ids = _tokenize(tokenizer, to_numpy(texts))
         closed = np.insert(ids.values, ids.offsets[1:], self.end_id)
         return Ragged(closed, ids.offsets + np.arange(len(ids.offsets)))
 
-
-def _recall(tokenizer: Tokenizer, known: dict[str, bytes], words: list[str]) -> list[bytes]:
-    found = list(map(known.get, words))
-    missing = [place for place, ids in enumerate(found) if ids is None]
-    for place, ids in zip(missing, _tokenize(tokenizer, [words[place] for place in missing])):
-        found[place] = ids
-    for place in missing[: _REMEMBERED_WORDS - len(known)]:
-        if len(words[place]) <= _REMEMBERED_LENGTH:
-            known[words[place]] = found[place]
-    return found
-
-
-def _tokenize(tokenizer: Tokenizer, strings: list[str]) -> list[bytes]:
+    def _encode_words(self, words: Words) -> Ragged:
+        tokenizer, ends_word, memory = self._shared.value
+        known, table = memory or (words.vocabulary[:0], _tokenize(tokenizer, []))
+        places = pc.index_in(known, words.vocabulary)
+        rows = np.full(len(words.vocabulary), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(to_numpy(places.is_valid()))
+        is_plain = to_numpy(pc.utf8_is_alpha(words.vocabulary))
+        plain, other = (np.flatnonzero((rows < 0) & kind) for kind in (is_plain, ~is_plain))
+        rows[np.append(plain, other)] = len(known) + np.arange(len(plain) + len(other))
+        plain, other = words.vocabulary.take(plain), words.vocabulary.take(other)
+        table = table.append(_tokenize_plain(tokenizer, ends_word, to_numpy(plain)))
+        table = table.append(_tokenize(tokenizer, to_numpy(other)))
+        if known.nbytes < _REMEMBERED_BYTES:
+            memory[:] = pa.concat_arrays([known, plain, other]), table
+        return Ragged(rows[words.codes.values], words.codes.offsets).expand(table)
+
+
+def _words_of(texts: pa.Array) -> Words:
+    words = split_words(texts)
+    return words.respell(replace_in_punctuated(words.vocabulary, _PUNCTUATION_APART))
+
+
+def _tokenize_plain(tokenizer: Tokenizer, ends_word: np.ndarray, words: np.ndarray) -> Ragged:
+    """Encode words of letters many to a string, and cut after the tokens that end a word."""
+    if ends_word.any():
+        groups = np.split(words, range(_WORDS_PER_CALL, len(words), _WORDS_PER_CALL))
+        ids = _tokenize(tokenizer, [" ".join(group) for group in groups]).values
+        ends = np.flatnonzero(ends_word[ids]) + 1
+        if len(ends) == len(words):
+            return Ragged(ids, np.append(0, ends))
+    return _tokenize(tokenizer, words)
+
+
+def _tokenize(tokenizer: Tokenizer, strings: np.ndarray | list[str]) -> Ragged:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return [
-        np.array(encoding.ids, ID_TYPE).tobytes()
-        for start in range(0, len(strings), _STRINGS_PER_CALL)
-        for encoding in tokenizer.encode_batch_fast(
-            strings[start : start + _STRINGS_PER_CALL], add_special_tokens=False
-        )
-    ]
-
-
-def _discards_white_space(tokenizer: Tokenizer) -> bool:
-    added = tokenizer.get_added_tokens_decoder().values()
-    probe = " It's  a\tÑew\nline,\r\n\x0b\x0c 12 ! "
-    whole, blank, *words = _tokenize(tokenizer, [probe, " \t\n", *probe.split()])
-    unspaced = all(token.content.split() == [token.content] for token in added)
-    return unspaced and not blank and whole == b"".join(words)
-
-
-def _as_rows(ids: list[bytes]) -> Ragged:
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // ID_TYPE.itemsize
-    return Ragged(np.frombuffer(b"".join(ids), ID_TYPE), offsets_of(sizes))
+    rows = [tokenizer.encode_batch_fast([one], add_special_tokens=False)[0].ids for one in strings]
+    sizes = np.fromiter(map(len, rows), np.int64)
+    return Ragged(np.fromiter(chain.from_iterable(rows), ID_TYPE), offsets_of(sizes))
+
+
+def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = " It's  a\tÑew\nline,\r\n\x0b\x0c 12 ! end_ end?\" " + " ".join(added)
+    words = _words_of(pa.array([probe]))
+    apart = _tokenize(tokenizer, [*words.per_word(words.vocabulary), " \t\n"])
+    return np.array_equal(apart.values, _tokenize(tokenizer, [probe]).values)
