@@ -9,7 +9,7 @@ Nearly all seeds of a corpus match nothing. A Bloom filter of bounded size drops
 that made them; a larger benchmark only lets more of them through to the join.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from voltledger.llm.corpus import document_key, whole_text, without
 from voltledger.llm.ragged import Ragged, text_chunks
-from voltledger.llm.spans import let
+from voltledger.llm.spans import let, struct_of
 from voltledger.llm.words import plain_words, scramble
 from voltledger.operators.lookup import Lookup
 from voltledger.scratch import write_out
@@ -66,20 +68,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     The overlaps lie from ``first_word`` up to ``end_word`` of the document with that ``key``. Where
     several items have the very same passage, the smallest ``item_id`` stands for them.
     """
-    items = benchmark.select(F.col("item_id").alias("key"), whole_text().alias("text"))
-    wanted = Lookup(
-        _seeds(items, overlap)
-        .groupBy("seed", F.col("around").alias("expected"))
-        .agg(F.min("key").alias("item_id"))
-    )
-    texts = docs.select(document_key(), whole_text().alias("text"))
-    found = _seeds(texts, overlap, _bloom_filter(wanted.entries))
-    hits = wanted.join_to(found if wanted.fits_broadcast else write_out(found), ["seed"])
-    return (
-        hits.select("key", "item_id", F.inline(_confirmed_windows(overlap)))
-        .groupBy("key", "item_id")
-        .agg(F.min("start").alias("first_word"), F.max("end").alias("end_word"))
-    )
+    return _search(docs, benchmark, overlap)[1]
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -89,15 +78,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     searched to their end. Rows with equal or null ids are each judged by their own text, and
     repeated rows each get a result. Further columns are ignored.
     """
-    counts = find_overlaps(docs, benchmark, overlap).groupBy("key").agg(F.count("*").alias("n"))
-    return (
-        docs.select(document_key())
-        .join(counts, "key", "left")
-        .select(
-            "key.doc_id",
-            F.col("n").isNotNull().alias("contaminated"),
-            F.nvl("n", F.lit(0)).alias("n_items"),
-        )
+    keys, overlaps = _search(docs, benchmark, overlap)
+    n_items = F.zeroifnull("count")
+    return keys.join(overlaps.groupBy("key").count(), "key", "left").select(
+        "key.doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items")
     )
 
 
@@ -106,15 +90,40 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     return without(docs, find_overlaps(docs, benchmark, overlap))
 
 
+def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
+    """The ``key`` of every row, and the overlaps, from one pass over the texts."""
+    items = benchmark.select(F.col("item_id").alias("key"), whole_text().alias("text"))
+    wanted = Lookup(
+        _seeds(items, overlap)
+        .dropna(subset="seed")
+        .groupBy("seed", F.col("around").alias("expected"))
+        .agg(F.min("key").alias("item_id"))
+    )
+    texts = docs.select(document_key(), whole_text().alias("text"))
+    found = write_out(_seeds(texts, overlap, _bloom_filter(wanted.entries)))
+    overlaps = (
+        wanted.join_to(found.dropna(subset="seed"), ["seed"])
+        .select("key", "item_id", F.inline(_confirmed_windows(overlap)))
+        .groupBy("key", "item_id")
+        .agg(F.min("start").alias("first_word"), F.max("end").alias("end_word"))
+    )
+    return found.where(F.isnull("seed")).select("key"), overlaps
+
+
 def _seeds(texts: DataFrame, overlap: Overlap, bloom: Broadcast | None = None) -> DataFrame:
     """The seeds of ``text`` that pass the filter, with the hashes of the words ``around`` each.
 
     Those are all words of the windows that hold the seed; ``position`` is the first one's place.
-    Places beyond the ends of the text have the hash 0.
+    Places beyond the ends of the text have the hash 0. Each text also gets one row without a seed.
     """
+    key_type = texts.schema["key"].dataType.simpleString()
+    schema = StructType.fromDDL(f"key {key_type}, {_SEED_FIELDS}")
+    _, *seed_fields = to_arrow_schema(schema)
 
     def hash_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
+            blanks = {field.name: pa.nulls(len(chunk), field.type) for field in seed_fields}
+            yield pa.record_batch({"key": chunk["key"], **blanks})
             words = plain_words(chunk["text"]).hashes()
             for number, mask in enumerate(overlap.masks):
                 seeds = _masked_hashes(words.values, mask, number)
@@ -130,8 +139,7 @@ def _seeds(texts: DataFrame, overlap: Overlap, bloom: Broadcast | None = None) -
                         }
                     )
 
-    key_type = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(hash_chunks, f"key {key_type}, {_SEED_FIELDS}")
+    return texts.mapInArrow(hash_chunks, schema)
 
 
 def _masked_hashes(words: np.ndarray, mask: str, number: int) -> np.ndarray:
@@ -159,34 +167,31 @@ def _surroundings(words: Ragged, starts: np.ndarray, span: int, window: int) ->
 def _confirmed_windows(overlap: Overlap) -> Column:
     """The ``start`` and ``end`` of the overlaps that hold a hit's seed."""
 
-    def as_bits(flags: Column) -> Column:
-        return F.aggregate(F.reverse(flags), F.lit(0).cast("long"), lambda n, x: 2 * n + x.cast("int"))
-
-    def windows(in_item: Column, equal: Column) -> Column:
-        def window(shift: Column) -> Column:
-            def count(bits: Column, mask: Column) -> Column:
-                return F.bit_count(bits.bitwiseAND(mask))
-
-            covered = F.call_function("shiftleft", F.lit(2**overlap.words - 1).cast("long"), shift)
-            length, n_equal = count(in_item, covered), count(equal, covered)
-            close = (length == overlap.words) & (length - n_equal <= overlap.substitutions)
-            whole_item = n_equal == F.bit_count(in_item)
-            before_item = count(F.bitwise_not(in_item), in_item - 1)
-            start = F.col("position") + F.greatest(shift, before_item)
-            place = F.struct(start.alias("start"), (start + length).alias("end"))
-            return F.when(close | whole_item, place)
-
-        shifts = F.sequence(F.lit(0), overlap.words - F.col("span"))
-        return F.array_compact(F.transform(shifts, window))
-
-    in_item = as_bits(F.transform("expected", lambda word: word != 0))
-    equal = as_bits(F.zip_with("expected", "around", lambda word, ours: (word != 0) & (word == ours)))
-    return let(in_item, lambda in_item: let(equal, lambda equal: windows(in_item, equal)))
+    def places_where(holds: Callable[[Column, Column], Column]) -> Column:
+        flags = F.reverse(F.zip_with("expected", "around", holds))
+        return F.aggregate(flags, F.lit(0).cast("long"), lambda bits, x: 2 * bits + x.cast("int"))
+
+    def window(places: Column, shift: Column) -> Column:
+        covered = F.call_function("shiftleft", F.lit(2**overlap.words - 1).cast("long"), shift)
+        length, n_equal = (F.bit_count(places[x].bitwiseAND(covered)) for x in ("both", "equal"))
+        close = (length == overlap.words) & (length - n_equal <= overlap.substitutions)
+        whole_item = n_equal == F.bit_count(places["item"])
+        before_item = F.bit_count(F.bitwise_not(places["item"]).bitwiseAND(places["item"] - 1))
+        start = F.col("position") + F.greatest(shift, before_item)
+        return F.when(close | whole_item, struct_of(start=start, end=start + length))
+
+    as_bits = struct_of(
+        item=places_where(lambda theirs, ours: theirs != 0),
+        both=places_where(lambda theirs, ours: (theirs != 0) & (ours != 0)),
+        equal=places_where(lambda theirs, ours: (theirs != 0) & (theirs == ours)),
+    )
+    shifts = F.sequence(F.lit(0), overlap.words - F.col("span"))
+    return F.array_compact(let(as_bits, lambda x: F.transform(shifts, lambda i: window(x, i))))
 
 
 def _bloom_filter(seeds: DataFrame) -> Broadcast:
     width = int(np.clip((seeds.count() * _FILTER_BITS_PER_SEED).bit_length(), *_FILTER_WIDTHS))
-    bits = [F.shiftrightunsigned("seed", shift).bitwiseAND(2**width - 1) for shift in _FILTER_SHIFTS]
+    bits = [F.shiftright("seed", shift).bitwiseAND(2**width - 1) for shift in _FILTER_SHIFTS]
     filled = (
         seeds.select(F.explode(F.array(*bits)).alias("bit"))
         .groupBy(F.shiftright("bit", 6).alias("word"))
