@@ -117,14 +117,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets and their verdicts, taking it as a repository of its source."""
     docs = read_table(spark, data_dir, "documents")
-    findings = scan_secrets(docs, repository="doc_id", owner="source")
-    listed = F.array_position(F.lit(list(ALWAYS_REPORTED)), F.col("kind"))
-    span = F.struct("start", (listed == 0).alias("added"), listed, "kind", "end", "verdict")
-    gathered = findings.groupBy("doc_id").agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    gathered = gathered.withColumnRenamed("doc_id", "found_in")
-    rows = docs.select("doc_id").join(gathered, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
-    spans = F.coalesce("spans", F.array())
-    return rows.select(
+    spans = F.col("findings")
+    return scan_secrets(docs, repository="doc_id", owner="source").select(
         "doc_id",
         *_span_summary(spans, ALWAYS_REPORTED),
         *[_count_of(spans["verdict"], verdict) for verdict in ("live", "shared", "example")],

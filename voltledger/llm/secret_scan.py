@@ -17,13 +17,13 @@ The secrets themselves never leave the task that finds them; only their SHA-256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.llm.corpus import doc_id, whole_text
+from voltledger.llm.corpus import document_key, whole_text
 from voltledger.llm.spans import find_matches
 from voltledger.operators.lookup import join_lookup
 from voltledger.scratch import write_out
 
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?"""
-_MIN_SECRET_LENGTH = 6
+_MIN_LENGTH = 6
 
 # Kinds that are reported whatever their verdict. An assignment's span starts at its keyword.
 ALWAYS_REPORTED = {
@@ -35,62 +35,64 @@ ALWAYS_REPORTED = {
 REPORTED_IF_REAL = {
     "prefixed": r"(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{20,}",
     "url_login": r"://[^\s:/@]++:[^\s/@]++@",
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]++-----",
+    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]{32,}",
     "random": r"[A-Za-z0-9+/_-]{32,}",
 }
 
 _PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|password|x{5}"
 _MIN_ENTROPY_BITS = 2.5
+_COUNTS = ("n_repositories", "n_owners")
 
 
 def scan_secrets(
     docs: DataFrame, repository: str = "repository", owner: str = "owner", example_owners: int = 3
 ) -> DataFrame:
-    """One row per finding, with the verdict and the counts that it rests on.
-
-    The columns are ``doc_id``, ``kind``, ``start``, ``end``, ``secret_hash``, ``n_repositories``,
-    ``n_owners`` and ``verdict``. ``repository`` and ``owner`` name columns of ``docs``; a
-    repository belongs to its owner, and all null owners count as one, as do an owner's null
-    repositories. Null and empty texts have no findings, and very long ones are searched to their
-    end. A repeated row repeats its findings but changes no count. Further columns are ignored.
+    """``doc_id`` and the array of its ``findings``, by start and then by kind, for every row.
+
+    A finding has ``kind``, ``start``, ``end``, ``secret_hash``, ``n_repositories``, ``n_owners``
+    and ``verdict``. ``repository`` and ``owner`` name columns of ``docs``; a repository belongs to
+    its owner, and all null owners count as one, as do an owner's null repositories. Null and empty
+    texts have no findings, and very long ones are searched to their end. Rows with equal or null
+    ids each get their own findings, and a repeated row changes no count. Further columns are
+    ignored.
     """
-    candidates = write_out(_candidates(docs, repository, owner))
+    scanned = write_out(_candidates(docs, repository, owner))
+    candidates = scanned.dropna(subset="secret_hash")
     # A hash that is left out here is in one repository, which keeps the joined table small.
     spread = _ownership(candidates).where(F.col("n_repositories") > 1)
-    counted = join_lookup(candidates, spread, ["secret_hash"], "left").fillna(
-        1, ["n_repositories", "n_owners"]
-    )
     verdict = (
         F.when(F.col("n_owners") >= example_owners, "example")
         .when(~F.col("looks_real"), "weak")
         .when(F.col("n_owners") > 1, "shared")
         .otherwise("live")
     )
-    findings = counted.select(
-        *("doc_id", "kind", "start", "end", "secret_hash", "n_repositories", "n_owners"),
-        verdict.alias("verdict"),
-    )
-    return findings.where(
-        F.col("kind").isin(*ALWAYS_REPORTED) | F.col("verdict").isin("live", "shared")
+    finding = F.struct("kind", "start", "end", "secret_hash", *_COUNTS, "verdict").alias("finding")
+    findings = (
+        join_lookup(candidates, spread, ["secret_hash"], "left")
+        .fillna(1, _COUNTS)
+        .withColumn("verdict", verdict)
+        .where(F.col("kind").isin(*ALWAYS_REPORTED) | F.col("verdict").isin("live", "shared"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set(F.struct("place", finding)))["finding"].alias("findings"))
     )
+    rows = scanned.where(F.zeroifnull("place") == 0).select("key").join(findings, "key", "left")
+    return rows.select("key.doc_id", F.coalesce("findings", F.array()).alias("findings"))
 
 
 def _candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
-    matches = docs.select(
-        doc_id(),
-        F.col(repository).alias("repository"),
-        F.col(owner).alias("owner"),
-        F.inline(find_matches(whole_text(), ALWAYS_REPORTED | REPORTED_IF_REAL)),
-    )
-    assigned = F.regexp_replace("value", rf"\A{_ASSIGNMENT}", "")
-    secret = F.when(F.col("kind") == "assign", assigned).otherwise(F.col("value"))
+    """One row per match, with its ``place`` among the document's, and at least one per document."""
+    matches = find_matches(whole_text(), ALWAYS_REPORTED | REPORTED_IF_REAL)
+    holders = F.col(repository).alias("repository"), F.col(owner).alias("owner")
+    assigned = F.regexp_replace("match.value", rf"\A{_ASSIGNMENT}", "")
+    secret, kind = F.col("secret"), F.col("match.kind")
     return (
-        matches.withColumn("secret", secret)
-        .where(F.length("secret") >= _MIN_SECRET_LENGTH)
+        docs.select(document_key(), *holders, "text")
+        .select("key", "repository", "owner", F.posexplode_outer(matches).alias("place", "match"))
+        .withColumn("secret", F.when(kind == "assign", assigned).otherwise(F.col("match.value")))
         .select(
-            *("doc_id", "repository", "owner", "kind", "start", "end"),
-            F.sha2("secret", 256).alias("secret_hash"),
-            _looks_real(F.col("secret"), F.col("kind")).alias("looks_real"),
+            *("key", "repository", "owner", "place", kind, "match.start", "match.end"),
+            F.when(F.length(secret) >= _MIN_LENGTH, F.sha2(secret, 256)).alias("secret_hash"),
+            _looks_real(secret, kind).alias("looks_real"),
         )
     )
 
