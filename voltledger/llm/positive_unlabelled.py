@@ -5,8 +5,8 @@ negatives is what remains of the loss on all rows once the positives' part is ta
 
     risk = prior * E_trusted[1 - s] + max(0, E_all[s] - prior * E_trusted[s])
 
-Here ``s`` is the sigmoid score. Without the ``max`` the estimate is unbiased but can be driven below
-zero by overfitting (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator",
+Here ``s`` is the sigmoid score. Without the ``max`` the estimate is unbiased, but overfitting can
+drive it below zero (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator",
 2017). The prior is estimated first, from a model that tells trusted rows from all rows: where that
 model's scores are high, all rows are about ``prior`` times as dense as trusted ones (Garg et al.,
 "Mixture Proportion Estimation and PU Learning", 2021).
@@ -51,7 +51,8 @@ class _Means(NamedTuple):
 def fit(rows: DataFrame, n_features: int, ridge: float = 1e-4) -> Model:
     """Learn from stored rows of ``features`` and ``trusted``. All of them count as unlabelled.
 
-    With no trusted row nothing can be learned: all weights are 0, which scores everything 0.5.
+    Weights are held back the more the fewer rows are trusted, since a gap between a few examples is
+    no sign of a negative. With no trusted row all weights are 0, which scores everything 0.5.
     """
     start = np.zeros(n_features + 1)
     trusted, everything = _means(rows, start)
@@ -60,7 +61,7 @@ def fit(rows: DataFrame, n_features: int, ridge: float = 1e-4) -> Model:
     # At the start every score is 1/2 and every slope 1/4, so these means are plain moments.
     trusted_centre, centre = 2 * trusted.s_x, 2 * everything.s_x
     variances = 4 * np.diag(everything.slope_xx) - centre**2
-    penalties = ridge * (variances + _MIN_VARIANCE)
+    penalties = (ridge + 1 / trusted.n) * (variances + _MIN_VARIANCE)
 
     def telling_apart(weights: np.ndarray) -> Objective:
         known, mixed = _means(rows, weights)
