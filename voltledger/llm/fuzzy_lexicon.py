@@ -2,8 +2,8 @@
 
 Each word has an automaton that accepts the strings within a few edits of it (Schulz and Mihov,
 2002). Its states are held as one bit mask per number of edits (Wu and Manber, 1992): bit ``i`` says
-that the first ``i`` letters of the word can be reached. The trie of the terms is walked once for all
-words together, and a branch is left as soon as no word's automaton has a live state in it.
+that the first ``i`` letters of the word can be reached. The trie of the terms is walked once for
+all words together, and a branch is left as soon as no word's automaton has a live state in it.
 """
 
 from collections.abc import Sequence
@@ -69,7 +69,8 @@ class Lexicon:
             if node.term is not None:
                 distances = (states & automata.final[alive] == 0).sum(axis=0)
                 near = distances <= allowed_edits(self.terms[node.term])
-                np.minimum.at(best, short[alive[near]], distances[near] * len(self.terms) + node.term)
+                ranks = distances[near] * len(self.terms) + node.term
+                np.minimum.at(best, short[alive[near]], ranks)
             if len(alive):
                 pending += [(edge, alive, states) for edge in node.children.items()]
         distances, terms = np.divmod(best, max(len(self.terms), 1))

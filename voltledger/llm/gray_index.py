@@ -11,8 +11,8 @@ task and lead each probe to the few segments that it can match; the levels withi
 built by the task that searches it.
 
 Near the root a probe still has differences to spend, which makes a single tree branch widely. But
-two codes within distance ``d`` agree on one of ``d + 1`` blocks of bits. So there is a tree for each
-rotation that brings a block to the front, and it allows no difference in that block.
+two codes within distance ``d`` agree on one of ``d + 1`` blocks of bits. So there is a tree for
+each rotation that brings a block to the front, and it allows no difference in that block.
 """
 
 from collections.abc import Iterator
@@ -155,7 +155,7 @@ def _visitors(members: DataFrame, max_distance: int, block: int) -> DataFrame:
 
 
 def _salted(members: DataFrame, visitors: DataFrame, segment_size: int) -> DataFrame:
-    """Both kinds of rows, with a much-visited segment copied once for each share of its visitors."""
+    """Both kinds of rows, with a crowded segment copied once for each share of its visitors."""
     key = ["turn", "segment"]
     shares = visitors.groupBy(*key).agg(F.ceil(F.count("*") / segment_size).alias("n_salts"))
     crowded = Lookup(shares.where(F.col("n_salts") > 1))

@@ -41,7 +41,7 @@ def quantize(embeddings: DataFrame, scale: float = 256) -> DataFrame:
 def top_k(
     vectors: DataFrame, queries: DataFrame, k: int, block_size: int = 8, shard_weights: int = 2**22
 ) -> DataFrame:
-    """Each query's ``k`` best vectors, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Up to ``k`` best vectors for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and integer ``weights``, and a query never finds its own id. Ties go
     to the smaller id. Rows with a null id, vector or weight take no part, and a repeated id counts
@@ -83,7 +83,7 @@ def top_k(
 
 
 def block_index(vectors: DataFrame, n_terms: int, block_size: int) -> DataFrame:
-    """Per block: ``vec_ids``, their weights end to end in ``forward``, ``maxima`` and ``minima``."""
+    """Per block: ``vec_ids``, all their weights in ``forward``, ``maxima`` and ``minima``."""
     ordered = vectors.repartitionByRange("vec_id").sortWithinPartitions("vec_id")
     numbered = ordered.withColumn("serial", F.monotonically_increasing_id())
     blocks = numbered.groupBy(F.col("serial") - F.col("serial") % block_size).agg(
@@ -116,7 +116,7 @@ class Shard:
         self.vec_ids[self.filled] = pc.list_flatten(blocks["vec_ids"]).to_numpy()
         self.forward = np.zeros((*self.filled.shape, self.maxima.shape[1]), np.int64)
         self.forward[self.filled] = _matrix(blocks["forward"], sizes.sum())
-        self.magnitudes = np.maximum(self.maxima.max(axis=0), -self.minima.min(axis=0).astype(float))
+        self.magnitudes = np.maximum(self.maxima.max(axis=0), -1.0 * self.minima.min(axis=0))
         self.n_blocks_scored = 0
 
     def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -42,7 +42,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.select(["key"]).append_column("fingerprint", _majority_bits(batch["hashes"]))
+            bits = _majority_bits(batch["hashes"])
+            yield pa.record_batch({"key": batch["key"], "fingerprint": bits})
 
     plain = F.translate(whole_text(), _CAPITALS + "\t\n\v\f\r", _CAPITALS.lower() + " " * 5)
     hashes = let(F.array_remove(F.split(plain, " "), ""), shingle_hashes).alias("hashes")
@@ -86,8 +87,10 @@ def drop_near_duplicates(
     return unaffected.union(one_each.select("row.*"))
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segment_size: int) -> DataFrame:
-    """Each row's ``key`` and ``fingerprint``, the ``first`` key of its group and the group's size."""
+def _grouped(
+    docs: DataFrame, shingle_words: int, max_distance: int, segment_size: int
+) -> DataFrame:
+    """Each row's ``key`` and ``fingerprint``, and the ``first`` key and size of its group."""
     prints = write_out(fingerprints(docs, shingle_words))
     precedence = F.struct(F.col("key.doc_id").isNull().alias("unnumbered"), "key")
     with working_tables(docs.sparkSession) as keep:
@@ -98,12 +101,13 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segment_siz
         )
         links = near_links(distinct.select("code"), max_distance, segment_size, keep)
         roots = smallest_connected(links, "one", "other").withColumnRenamed("node", "code")
-        rooted = keep(distinct.join(roots, "code", "left").withColumn("root", F.nvl("root", "code")))
+        rooted = distinct.join(roots, "code", "left").withColumn("root", F.nvl("root", "code"))
+        rooted = keep(rooted.withColumnRenamed("code", "fingerprint"))
         groups = rooted.groupBy("root").agg(
             F.min("best")["key"].alias("first"), F.sum("n").alias("component_size")
         )
-        grouped = join_lookup(rooted, groups.where("component_size > 1"), ["root"])
-        grouped = Lookup(grouped.select(F.col("code").alias("fingerprint"), "first", "component_size"))
+        members = join_lookup(rooted, groups.where("component_size > 1"), ["root"])
+        grouped = Lookup(members.select("fingerprint", "first", "component_size"))
     return grouped.join_to(prints, ["fingerprint"], "left").withColumns(
         {"first": F.nvl("first", "key"), "component_size": F.nvl("component_size", F.lit(1))}
     )

@@ -61,8 +61,8 @@ def mask_spans(text: Column, spans: Column) -> Column:
     def masked(found: Column, wide: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             # A decoder drops a leading byte order mark, so it gets one that is not the text's.
-            piece = F.concat(F.lit(_UTF32_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start)))
-            return F.decode(piece, "UTF-32")
+            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(_UTF32_MARK), piece), "UTF-32")
 
         def up_to_end_of(span: Column, i: Column) -> Column:
             done = F.coalesce(F.get(reach, i - 1), F.lit(0))
@@ -73,7 +73,7 @@ def mask_spans(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(found, up_to_end_of), ""), rest)
 
     def replaced(found: Column) -> Column:
-        reaches = running(found["end"], F.greatest)
+        reaches = running(found["end"], lambda reach, end: F.greatest(reach, end))
         changed = let(
             F.encode(text, "UTF-32"),
             lambda wide: let(reaches, lambda reach: masked(found, wide, reach)),
@@ -111,7 +111,7 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
         )
 
     def scan_blocks(blocks: Column) -> Column:
-        totals = F.transform(blocks, lambda xs: F.aggregate(xs, F.lit(0), lambda a, b: combine(a, b)))
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
         return let(
             scan(totals, F.lit(0)),
             lambda starts: F.flatten(

@@ -107,7 +107,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> D
     return labelled.repartition(full_width(docs.sparkSession), "text")
 
 
-def _telling_words(sample: DataFrame, toxic_share: float, n_texts: int, max_terms: int) -> list[str]:
+def _telling_words(sample: DataFrame, toxic_share: float, n_texts: int, most: int) -> list[str]:
     """The words for which being toxic is ``n_texts`` times likelier than being spread by chance.
 
     Uses in toxic texts count only if their neighbours differ, so that copied passages add nothing.
@@ -143,7 +143,7 @@ def _telling_words(sample: DataFrame, toxic_share: float, n_texts: int, max_term
         .where(F.col("evidence") > math.log(n_texts + 1))
         .orderBy(F.desc("evidence"), "word")
     )
-    return [row["word"] for row in ranked.take(max_terms)]
+    return [row["word"] for row in ranked.take(most)]
 
 
 def _hits(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -171,7 +171,7 @@ def _hits(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 def _term_weights(
     sample: DataFrame, lexicon: Lexicon, known: Sequence[str], toxic_share: float
 ) -> np.ndarray:
-    """Per term and form, the share of its hits that lie in toxic texts beyond those due to chance."""
+    """Per term and form, the share of its hits that lie in toxic texts and not by chance."""
     tallies = _hits(sample, lexicon).groupBy("term", "form", "toxic").agg(F.sum("context"))
     numbers = {term: number for number, term in enumerate(lexicon.terms)}
     clean, toxic = counts = np.zeros((2, len(numbers), N_FORMS))

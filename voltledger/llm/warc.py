@@ -203,7 +203,8 @@ def _records(pages: DataFrame, date: str) -> DataFrame:
         },
     )
     record = F.concat(header, "block", F.lit(_BLANK_LINE)).alias("record")
-    return described.select("page.page_id", "page.url", "digest", "record_type", "record_id", record)
+    page = "page.page_id", "page.url"
+    return described.select(*page, "digest", "record_type", "record_id", record)
 
 
 def _header(first_line: str, fields: dict[str, Column]) -> Column:
@@ -269,10 +270,11 @@ def _read_members(folder: Address, places: pa.RecordBatch, max_gap: int) -> list
     files, offsets, lengths = (to_numpy(places[name]) for name in _PLACE[:3])
     records = []
     for run in coalesce_ranges(files, offsets, lengths, max_gap):
-        starts, ends = offsets[run], offsets[run] + lengths[run]
+        begin = int(offsets[run.start])
+        starts, ends = offsets[run] - begin, offsets[run] + lengths[run] - begin
         with storage.open_input_file(f"{root}/{files[run.start]}") as stream:
-            data = stream.read_at(int(ends[-1] - starts[0]), int(starts[0]))
-        if len(data) < ends[-1] - starts[0]:
+            data = stream.read_at(int(ends[-1]), begin)
+        if len(data) < ends[-1]:
             raise EOFError(f"{files[run.start]} is shorter than its index says")
-        records += [gzip.decompress(data[a:b]) for a, b in zip(starts - starts[0], ends - starts[0])]
+        records += [gzip.decompress(data[start:end]) for start, end in zip(starts, ends)]
     return records
