@@ -56,12 +56,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each one's result as Parquet for the next."""
-    *cleaning, (_, last) = STAGES
+    *earlier, last_cleaning, packing = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
     with working_tables(spark) as keep:
-        for _, stage in cleaning:
+        for stage in earlier:
             docs = keep(stage(spark, docs, sf_dir))
-        return write_out(last(spark, docs, sf_dir))
+        cleaned = write_out(last_cleaning(spark, docs, sf_dir))
+    return packing(spark, cleaned, sf_dir)
 
 
 if __name__ == "__main__":
