@@ -52,7 +52,7 @@ def query_results(request, spark) -> Iterator[dict[Comparison, Future]]:
 @pytest.fixture(autouse=True)
 def interpret_hand_built_rows(request, spark) -> Iterator[None]:
     """Generate code only for tests that run on whole extracts."""
-    on_extracts = {"sample_dir", "data_dir"} & set(request.fixturenames)
+    on_extracts = {"sample_dir", "large_dir", "data_dir"} & set(request.fixturenames)
     with session_settings(spark, {} if on_extracts else INTERPRETED):
         yield
 
@@ -62,6 +62,11 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_extracts())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voltledger.forecasting.forecasts import forecast_models, pack_histories
 from voltledger.forecasting.models import DIFFERENCES, TERMS, corrected_aic, fit_models
-from voltledger.forecasting.sarima import COEFFICIENTS, PERIOD
+from voltledger.forecasting.sarima import PERIOD, stable_minimum
 from voltledger.limits import full_width
 from voltledger.operators.ordering import keep_last
 from voltledger.schema import SERIES_KEY
@@ -74,8 +74,8 @@ def select_models(series: DataFrame) -> DataFrame:
         .where(n_points >= n_needed)
         .repartition(full_width(series.sparkSession), *SERIES_KEY, *TERMS)
     )
-    stable = F.greatest(*map(F.abs, COEFFICIENTS)) < 1
-    fitted = fit_models(candidates).where(stable).withColumn("aicc", corrected_aic())
+    stable = fit_models(candidates, stable_minimum).where("converged")
+    fitted = stable.withColumn("aicc", corrected_aic())
     preference = [-F.round("aicc", 6), -n_terms, *TERMS]
     return keep_last(fitted, SERIES_KEY, preference, n_candidates=F.count("*"))
 

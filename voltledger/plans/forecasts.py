@@ -54,10 +54,13 @@ def set_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every series of 24 months or more, and store its four coefficients.
 
-    ``css`` beside ``css_zero`` shows how much the coefficients explain.
+    ``css`` beside ``css_zero`` shows how much the coefficients explain. Fits that found no
+    minimum are flagged in the stored table and recorded as ``unconverged_fits``.
     """
-    models = forecasts.model_table(monthly_series(spark, data_dir))
-    return store(models, Workspace(spark, data_dir).path("models"))
+    work = Workspace(spark, data_dir)
+    models = store(forecasts.model_table(monthly_series(spark, data_dir)), work.path("models"))
+    work.findings.record("unconverged_fits", models.where("not converged"))
+    return models.drop("converged")
 
 
 def forecast_with_given_model(
@@ -73,7 +76,8 @@ def forecast_with_given_model(
 def renewed_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts from the end of the newest deliveries, with the models fitted before them.
 
-    Coefficients change slowly, so a new month does not call for a new fit.
+    Coefficients change slowly, so a new month does not call for a new fit. The ``status`` names the
+    series that do need one.
     """
     delivered = latest_deliveries(read_extract(spark, data_dir, "staged_months"))
     current = newest_of(read_extract(spark, data_dir, "set_months"), delivered)
