@@ -144,6 +144,14 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, rows, hot_key, as_if_large):
     assert largest_task_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("value", ["id / 7d", "1d"])
+def test_rows_that_differ_only_in_doubles_or_not_at_all_are_spread_too(spark, value, as_if_large):
+    alike = spark.range(2000).selectExpr("'h' AS group", f"{value} AS value")
+    joined = join_lookup(alike, spark.range(1).selectExpr("'h' AS group"), ["group"])
+    assert joined.count() == 2000
+    assert largest_task_share(joined) < 0.3
+
+
 def test_runs_are_stitched_across_periods(spark, either_size):
     rng = random.Random(3)
     states = {key: rng.choices(["x", "y", None], [12, 1, 1], k=200) for key in "abc"} | {"d": ["x"]}

@@ -39,7 +39,8 @@ def distributor_lineage(facts: DataFrame) -> DataFrame:
     connects the same names with a linear number of links.
     """
     holdings = materialize(facts.select("distributor", "tax_id", "set_id").distinct())
-    ids = holdings.unpivot("distributor", ["tax_id", "set_id"], "kind", "id")
+    held = holdings.unpivot("distributor", ["tax_id", "set_id"], "kind", "id")
+    ids = materialize(held.distinct())
     first_holders = (
         ids.groupBy("kind", "id")
         .agg(F.min("distributor").alias("first"), F.max("distributor").alias("last"))

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltledger.limits import MAX_BROADCAST_BYTES, ROWS_PER_SALT
-from voltledger.scratch import materialize, materialize_and_measure
+from voltledger.scratch import materialize_and_measure, write_out
 
 # A key outside the heaviest 10,000 holds under 0.01% of the rows and joins unsalted.
 _MAX_SALTED_KEYS = 10_000
 
 _ROW_OVERHEAD_BYTES = 32
 _WORD_BYTES = 8
-_EXACT_TYPES = (T.StringType, T.IntegralType, T.DateType, T.TimestampType)
 
 
 class Lookup:
@@ -71,21 +70,24 @@ def _stored_bytes(field: T.StructField) -> Column:
 
 def _salted_join(rows: DataFrame, entries: DataFrame, on: list[str], how: str) -> DataFrame:
     """Spread each heavy key's rows over as many salts as it needs, and copy its entries to each."""
-    heavy = materialize(
+    heavy, found = materialize_and_measure(
         rows.groupBy(F.xxhash64(*on).alias("_key"))
         .agg(F.ceil(F.count("*") / ROWS_PER_SALT.of(rows.sparkSession)).alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
         .orderBy(F.desc("_n_salts"))
-        .limit(_MAX_SALTED_KEYS)
+        .limit(_MAX_SALTED_KEYS),
+        n_keys=F.count("*"),
     )
+    if not found["n_keys"]:
+        return rows.join(entries.hint("merge"), on, how)
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         keyed = side.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(heavy), "_key", "left")
         return keyed.select(*side.columns, salt.alias("_salt"))
 
-    # A retried task must choose the same salts, and a recomputed sum may differ in its last digit.
-    exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
-    spread = salted(rows, F.pmod(F.xxhash64("_key", *exact), n_salts))
+    # Salts by position split even rows that are all alike. They are stored before the shuffle,
+    # since a task that is run again might meet its rows in another order.
+    spread = write_out(salted(rows, F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_salts)))
     copies = salted(entries, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
