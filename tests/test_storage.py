@@ -12,10 +12,18 @@ from pyspark.sql import functions as F
 from tests.awkward import DISTRIBUTORS
 from tests.support import fact, frame, rows_of
 from voltledger.schema import FACT_COLUMNS, FACT_KEY
-from voltledger.scratch import scratch_folder, shared_folder
+from voltledger.scratch import scratch_folder, shared_folder, working_tables
 from voltledger.session import concurrently, session_settings
-from voltledger.storage.export import export_csv, read_distributor, read_export
-from voltledger.storage.table import Table, TableNotFound, fact_table
+from voltledger.storage.export import (
+    download_index,
+    export_csv,
+    read_distributor,
+    read_downloads,
+    read_export,
+)
+from voltledger.storage.table import FACT_FORMATS, Table, TableNotFound, fact_table
+
+LONG_NAMES = ["x" * 220, "x" * 300, "x" * 299 + "y", "/" * 73, "/" * 74, "é" * 200]
 
 
 class Stopped(Exception):
@@ -45,7 +53,7 @@ def data_files(table: Table) -> set[Path]:
 
 def test_any_name_survives_as_a_partition(spark, table):
     names = [*DISTRIBUTORS, "~", "é+~%", "x._COPYING_", "..", "a:b", "%41"]
-    names += ["null", "2020-01-01", "\t\n"]
+    names += ["null", "2020-01-01", "\t\n", "~~", *LONG_NAMES]
     rows = frame(spark, "set_months", [fact(distributor=name) for name in names])
     table.replace(rows)
     assert rows_of(table.read()) == rows_of(rows)
@@ -150,11 +158,12 @@ def test_exports_keep_every_character_and_digit(spark, tmp_path):
     values = [0.1 + 0.2, 1e-300, 1.7976931348623157e308, 123456789.125]
     rows = [
         fact(f"00{index}", month=index, dec=values[index % 4], distributor=name, set_name=name)
-        for index, name in enumerate([*names, *DISTRIBUTORS])
+        for index, name in enumerate([*names, *DISTRIBUTORS, *LONG_NAMES])
     ]
     facts = frame(spark, "set_months", rows)
     export_csv(facts, str(tmp_path))
     assert rows_of(read_export(spark, str(tmp_path)), *FACT_COLUMNS) == rows_of(facts)
+    assert rows_of(read_downloads(spark, str(tmp_path)), *FACT_COLUMNS) == rows_of(facts)
 
 
 def test_an_export_is_plain_csv_and_replaces_the_one_before(spark, tmp_path, facts):
@@ -165,7 +174,28 @@ def test_an_export_is_plain_csv_and_replaces_the_one_before(spark, tmp_path, fac
         ",".join([*FACT_COLUMNS, "month_start"]),
         "BETA,111,3,Set 3,2020,1,1.0,0.0,0.0,0.0,2020-01-01",
     ]
-    assert read_export(spark, str(tmp_path)).count() == 1
+    assert list(tmp_path.rglob("*.csv")) == [file]
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).count() == 1
+    assert rows_of(download_index(spark, str(tmp_path))) == [
+        ("BETA", "BETA_dados_completos.csv", f"file:{file}", file.stat().st_size)
+    ]
+
+
+@pytest.mark.parametrize("table_format", FACT_FORMATS)
+def test_a_table_keeps_its_format_and_long_names_through_a_merge(spark, tmp_path, table_format):
+    table = fact_table(spark, str(tmp_path), table_format)
+    table.replace(frame(spark, "set_months", [fact(), fact(distributor="x" * 300)]))
+    table.upsert(frame(spark, "set_months", [fact("2", distributor="x" * 300)]), FACT_KEY)
+    expected = [("ALFA", "1"), ("x" * 300, "1"), ("x" * 300, "2")]
+    assert rows_of(table.read(), "distributor", "set_id") == expected
+    assert {file.suffix for file in tmp_path.rglob("part-*")} == {f".{table_format}"}
+
+
+def test_working_tables_are_removed_however_their_block_ends(spark, facts):
+    with pytest.raises(Stopped), working_tables(spark) as keep:
+        [file, *_] = keep(facts).inputFiles()
+        stop()
+    assert not Path(file.removeprefix("file://")).parents[1].exists()
 
 
 def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder(spark):

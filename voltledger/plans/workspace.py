@@ -36,12 +36,12 @@ class Workspace:
         """The archived deliveries as files in a folder."""
         return unpack_inbox(self.read("inbox_files"), self.path("inbox"))
 
-    def new_table(self) -> Table:
+    def new_table(self, file_format: str = "parquet") -> Table:
         """The place for a fact table, with nothing in it yet."""
-        return fact_table(self.spark, self.path("facts"))
+        return fact_table(self.spark, self.path("facts"), file_format)
 
-    def loaded_table(self) -> Table:
+    def loaded_table(self, file_format: str = "parquet") -> Table:
         """A fact table that holds the months of an earlier load."""
-        table = self.new_table()
+        table = self.new_table(file_format)
         table.replace(self.read("set_months"))
         return table

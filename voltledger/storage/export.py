@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltledger.functions.dates import month_start
+from voltledger.functions.text import percent_decode
+from voltledger.operators.lookup import join_lookup
 from voltledger.session import session_settings
+from voltledger.storage.folders import Folder
+from voltledger.storage.partitions import folder_label
 from voltledger.storage.table import Table
 
+# What follows the distributor's name in the file name that a download is offered under.
+DOWNLOAD_SUFFIX = "_dados_completos.csv"
+
 # Files keep their own distributor column, so the folders need a copy under another name.
 _FOLDER_COLUMN = "for_distributor"
 # Standard CSV, minus the defaults that would trim text or confuse empty text with null.
@@ -29,11 +36,29 @@ def read_distributor(table: Table, distributor: str | None) -> DataFrame:
 
 
 def export_csv(facts: DataFrame, path: str) -> str:
-    """Replace the export at ``path``; return the folder that holds a subfolder per distributor."""
-    export = _export_table(facts.sparkSession, path)
+    """Replace the export at ``path``; return the folder that holds a subfolder per distributor.
+
+    The files are written first and their index second, so the index never names a missing file.
+    Then the earlier export moves to ``<path>.retired``, where no reader of ``path`` finds it.
+    """
+    spark = facts.sparkSession
+    export, index = _export_table(spark, path), _index_table(spark, path)
     rows = facts.withColumns({"month_start": month_start(), _FOLDER_COLUMN: F.col("distributor")})
-    with session_settings(facts.sparkSession, _DOWNLOAD_SIZED_FILES):
+    with session_settings(spark, _DOWNLOAD_SIZED_FILES):
         export.replace(rows)
+    names = facts.select("distributor").distinct()
+    index.replace(
+        export.files()
+        .join(names, F.col(_FOLDER_COLUMN) == folder_label(F.col("distributor")))
+        .select(
+            "distributor",
+            F.concat("distributor", F.lit(DOWNLOAD_SUFFIX)).alias("download_name"),
+            "path",
+            "n_bytes",
+        )
+    )
+    for table in (export, index):
+        table.retire_superseded(Folder(spark, f"{path.rstrip('/')}.retired"))
     return export.location()
 
 
@@ -42,5 +67,21 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return _export_table(spark, path).read().drop(_FOLDER_COLUMN).fillna("")
 
 
+def download_index(spark: SparkSession, path: str) -> DataFrame:
+    """One row per exported file: ``distributor``, ``download_name``, ``path`` and ``n_bytes``."""
+    return _index_table(spark, path).read()
+
+
+def read_downloads(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the indexed files, under the distributor that the index lists them for."""
+    file = F.regexp_replace(percent_decode(F.input_file_name()), "^([^:]+):///", "$1:/")
+    rows = read_export(spark, path).drop("distributor").withColumn("path", file)
+    return join_lookup(rows, download_index(spark, path), ["path"], even_keys=True)
+
+
 def _export_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, [_FOLDER_COLUMN], "csv", _CSV_OPTIONS)
+
+
+def _index_table(spark: SparkSession, path: str) -> Table:
+    return Table(spark, f"{path.rstrip('/')}/_index")

@@ -48,11 +48,6 @@ class Folder:
         uri = self._fs.makeQualified(self._location).toUri()
         return Address(uri.getScheme(), uri.getAuthority() or "", uri.getPath())
 
-    def keeps_accents(self) -> bool:
-        """Whether names beyond ASCII work here; on a local disk that depends on the locale."""
-        encoding = self.spark._jvm.System.getProperty("sun.jnu.encoding")
-        return self.address().scheme != "file" or encoding == "UTF-8"
-
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._fs.exists(self._location)
@@ -76,22 +71,16 @@ class Folder:
         """The sorted names of the folder's entries."""
         return sorted(status.getPath().getName() for status in self._statuses())
 
-    def matching(self, pattern: str) -> list[str]:
-        """The names of the folder's entries that match a glob pattern."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
-
-    def has_match(self, pattern: str) -> bool:
-        """Whether anything below the folder matches a glob pattern."""
-        return len(self._glob(pattern)) > 0
+    def count_matches(self, pattern: str) -> int:
+        """How many entries below the folder match a glob pattern."""
+        matches = self._fs.globStatus(self._make_path(f"{literal_path(self.path)}/{pattern}"))
+        return len(matches or ())
 
-    def files(self) -> Iterator[tuple[str, int]]:
-        """The relative path and size of every file below the folder, hidden ones included."""
-        for status in self._statuses():
-            name = status.getPath().getName()
-            if status.isDirectory():
-                yield from ((f"{name}/{inner}", size) for inner, size in (self / name).files())
-            else:
-                yield name, status.getLen()
+    def move_to(self, destination: "Folder") -> None:
+        """Give the folder a new path on the same file system."""
+        self._fs.mkdirs(destination._location.getParent())
+        if destination.exists() or not self._fs.rename(self._location, destination._location):
+            raise OSError(f"could not move {self.path} to {destination.path}")
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -136,9 +125,6 @@ class Folder:
     def _entry(self, name: str):
         return self._make_path(f"{self.path}/{name}")
 
-    def _glob(self, pattern: str):
-        return self._fs.globStatus(self._make_path(f"{literal_path(self.path)}/{pattern}")) or []
-
     def _statuses(self):
         return self._fs.listStatus(self._location) if self.exists() else []
 

@@ -1,5 +1,6 @@
 """Writing partitioned folders evenly, and getting every name back from them unchanged."""
 
+import hashlib
 import re
 from collections.abc import Collection, Mapping, Sequence
 
@@ -15,6 +16,11 @@ _WRITE_SETTINGS = {
 }
 # Beyond this many values of a column, all of its folders are listed.
 _MAX_GLOB_CHOICES = 64
+# Most file systems allow 255 bytes for a folder's name, which also holds the column's.
+_MAX_LABEL_BYTES = 220
+# Any other byte may take three in a label.
+_PLAIN_BYTES = "[A-Za-z0-9 ]"
+DIGEST_MARK = "~~"
 
 
 def folder_label(name: Column) -> Column:
@@ -22,16 +28,25 @@ def folder_label(name: Column) -> Column:
 
     Spark reads an empty value, or its own null marker, back as null, and hides folders that end in
     ``._COPYING_``. A JVM without a UTF-8 locale mangles accents. Such names are URL-encoded with
-    tildes for percent signs, and end in a tilde: ``FORÇA`` is stored as ``FOR~C3~87A~``.
+    tildes for percent signs, and end in a tilde: ``FORÇA`` is stored as ``FOR~C3~87A~``. A name
+    that is too long for a folder is replaced by its SHA-256 and two tildes.
     """
     is_ascii = F.length(name) == F.octet_length(name)
     is_ordinary = is_ascii & (name != "") & ~name.endswith("_") & ~name.endswith("~")
     encoded = F.concat(F.replace(F.url_encode(name), F.lit("%"), F.lit("~")), F.lit("~"))
-    return F.when(is_ordinary, name).otherwise(encoded)
+    digest = F.concat(F.sha2(name, 256), F.lit(DIGEST_MARK))
+    return F.when(is_too_long(name), digest).when(is_ordinary, name).otherwise(encoded)
+
+
+def is_too_long(name: Column) -> Column:
+    """Whether a name's label is a digest, so that the name itself has to be kept in the rows."""
+    most = 3 * F.octet_length(name)
+    n_plain = F.regexp_count(name, F.lit(_PLAIN_BYTES))
+    return (most > _MAX_LABEL_BYTES) & (most - 2 * n_plain > _MAX_LABEL_BYTES)
 
 
 def name_from_label(label: Column) -> Column:
-    """The inverse of :func:`folder_label`."""
+    """The inverse of :func:`folder_label`, for labels that are no digests."""
     encoded = F.replace(F.left(label, F.length(label) - 1), F.lit("~"), F.lit("%"))
     return F.when(label.endswith("~"), F.url_decode(encoded)).otherwise(label)
 
@@ -69,4 +84,6 @@ def write_partitioned(
 def _value_glob(value: object) -> str:
     """Only ASCII letters and digits are sure to stand unchanged in a folder's name."""
     text = str(value) if type(value) in (str, int) else ""
+    if 3 * len(text.encode()) - 2 * len(re.findall(_PLAIN_BYTES, text)) > _MAX_LABEL_BYTES:
+        return hashlib.sha256(text.encode()).hexdigest() + DIGEST_MARK
     return text if text.isascii() and text.isalnum() else re.sub("[^A-Za-z0-9]+", "*", f"{text}~")

@@ -8,11 +8,12 @@ retention job removes them. A table takes one writer at a time.
 
 import json
 import re
+import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from voltledger.limits import MAX_NAMED_PARTITIONS
 from voltledger.operators.lookup import join_lookup
@@ -20,20 +21,27 @@ from voltledger.schema import PARTITION_KEY
 from voltledger.session import no_rows
 from voltledger.storage.folders import Folder, batched_listing, literal_path
 from voltledger.storage.partitions import (
+    DIGEST_MARK,
     folder_glob,
     folder_label,
+    is_too_long,
     name_from_label,
     write_partitioned,
 )
 
 # An optional boolean column. Rows in which it is true are tombstones, which only merges see.
 WITHDRAWN = "withdrawn"
+# The formats that come with Spark and keep every value as it is.
+FACT_FORMATS = ("parquet", "orc")
 
 _VERSION_NAME = re.compile(r"v[0-9]+")
 _SCHEMAS = "_schemas"
 _COMPLETE = "_COMPLETE"
 _APPLIED = "_APPLIED"
 _PENDING = "_pending"
+# Precedes a partition column's name in the hidden column for values too long for a folder name.
+_FULL = "_full_"
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 class TableNotFound(FileNotFoundError):
@@ -71,6 +79,19 @@ class Table:
         paths = [f"{self._root.path}/{name}" for name in self._version_names()]
         return paths[: paths.index(self.location())]
 
+    def retire_superseded(self, into: Folder) -> None:
+        """Move the older versions out of the table's folder, for tools that read all of it."""
+        for path in self.superseded():
+            Folder(self.spark, path).move_to(into / f"{path.rsplit('/')[-1]}-{uuid.uuid4().hex}")
+
+    def files(self) -> DataFrame:
+        """The ``path`` and ``n_bytes`` of the current data files, with their folders' labels."""
+        labels = "".join(f", {name} string" for name in self.partition_by)
+        reader = self.spark.read.schema(_BINARY_FILE + labels)
+        with batched_listing(self.spark):
+            found = reader.load(literal_path(self.location()), "binaryFile")
+        return found.select("path", F.col("length").alias("n_bytes"), *self.partition_by)
+
     def read(self, **equal_to: object) -> DataFrame:
         """The current rows, with the schema they were written with.
 
@@ -85,16 +106,20 @@ class Table:
         return rows.where(~F.col(WITHDRAWN).eqNullSafe(True)).drop(WITHDRAWN)
 
     def read_partitions(self, like: DataFrame) -> DataFrame:
-        """Everything stored in the partitions that ``like`` has a row in, tombstones included."""
-        digest = f"md5(to_json(struct({', '.join(self.partition_by)})))"
-        wanted = like.select(*self.partition_by).distinct().withColumn("_partition", F.expr(digest))
+        """Everything stored in the partitions that ``like`` has a row in, tombstones included.
+
+        A partition column that ``like`` lacks may have any value.
+        """
+        given = [name for name in self.partition_by if name in like.columns]
+        digest = f"md5(to_json(struct({', '.join(given)})))"
+        wanted = like.select(*given).distinct().withColumn("_partition", F.expr(digest))
         most = MAX_NAMED_PARTITIONS.of(self.spark)
         named = wanted.take(most + 1)
         if len(named) > most:
             stored = self._all_rows({}).withColumn("_partition", F.expr(digest))
             digests = wanted.select("_partition")
             return join_lookup(stored, digests, ["_partition"], "left_semi").drop("_partition")
-        stored = self._all_rows({name: {row[name] for row in named} for name in self.partition_by})
+        stored = self._all_rows({name: {row[name] for row in named} for name in given})
         listed = ", ".join(f"'{row['_partition']}'" for row in named)
         return stored.where(f"{digest} IN ({listed})" if named else "false")
 
@@ -106,7 +131,7 @@ class Table:
         """Write ``rows`` as a new version that readers do not see yet."""
         number = max((int(name[1:]) for name in self._version_names()), default=0) + 1
         version = self._root / f"v{number:06d}"
-        self._write(self._relabel(rows, folder_label), version, self.partition_by)
+        self._write(self._labelled(rows), version, self.partition_by)
         _record_schema(version, rows.schema)
         return version
 
@@ -133,7 +158,7 @@ class Table:
         if added:
             _record_schema(version, StructType([*stored, *added]))
         with (version / _PENDING).transient_subfolder(_COMPLETE) as change:
-            self._write(self._relabel(rows, folder_label), change, ())
+            self._write(self._labelled(rows), change, ())
             _record_schema(change, rows.schema)
             change.create(_COMPLETE)
             self._apply(change, version)
@@ -148,9 +173,12 @@ class Table:
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert ``changes``, dropping the stored rows that have the same ``key``."""
-        self.merge(
-            changes, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new)
-        )
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            others = stored.join(new, list(key), "left_anti")
+            return others.unionByName(new, allowMissingColumns=True)
+
+        self.merge(changes, combine)
 
     def recover(self) -> None:
         """Finish a partition swap that an earlier run was stopped in."""
@@ -169,12 +197,24 @@ class Table:
         write_partitioned(rows, folder.path, by, self._format, **self._options, **options)
 
     def _all_rows(self, wanted: Mapping[str, Collection]) -> DataFrame:
-        rows = self._scan(self._current(), folder_glob(self.partition_by, wanted))
-        return self._relabel(rows, name_from_label)
+        version = self._current()
+        rows = self._scan(version, folder_glob(self.partition_by, wanted))
+        for name in self._text_partitions(rows.schema):
+            named = rows.withColumn(name, name_from_label(F.col(name)))
+            digests = "*=*/" * self.partition_by.index(name) + f"{name}=*{DIGEST_MARK}"
+            if _FULL + name in rows.columns and version.count_matches(digests):
+                # Two scans, so that a filter on the name still prunes the ordinary folders.
+                is_digest = F.col(name).endswith(DIGEST_MARK)
+                named = rows.where(~is_digest).withColumn(name, name_from_label(F.col(name)))
+                named = named.union(rows.where(is_digest).withColumn(name, F.col(_FULL + name)))
+            rows = named.drop(_FULL + name)
+        return rows
 
     def _scan(self, folder: Folder, glob: str = "") -> DataFrame:
         schema = _schema_of(folder)
-        if glob and not folder.has_match(glob):
+        hidden = [StructField(_FULL + name, StringType()) for name in self._kept_in_full(schema)]
+        schema = StructType([*schema, *hidden])
+        if glob and not folder.count_matches(glob):
             return no_rows(self.spark, schema)
         root = literal_path(folder.path)
         # Spark logs a stack trace for a lone glob, so the marker, which it skips, goes along.
@@ -184,9 +224,18 @@ class Table:
             rows = reader.load(paths, self._format, schema)
         return rows.select(*schema.names)
 
-    def _relabel(self, rows: DataFrame, convert: Callable[[Column], Column]) -> DataFrame:
-        texts = [name for name in self.partition_by if rows.schema[name].dataType == StringType()]
-        return rows.withColumns({name: convert(F.col(name)) for name in texts})
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        labels = {name: folder_label(F.col(name)) for name in self._text_partitions(rows.schema)}
+        for name in self._kept_in_full(rows.schema):
+            labels[_FULL + name] = F.when(is_too_long(F.col(name)), F.col(name))
+        return rows.withColumns(labels)
+
+    def _text_partitions(self, schema: StructType) -> list[str]:
+        return [name for name in self.partition_by if schema[name].dataType == StringType()]
+
+    def _kept_in_full(self, schema: StructType) -> list[str]:
+        """CSV files are for other tools to read, and so get no hidden column."""
+        return [] if self._format == "csv" else self._text_partitions(schema)
 
     def _version_names(self) -> list[str]:
         names = filter(_VERSION_NAME.fullmatch, self._root.names())
@@ -203,9 +252,9 @@ class Table:
         return version
 
 
-def fact_table(spark: SparkSession, path: str) -> Table:
+def fact_table(spark: SparkSession, path: str, file_format: str = "parquet") -> Table:
     """The fact table: partitioned by year, then distributor."""
-    return Table(spark, path, PARTITION_KEY)
+    return Table(spark, path, PARTITION_KEY, file_format)
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
