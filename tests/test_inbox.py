@@ -1,11 +1,15 @@
 """Reading CSV deliveries from a folder. The broken files are made up for the tests."""
 
+import codecs
+import re
+
 import pytest
 
 from tests.support import HEADER, physical_plan, rows_of
 from voltledger.limits import MAX_WHOLE_FILE_BYTES
 from voltledger.session import session_settings
 from voltledger.sources.archive import unpack_inbox
+from voltledger.sources.csv_files import rows_and_verdicts
 from voltledger.sources.inbox import Inbox
 
 LINE = "ALFA;111;10;Centro;2020;1;DEC;1,5"
@@ -48,19 +52,17 @@ def test_unreadable_files_are_skipped_whole_and_reported(inbox_of, findings, eit
             "wide.csv": f"{good}{LINE};extra\n",
             "blank.csv": "\r\n\n",
             "nothing.csv": "",
-            **dict.fromkeys(["upper.CSV", ".dot.csv", "_under.csv", "old/good.csv"], good),
+            **dict.fromkeys(["upper.CSV", ".dot.csv", "old/good.csv"], good),
         }
     )
     assert rows_of(inbox.read(findings), "file_name") == [("good.csv",)] * 2
     assert rows_of(findings.read("skipped_files")) == [
-        ("_under.csv", "hidden"),
         ("blank.csv", "empty"),
         ("nothing.csv", "empty"),
         ("wide.csv", "malformed"),
     ]
     assert rows_of(inbox.report().drop("n_bytes")) == [
         (".dot.csv", "ignored", None, None, None),
-        ("_under.csv", "hidden", None, None, None),
         ("blank.csv", "empty", None, None, None),
         ("good.csv", "read", 2, 1, ""),
         ("narrow.csv", "read", 0, 0, "IdeConjUndConsumidoras,DscConjUndConsumidoras"),
@@ -71,21 +73,39 @@ def test_unreadable_files_are_skipped_whole_and_reported(inbox_of, findings, eit
     ]
 
 
+def test_no_name_keeps_a_delivery_from_being_read(inbox_of, findings, either_size):
+    names = ["2024-01-01T10:00.csv", "[a]*{b}.csv", "_a.csv", "file:x.csv", "x=1.csv", "ç %41.csv"]
+    inbox = inbox_of(dict.fromkeys(names, f"{HEADER}\n{LINE}"))
+    assert rows_of(inbox.read(findings), "file_name", "row_no") == [(name, 1) for name in names]
+    assert rows_of(inbox.report(), "file_name", "status") == [(name, "read") for name in names]
+    assert findings.counts == {"files": 6, "csv_rows": 6, "skipped_files": 0}
+
+
+def test_a_byte_order_mark_is_text_of_the_first_line_at_any_size(inbox_of, findings, either_size):
+    mark = codecs.BOM_UTF8.decode("latin-1")
+    inbox = inbox_of({"a.csv": f"{mark}\n{HEADER}\n{LINE}", "b.csv": f"{mark}{HEADER}\n{LINE}"})
+    rows = inbox.read(findings)
+    assert rows_of(rows, "file_name", "sigagente", "numcnpj") == [("b.csv", None, "111")]
+    assert rows_of(findings.read("skipped_files")) == [("a.csv", "malformed")]
+
+
 def test_a_large_file_is_split_over_tasks_without_losing_its_order(spark, inbox_of, findings):
     sizes = {MAX_WHOLE_FILE_BYTES.setting: "1000", "spark.sql.files.maxPartitionBytes": "2000"}
     body = "\n" * 3000 + "SigAgente;NumCNPJ\n" + "".join(f"ç{n};1\r\n\n" for n in range(1, 2001))
     inbox = inbox_of({"large.csv": body, "spoilt.csv": body + ";;", "small.csv": "SigAgente\nç1"})
     with session_settings(spark, sizes):
         rows = inbox.read(findings)
+        assert inbox.passages(inbox.deliveries()).where("file_name = 'large.csv'").count() > 10
         assert rows.rdd.getNumPartitions() > 10
         found = rows_of(rows, "file_name", "row_no", "sigagente")
     assert found == [*(("large.csv", n, f"ç{n}") for n in range(1, 2001)), ("small.csv", 1, "ç1")]
 
 
-def test_small_files_are_read_without_a_shuffle(inbox_of, findings, capsys):
-    plan = physical_plan(inbox_of({"a.csv": f"{HEADER}\n{LINE}"}).read(findings), capsys)
-    assert "Exchange" not in plan
-    assert "Python" not in plan
+def test_only_the_names_of_small_files_are_shuffled(inbox_of, capsys):
+    inbox = inbox_of({"a.csv": f"{HEADER}\n{LINE}"})
+    plan = physical_plan(rows_and_verdicts(inbox.passages(inbox.deliveries())), capsys)
+    steps = re.findall(r"^\(\d+\) (Exchange|\w*(?:Arrow|Python)\w*)", plan, re.MULTILINE)
+    assert steps == ["Exchange", "MapInArrow"]
 
 
 def test_a_missing_or_empty_folder_gives_no_rows(spark, tmp_path, findings):
@@ -98,7 +118,7 @@ def test_a_missing_or_empty_folder_gives_no_rows(spark, tmp_path, findings):
 
 def test_an_archive_is_unpacked_only_inside_a_new_folder(spark, tmp_path):
     archive = spark.createDataFrame([("../a.csv", b"")], "file_name string, file_bytes binary")
-    assert rows_of(unpack_inbox(archive, str(tmp_path / "new")).listing()) == [("../a.csv", 0)]
+    assert rows_of(unpack_inbox(archive, str(tmp_path / "new")).listing()) == [("%2E%2E/a.csv", 0)]
     assert not (tmp_path / "a.csv").exists()
     with pytest.raises(FileExistsError):
         unpack_inbox(archive, str(tmp_path))

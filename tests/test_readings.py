@@ -116,7 +116,7 @@ def test_codes_that_differ_only_in_case_or_spacing_get_their_own_columns():
 
 
 def test_a_large_vocabulary_is_pivoted_like_a_small_one(spark):
-    codes = ["DEC", "dec", "DEC ", "", "feed", "a.b`c", *(f"X{number}" for number in range(40))]
+    codes = ["DEC", "dec", "DEC ", "", "feed", "a.b`c", *(f"X{number}" for number in range(1500))]
     lines = [f"A;1;1;N;2020;{n % 2 + 1};{code};{n}" for n, code in enumerate(codes * 2)]
     cleaned = clean_readings(raw_of(spark, lines))
     wide = pivoting.pivot_indicators(cleaned, pivoting.discover_indicators(cleaned))
@@ -125,10 +125,13 @@ def test_a_large_vocabulary_is_pivoted_like_a_small_one(spark):
     assert rows_of(pivoting.profile_indicators(wide)) == sorted(expected)
 
 
-def test_a_runaway_vocabulary_fails_instead_of_losing_codes(spark, raw):
+def test_the_rarest_codes_of_a_runaway_vocabulary_stay_in_a_map(spark):
+    sent = ["DEC;1", "DEC;3", "XYZ;4", "XYZ;6", "junk;7", "more junk;8"]
+    cleaned = clean_readings(raw_of(spark, [f"A;1;1;N;2020;1;{figure}" for figure in sent]))
     with session_settings(spark, {"spark.sql.pivotMaxValues": "2"}):
-        with pytest.raises(ValueError, match="indicator codes"):
-            pivoting.discover_indicators(clean_readings(raw))
+        facts = build_facts(cleaned, columns=pivoting.discover_indicators(cleaned))
+    row = facts.first()
+    assert (row.ind_dec, row.ind_xyz, row.other_indicators) == (2, 5, {"junk": 7, "more junk": 8})
 
 
 def test_merging_the_kept_rows_again_keeps_them_all(spark):

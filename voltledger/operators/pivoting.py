@@ -1,4 +1,8 @@
-"""From cleaned long readings to named wide rows, one per set and month."""
+"""From cleaned long readings to named wide rows, one per set and month.
+
+The vocabulary of codes is open, and junk can make it large. The codes of a large vocabulary travel
+through all shuffles as one map per row, and become columns only in the last projection.
+"""
 
 import hashlib
 import re
@@ -6,18 +10,24 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from voltledger.operators.cleaning import is_placeable
 from voltledger.operators.lookup import join_lookup
 from voltledger.operators.ordering import keep_last
 from voltledger.schema import FACT_COLUMNS, INDICATORS, PIVOT_KEY
+from voltledger.scratch import Keep, write_out
+
+# The column name for each code. The code ``None`` stands for all the rest, kept in one map.
+Columns = Mapping[str | None, str]
 
 # The label of a set that the name map does not know.
 UNKNOWN_SET_NAME = "Não identificado"
+OTHER_INDICATORS = "other_indicators"
 
 # Readings that cancel out must not leave a tiny negative mean, which would fail validation.
 _ZERO_TOLERANCE = 1e-12
-# Testing each reading against this many codes is cheaper than the second shuffle of Spark's pivot.
+# Testing each reading against this many codes is cheaper than the second shuffle that a map takes.
 _FEW_CODES = 32
 
 
@@ -29,17 +39,19 @@ def indicator_column(code: str) -> str:
     return f"ind_{readable}_{hashlib.sha256(code.encode()).hexdigest()[:10]}"
 
 
-def discover_indicators(cleaned: DataFrame) -> dict[str, str]:
-    """Map the four indicators, and every other code that reaches a wide row, to a column name."""
+def discover_indicators(cleaned: DataFrame) -> Columns:
+    """Map the four indicators, and every other code that reaches a wide row, to a column name.
+
+    Beyond ``spark.sql.pivotMaxValues`` codes, the rarest share the map ``other_indicators``.
+    """
     most = int(cleaned.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    codes = cleaned.where(is_placeable()).select("indicator").distinct()
-    found = [row.indicator for row in codes.orderBy("indicator").take(most + 1)]
-    if len(found) > most:
-        raise ValueError(f"over {most} indicator codes; raise spark.sql.pivotMaxValues")
-    return {code: indicator_column(code) for code in (*INDICATORS, *found)}
+    counts = cleaned.where(is_placeable()).groupBy("indicator").count()
+    found = [row.indicator for row in counts.orderBy(F.desc("count"), "indicator").take(most + 1)]
+    columns = {code: indicator_column(code) for code in (*INDICATORS, *sorted(found[:most]))}
+    return columns | ({None: OTHER_INDICATORS} if len(found) > most else {})
 
 
-def indicator_means(columns: Mapping[str, str] = INDICATORS) -> list[Column]:
+def indicator_means(columns: Columns = INDICATORS) -> list[Column]:
     """Aggregates: the mean reading of each code."""
     return [
         _tagged(F.avg(F.when(F.col("indicator") == code, F.col("value"))), name, code)
@@ -47,16 +59,55 @@ def indicator_means(columns: Mapping[str, str] = INDICATORS) -> list[Column]:
     ]
 
 
-def pivot_indicators(cleaned: DataFrame, columns: Mapping[str, str] = INDICATORS) -> DataFrame:
+def pivot_indicators(cleaned: DataFrame, columns: Columns = INDICATORS) -> DataFrame:
     """One row per feed, tax id, set and month. Repeats are averaged; unreported cells are null."""
-    key, placed = ["feed", *PIVOT_KEY], cleaned.where(is_placeable())
-    if len(columns) <= _FEW_CODES:
-        return placed.groupBy(*key).agg(*indicator_means(columns))
-    cells = placed.groupBy(*key, "indicator").agg(F.avg("value").alias("value"))
-    wide = cells.repartition(*key).groupBy(*key).pivot("indicator", list(columns)).max("value")
-    return wide.toDF(*key, *columns.values()).select(
-        *key, *[_tagged(F.col(name), name, code) for code, name in columns.items()]
-    )
+    return spread_indicators(gather_indicators(cleaned.where(is_placeable()), columns), columns)
+
+
+def gather_indicators(cleaned: DataFrame, columns: Columns, **maxima: Column) -> DataFrame:
+    """Wide rows in which a large vocabulary is still a map, with each of the ``maxima``."""
+    key = ["feed", *PIVOT_KEY]
+    # Should Spark aggregate by sorting, it compares least with the most telling column first.
+    grouping = sorted(key, key=lambda name: name != "set_id")
+    extras = [F.max(value).alias(name) for name, value in maxima.items()]
+    if _are_few(columns):
+        wide = cleaned.groupBy(*grouping).agg(*indicator_means(columns), *extras)
+    else:
+        cells = cleaned.groupBy(*grouping, "indicator").agg(F.avg("value").alias("value"), *extras)
+        entry = F.when(~F.col("indicator").isin(*INDICATORS), F.struct("indicator", "value"))
+        wide = cells.groupBy(*grouping).agg(
+            *indicator_means(),
+            F.map_from_entries(F.collect_list(entry)).alias(OTHER_INDICATORS),
+            *[F.max(name).alias(name) for name in maxima],
+        )
+    return wide.select(*key, *wide.columns[len(key) :])
+
+
+def spread_indicators(gathered: DataFrame, columns: Columns) -> DataFrame:
+    """Turn the map of :func:`gather_indicators` into columns, all in a single call."""
+    if _are_few(columns):
+        return gathered
+    codes = {name: code for code, name in columns.items() if code not in (None, *INDICATORS)}
+    keys = {name: f"string(X'{code.encode().hex()}')" for name, code in codes.items()}
+    cells = [f"{OTHER_INDICATORS}[{key}] AS {name}" for name, key in keys.items()]
+    if None in columns:
+        is_left = f"code NOT IN ({', '.join(keys.values())})" if keys else "true"
+        cells.append(f"map_filter({OTHER_INDICATORS}, (code, _) -> {is_left}) AS {columns[None]}")
+    wide = gathered.selectExpr(*gathered.drop(OTHER_INDICATORS).columns, *cells)
+
+    def tagged(field: StructField) -> StructField:
+        return StructField(field.name, field.dataType, metadata={"indicator": codes[field.name]})
+
+    return wide.to(StructType([tagged(f) if f.name in codes else f for f in wide.schema]))
+
+
+def gather_with_names(
+    cleaned: DataFrame, order: Sequence[str], columns: Columns, keep: Keep = write_out
+) -> tuple[DataFrame, DataFrame]:
+    """The placeable gathered rows and each set's latest name, from one pass over the readings."""
+    cells = keep(gather_indicators(cleaned, columns, sighting=F.struct(*order, "set_name")))
+    names = cells.groupBy("set_id", "feed").agg(F.max("sighting")["set_name"].alias("set_name"))
+    return cells.where(is_placeable()).drop("sighting"), names
 
 
 def fill_indicators(wide: DataFrame, fill: float | None = 0.0) -> DataFrame:
@@ -92,27 +143,30 @@ def attach_names(wide: DataFrame, names: DataFrame) -> DataFrame:
 def standardize(
     cleaned: DataFrame,
     order: Sequence[str] = ("reading_id",),
-    columns: Mapping[str, str] = INDICATORS,
+    columns: Columns = INDICATORS,
     fill: float | None = 0.0,
 ) -> DataFrame:
     """Pivot, fill and name cleaned readings. Feeds never affect each other."""
-    wide = fill_indicators(pivot_indicators(cleaned, columns), fill)
-    return attach_names(wide, latest_names(cleaned, order))
+    gathered, names = gather_with_names(cleaned, order, columns)
+    return spread_indicators(attach_names(fill_indicators(gathered, fill), names), columns)
 
 
 def profile_indicators(wide: DataFrame) -> DataFrame:
     """Filled cells, null cells and the mean of every indicator column of a wide table."""
-    profiles = [
-        F.struct(
-            F.lit(field.metadata["indicator"]).alias("indicator"),
-            F.count(field.name).alias("n_filled"),
-            (F.count("*") - F.count(field.name)).alias("n_null"),
-            F.avg(field.name).alias("mean_value"),
-        )
-        for field in wide.schema
-        if "indicator" in field.metadata
-    ]
-    return wide.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    codes = {f.name: f.metadata["indicator"] for f in wide.schema if "indicator" in f.metadata}
+    listed = ", ".join(f"string(X'{code.encode().hex()}')" for code in codes.values())
+    known = wide.sparkSession.sql(f"SELECT posexplode(array({listed})) AS (place, indicator)")
+    cells = wide.selectExpr(f"posexplode(array({', '.join(codes)})) AS (place, value)")
+    profiles = cells.groupBy("place").agg(
+        F.count("value").alias("n_filled"),
+        F.count_if(F.isnull("value")).alias("n_null"),
+        F.avg("value").alias("mean_value"),
+    )
+    return known.join(profiles, "place", "left").fillna(0, ["n_filled", "n_null"]).drop("place")
+
+
+def _are_few(columns: Columns) -> bool:
+    return len(columns) <= _FEW_CODES and None not in columns
 
 
 def _tagged(cell: Column, name: str, code: str) -> Column:

@@ -11,12 +11,15 @@ from voltledger.jobs.updates import partition_totals
 from voltledger.operators import audits
 from voltledger.operators.cleaning import clean_readings
 from voltledger.operators.pivoting import standardize
+from voltledger.operators.quality import Rules
 from voltledger.plans.workspace import Workspace
 from voltledger.schema import FACT_COLUMNS
 from voltledger.scratch import materialize
 from voltledger.sources import archive, pages
 from voltledger.sources.extracts import read_extract
+from voltledger.sources.inbox import Inbox
 from voltledger.storage.folders import Folder
+from voltledger.storage.journal import read_journal
 from voltledger.storage.table import Table
 
 
@@ -71,7 +74,8 @@ def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nothing is merged or validated yet, so this shows what the files themselves say.
     """
-    cleaned = load.take_in(load.from_files(read_csv_folder(spark, data_dir)))
+    work = Workspace(spark, data_dir)
+    cleaned = load.file_readings(work.inbox(), work.findings)
     return standardize(cleaned, load.INPUT_ORDER).drop("feed")
 
 
@@ -81,7 +85,7 @@ def load_api_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is merged or validated yet, so this shows what the service itself says.
     """
     work = Workspace(spark, data_dir)
-    cleaned = load.take_in(load.from_pages(pages.read_feed(work.read("api_pages"), work.findings)))
+    cleaned = load.page_readings(work.read("api_pages"), work.findings)
     return standardize(cleaned, load.INPUT_ORDER).drop("feed")
 
 
@@ -129,6 +133,21 @@ def reload_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return after_stop.unionByName(state("after_restart"))
 
 
+def load_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The journal after four loads: files alone, both feeds, pages up to 2024 alone, and nothing.
+
+    Refused and empty runs leave no trace in the table, so the journal is where they show.
+    """
+    work = Workspace(spark, data_dir)
+    table, inbox, responses = work.new_table(), work.inbox(), work.read("api_pages")
+    no_files, no_pages = Inbox(spark, work.path("no_files")), responses.limit(0)
+    load.run_load(inbox, no_pages, table, work.findings)
+    load.run_load(inbox, responses, table, work.findings)
+    load.run_load(no_files, responses, table, work.findings, Rules(year_range=(2000, 2024)))
+    load.run_load(no_files, no_pages, table, work.findings)
+    return read_journal(work.findings).drop("finished_at")
+
+
 class _Stopped(Exception):
     """The deliberate stop of the recovery drill."""
 

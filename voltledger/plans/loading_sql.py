@@ -155,3 +155,34 @@ FROM (
     UNION ALL SELECT 'after_restart', * FROM earlier WHERE NOT EXISTS (FROM loaded))
 GROUP BY ALL
 """
+
+
+def _journal_entry(run_no: int, files: bool, pages: bool, last_year: int = 2025) -> str:
+    given = f"(FROM delivered WHERE if(feed = 'csv', {files}, {pages}))"
+    return f"""
+    SELECT {run_no} AS run_no, * FROM
+        (SELECT count(*) AS n_files, count(*) FILTER (status <> 'read') AS n_skipped
+         FROM judged_files WHERE {files} AND status <> 'ignored'),
+        (SELECT count(*) FILTER (feed = 'csv') AS n_csv_rows,
+            count(*) FILTER (feed = 'api') AS n_api_records FROM {given}),
+        (SELECT count(*) AS n_wide FROM ({standardized(given)})),
+        (SELECT count(*) AS n_kept,
+            count(*) FILTER (NOT ({IS_VALID} AND ref_year <= {last_year})) AS n_invalid
+         FROM ({merged(given)}))"""
+
+
+LOAD_JOURNAL = f"""
+WITH delivered AS MATERIALIZED ({_FILE_READINGS} UNION ALL BY NAME {_PAGE_READINGS}),
+judged_files AS MATERIALIZED ({CSV_FILE_REPORT}),
+runs AS (
+    SELECT run_no,
+        CASE WHEN n_kept = 0 THEN 'empty' WHEN n_invalid > 0 THEN 'blocked' ELSE 'published' END
+            AS outcome,
+        * EXCLUDE (run_no)
+    FROM ({_journal_entry(1, True, False)} UNION ALL {_journal_entry(2, True, True)}
+        UNION ALL {_journal_entry(3, False, True, 2024)}
+        UNION ALL {_journal_entry(4, False, False)}))
+SELECT *, coalesce(arg_max(n_kept, run_no) FILTER (outcome = 'published') OVER (ORDER BY run_no), 0)
+    AS n_table_rows
+FROM runs
+"""

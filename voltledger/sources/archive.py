@@ -1,9 +1,7 @@
 """An inbox kept as a table, with one row of ``file_name`` and ``file_bytes`` per file."""
 
 import posixpath
-import re
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,14 +20,16 @@ def archive_report(archive: DataFrame) -> DataFrame:
 
 
 def unpack_inbox(archive: DataFrame, folder: str) -> Inbox:
-    """Have the executors write the archived files into a new shared ``folder``."""
+    """Have the executors write the archived files into a new shared ``folder``.
+
+    They keep their names, except that a ``..`` that would leave the folder becomes ``%2E%2E``.
+    """
     destination = Folder(archive.sparkSession, folder).make_new()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = destination.connect()
         for batch in batches:
-            names = batch["file_name"].to_pylist()
-            targets = [f"{root}/{_encode_name(name)}" for name in names]
+            targets = [f"{root}/{_confined(name)}" for name in batch["file_name"].to_pylist()]
             for parent in set(map(posixpath.dirname, targets)):
                 storage.create_dir(parent)
             for target, content in zip(targets, batch["file_bytes"]):
@@ -38,9 +38,8 @@ def unpack_inbox(archive: DataFrame, folder: str) -> Inbox:
             yield batch.select(["file_name"])
 
     archive.select("file_name", "file_bytes").mapInArrow(write_files, "file_name string").count()
-    return Inbox(archive.sparkSession, folder, encoded_names=True)
+    return Inbox(archive.sparkSession, folder)
 
 
-def _encode_name(name: str) -> str:
-    """Percent-encode what Spark might not open, and any ``..`` that would leave the folder."""
-    return re.sub(r"\A_", "%5F", quote(name, safe="/ ()=")).replace("../", ".%2E/")
+def _confined(name: str) -> str:
+    return "/".join("%2E%2E" if part == ".." else part for part in name.split("/"))

@@ -5,15 +5,13 @@ their own column order, and an over-long row means the whole file cannot be trus
 read as text and split with column expressions, in two ways that give the same *passages*:
 
 * A small file is one passage, judged and numbered in a single pass without a shuffle.
-* A large file is read in Spark's input splits, each line a passage, and learns its header,
-  verdict and row numbers from a summary with one row per split.
+* A large file is read in splits of whole lines. Each is a passage, and learns its file's header and
+  verdict and its own row numbers from a summary with one row per split.
 
 A passage has ``file_name``, the file's ``header`` fields and ``widest`` row, a run of its data
-``lines``, and the number of ``rows_before`` them.
+``lines``, the number of ``rows_before`` them, and whether it ``is_first`` in the file.
 """
 
-import codecs
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +24,6 @@ ENCODING = "ISO-8859-1"
 # Field contents that stand for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN")
 
-_BYTE_ORDER_MARK = codecs.BOM_UTF8.decode(ENCODING)
-
 
 def is_accepted(file_name: Column) -> Column:
     """Whether a path below the inbox is a delivery: a visible ``.csv`` file directly in it."""
@@ -36,40 +32,50 @@ def is_accepted(file_name: Column) -> Column:
 
 def passages_of_files(files: DataFrame) -> DataFrame:
     """One passage per row of ``file_name`` and ``file_bytes``."""
-    text = F.concat(F.decode("file_bytes", ENCODING), F.lit("\n"))
-    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
-    return files.select("file_name", _once(lines).alias("all")).select(
+    return files.select("file_name", _filled_lines().alias("all")).select(
         "file_name",
         split_fields(F.get("all", 0)).alias("header"),
-        F.array_max(F.transform("all", count_fields)).alias("widest"),
+        _widest("all").alias("widest"),
         F.slice("all", 2, F.size("all")).alias("lines"),
         F.lit(0).cast("long").alias("rows_before"),
+        F.lit(True).alias("is_first"),
     )
 
 
-def passages_of_lines(scan: DataFrame) -> DataFrame:
-    """One passage per non-empty ``raw_line``, given its file's name, size and ``split_start``."""
-    line = F.regexp_replace(F.decode("raw_line", ENCODING), r"\r\z", "")
-    lines = materialize(
-        scan.withColumns({"line": line, "n_bytes": F.length("raw_line") + 1})
-        .withColumn("serial", F.when(F.col("line") != "", F.monotonically_increasing_id()))
-        .drop("raw_line")
+def passages_of_splits(splits: DataFrame) -> DataFrame:
+    """One passage per row of ``file_name``, ``split_start`` and the split's ``file_bytes``."""
+    place = ["file_name", "split_start"]
+    lines = materialize(splits.select(*place, _filled_lines().alias("all")))
+    file, n_lines = Window.partitionBy("file_name"), F.col("n_lines")
+    header_line = F.min_by("first_line", F.when(n_lines > 0, F.col("split_start"))).over(file)
+    summaries = lines.select(
+        *place,
+        F.size("all").alias("n_lines"),
+        F.get("all", 0).alias("first_line"),
+        _widest("all").alias("widest"),
+    ).select(
+        *place,
+        split_fields(header_line).alias("header"),
+        F.max("widest").over(file).alias("widest"),
+        (F.sum(n_lines).over(file.orderBy("split_start")) - n_lines).alias("lines_before"),
     )
-    row_no = F.col("serial") + F.col("shift")
-    filled, splits = lines.where(F.col("serial").isNotNull()), _summarize_splits(lines)
-    return join_lookup(filled, splits, ["file_name", "split_start"], even_keys=True).select(
-        "file_name",
-        "header",
-        "widest",
-        F.when(row_no > 0, F.array("line")).otherwise(F.array()).alias("lines"),
-        (row_no - 1).alias("rows_before"),
+    after_header = F.col("lines_before") > 0
+    return join_lookup(lines, summaries, place, even_keys=True).select(
+        *("file_name", "header", "widest"),
+        F.slice("all", F.when(after_header, 1).otherwise(2), F.size("all")).alias("lines"),
+        F.greatest(F.col("lines_before") - 1, F.lit(0)).alias("rows_before"),
+        (F.col("split_start") == 0).alias("is_first"),
     )
 
 
-def raw_rows(passages: DataFrame) -> DataFrame:
-    """The numbered data rows of the readable files, with the raw fields matched by header name."""
+def rows_and_verdicts(passages: DataFrame) -> DataFrame:
+    """The numbered data rows of the readable files, with the raw fields matched by header name.
+
+    One row per file also carries its ``status``. Where the file has no data row to carry it, a row
+    without a ``row_no`` does.
+    """
     places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in RAW_FIELDS])
-    readable_lines = F.when(~_is_malformed(), F.col("lines"))
+    readable_lines = F.when(_status() == "read", F.col("lines"))
 
     def field(index: int) -> Column:
         text = F.get("fields", F.col("places")[index])
@@ -77,16 +83,27 @@ def raw_rows(passages: DataFrame) -> DataFrame:
 
     return (
         passages.select("*", places.alias("places"))
-        .select("*", F.posexplode(readable_lines).alias("index", "line"))
+        .select("*", F.posexplode_outer(readable_lines).alias("index", "line"))
         .withColumn("fields", split_fields(F.col("line")))
         .select(
             "file_name",
             (F.col("rows_before") + F.col("index") + 1).alias("row_no"),
             *[field(index).alias(name.lower()) for index, name in enumerate(RAW_FIELDS)],
+            F.when(F.col("is_first") & (F.nvl("index", F.lit(0)) == 0), _status()).alias("status"),
         )
     )
 
 
+def data_rows(parsed: DataFrame) -> DataFrame:
+    """Just the rows of :func:`rows_and_verdicts`."""
+    return parsed.where(F.col("row_no").isNotNull()).drop("status")
+
+
+def skipped_files(parsed: DataFrame) -> DataFrame:
+    """The files of :func:`rows_and_verdicts` that could not be read, with the reason."""
+    return parsed.where(F.col("status") != "read").select("file_name", "status")
+
+
 def file_report(listing: DataFrame, passages: DataFrame) -> DataFrame:
     """Each listed file's ``status`` and, if it was read, its row counts and missing columns."""
     short_lines = F.filter("lines", lambda line: count_fields(line) < F.size("header"))
@@ -99,12 +116,7 @@ def file_report(listing: DataFrame, passages: DataFrame) -> DataFrame:
         )
         .withColumn("missing_columns", missing)
     )
-    status = (
-        F.when(~is_accepted(F.col("file_name")), "ignored")
-        .when(F.col("header").isNull(), "empty")
-        .when(_is_malformed(), "malformed")
-        .otherwise("read")
-    )
+    status = F.when(is_accepted(F.col("file_name")), _status()).otherwise("ignored")
     return listing.join(contents, "file_name", "left").select(
         "file_name",
         status.alias("status"),
@@ -116,36 +128,20 @@ def file_report(listing: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
-def _summarize_splits(lines: DataFrame) -> DataFrame:
-    """Per split: its file's header and widest row, and the ``shift`` from serial to row number."""
-    file = Window.partitionBy("file_name")
-    so_far = file.orderBy("split_start")
-    # The text reader swallows a leading byte order mark, which shows as bytes gone missing.
-    lost_mark = F.when(F.col("file_size") > F.sum("n_bytes").over(file), _BYTE_ORDER_MARK)
-    header_line = F.concat_ws("", lost_mark, F.first("first_line", ignorenulls=True).over(so_far))
-    return (
-        lines.groupBy("file_name", "file_size", "split_start")
-        .agg(
-            F.sum("n_bytes").alias("n_bytes"),
-            F.count("serial").alias("n_lines"),
-            F.min("serial").alias("first"),
-            F.min_by("line", "serial").alias("first_line"),
-            F.max(count_fields(F.col("line"))).alias("widest"),
-        )
-        .select(
-            "file_name",
-            "split_start",
-            split_fields(header_line).alias("header"),
-            F.max("widest").over(file).alias("widest"),
-            (F.sum("n_lines").over(so_far) - F.col("n_lines") - F.col("first")).alias("shift"),
-        )
-    )
+def _filled_lines() -> Column:
+    """A one-row generator, which the optimizer does not copy into later filters."""
+    text = F.concat(F.decode("file_bytes", ENCODING), F.lit("\n"))
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    return F.explode(F.array(lines))
 
 
-def _once(costly: Column) -> Column:
-    """The value as a one-row generator, which the optimizer does not copy into later filters."""
-    return F.explode(F.array(costly))
+def _widest(lines: str) -> Column:
+    return F.array_max(F.transform(lines, count_fields))
 
 
-def _is_malformed() -> Column:
-    return F.col("widest") > F.size("header")
+def _status() -> Column:
+    return (
+        F.when(F.col("header").isNull(), "empty")
+        .when(F.col("widest") > F.size("header"), "malformed")
+        .otherwise("read")
+    )

@@ -1,129 +1,139 @@
-"""The inbox: the folder that CSV deliveries are dropped into."""
+"""The inbox: the folder that CSV deliveries are dropped into.
+
+Senders choose the file names. Spark's own readers pass over names that start with an underscore,
+cannot open those with a colon, and keep the whole listing in one process. So tasks list the folder
+and fetch the bytes, through Arrow's file systems, and Spark takes over from there.
+"""
 
 import logging
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltledger.functions.text import percent_decode
 from voltledger.limits import MAX_WHOLE_FILE_BYTES
-from voltledger.session import no_rows
+from voltledger.scratch import Keep, materialize_and_measure, write_out
 from voltledger.sources import csv_files
-from voltledger.sources.extracts import SCHEMAS
 from voltledger.storage.findings import Findings
-from voltledger.storage.folders import Folder, batched_listing, literal_path
+from voltledger.storage.folders import Folder
 
 log = logging.getLogger(__name__)
 
+_LISTING = pa.schema({"file_name": pa.string(), "n_bytes": pa.int64()})
+_SPLITS = "file_name string, split_start long, file_bytes binary"
+_BYTES_PER_TASK = 128 * 2**20
+_BYTES_PER_BATCH = 8 * 2**20
+# Opening a file takes about as long as reading this much.
+_OPENING_BYTES = 64 * 2**10
+_MIN_READ_BYTES = 1024
+
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder of deliveries, which may be missing or empty.
-
-    Spark's readers pass over files whose names start with an underscore, so such deliveries are
-    reported as ``hidden``. A sender that needs those names, or colons, percent-encodes them, and
-    the inbox is opened with ``encoded_names``.
-    """
+    """A folder of deliveries, which may be missing or empty."""
 
     spark: SparkSession
     path: str
-    encoded_names: bool = False
 
-    def read(self, findings: Findings) -> DataFrame:
-        """The raw rows of all readable deliveries; the others are recorded as ``skipped_files``."""
-        roots = self._roots()
-        files = self._open(roots, "binaryFile")
-        passages = self._passages(files, roots)
-        findings.record("skipped_files", self.skipped(self._candidates(files), passages))
-        return csv_files.raw_rows(passages)
-
-    def report(self) -> DataFrame:
-        """Account for every file below the folder: read, ignored, or skipped and why."""
-        return self._judge(self.listing(), self.passages(self._roots()))
+    def read(self, findings: Findings, keep: Keep = write_out) -> DataFrame:
+        """The raw rows of all readable deliveries; the others are recorded as ``skipped_files``.
 
-    def listing(self) -> DataFrame:
-        """The ``file_name`` and ``n_bytes`` of every file below the folder."""
-        sizes = dict(Folder(self.spark, self.path).files())
-        columns = [pa.array(sizes.keys(), pa.string()), pa.array(sizes.values(), pa.int64())]
-        files = self.spark.createDataFrame(pa.table(columns, ["file_name", "n_bytes"]))
-        return files.withColumn("file_name", self._as_sent(F.col("file_name")))
-
-    def passages(self, paths: Sequence[str]) -> DataFrame:
-        """The passages of the deliveries at or below ``paths``."""
-        if not paths:
-            return csv_files.passages_of_files(no_rows(self.spark, SCHEMAS["inbox_files"]))
-        return self._passages(self._open(paths, "binaryFile"), paths)
-
-    def skipped(self, listing: DataFrame, passages: DataFrame) -> DataFrame:
-        """The listed deliveries that could not be read, with the ``status`` that says why."""
-        judged = self._judge(listing, passages)
-        return judged.where(~F.col("status").isin("read", "ignored")).select("file_name", "status")
-
-    def unscanned(self) -> DataFrame:
-        """The deliveries that no scan or stream returns: those of no bytes, and hidden ones."""
-        files = self._open(self._roots(), "binaryFile")
-        scanned = files.select(self.file_name(F.col("_metadata.file_path")).alias("file_name"))
-        return self.skipped(self._candidates(files).subtract(scanned), self.passages([]))
-
-    def file_name(self, uri: Column) -> Column:
-        """The path below the inbox of a file that Spark names by its URI."""
-        path = percent_decode(F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", ""))
-        folder = Folder(self.spark, self.path).address().path
-        return self._as_sent(F.substr(path, F.lit(len(folder.rstrip("/")) + 2)))
-
-    def _passages(self, files: DataFrame, paths: Sequence[str]) -> DataFrame:
-        name = self.file_name(F.col("_metadata.file_path"))
-        accepted = csv_files.is_accepted(name)
-        small = F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES.of(self.spark)
-        whole = files.where(accepted & small).select(
-            name.alias("file_name"), F.col("content").alias("file_bytes")
+        Each file is parsed once, into a table that ``keep`` stores with the files' verdicts.
+        """
+        parsed, counts = materialize_and_measure(
+            csv_files.rows_and_verdicts(self.passages(self.deliveries())),
+            keep,
+            files=F.count("status"),
+            csv_rows=F.count("row_no"),
         )
-        passages = csv_files.passages_of_files(whole)
-        if files.where(accepted & ~small).isEmpty():
-            return passages
-        lines = self._open(paths, "text").where(accepted & ~small)
-        lines = lines.select(
-            name.alias("file_name"),
-            "_metadata.file_size",
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").cast("binary").alias("raw_line"),
-        )
-        return passages.unionByName(csv_files.passages_of_lines(lines))
-
-    def _open(self, paths: Sequence[str], file_format: str) -> DataFrame:
-        # A recursive lookup keeps subfolders from being taken for partitions.
-        reader = self.spark.read.options(recursiveFileLookup=True, lineSep="\n")
-        with batched_listing(self.spark):
-            return reader.load([literal_path(path) for path in paths], file_format)
+        findings.counts.update(counts)
+        findings.record("skipped_files", csv_files.skipped_files(parsed))
+        return csv_files.data_rows(parsed)
 
-    def _judge(self, listing: DataFrame, passages: DataFrame) -> DataFrame:
-        report = csv_files.file_report(listing, passages)
-        if self.encoded_names:
-            return report
-        hidden = (F.col("status") == "empty") & F.col("file_name").startswith("_")
-        return report.withColumn("status", F.when(hidden, "hidden").otherwise(F.col("status")))
-
-    def _candidates(self, files: DataFrame) -> DataFrame:
-        """The names in Spark's index of ``files``, and the hidden ones; quicker than a listing."""
-
-        def named(texts: list[str], to_name: Callable[[Column], Column]) -> DataFrame:
-            rows = self.spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
-            return rows.select(to_name(F.col("text")).alias("file_name"))
-
-        hidden = Folder(self.spark, self.path).matching("_*.csv")
-        return named(files.inputFiles(), self.file_name).union(named(hidden, self._as_sent))
+    def report(self) -> DataFrame:
+        """Account for every file below the folder: read, ignored, or skipped and why."""
+        listing = write_out(self.listing())
+        accepted = listing.where(csv_files.is_accepted(F.col("file_name")))
+        return csv_files.file_report(listing, self.passages(accepted))
 
-    def _as_sent(self, name: Column) -> Column:
-        return percent_decode(name) if self.encoded_names else name
+    def deliveries(self) -> DataFrame:
+        """The rows of the :meth:`listing` whose names mark them as deliveries."""
+        return self.listing(recursive=False).where(csv_files.is_accepted(F.col("file_name")))
 
-    def _roots(self) -> list[str]:
+    def listing(self, recursive: bool = True) -> DataFrame:
+        """The ``file_name`` and ``n_bytes`` of every file below the folder."""
         folder = Folder(self.spark, self.path)
+        address = folder.address()
         if not folder.exists():
             log.warning("the inbox %s does not exist", self.path)
-            return []
-        if not (self.encoded_names or folder.keeps_accents()):
-            log.warning("without a UTF-8 locale, Spark cannot see files with accented names")
-        return [self.path]
+
+        def list_files(_start: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            storage, root = address.connect()
+            selector = FileSelector(root, allow_not_found=True, recursive=recursive)
+            files = [entry for entry in storage.get_file_info(selector) if entry.is_file]
+            sizes = {file.path.removeprefix(root).lstrip("/"): file.size for file in files}
+            yield from pa.table([list(sizes), list(sizes.values())], _LISTING).to_batches(10_000)
+
+        one_task = self.spark.range(1, numPartitions=1)
+        return one_task.mapInArrow(list_files, "file_name string, n_bytes long")
+
+    def passages(self, files: DataFrame) -> DataFrame:
+        """The passages of some listed files. Large files are read in splits, by many tasks."""
+        largest_whole = MAX_WHOLE_FILE_BYTES.of(self.spark)
+        is_large = F.col("n_bytes") > largest_whole
+        files, size = materialize_and_measure(
+            files, cost=F.sum(F.col("n_bytes") + _OPENING_BYTES), n_large=F.count_if(is_large)
+        )
+        n_tasks = max(
+            math.ceil((size["cost"] or 0) / _BYTES_PER_TASK),
+            self.spark.sparkContext.defaultParallelism,
+        )
+        whole = files.where(~is_large).withColumn("split_start", F.lit(0).cast("long"))
+        passages = csv_files.passages_of_files(self._fetch(whole, largest_whole, n_tasks))
+        if not size["n_large"]:
+            return passages
+        step = max(largest_whole, _MIN_READ_BYTES)
+        starts = F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(step)))
+        splits = self._fetch(files.where(is_large).withColumn("split_start", starts), step, n_tasks)
+        return passages.unionByName(csv_files.passages_of_splits(splits))
+
+    def _fetch(self, splits: DataFrame, split_bytes: int, n_tasks: int) -> DataFrame:
+        address = Folder(self.spark, self.path).address()
+
+        def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            storage, root = address.connect()
+            rows, n_bytes = [], 0
+            for split in (split for batch in batches for split in batch.to_pylist()):
+                path = f"{root}/{split['file_name']}"
+                content = _lines_starting_in(storage, path, split["split_start"], split_bytes)
+                rows.append(split | {"file_bytes": content})
+                n_bytes += len(content)
+                if n_bytes >= _BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows)
+                    rows, n_bytes = [], 0
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+        place = ["file_name", "split_start"]
+        spread = splits.select(*place).repartition(n_tasks, *place)
+        return spread.mapInArrow(read_splits, _SPLITS)
+
+
+def _lines_starting_in(storage: FileSystem, path: str, start: int, length: int) -> bytes:
+    """The whole lines whose first byte lies in a range, so that ranges share no line."""
+
+    def next_line_start(position: int) -> int:
+        while 0 < position < file.size():
+            ahead = file.read_at(_MIN_READ_BYTES, position - 1)
+            if b"\n" in ahead:
+                return position + ahead.index(b"\n")
+            position += _MIN_READ_BYTES
+        return min(position, file.size())
+
+    with storage.open_input_file(path) as file:
+        begin, end = next_line_start(start), next_line_start(start + length)
+        return file.read_at(end - begin, begin)

@@ -1,7 +1,7 @@
 """What a job wants its operators to know: skipped files, broken rules, incomplete feeds."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +13,20 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Findings:
-    """A folder with one table per kind of finding. The log gets the count, the table every row."""
+    """A folder with one table per kind of finding. The log gets the count, the table every row.
+
+    ``counts`` gathers those counts, and any others that the steps of a run note for its journal.
+    """
 
     spark: SparkSession
     folder: str
+    counts: dict[str, int] = field(default_factory=dict)
 
     def record(self, kind: str, rows: DataFrame) -> int:
         """Store this run's findings of one kind, even if there are none; return their number."""
         table, written = self._table(kind), Observation()
         table.replace(rows.observe(written, F.count("*").alias("n_rows")))
-        n_rows = written.get["n_rows"]
+        n_rows = self.counts[kind] = written.get["n_rows"]
         if n_rows:
             log.warning("%s: %d, listed in %s", kind.replace("_", " "), n_rows, table.location())
         return n_rows

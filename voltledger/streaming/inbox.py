@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltledger.operators.cleaning import clean_readings, is_placeable
-from voltledger.scratch import materialize
+from voltledger.scratch import materialize, working_tables
+from voltledger.session import no_rows
 from voltledger.sources import csv_files
+from voltledger.sources.extracts import SCHEMAS
 from voltledger.sources.inbox import Inbox
+from voltledger.storage.folders import Folder, literal_path
 from voltledger.storage.table import Table
 from voltledger.streaming.inputs import FILES_PER_BATCH, follow_folder
 from voltledger.streaming.job import BatchLog, StreamJob, read_or_empty
 
 log = logging.getLogger(__name__)
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ARRIVAL = "file_name string, n_bytes long"
+_SECONDS_BETWEEN_LOOKS = 10
 _TOTALS_KEY = ["distributor", "ref_year", "ref_month", "indicator"]
 _TOTALS = ("n_files", "n_readings", "value_sum")
 
@@ -24,32 +28,47 @@ _TOTALS = ("n_files", "n_readings", "value_sum")
 class InboxWatcher(StreamJob):
     """Takes in each new delivery once: lands its cleaned readings and adds them to running totals.
 
-    The stream carries file names only. A batch is then read like a folder, which splits large
-    files over tasks and keeps each file within one batch, so that counts of files add up.
+    Each look at the inbox adds the new names to a table of arrivals, which is read as a stream. A
+    batch is then read like a folder, which splits large files over tasks and keeps each file within
+    one batch, so that counts of files add up.
     """
 
     def __init__(self, inbox: Inbox, folder: str, files_per_batch: int = FILES_PER_BATCH):
         super().__init__(inbox.spark, folder)
         self.inbox = inbox
         self.files_per_batch = files_per_batch
+        self._arrivals = Folder(self.spark, f"{folder}/arrivals")
         self._landing = BatchLog(self.spark, f"{folder}/readings")
         self._skipped = BatchLog(self.spark, f"{folder}/skipped_files")
         self._totals = Table(self.spark, f"{folder}/totals", ["ref_year"])
 
     def changes(self) -> DataFrame:
-        files = follow_folder(
-            self.spark, self.inbox.path, _FILE_SCHEMA, self.files_per_batch, "binaryFile"
-        )
-        name = self.inbox.file_name(F.col("_metadata.file_path"))
-        return files.select("path", name.alias("file_name")).where(csv_files.is_accepted(name))
+        return follow_folder(self.spark, self._arrivals.path, _ARRIVAL, files_per_batch=1)
+
+    def look(self) -> None:
+        """Note the deliveries not seen before. Those without bytes may still be on their way."""
+        new = materialize(self._unseen().where(F.col("n_bytes") > 0))
+        if not new.isEmpty():
+            writer = new.coalesce(1).write.option("maxRecordsPerFile", self.files_per_batch)
+            writer.parquet(self._arrivals.path, "append")
+
+    def run(self, **trigger: str | bool) -> None:
+        Folder(self.spark, self.inbox.path).make()
+        self.look()
+        query = self.start(**trigger)
+        try:
+            while not query.awaitTermination(_SECONDS_BETWEEN_LOOKS):
+                self.look()
+        finally:
+            query.stop()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A batch has at most ``files_per_batch`` rows, each a path.
-        passages = self.inbox.passages([row.path for row in batch.collect()])
-        if n_skipped := self._skipped.append(self.inbox.skipped(batch, passages), batch_id):
-            log.warning("batch %d: skipped %d unreadable files", batch_id, n_skipped)
-        readings = _cleaned(passages)
-        self._landing.append(readings, batch_id)
+        with working_tables(self.spark) as keep:
+            parsed = keep(csv_files.rows_and_verdicts(self.inbox.passages(batch)))
+            if n_skipped := self._skipped.append(csv_files.skipped_files(parsed), batch_id):
+                log.warning("batch %d: skipped %d unreadable files", batch_id, n_skipped)
+            readings = _cleaned(parsed)
+            self._landing.append(readings, batch_id)
         delivered = (
             self._landing.read(readings.schema, batch_id)
             .groupBy(*_TOTALS_KEY, "batch_id")
@@ -72,16 +91,23 @@ class InboxWatcher(StreamJob):
 
     def readings(self) -> DataFrame:
         """The landed readings."""
-        return self._landing.read(_cleaned(self.inbox.passages([])).schema)
+        nothing = csv_files.passages_of_files(no_rows(self.spark, SCHEMAS["inbox_files"]))
+        return self._landing.read(_cleaned(csv_files.rows_and_verdicts(nothing)).schema)
 
     def skipped(self) -> DataFrame:
-        """The unreadable deliveries, with the blank and hidden ones that no batch ever holds."""
-        missed = self.inbox.unscanned()
+        """The unreadable deliveries, with those of no bytes that no batch ever holds."""
+        blank = self._unseen().where(F.col("n_bytes") == 0)
+        missed = blank.select("file_name", F.lit("empty").alias("status"))
         return self._skipped.read(missed.schema).drop("batch_id").unionByName(missed)
 
+    def _unseen(self) -> DataFrame:
+        self._arrivals.make()
+        seen = self.spark.read.schema(_ARRIVAL).parquet(literal_path(self._arrivals.path))
+        return self.inbox.deliveries().join(seen, "file_name", "left_anti")
+
 
-def _cleaned(passages: DataFrame) -> DataFrame:
-    return clean_readings(csv_files.raw_rows(passages)).where(is_placeable())
+def _cleaned(parsed: DataFrame) -> DataFrame:
+    return clean_readings(csv_files.data_rows(parsed)).where(is_placeable())
 
 
 def _add_once(stored: DataFrame, delivered: DataFrame) -> DataFrame:
