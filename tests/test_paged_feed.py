@@ -6,6 +6,7 @@ import random
 import urllib.error
 import urllib.request
 from collections import Counter
+from urllib.response import addinfourl
 
 import pytest
 
@@ -72,6 +73,11 @@ def test_fields_come_back_exactly_as_written(spark, findings):
     assert found == list(enumerate([*numbers, *texts, None, None, None, None]))
 
 
+def test_a_number_stays_as_written_under_an_escaped_key(spark, findings):
+    body = r'{"result": {"records": [{"Vlr\u0049ndiceEnviad\u006F": 1.50}]}}'
+    assert read_feed(responses_of(spark, (0, body)), findings).first().vlrindiceenviado == "1.50"
+
+
 def test_the_earliest_response_supplies_a_record_and_a_gap_ends_the_feed(spark, findings):
     responses = responses_of(
         spark,
@@ -162,6 +168,33 @@ def test_a_dead_page_stops_its_resource_only_and_the_download_resumes_there(spar
     assert rows_of(resumed, "next_offset", "complete") == [(5, True), (60, True)]
 
 
+def test_five_failed_requests_stop_a_download_and_it_resumes_over_http(spark, findings):
+    def client(script: dict[int, list]) -> HttpFetch:
+        """Answers each offset's requests in turn: with a page, an error status or a timeout."""
+        the_end = page()
+
+        def opener(address: str, timeout: float) -> addinfourl:
+            outcome = (script.get(int(address.rsplit("=")[-1])) or [the_end]).pop(0)
+            if timeout != 60 or outcome is None:
+                raise TimeoutError
+            if isinstance(outcome, int):
+                raise urllib.error.HTTPError(address, outcome, "", None, None)
+            return addinfourl(io.BytesIO(outcome.encode()), None, address, 200)
+
+        return HttpFetch("https://feed.invalid", opener=opener)
+
+    paging = Paging(first_wait_seconds=0)
+    failures = [None, 500, "<html>", page("c")[:-1], 429]
+    broken = client({0: [503, page("a", "b")], 2: [*failures, page("c")]})
+    first = download_pages(from_the_start(spark, ["r"]), broken, paging)
+    statuses = [status for _, status in rows_of(first, "response_id", "http_status")]
+    assert statuses == [503, 200, None, 500, 200, 200, 429]
+    report = feed_report(page_sizes(first)).where("not complete")
+    rest = download_pages(report, client({2: [page("c")]}), paging)
+    records = read_feed(first.union(rest), findings, require_complete=True)
+    assert rows_of(records, "record_no", "sigagente") == list(enumerate("abc"))
+
+
 def test_requests_carry_the_paging_parameters_and_errors_become_failed_attempts(monkeypatch):
     answer = io.BytesIO("olá".encode())
     answer.status = 200

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
-from http.client import HTTPException
+from http.client import HTTPException, HTTPResponse
 from itertools import count
 
 import pyarrow as pa
@@ -55,17 +55,22 @@ DEFAULT_PAGING = Paging()
 
 @dataclass(frozen=True)
 class HttpFetch:
-    """Requests a page by GET, with ``resource_id``, ``limit`` and ``offset`` as parameters."""
+    """Requests a page by GET, with ``resource_id``, ``limit`` and ``offset`` as parameters.
+
+    An ``opener`` takes the place of ``urlopen``, for example to sign requests or to use a proxy.
+    """
 
     url: str
     timeout_seconds: float = 60
+    opener: Callable[..., HTTPResponse] | None = None
 
     def __call__(self, resource_id: str, offset: int, limit: int) -> tuple[int | None, str | None]:
         parameters = {"resource_id": resource_id, "limit": limit, "offset": offset}
         query = urllib.parse.urlencode(parameters)
         address = f"{self.url}{'&' if '?' in self.url else '?'}{query}"
+        open_url = self.opener or urllib.request.urlopen
         try:
-            with urllib.request.urlopen(address, timeout=self.timeout_seconds) as response:
+            with open_url(address, timeout=self.timeout_seconds) as response:
                 return response.status, response.read().decode()
         except urllib.error.HTTPError as refusal:
             return refusal.code, None
