@@ -13,14 +13,16 @@ from voltledger.streaming.job import BatchLog, StreamJob
 
 _FIGURE_KEY = [*FACT_KEY, "indicator"]
 _CELL = ("value", "period", "is_new")
+# Shorter periods would only multiply the log's folders.
+_MIN_LOG_PERIOD = timedelta(days=30) // timedelta(microseconds=1)
 
 
 class FeedDisagreements(StreamJob):
     """Reports each pair of a csv and an api reading of one figure with different values.
 
     No reading is too late to be matched, so a stream-stream join could never drop any state.
-    Readings are logged to storage instead, and each batch reads back only the stretch of time
-    that it can match. A pair is reported by the batch that brings the second of its readings.
+    Readings are logged to storage by period instead, and a batch reads back only its own periods
+    and their neighbours. A pair is reported by the batch that brings the second of its readings.
     """
 
     def __init__(
@@ -29,7 +31,7 @@ class FeedDisagreements(StreamJob):
         super().__init__(csv.sparkSession, folder)
         self._feeds = csv.withColumn("feed", F.lit("csv")), api.withColumn("feed", F.lit("api"))
         self._reach = within // timedelta(microseconds=1)
-        self._readings = BatchLog(self.spark, f"{folder}/readings")
+        self._readings = BatchLog(self.spark, f"{folder}/readings", section="log_period")
         self._pairs = BatchLog(self.spark, f"{folder}/disagreements")
 
     def changes(self) -> DataFrame:
@@ -38,15 +40,16 @@ class FeedDisagreements(StreamJob):
         return cleaned.select("feed", "reading_id", *_FIGURE_KEY, "value", time)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earliest, latest = batch.agg(F.min("time"), F.max("time")).first()
-        if earliest is None:
+        period = F.floor(F.col("time") / (max(self._reach, _MIN_LOG_PERIOD) + 1))
+        placed = batch.withColumn("log_period", period).dropna(subset="time")
+        # The calendar bounds their number.
+        periods = [row.log_period for row in placed.select("log_period").distinct().collect()]
+        if not periods:
             return
-        self._readings.append(batch, batch_id)
-        nearby = (
-            self._readings.read(batch.schema)
-            .where(F.col("time").between(earliest - self._reach, latest + self._reach))
-            .withColumn("is_new", F.col("batch_id") == batch_id)
-        )
+        self._readings.append(placed, batch_id)
+        around = {period + step for period in periods for step in (-1, 0, 1)}
+        nearby = self._readings.read_sections(placed.schema, around)
+        nearby = nearby.withColumn("is_new", F.col("batch_id") == batch_id)
         self._pairs.append(new_disagreements(nearby, self._reach), batch_id)
 
     def result(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """What all continuous jobs share: a home folder, a checkpoint, and repeatable batch output."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -85,29 +86,42 @@ class StreamJob(ABC):
 
 
 class BatchLog:
-    """An append-only table with a partition per batch, which a repeated batch writes anew."""
+    """An append-only table with a partition per batch, which a repeated batch writes anew.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With a whole-number column as ``section``, the log is partitioned by that first.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, section: str | None = None):
         self._folder = Folder(spark, path)
+        self._sections = [section] if section else []
 
     def append(self, rows: DataFrame, batch_id: int) -> int:
         """Store the rows of one batch, and return their number."""
         written = Observation()
-        counted = rows.observe(written, F.count("*").alias("n_rows"))
-        writer = counted.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
+        balanced = rows.hint("rebalance", *self._sections) if self._sections else rows
+        counted = balanced.observe(written, F.count("*").alias("n_rows"))
+        writer = counted.withColumn("batch_id", F.lit(batch_id)).write
+        writer = writer.partitionBy(*self._sections, "batch_id")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, "overwrite")
         return written.get["n_rows"]
 
     def read(self, schema: StructType, batch_id: int | None = None) -> DataFrame:
         """The rows of all batches so far, or of a single one, with their ``batch_id``."""
+        folder = self._folder if batch_id is None else self._folder / f"batch_id={batch_id}"
+        return self._scan(schema, [folder])
+
+    def read_sections(self, schema: StructType, wanted: Iterable[int]) -> DataFrame:
+        """The rows of some sections, without listing the files of the others."""
+        return self._scan(schema, [self._folder / f"{self._sections[0]}={n}" for n in wanted])
+
+    def _scan(self, schema: StructType, folders: list[Folder]) -> DataFrame:
         spark = self._folder.spark
         stored = StructType(list(schema)).add("batch_id", "long")
-        folder = self._folder if batch_id is None else self._folder / f"batch_id={batch_id}"
-        if not folder.exists():
+        paths = [literal_path(folder.path) for folder in folders if folder.exists()]
+        if not paths:
             return no_rows(spark, stored)
-        reader = spark.read.schema(stored).option("basePath", self._folder.path)
         with batched_listing(spark):
-            return reader.parquet(literal_path(folder.path))
+            return spark.read.schema(stored).option("basePath", self._folder.path).parquet(*paths)
 
 
 def read_or_empty(table: Table, schema: StructType) -> DataFrame:

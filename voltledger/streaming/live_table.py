@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltledger.operators.cleaning import clean_readings, is_placeable
-from voltledger.operators.lookup import Lookup
+from voltledger.operators.lookup import Lookup, join_lookup
 from voltledger.operators.ordering import keep_last
-from voltledger.operators.pivoting import attach_names, fill_indicators, indicator_means
+from voltledger.operators.pivoting import fill_indicators, indicator_means
 from voltledger.operators.precedence import source_order
 from voltledger.operators.quality import DEFAULT_RULES, Rules, failure_cases
 from voltledger.schema import FACT_COLUMNS, FACT_KEY, INDICATOR_COLUMNS, PARTITION_KEY, PIVOT_KEY
@@ -28,17 +28,24 @@ class LiveTable(StreamJob):
     changes. A row that has lost to another source never wins again, so a changed row only has to
     be compared with the stored one. When a winner's figures turn invalid they are withdrawn, but
     its key and source stay behind as a tombstone, so that the rows it beat stay beaten.
+
+    Each set's latest name, and the partitions that hold its months, are kept in ``name_buckets``
+    buckets. A batch opens only the buckets of its own sets, and only the partitions in which it
+    changes a figure or a name. The number of buckets must stay the same for the life of the job.
     """
 
     output_mode = "update"
     has_large_state = True
 
-    def __init__(self, readings: DataFrame, folder: str, rules: Rules = DEFAULT_RULES):
+    def __init__(
+        self, readings: DataFrame, folder: str, rules: Rules = DEFAULT_RULES, name_buckets: int = 64
+    ):
         super().__init__(readings.sparkSession, folder)
         self.readings = readings
         self.rules = rules
         self.table = fact_table(self.spark, f"{folder}/facts")
-        self._names = Table(self.spark, f"{folder}/names", ["feed"])
+        self._names = Table(self.spark, f"{folder}/names", ["bucket"])
+        self._n_buckets = name_buckets
         self._failures = BatchLog(self.spark, f"{folder}/validation_failures")
 
     def changes(self) -> DataFrame:
@@ -55,20 +62,23 @@ class LiveTable(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.recover()
         self._names.recover()
-        names = self._current_names(batch)
-        changed = fill_indicators(batch.where(is_placeable())).drop("set_name", "reading_id")
+        buckets = self._current_names(batch)
+        changed = fill_indicators(batch.where(is_placeable())).drop("reading_id")
         contenders = changed.withColumn("changed", F.lit(True))
         if self.table.exists():
-            stored = self._affected_rows(changed, names.where("renamed")).select(*changed.columns)
-            contenders = contenders.unionByName(stored.withColumn("changed", F.lit(False)))
-        winners = materialize(keep_last(contenders, FACT_KEY, [*source_order(), "changed"]))
+            renamed_in = buckets.where("renamed").select(F.inline("partitions"))
+            stored = self.table.read_partitions(changed.select(*PARTITION_KEY).union(renamed_in))
+            stored = stored.select(*changed.columns, F.lit(False).alias("changed"))
+            contenders = contenders.unionByName(stored)
 
-        failures = failure_cases(winners.where("changed"), FACT_KEY, self.rules)
-        if n_failures := self._failures.append(failures, batch_id):
+        if n_failures := self._failures.append(self._new_failures(changed, contenders), batch_id):
             log.warning("batch %d: %d validation failures", batch_id, n_failures)
-        self.table.replace_partitions(attach_names(self._withdraw_invalid(winners), names))
+        latest = buckets.where("sighted").select(*_NAME_KEY, F.col("set_name").alias("latest"))
+        named = join_lookup(_winners(contenders), latest, _NAME_KEY, "left", even_keys=True)
+        named = named.withColumn("set_name", F.coalesce("latest", "set_name"))
+        self.table.replace_partitions(self._withdraw_invalid(named.select(*FACT_COLUMNS, "feed")))
         # Names go last: until they are stored, a repeated batch still sees the renames.
-        self._names.replace_partitions(names.drop("renamed"))
+        self._names.replace_partitions(buckets.drop("sighted", "renamed"))
 
     def result(self) -> DataFrame:
         schema = self.changes().select(*FACT_COLUMNS, "feed").schema
@@ -79,24 +89,41 @@ class LiveTable(StreamJob):
         return self._failures.read(failure_cases(self.result(), FACT_KEY, self.rules).schema)
 
     def _current_names(self, batch: DataFrame) -> DataFrame:
-        """Every set's latest name, and whether this batch ``renamed`` it."""
-        sighted = batch.select(*_NAME_KEY, "set_name", "reading_id")
-        known = read_or_empty(self._names, sighted.schema).withColumn("old", F.col("set_name"))
-        both = known.unionByName(sighted, allowMissingColumns=True)
-        renamed = F.max_by("set_name", "reading_id") != F.max("old")
-        return materialize(keep_last(both, _NAME_KEY, ["reading_id"], renamed=renamed).drop("old"))
-
-    def _affected_rows(self, changed: DataFrame, renamed: DataFrame) -> DataFrame:
-        """The stored partitions that hold a changed month or any month of a renamed set."""
-        touched, renames = changed.select(*PARTITION_KEY), Lookup(renamed.select(*_NAME_KEY))
-        if not renames.is_empty:
-            misnamed = renames.join_to(self.table.read(), _NAME_KEY, "left_semi", even_keys=True)
-            touched = touched.union(misnamed.select(*PARTITION_KEY))
-        return self.table.read_partitions(touched)
+        """The batch's buckets, up to date, marking the sets it ``sighted`` and ``renamed``."""
+        bucket = F.pmod(F.xxhash64("set_id"), F.lit(self._n_buckets)).cast("int").alias("bucket")
+        partition = F.when(is_placeable(), F.struct(*PARTITION_KEY)).alias("partition")
+        entries = batch.select(bucket, *_NAME_KEY, "set_name", "reading_id", partition)
+        entries = entries.withColumn("old", F.lit(None).cast("string"))
+        if self._names.exists():
+            known = self._names.read_partitions(entries).withColumns(
+                {"partition": F.explode_outer("partitions"), "old": F.col("set_name")}
+            )
+            entries = entries.unionByName(known.drop("partitions"))
+        name = F.max_by("set_name", "reading_id")
+        return materialize(
+            entries.groupBy(*_NAME_KEY, "bucket").agg(
+                name.alias("set_name"),
+                F.max("reading_id").alias("reading_id"),
+                F.collect_set("partition").alias("partitions"),
+                F.bool_or(F.isnull("old")).alias("sighted"),
+                (name != F.max("old")).alias("renamed"),
+            )
+        )
+
+    def _new_failures(self, changed: DataFrame, contenders: DataFrame) -> DataFrame:
+        """The rules broken by changed rows that win; only their own months are looked at."""
+        suspects = Lookup(changed.where(~self.rules.passes()).select(*FACT_KEY))
+        rivals = suspects.join_to(contenders, FACT_KEY, "left_semi", even_keys=True)
+        winners = _winners(rivals.limit(0) if suspects.is_empty else rivals)
+        return failure_cases(winners.where("changed"), FACT_KEY, self.rules)
 
     def _withdraw_invalid(self, winners: DataFrame) -> DataFrame:
         """Turn rows with invalid figures into tombstones, and drop those with an invalid key."""
         valid = self.rules.passes()
         blanked = {name: F.when(valid, F.col(name)) for name in INDICATOR_COLUMNS}
-        storable = winners.drop("changed").withColumns(blanked).where(valid)
+        storable = winners.withColumns(blanked).where(valid)
         return storable.withColumn(WITHDRAWN, F.coalesce(*INDICATOR_COLUMNS).isNull())
+
+
+def _winners(contenders: DataFrame) -> DataFrame:
+    return keep_last(contenders, FACT_KEY, [*source_order(), "changed"])
