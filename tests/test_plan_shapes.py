@@ -5,7 +5,15 @@ import re
 import pytest
 
 from tests.support import physical_plan
+from voltledger.jobs.reports import analyse_sets
+from voltledger.operators.anomalies import set_baselines
+from voltledger.operators.cleaning import clean_readings
+from voltledger.operators.percentiles import indicator_quantiles, record_percentiles
+from voltledger.operators.pivoting import standardize
+from voltledger.operators.rankings import set_means, worst_and_best_sets
 from voltledger.plans.catalog import ready_made_queries
+from voltledger.sources.extracts import read_extract
+from voltledger.sources.pages import read_feed
 
 
 @pytest.fixture
@@ -21,9 +29,9 @@ def operators(plan: str) -> list[str]:
     ("name", "n_shuffles"),
     [
         ("clean_readings", 0),
-        ("standardize_readings", 1),
+        ("standardize_readings", 0),
         ("conflicting_readings", 1),
-        ("set_baselines", 1),
+        ("set_baselines", 0),
         ("trailing_year_means", 1),
         ("anomalies_against_past", 1),
         ("overview_report", 2),
@@ -56,3 +64,30 @@ def test_scans_read_only_the_columns_they_need(plan_of):
 
 def test_the_month_filter_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(ref_month,12\)", plan_of("set_trends"))
+
+
+@pytest.mark.parametrize(
+    ("extract", "job", "n_scans"),
+    [
+        ("set_months", lambda facts, _: [set_baselines(facts)], 1),
+        ("set_months", lambda facts, _: [worst_and_best_sets(set_means(facts))], 1),
+        ("set_months", lambda facts, _: [indicator_quantiles(facts)], 1),
+        ("set_months", lambda facts, _: [record_percentiles(facts)], 2),
+        ("set_months", lambda facts, _: analyse_sets(facts).values(), 2),
+        ("raw_readings", lambda raw, _: [standardize(clean_readings(raw))], 1),
+        ("api_pages", lambda pages, findings: [read_feed(pages, findings)], 1),
+    ],
+)
+def test_inputs_are_scanned_no_more_than_needed_in_all_jobs_together(
+    spark, sample_dir, findings, extract, job, n_scans
+):
+    rows, n_read = read_extract(spark, sample_dir, extract), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    for result in job(rows.mapInArrow(counted, rows.schema), findings):
+        result.write.format("noop").mode("append").save()
+    assert n_read.value == n_scans * rows.count()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from voltledger.operators.lookup import join_lookup
 from voltledger.schema import INDICATOR_COLUMNS, INDICATORS, SERIES_KEY
+from voltledger.scratch import materialize
 
 Figures = Callable[[Column], dict[str, Column]]
 
@@ -55,6 +56,13 @@ def only_available(rows: DataFrame, facts: DataFrame) -> DataFrame:
     return join_lookup(rows, available_indicators(facts), SERIES_KEY, "left_semi")
 
 
+def aggregate_available(facts: DataFrame, keys: Sequence[str], figures: Figures) -> DataFrame:
+    """:func:`aggregate_indicators` for the available indicators only, in one scan of the facts."""
+    peaks = [F.max(name).alias(name) for name in INDICATOR_COLUMNS]
+    wide = materialize(facts.groupBy(*keys).agg(per_indicator(figures).alias("_figures"), *peaks))
+    return only_available(wide.select(*keys, F.inline("_figures")), wide)
+
+
 def blank_unavailable(facts: DataFrame) -> DataFrame:
     """The facts, still wide, with null for the indicators that their distributor never reports."""
     reports = facts.groupBy("distributor").agg(

@@ -6,28 +6,24 @@ is the share of records that *beat* the value.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.limits import full_width
 from voltledger.operators.choices import resolve_selections
-from voltledger.operators.indicators import (
-    aggregate_indicators,
-    blank_unavailable,
-    is_available,
-    only_available,
-    per_indicator,
-    unpivot_indicators,
-)
+from voltledger.operators.indicators import aggregate_indicators, is_available, unpivot_indicators
 from voltledger.operators.lookup import join_lookup
 from voltledger.operators.ordering import running_total
-from voltledger.schema import FACT_KEY, INDICATOR_COLUMNS, SERIES_KEY
+from voltledger.schema import FACT_KEY, SERIES_KEY
 from voltledger.scratch import materialize
 
 STANDARD_PERCENTILES = (5, 25, 50, 75, 95, 99)
-# Half a step between quantiles is 0.25 points and Spark's sketch adds about 0.02, so an estimated
+# Half a step between quantiles is 0.25 points and the sketch adds about 0.03, so an estimated
 # percentile is within 0.3 points of the exact one.
 SUMMARY_POINTS = 200
+_SKETCH_SIZE = 8192
+# A distributor's sketches are merged in this many lanes first, so that two levels suffice for a
+# million tasks without any of them merging more than about a thousand.
+_MERGE_LANES = 1024
 
 
 def with_pct_below(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -39,8 +35,11 @@ def with_pct_below(rows: DataFrame, group: Sequence[str], value: str) -> DataFra
 
 def record_percentiles(facts: DataFrame) -> DataFrame:
     """Place every stored figure in its distributor's whole history."""
-    figures = only_available(_figures(facts, FACT_KEY), facts)
-    return with_pct_below(figures, SERIES_KEY, "value")
+    figures, key = _figures(facts, FACT_KEY), [*SERIES_KEY, "value"]
+    shares = _shares_below(figures.groupBy(*key).agg(F.count("*").alias("n")), SERIES_KEY, "value")
+    never_reported = (F.col("value") == 0) & (F.col("n") == F.col("group_total"))
+    placed = join_lookup(figures, shares.where(~never_reported).select(*key, "pct_below"), key)
+    return placed.select(*SERIES_KEY, *FACT_KEY[1:], "value", "pct_below")
 
 
 def what_if_percentiles(selections: DataFrame, facts: DataFrame) -> DataFrame:
@@ -73,16 +72,9 @@ def what_if_percentiles(selections: DataFrame, facts: DataFrame) -> DataFrame:
 def summarize_histories(facts: DataFrame, points: int = SUMMARY_POINTS) -> DataFrame:
     """Evenly spaced ``quantiles`` and the exact size of each available indicator's history."""
     grid = [(point + 0.5) / points for point in range(points)]
-    summaries = aggregate_indicators(
-        _in_long_tasks(facts),
-        ["distributor"],
-        lambda value: {
-            "available": is_available(value),
-            "n_history": F.count("*"),
-            "quantiles": F.percentile_approx(value, grid),
-        },
+    return _sketches(facts).select(
+        *SERIES_KEY, F.col("n_rows").alias("n_history"), _quantiles(grid).alias("quantiles")
     )
-    return summaries.where("available").drop("available")
 
 
 def estimate_percentiles(selections: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -104,27 +96,42 @@ def indicator_quantiles(
 ) -> DataFrame:
     """Estimate the value at each percentile, per distributor and over all that report it."""
     shares = [percentile / 100 for percentile in percentiles]
-    sketches = per_indicator(
-        lambda value: {
-            "n_rows": F.count(value),
-            "estimates": F.percentile_approx(value, shares),
-        }
-    )
-    scope = F.when(F.grouping("distributor") == 1, "all").otherwise("distributor")
-    estimates = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
+    own = materialize(_sketches(facts)).withColumn("scope", F.lit("distributor"))
+    lane = F.pmod(F.hash("distributor"), F.lit(_MERGE_LANES))
+    lanes = _merged(own.withColumn("lane", lane), "indicator", "lane")
+    nationwide = _merged(lanes, "indicator").withColumn("scope", F.lit("all"))
+    estimates = F.map_from_arrays(F.lit(list(percentiles)), _quantiles(shares))
     return (
-        _in_long_tasks(blank_unavailable(facts.select("distributor", *INDICATOR_COLUMNS)))
-        .rollup("distributor")
-        .agg(scope.alias("scope"), sketches.alias("sketches"))
-        .select("scope", "distributor", F.inline("sketches"))
+        own.unionByName(nationwide, allowMissingColumns=True)
         .select("*", F.explode(estimates).alias("percentile", "estimate"))
         .select("scope", *SERIES_KEY, "percentile", "n_rows", "estimate")
     )
 
 
-def _in_long_tasks(facts: DataFrame) -> DataFrame:
-    """Each task sends a sketch per group to be merged, so bound their number by the cluster's."""
-    return facts.coalesce(full_width(facts.sparkSession))
+def _sketches(facts: DataFrame) -> DataFrame:
+    """A KLL ``sketch`` and the exact ``n_rows`` of each available indicator's history."""
+    lanes = aggregate_indicators(
+        facts.withColumn("lane", F.spark_partition_id() % _MERGE_LANES),
+        ["distributor", "lane"],
+        lambda value: {
+            "n_rows": F.count("*"),
+            "available": is_available(value),
+            "sketch": F.kll_sketch_agg_double(value, _SKETCH_SIZE),
+        },
+    )
+    return _merged(lanes, *SERIES_KEY).where("available")
+
+
+def _merged(sketches: DataFrame, *keys: str) -> DataFrame:
+    return sketches.groupBy(*keys).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.bool_or("available").alias("available"),
+        F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"),
+    )
+
+
+def _quantiles(shares: list[float]) -> Column:
+    return F.kll_sketch_get_quantile_double("sketch", F.lit(shares))
 
 
 def _figures(facts: DataFrame, keep: Sequence[str]) -> DataFrame:
