@@ -22,7 +22,13 @@ SQL = {
     for name, query in QUERIES.items()
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
-LOADS = ("read_csv_folder", "full_load", "load_verify_and_list", "reload_after_stop")
+LOADS = (
+    "read_csv_folder",
+    "full_load",
+    "load_verify_and_list",
+    "reload_after_stop",
+    "monthly_close",
+)
 AWKWARD_SESSION = {
     **AS_IF_LARGE,
     "spark.sql.shuffle.partitions": "3",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltledger.jobs import updates
-from voltledger.operators import precedence, revisions
+from voltledger.operators import precedence, restatements, revisions
 from voltledger.operators.kpis import yearly_kpis
 from voltledger.operators.quality import DEFAULT_RULES, Rules
 from voltledger.plans.workspace import Workspace
@@ -83,3 +83,13 @@ def refresh_touched_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     facts, kpis = work.read("set_months"), updates.kpi_table(spark, work.path("kpis"))
     kpis.replace(yearly_kpis(facts))
     return updates.refresh_kpis(kpis, facts, work.read("staged_months"))
+
+
+def selections_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPIs that each logged selection showed at the time, beside today's mean.
+
+    A decision taken on figures that were later corrected can then be told from a wrong decision.
+    """
+    names = ("set_months", "staged_months", "selections")
+    facts, staged, selections = (read_extract(spark, data_dir, name) for name in names)
+    return restatements.selections_as_of(selections, revisions.revision_history(facts, staged))

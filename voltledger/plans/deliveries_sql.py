@@ -90,3 +90,38 @@ SELECT distributor, ref_year, indicator, {KPIS}, count(staged_id) > 0 AS refresh
 FROM (SELECT distributor, ref_year, staged_id, {EACH_INDICATOR} FROM ({UPSERT_STAGED_MONTHS}))
 GROUP BY ALL
 """
+
+SELECTIONS_AS_OF = f"""
+WITH asked AS (
+    SELECT DISTINCT selection_id, selected_at, distributor, indicator_code, ref_year AS asked_year
+    FROM selections),
+versions AS (
+    SELECT distributor, ref_year, valid_from, valid_to, {EACH_INDICATOR} FROM ({REVISION_HISTORY})),
+seen AS MATERIALIZED (
+    SELECT selection_id, indicator, ref_year, {KPIS} FROM asked JOIN versions USING (distributor)
+    WHERE coalesce(valid_from <= selected_at, true) AND coalesce(selected_at < valid_to, true)
+    GROUP BY ALL),
+menus AS (
+    SELECT selection_id, max(ref_year) AS newest,
+        list(indicator ORDER BY list_position(['DEC', 'FEC', 'DIC', 'FIC'], indicator))
+            FILTER (worst_value > 0) AS offered
+    FROM seen GROUP BY ALL),
+resolved AS (
+    SELECT selection_id, distributor, coalesce(indicator_code, offered[1]) AS indicator,
+        coalesce(asked_year, newest) AS ref_year, newest IS NOT NULL AS known,
+        coalesce(list_contains(offered, indicator), false) AS available
+    FROM asked LEFT JOIN menus USING (selection_id)),
+finals AS (
+    SELECT distributor, indicator, ref_year, avg(value) AS final_mean
+    FROM versions WHERE valid_to IS NULL GROUP BY ALL),
+answers AS (
+    SELECT selection_id, n_rows, mean_value, worst_value, best_value, final_mean
+    FROM resolved JOIN seen USING (selection_id, indicator, ref_year)
+        JOIN finals USING (distributor, indicator, ref_year)
+    WHERE available)
+SELECT selection_id, distributor, indicator, ref_year,
+    CASE WHEN NOT known THEN 'unknown_distributor' WHEN NOT available THEN 'unavailable_indicator'
+        WHEN n_rows IS NULL THEN 'no_year' ELSE 'ok' END AS status,
+    n_rows, mean_value, worst_value, best_value, final_mean
+FROM resolved LEFT JOIN answers USING (selection_id)
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltledger.operators import coverage, identity, peers, series
+from voltledger.operators import copies, coverage, identity, peers, series
 from voltledger.sources.extracts import read_extract
 
 
@@ -68,3 +68,11 @@ def seasonal_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Profiles are relative to each set's own level, so peers share a season, not a size.
     """
     return peers.seasonal_peer_groups(read_extract(spark, data_dir, "set_months"))
+
+
+def copied_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of sets that report the same changing figures for six months or more in a row.
+
+    Real outages never agree that well, so the report was copied or one set is counted twice.
+    """
+    return copies.copied_figures(read_extract(spark, data_dir, "set_months"))

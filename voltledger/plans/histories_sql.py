@@ -110,3 +110,20 @@ sizes AS (
     FROM set_months JOIN families USING (distributor) GROUP BY ALL)
 SELECT distributor, family, n_members, n_sets FROM families JOIN sizes USING (family)
 """
+
+COPIED_FIGURES = """
+WITH months AS (
+    SELECT distributor, set_id, make_date(ref_year, ref_month, 1) AS month_start,
+        ref_year * 12 + ref_month AS month_no, [ind_dec, ind_fec, ind_dic, ind_fic] AS figures
+    FROM set_months WHERE ref_month BETWEEN 1 AND 12 AND list_max(figures) > 0),
+matched AS (
+    SELECT a.distributor, a.set_id, b.distributor AS other_distributor, b.set_id AS other_set_id,
+        a.month_start, figures, month_no - row_number() OVER (
+            PARTITION BY a.distributor, a.set_id, b.distributor, b.set_id ORDER BY month_no) AS run
+    FROM months a JOIN months b USING (month_no, figures)
+    WHERE [a.distributor, a.set_id] < [b.distributor, b.set_id])
+SELECT distributor, set_id, other_distributor, other_set_id, min(month_start) AS first_month,
+    max(month_start) AS last_month, count(*)::INTEGER AS n_months
+FROM matched GROUP BY distributor, set_id, other_distributor, other_set_id, run
+HAVING n_months >= 6 AND count(DISTINCT figures) > 1
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltledger.operators import choices, kpis, percentiles
+from voltledger.operators import attribution, choices, kpis, percentiles
 from voltledger.plans.workspace import Workspace
 from voltledger.sources.extracts import read_extract
 from voltledger.storage.table import store
@@ -93,3 +93,11 @@ def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     It turns a goal such as "among the best quarter" into a number.
     """
     return percentiles.indicator_quantiles(read_extract(spark, data_dir, "set_months"))
+
+
+def kpi_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each set's part in the change of its distributor's yearly mean.
+
+    A mean can fall merely because a bad set stopped reporting, which ``mix_effect`` gives away.
+    """
+    return attribution.kpi_change_drivers(read_extract(spark, data_dir, "set_months"))

@@ -100,3 +100,25 @@ SELECT distributor, indicator, set_id, ref_year, ref_month, value,
     100 * (rank() OVER (history ORDER BY value) - 1) / count(*) OVER history AS pct_below
 FROM ({AVAILABLE_FIGURES}) WINDOW history AS (PARTITION BY distributor, indicator)
 """
+
+KPI_CHANGE_DRIVERS = f"""
+WITH years AS ({OVERVIEW_REPORT}),
+shares AS (
+    SELECT distributor, indicator, ref_year, set_id, avg(value) AS mean,
+        count(*) / sum(count(*)) OVER (PARTITION BY distributor, indicator, ref_year) AS part
+    FROM ({AVAILABLE_FIGURES}) GROUP BY distributor, indicator, ref_year, set_id),
+compared AS (
+    SELECT distributor, indicator, ref_year, set_id, coalesce(s.part, 0) AS share,
+        coalesce(p.part, 0) AS prior_share, s.mean AS mean_value, p.mean AS prior_mean
+    FROM shares s FULL JOIN (SELECT * REPLACE (ref_year + 1 AS ref_year) FROM shares) p
+        USING (distributor, indicator, ref_year, set_id)),
+effects AS (
+    SELECT compared.*, share * (mean_value - prior_mean) AS own,
+        (share - prior_share) * (coalesce(prior_mean, mean_value) - overall) AS mix
+    FROM compared SEMI JOIN years USING (distributor, indicator, ref_year)
+        JOIN (SELECT distributor, indicator, ref_year + 1 AS ref_year, mean_value AS overall
+              FROM years) USING (distributor, indicator, ref_year))
+SELECT * EXCLUDE (own, mix), if(abs(own) >= 1e-12, own, 0) AS own_effect,
+    if(abs(mix) >= 1e-12, mix, 0) AS mix_effect
+FROM effects
+"""
