@@ -47,6 +47,26 @@ def test_from_delivery_to_answers(command, settings_file, tmp_path):
 
     deliver(tmp_path, "b.csv", "FORÇA;1;1;Norte;2031;1;DEC;1")
     assert command("load") == (cli.NOT_PUBLISHED, [["FORÇA", "ready", "1", "1", "2"]])
+    assert [row[2:] for row in command("journal")[1]] == [
+        ["blocked", "2", "0", "3", "0", "3", "3", "1", "2"],
+        ["published", "1", "0", "2", "0", "2", "2", "0", "2"],
+    ]
+
+
+def test_after_a_close_the_newest_year_is_shown_by_default(command, settings_file, tmp_path):
+    settings_file.write_text(settings_file.read_text() + '[storage]\ntable_format = "orc"\n')
+    deliver(tmp_path, "a.csv", "A;1;1;N;2020;1;FEC;1", "B;1;9;N;2020;1;DEC;1")
+    assert (command("load")[0], command("reports")[0]) == (cli.OK, cli.OK)
+    deliver(tmp_path, "a.csv", "A;1;1;N;2021;1;FEC;3", "A;1;2;S;2021;1;FEC;2")
+    deliver(tmp_path, "b.csv", "A;1;2;S;2021;1;DIC;7")
+    assert command("close") == (cli.OK, [["A"]])
+    assert {file.suffix for file in (tmp_path / "table").rglob("part-*")} == {".orc"}
+    assert command("show", "worst_and_best_sets", "A", "--side", "best")[1] == [
+        ["A", "FEC", "2021", "best", "1", "2", "S", "2.0"],
+        ["A", "FEC", "2021", "best", "2", "1", "N", "3.0"],
+    ]
+    assert len(command("show", "overview_report", "A", "--all")[1]) == 4
+    assert len(command("show", "overview_report", "B")[1]) == 1
 
 
 def test_without_a_table_the_commands_fail(command):
@@ -60,6 +80,7 @@ def test_an_unreachable_feed_fails_the_load(command, settings_file, tmp_path):
     settings_file.write_text(f"{settings_file.read_text()}{feed}[paging]\nfirst_wait_seconds = 0\n")
     assert command("load") == (cli.FAILED, [])
     assert not (tmp_path / "table").exists()
+    assert [row[2] for row in command("journal")[1]] == ["failed"]
 
 
 def test_the_inbox_can_be_inspected_and_watched(command, tmp_path):

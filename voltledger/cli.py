@@ -8,8 +8,9 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltledger.jobs.closing import close_month
 from voltledger.jobs.load import run_load, verify_and_list
-from voltledger.jobs.reports import refresh_reports
+from voltledger.jobs.reports import REPORTS, read_report, refresh_reports
 from voltledger.jobs.updates import upsert_deliveries
 from voltledger.operators.percentiles import what_if_percentiles
 from voltledger.operators.revisions import change_preview
@@ -21,8 +22,9 @@ from voltledger.sources.download import HttpFetch, download_pages
 from voltledger.sources.extracts import SCHEMAS
 from voltledger.sources.inbox import Inbox
 from voltledger.sources.pages import IncompleteFeed
-from voltledger.storage.export import export_csv
+from voltledger.storage.export import download_index, export_csv
 from voltledger.storage.findings import Findings
+from voltledger.storage.journal import read_journal
 from voltledger.storage.table import Table, TableNotFound, fact_table
 from voltledger.streaming.alerts import AnomalyAlerts
 from voltledger.streaming.disagreements import FeedDisagreements
@@ -55,22 +57,32 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load both feeds into the fact table, verify it, and list its distributors."""
     settings = read_settings(args.settings)
-    paths, feed = settings.paths, settings.feed
-    resources = spark.createDataFrame(
-        [(resource_id, 0) for resource_id in feed.resource_ids],
-        "resource_id string, next_offset bigint",
-    )
-    fetch = HttpFetch(feed.url, feed.timeout_seconds)
-    responses = download_pages(resources, fetch, settings.paging)
     table, findings = _table_and_findings(spark, settings)
-    inbox = Inbox(spark, paths.inbox)
-    result = run_load(inbox, responses, table, findings, settings.rules, **asdict(settings.load))
+    feeds, options = _feeds(spark, settings), asdict(settings.load)
+    result = run_load(*feeds, table, findings, settings.rules, **options)
     _print(verify_and_list(table).orderBy("list_no"), args)
     if result.published:
         return OK
     return NOT_PUBLISHED if table.exists() else FAILED
 
 
+def close(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge both feeds into the fact table, and renew the reports of the distributors in them."""
+    settings = read_settings(args.settings)
+    table, findings = _table_and_findings(spark, settings)
+    feeds, options = _feeds(spark, settings), asdict(settings.load)
+    folder = settings.paths.reports
+    touched = close_month(*feeds, table, findings, folder, settings.rules, **options)
+    _print(touched.entries.orderBy("distributor"), args)
+    return NOT_PUBLISHED if touched.is_empty else OK
+
+
+def journal(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Show the counts and outcome of every load, the newest first."""
+    findings = Findings(spark, read_settings(args.settings).paths.findings)
+    return _print(read_journal(findings).orderBy(F.desc("run_no")), args)
+
+
 def inbox_report(spark: SparkSession, args: argparse.Namespace) -> int:
     """Show the inbox's files, those that would not be read first."""
     report = Inbox(spark, read_settings(args.settings).paths.inbox).report()
@@ -101,7 +113,7 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> int:
     raw = follow_folder(spark, args.source, SCHEMAS["raw_readings"])
     staged = follow_folder(spark, args.source, SCHEMAS["staged_months"])
     feeds = [raw.where(F.col("feed") == feed) for feed in FEEDS]
-    table, folder, rules = fact_table(spark, settings.paths.table), args.folder, settings.rules
+    table, folder, rules = _table(spark, settings), args.folder, settings.rules
     jobs = {
         "table": lambda: LiveTable(raw, folder, rules),
         "intake": lambda: IntakeMonitor(raw, folder, rules),
@@ -114,25 +126,31 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def reports(spark: SparkSession, args: argparse.Namespace) -> int:
     """Recompute and store every report for all distributors."""
-    paths = read_settings(args.settings).paths
-    manifest = refresh_reports(fact_table(spark, paths.table), paths.reports)
+    settings = read_settings(args.settings)
+    manifest = refresh_reports(_table(spark, settings), settings.paths.reports)
     sizes = manifest.groupBy("report_name").agg(F.sum("n_rows").alias("n_rows"))
     return _print(sizes.orderBy("report_name"), args)
 
 
 def show(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Show one distributor's part of a stored report."""
-    report = Table(spark, f"{read_settings(args.settings).paths.reports}/{args.report}").read()
+    """Show a distributor's part of a report, by default for its first indicator and last year."""
+    folder = read_settings(args.settings).paths.reports
+    report, options = (read_report(spark, folder, name) for name in (args.report, "filter_options"))
+    firsts = options.where((F.col("distributor") == args.distributor) & (F.col("list_no") == 1))
+    defaults = {} if args.all else dict(firsts.select("kind", "choice").collect())
+    year = defaults.get("year") if args.year is None else args.year
     selection = {
         "distributor": args.distributor,
-        "indicator": args.indicator,
-        "ref_year": args.year,
-        "chosen_year": args.year,
+        "indicator": args.indicator or defaults.get("indicator"),
+        "ref_year": year,
+        "chosen_year": year,
+        "side": args.side,
     }
     for name, wanted in selection.items():
         if wanted is not None and name in report.columns:
             report = report.where(F.col(name) == wanted)
-    places = ("kind", "side", "list_no", "worst_rank", "rank_no", "history_year", "month_start")
+    rank = f"{args.side or 'worst'}_rank"
+    places = ("kind", "list_no", rank, "rank_no", "history_year", "month_start")
     return _print(report.orderBy(*[c for c in (*selection, *places) if c in report.columns]), args)
 
 
@@ -144,9 +162,9 @@ def what_if(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Export the facts as CSV, with a folder per distributor."""
+    """Export the facts as CSV, with a folder per distributor, and list the files."""
     print(export_csv(_facts(spark, args), args.folder))
-    return OK
+    return _print(download_index(spark, args.folder).orderBy("distributor", "path"), args)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -159,12 +177,26 @@ def query(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _facts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    table = fact_table(spark, read_settings(args.settings).paths.table)
+    table = _table(spark, read_settings(args.settings))
     return table.read() if args.distributor is None else table.read(distributor=args.distributor)
 
 
 def _table_and_findings(spark: SparkSession, settings: Settings) -> tuple[Table, Findings]:
-    return fact_table(spark, settings.paths.table), Findings(spark, settings.paths.findings)
+    return _table(spark, settings), Findings(spark, settings.paths.findings)
+
+
+def _table(spark: SparkSession, settings: Settings) -> Table:
+    return fact_table(spark, settings.paths.table, settings.storage.table_format)
+
+
+def _feeds(spark: SparkSession, settings: Settings) -> tuple[Inbox, DataFrame]:
+    """The inbox, and the responses of a fresh download."""
+    resources = spark.createDataFrame(
+        [(resource_id, 0) for resource_id in settings.feed.resource_ids],
+        "resource_id string, next_offset bigint",
+    )
+    fetch = HttpFetch(settings.feed.url, settings.feed.timeout_seconds)
+    return Inbox(spark, settings.paths.inbox), download_pages(resources, fetch, settings.paging)
 
 
 def _run_stream(job: StreamJob, args: argparse.Namespace) -> int:
@@ -193,6 +225,8 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add(load)
+    add(close)
+    add(journal)
     add(inbox_report)
     add(merge, "staged").add_argument("--dry-run", action="store_true", help="write nothing")
     following = add(follow)
@@ -202,7 +236,11 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("folder", help="where the job keeps its tables and its checkpoint")
         stream.add_argument("--every", help='such as "5 minutes"; default: catch up and stop')
     add(reports)
-    showing = add(show, "report", "distributor")
+    showing = add(show)
+    showing.add_argument("report", choices=[*REPORTS, "worst_and_best_sets"])
+    showing.add_argument("distributor")
+    showing.add_argument("--side", choices=["worst", "best"], help="the end of the ranking to show")
+    showing.add_argument("--all", action="store_true", help="apply no default indicator or year")
     showing.add_argument("--indicator", choices=INDICATORS)
     showing.add_argument("--year", type=int)
     asking = add(what_if, "distributor")

@@ -1,7 +1,7 @@
 """The settings of an installation, read from a TOML file."""
 
 import tomllib
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from pathlib import Path
 
 from voltledger.operators.quality import DEFAULT_RULES, Rules
@@ -18,6 +18,13 @@ class Paths:
     reports: str
 
 
+@dataclass(frozen=True)
+class Storage:
+    """How the fact table is stored: ``parquet``, ``orc``, or another file format that Spark has."""
+
+    table_format: str = "parquet"
+
+
 @dataclass(frozen=True)
 class Feed:
     """The paged feed. Without resources, the load reads the inbox alone."""
@@ -29,7 +36,7 @@ class Feed:
 
 @dataclass(frozen=True)
 class Load:
-    """The options of :func:`voltledger.jobs.load.run_load`."""
+    """The options of :func:`voltledger.jobs.load.merged_feeds`."""
 
     require_complete_feed: bool = True
     trim_distributors: bool = False
@@ -44,9 +51,10 @@ class Settings:
     paging: Paging = DEFAULT_PAGING
     load: Load = Load()
     rules: Rules = DEFAULT_RULES
+    storage: Storage = Storage()
 
 
-_SECTIONS = {"paths": Paths, "feed": Feed, "paging": Paging, "load": Load, "rules": Rules}
+_SECTIONS = {section.name: section.type for section in fields(Settings)}
 
 
 def read_settings(path: str) -> Settings:
