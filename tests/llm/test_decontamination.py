@@ -21,7 +21,7 @@ def benchmark(spark, items):
 
 
 def plain_overlap(text: str, item: str) -> tuple[int, int] | None:
-    ours, theirs = (np.array([hash(w) for w in re.findall(r"\w+", x.lower())]) for x in (text, item))
+    ours, theirs = (np.array([*map(hash, re.findall(r"\w+", x.lower()))]) for x in (text, item))
     width = min(13, len(theirs))
     if not 7 <= width <= len(ours):
         return None

@@ -21,7 +21,7 @@ def test_the_prior_and_the_classes_are_found_without_a_negative(spark, prior):
     positive = draw.random(6000) < prior
     x = draw.normal(size=(6000, 2)) + np.where(positive, 2.0, -2.0)[:, None] * [1, 0]
     trusted = positive & (draw.random(6000) < 0.3)
-    rows = table(spark, zip(x.tolist(), trusted.tolist()), "features array<double>, trusted boolean")
+    rows = table(spark, zip(x, trusted.tolist()), "features array<double>, trusted boolean")
     model = positive_unlabelled.fit(rows, n_features=2)
     assert model.prior == pytest.approx(prior, abs=0.04)
     assert np.mean((x @ model.weights[1:] + model.weights[0] > 0) == positive) > 0.96
@@ -30,7 +30,8 @@ def test_the_prior_and_the_classes_are_found_without_a_negative(spark, prior):
 def test_features_are_shares_of_the_whole_text(spark):
     text = "Buy buy buy | NOW!!\n42, buy buy"
     rows = documents(spark, [(1, ""), (2, text), (3, "buy")])
-    empty, measured, _ = (row[1] for row in rows_of(rows.select("doc_id", text_features(F.col("text")))))
+    features = text_features(F.col("text")).alias("features")
+    empty, measured, _ = (row[1] for row in rows_of(rows.select("doc_id", features)))
     of_bytes = {"symbols": 1, "exclamations": 2, "punctuation": 1, "capitals": 4, "digits": 2}
     of_words = {"letterless_words": 2, "short_words": 5, "doubled_words": 2, "repeated_pairs": 1}
     expected = {name: n / (len(text) + 60) for name, n in (of_bytes | {"line_breaks": 1}).items()}

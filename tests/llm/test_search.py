@@ -37,7 +37,8 @@ def test_results_are_exact_with_negative_weights_and_many_ties(spark, block_size
 
 def test_most_blocks_are_skipped_where_neighbours_are_alike(spark):
     draw = np.random.default_rng(6)
-    matrix = np.repeat(draw.integers(-99, 99, (40, 16)), 24, axis=0) + draw.integers(-5, 5, (960, 16))
+    matrix = np.repeat(draw.integers(-99, 99, (40, 16)), 24, axis=0)
+    matrix += draw.integers(-5, 5, matrix.shape)
     weights = dict(enumerate(matrix.tolist()))
     shard = Shard(block_index(vectors(spark, weights.items()), 16, 8).toArrow())
     ids, _ = shard.best(100, matrix[100], 5)
@@ -56,7 +57,8 @@ def test_odd_vectors(spark):
 
 def test_without_other_vectors_nothing_is_found(spark):
     alone, nothing = vectors(spark, [(1, [2])]), vectors(spark, [])
-    assert all(top_k(*pair, 3).isEmpty() for pair in [(alone, alone), (nothing, alone), (alone, nothing)])
+    for tables in [(alone, alone), (nothing, alone), (alone, nothing)]:
+        assert top_k(*tables, 3).isEmpty()
 
 
 def test_large_scores_are_exact_or_refused(spark):

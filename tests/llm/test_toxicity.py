@@ -35,7 +35,7 @@ def labels(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark) -> ToxicityModel:
-    """Every fifth text is abusive. "bolt" is an innocent word, and one toxic text is much copied."""
+    """Every fifth text is abusive, and one of those is much copied. "bolt" is an innocent word."""
     draw, texts = random.Random(9), []
     for seed in range(300):
         words = [*prose(seed).split(), "bolt"]
