@@ -3,7 +3,15 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import ODD_DOCUMENTS, documents, plain_ids, prose, table, tokenizer_path
+from tests.llm.support import (
+    ODD_DOCUMENTS,
+    documents,
+    plain_ids,
+    prose,
+    table,
+    tokenizer_path,
+    with_clashes,
+)
 
 ITEM = prose(999, 20)
 CLEAN = [(seed, prose(seed, 60 + seed)) for seed in range(120)]
@@ -37,11 +45,14 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     assert packed == dict(zip(expected, plain_ids(tokenizer_path(), expected.values(), 2)))
 
 
-@pytest.mark.parametrize("rows", [[], [(None, None)]])
+# The last case is a text that is deliberately not valid UTF-8.
+@pytest.mark.parametrize("rows", [[], [(None, None), (7, b"caf\xe9 au lait \xff")]])
 def test_stages_keep_the_columns_of_next_to_nothing(spark, tmp_path, rows):
-    tables, docs = write_tables(spark, tmp_path, rows), documents(spark, rows)
+    tables = write_tables(spark, tmp_path, [])
+    docs = with_clashes(table(spark, rows, "doc_id long, text binary"))
+    docs = docs.withColumn("text", docs["text"].cast("string"))
     *cleaning, (_, pack) = corpus_pipeline.STAGES
     for name, stage in cleaning:
         result = stage(spark, docs, tables)
         assert (result.dtypes, result.collect()) == (docs.dtypes, docs.collect()), name
-    assert pack(spark, docs, tables).count() == len(rows)
+    assert pack(spark, docs, tables).where("start = 0").count() == len(rows)

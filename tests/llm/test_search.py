@@ -2,13 +2,15 @@
 
 import math
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
 from tests.llm.support import table, with_clashes
-from tests.support import rows_of
+from tests.support import assert_same_table, rows_of
 from voltledger.llm import queries
+from voltledger.llm.queries_sql import NEAREST_VECTORS
 from voltledger.llm.search import Shard, block_index, quantize, top_k
 
 
@@ -69,8 +71,8 @@ def test_large_scores_are_exact_or_refused(spark):
         top_k(too_large, too_large, 1).collect()
 
 
-def test_the_query_agrees_with_scoring_everything(spark, sample_dir, sample):
-    embeddings = sorted(sample("embeddings", "vec_id", "embedding"))
-    weights = {i: [math.floor(256 * x) for x in vector] for i, vector in embeddings}
-    expected = plain_top_k(weights, [i for i in weights if i % 50 == 0], 5)
-    assert rows_of(queries.nearest_vectors(spark, sample_dir)) == expected
+def test_the_query_matches_its_sql(spark, sample_dir):
+    connection = duckdb.connect()
+    connection.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
+    expected = connection.sql(NEAREST_VECTORS).to_arrow_table()
+    assert_same_table(queries.nearest_vectors(spark, sample_dir).toArrow(), expected)

@@ -14,8 +14,8 @@ def doc_id() -> Column:
 
 
 def whole_text() -> Column:
-    """The document's text, with null as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The document's text, with null as empty and U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
