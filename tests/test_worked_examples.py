@@ -72,6 +72,17 @@ def test_weighted_means_leave_out_sets_without_consumers(run):
     assert found == [("A", 2020, "DEC", 3, 2, 5, 2)]
 
 
+def test_a_consumer_count_holds_until_the_next_and_for_a_year_at_most(run):
+    sent = [(" 1", 2018, 2, 7), ("1", 2018, 2, 100), ("1", 2019, 2, 300), ("1", 2020, 1, -1)]
+    sent += [("2", 2018, 1, 50), ("2", 2018, 13, 50), (None, 2019, 1, 50)]
+    names = ("count_id", "set_id", "ref_year", "ref_month", "n_consumers")
+    counts = [dict(zip(names, (number, *count))) for number, count in enumerate(sent)]
+    columns = ("ref_year", "n_weighted", "weighted_mean")
+    alfa = "distributor = 'ALFA' AND indicator = 'DEC'"
+    found = run("consumer_weighted_history", *columns, where=alfa, consumer_counts=counts)
+    assert found == [(2018, 1, 4), (2019, 2, 3), (2020, 1, 3), (2022, 0, None)]
+
+
 def test_a_figure_counts_as_resent_only_in_later_files(run):
     def file(name: str, *months: int) -> dict:
         lines = [f"A;1;1;N;2020;{month};DEC;{len(months)}" for month in months]

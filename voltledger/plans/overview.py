@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltledger.operators import attribution, choices, kpis, percentiles
+from voltledger.operators import attribution, choices, consumers, kpis, percentiles
 from voltledger.plans.workspace import Workspace
 from voltledger.sources.extracts import read_extract
 from voltledger.storage.table import store
@@ -101,3 +101,13 @@ def kpi_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     A mean can fall merely because a bad set stopped reporting, which ``mix_effect`` gives away.
     """
     return attribution.kpi_change_drivers(read_extract(spark, data_dir, "set_months"))
+
+
+def consumer_weighted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored yearly means with every set weighted by its last counted number of consumers.
+
+    ``n_weighted`` beside ``n_rows`` shows for how much of the year a count was at hand.
+    """
+    counts = read_extract(spark, data_dir, "consumer_counts")
+    counted = consumers.with_consumers(read_extract(spark, data_dir, "set_months"), counts)
+    return kpis.weighted_means(counted, "n_consumers")

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of :mod:`voltledger.plans.overview`."""
 
-from voltledger.plans.readings_sql import EACH_INDICATOR, KEY
+from voltledger.plans.readings_sql import EACH_INDICATOR, KEY, trimmed
 
 KPIS = """count(*) AS n_rows, avg(value) AS mean_value, max(value) AS worst_value,
     coalesce(min(value) FILTER (value > 0), 0) AS best_value"""
@@ -122,3 +122,17 @@ SELECT * EXCLUDE (own, mix), if(abs(own) >= 1e-12, own, 0) AS own_effect,
     if(abs(mix) >= 1e-12, mix, 0) AS mix_effect
 FROM effects
 """
+
+CONSUMER_WEIGHTED_HISTORY = f"""
+WITH counts AS (
+    SELECT {trimmed("set_id")} AS counted_set, ref_year * 12 + ref_month AS counted_month,
+        arg_max(n_consumers, count_id) AS n
+    FROM consumer_counts WHERE n_consumers > 0 AND ref_month BETWEEN 1 AND 12 GROUP BY ALL),
+weighted AS (
+    SELECT *, CASE WHEN ref_month BETWEEN 1 AND 12 AND month_no - counted_month < 12 THEN n END AS w
+    FROM (SELECT *, ref_year * 12 + ref_month AS month_no FROM ({FIGURES}))
+        ASOF LEFT JOIN counts ON set_id = counted_set AND month_no >= counted_month)
+SELECT distributor, ref_year, indicator, count(*) AS n_rows, count(w) AS n_weighted,
+    avg(value) AS mean_value, sum(value * w) / sum(w) AS weighted_mean
+FROM weighted GROUP BY ALL
+"""

@@ -23,6 +23,9 @@ SCHEMAS = {
         "selection_id bigint, selected_at timestamp, distributor string, indicator_code string, "
         "ref_year int, what_if_value double"
     ),
+    "consumer_counts": (
+        "count_id bigint, set_id string, ref_year int, ref_month int, n_consumers int"
+    ),
 }
 
 
