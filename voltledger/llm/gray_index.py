@@ -30,6 +30,8 @@ BITS = 64
 _FANOUT = 8
 # So many pairs of a probe and a node are looked at in one step.
 _FRONTIER = 2**15
+# Every task gets 28 bytes about each segment. Segments grow rather than exceed this number.
+_MAX_SEGMENTS = 2**20
 
 
 class GrayTree:
@@ -80,6 +82,7 @@ def near_links(codes: DataFrame, max_distance: int, segment_size: int, keep: Kee
     if not 0 <= max_distance < BITS:
         raise ValueError(f"the distance must be from 0 to {BITS - 1}")
     block = BITS // (max_distance + 1)
+    segment_size = max(segment_size, codes.count() * (max_distance + 1) // _MAX_SEGMENTS)
 
     def link_segment(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("rank")
@@ -132,7 +135,6 @@ def _visitors(members: DataFrame, max_distance: int, block: int) -> DataFrame:
         .toArrow()
         .sort_by("segment")
     )
-    # 28 bytes per segment: 32 MB for a hundred billion codes in segments of 2**18.
     shared = members.sparkSession.sparkContext.broadcast(summaries)
 
     def upper_levels(turn: int) -> tuple[np.ndarray, GrayTree]:
