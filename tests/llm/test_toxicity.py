@@ -115,6 +115,14 @@ def test_without_labels_only_known_terms_count(spark, known, is_toxic):
     assert (untrained.scores(documents(spark, [(1, "you nitwit")])).first().score > 0.5) == is_toxic
 
 
+def test_a_bounded_sample_is_drawn_from_all_labels(spark):
+    texts = [prose(seed, 20) + " nitwit" * (seed >= 300) for seed in range(400)]
+    verdicts = labels(spark, [(i, int(i >= 300)) for i in range(400)])
+    sampled = ToxicityModel.fit(documents(spark, enumerate(texts)), verdicts, max_labelled=80)
+    assert sampled.lexicon.terms == ("nitwit",)
+    assert 0.8 < sampled.term_weights[0, 0] < 0.95
+
+
 def test_the_query_is_right_on_held_out_documents(spark, sample_dir, sample):
     toxic = dict(sample("labels", "doc_id", "toxic"))
     scores = queries.toxicity_scores(spark, sample_dir).collect()

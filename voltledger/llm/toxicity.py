@@ -25,7 +25,7 @@ from voltledger.llm.fuzzy_lexicon import MAX_TERM_LENGTH, Lexicon
 from voltledger.llm.logistic import Objective, minimise, score_column, sigmoid
 from voltledger.llm.ragged import text_chunks, text_runs
 from voltledger.llm.toxic_hits import ADDRESSING, N_FORMS, REPORTING, find_hits, marked_words
-from voltledger.scratch import materialize_and_measure, working_tables
+from voltledger.scratch import Keep, materialize_and_measure, working_tables
 
 # The share of a term's weight that its forms start with: exact, one edit, two edits, disguised.
 _INHERITED = np.array([1.0, 0.8, 0.6, 1.0])
@@ -65,7 +65,7 @@ class ToxicityModel:
         known = [term.lower() for term in known_terms]
         with working_tables(docs.sparkSession) as keep:
             sample, size = materialize_and_measure(
-                _labelled_sample(docs, labels, max_labelled),
+                _labelled_sample(docs, labels, max_labelled, keep),
                 keep,
                 n=F.count("*"),
                 n_toxic=F.count_if("toxic"),
@@ -92,17 +92,16 @@ class ToxicityModel:
         return _hits(ids_and_texts(docs), self.lexicon)
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
+def _labelled_sample(docs: DataFrame, labels: DataFrame, most: int, keep: Keep) -> DataFrame:
     """Distinct texts with their verdicts, so that a much-copied text is one example."""
     texts = ids_and_texts(docs)
-    chosen = (
-        labels.groupBy(doc_id())
-        .agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
-        .dropna()
-        .join(texts.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_labelled)
+    verdicts = labels.groupBy(doc_id()).agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
+    eligible, size = materialize_and_measure(
+        verdicts.dropna().join(texts.select("doc_id"), "doc_id", "left_semi"), keep, n=F.count("*")
     )
+    # The filter comes first, so that the task that cuts the sample to size gets few rows too many.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(size["n"] + 1))
+    chosen = eligible.where(draw < 2 * most).orderBy(draw, "doc_id").limit(most)
     labelled = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct()
     return labelled.repartition(full_width(docs.sparkSession), "text")
 
