@@ -21,27 +21,43 @@ from voltledger.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. Copies fare alike; with no trusted document all stay."""
+    """Drop the documents that the quality classifier rejects.
+
+    Rows with equal texts fare alike whatever their ids, null ones included, and a score right at
+    the threshold stays. Null labels are ignored. Without any trusted document every row stays.
+    """
     return quality_classifier(docs, sf_dir).keep(docs, MIN_QUALITY)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first row of each group of near copies. Blank texts are one group."""
+    """Keep exactly one row of each group of near copies: the one with the smallest id.
+
+    Null ids come last, and of a repeated row one copy stays. Null and blank texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row whose own text holds a passage of the benchmark, whatever its id."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Each row is judged by its own text, also if its id is null or repeated. Empty texts stay.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind. Every row stays, and those without any stay unchanged."""
+    """Replace personal data by its kind, as in ``[EMAIL]``, and correct ``n_chars``.
+
+    Every row stays, repeated ones too. Those without a span stay as they are, nulls included.
+    """
     return mask_personal_data(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into sequences with their token ``ids``; an empty text gives the end id."""
+    """Cut the documents into sequences of power-of-two length, each with its token ``ids``.
+
+    Every row is packed, also if it is repeated or has a null id. An empty text gives the end id.
+    """
     return packed_pieces(docs)
 
 
