@@ -46,9 +46,9 @@ def is_too_long(name: Column) -> Column:
 
 
 def name_from_label(label: Column) -> Column:
-    """The inverse of :func:`folder_label`, for labels that are no digests."""
+    """The inverse of :func:`folder_label`; null for a digest."""
     encoded = F.replace(F.left(label, F.length(label) - 1), F.lit("~"), F.lit("%"))
-    return F.when(label.endswith("~"), F.url_decode(encoded)).otherwise(label)
+    return F.when(label.endswith("~"), F.try_url_decode(encoded)).otherwise(label)
 
 
 def folder_glob(partition_by: Sequence[str], wanted: Mapping[str, Collection]) -> str:

@@ -90,6 +90,8 @@ class Table:
         reader = self.spark.read.schema(_BINARY_FILE + labels)
         with batched_listing(self.spark):
             found = reader.load(literal_path(self.location()), "binaryFile")
+        if self.partition_by and not self._current().count_matches("*=*"):
+            found = no_rows(self.spark, found.schema)
         return found.select("path", F.col("length").alias("n_bytes"), *self.partition_by)
 
     def read(self, **equal_to: object) -> DataFrame:
