@@ -101,6 +101,13 @@ def test_a_large_file_is_split_over_tasks_without_losing_its_order(spark, inbox_
     assert found == [*(("large.csv", n, f"ç{n}") for n in range(1, 2001)), ("small.csv", 1, "ç1")]
 
 
+def test_a_line_that_spans_several_splits_is_read_once(inbox_of, findings, as_if_large):
+    # The second data line starts exactly where the second split does.
+    lines = ["a" * 1013, "b" * 5000, "c", "d" * 3000]
+    rows = inbox_of({"a.csv": "\n".join(["SigAgente", *lines])}).read(findings)
+    assert rows_of(rows, "row_no", "sigagente") == list(enumerate(lines, 1))
+
+
 def test_only_the_names_of_small_files_are_shuffled(inbox_of, capsys):
     inbox = inbox_of({"a.csv": f"{HEADER}\n{LINE}"})
     plan = physical_plan(rows_and_verdicts(inbox.passages(inbox.deliveries())), capsys)

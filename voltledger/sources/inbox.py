@@ -126,14 +126,18 @@ class Inbox:
 def _lines_starting_in(storage: FileSystem, path: str, start: int, length: int) -> bytes:
     """The whole lines whose first byte lies in a range, so that ranges share no line."""
 
-    def next_line_start(position: int) -> int:
-        while 0 < position < file.size():
-            ahead = file.read_at(_MIN_READ_BYTES, position - 1)
+    def next_line_start(position: int, limit: int) -> int:
+        step = _MIN_READ_BYTES
+        while 0 < position < limit:
+            ahead = file.read_at(step, position - 1)
             if b"\n" in ahead:
                 return position + ahead.index(b"\n")
-            position += _MIN_READ_BYTES
-        return min(position, file.size())
+            position, step = position + step, min(2 * step, _BYTES_PER_BATCH)
+        return min(position, limit)
 
     with storage.open_input_file(path) as file:
-        begin, end = next_line_start(start), next_line_start(start + length)
-        return file.read_at(end - begin, begin)
+        stop = min(start + length, file.size())
+        begin = next_line_start(start, stop)
+        if begin >= stop:
+            return b""
+        return file.read_at(next_line_start(stop, file.size()) - begin, begin)
