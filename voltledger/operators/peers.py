@@ -10,6 +10,8 @@ from voltledger.scratch import materialize
 
 _MONTHS = range(1, 13)
 _MAX_STARTS = 10
+# Every step of k-means lowers its cost, so it ends by itself.
+_UNLIMITED = 2**31 - 1
 
 
 def seasonal_profiles(facts: DataFrame, indicator: str = "ind_dec") -> DataFrame:
@@ -53,7 +55,8 @@ def seasonal_peer_groups(facts: DataFrame, n_groups: int = 4, seed: int = 1) ->
 def _fit_groups(profiles: DataFrame, k: int, seed: int) -> KMeansModel:
     """Fit k-means, starting afresh in the rare case that a group ends up empty."""
     for start in range(_MAX_STARTS):
-        model = KMeans(k=k, seed=seed + start, maxIter=100, predictionCol="group").fit(profiles)
+        search = KMeans(k=k, seed=seed + start, maxIter=_UNLIMITED, predictionCol="group")
+        model = search.fit(profiles)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             return model
     raise RuntimeError(f"k-means left a group empty in each of {_MAX_STARTS} starts")
