@@ -32,8 +32,8 @@ _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # A file's index rows wait in memory until it has its name.
 _MAX_FILE_RECORDS = 200_000
-# So many bytes of unpacked records are in a reading task at a time.
-_BATCH_BYTES = 8 * 2**20
+# A reading task gets so many bytes of unpacked records in all, and holds so many at a time.
+_TASK_BYTES, _BATCH_BYTES = 256 * 2**20, 8 * 2**20
 
 
 class WebArchive:
@@ -108,7 +108,10 @@ class WebArchive:
                     yield batch[rows].append_column("record", records).drop_columns(_PLACE)
 
         order = ("file_name", "offset", *spread_by)
-        ordered = places.repartitionByRange(*order).sortWithinPartitions(*order)
+        # Left to itself, Spark would size the tasks by the index rows and not by their records.
+        n_bytes = places.agg(F.sum("record_bytes")).first()[0] or 0
+        n_tasks = max(self.spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES)
+        ordered = places.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
         return ordered.mapInArrow(
             read_ranges, StructType([*others, StructField("record", BinaryType())])
         )
