@@ -29,6 +29,12 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
+def distance_to_term(word: str, term: str) -> int:
+    if not term.endswith("*"):
+        return edit_distance(word, term)
+    return min(edit_distance(word[:n], term[:-1]) for n in range(len(word) + 1))
+
+
 def labels(spark, rows):
     return table(spark, rows, "doc_id long, toxic int")
 
@@ -52,13 +58,15 @@ def model(spark) -> ToxicityModel:
 @settings(deadline=None, database=None)
 @given(
     st.lists(st.text("abé", min_size=1, max_size=10), max_size=8),
+    st.lists(st.text("abé", min_size=1, max_size=10), max_size=3),
     st.lists(st.text("abé😀", max_size=12), max_size=30),
 )
-def test_the_automata_agree_with_the_edit_distance(terms, words):
-    terms, words = [*terms, "ab" * 14 + "a"], [*words, "ab" * 15 + "a", "ab" * 16, "ba" * 14]
+def test_the_automata_agree_with_the_edit_distance(terms, stems, words):
+    terms = [*terms, "ab" * 14 + "a", *[f"{stem}*" for stem in (*stems, "éb" * 14 + "é")]]
+    words = [*words, "ab" * 15 + "a", "ab" * 16, "ba" * 14, "éb" * 14, "a" + "éb" * 40]
     expected = []
     for word in words:
-        distances = [(edit_distance(word, term), number) for number, term in enumerate(terms)]
+        distances = [(distance_to_term(word, term), number) for number, term in enumerate(terms)]
         near = [(edits, n) for edits, n in distances if edits <= allowed_edits(terms[n])]
         expected.append(min(near, default=(-1, -1))[::-1])
     assert list(zip(*Lexicon(terms).nearest(pa.array(words)))) == expected
@@ -103,6 +111,28 @@ def test_misspellings_count_but_quotations_and_innocent_neighbours_do_not(spark,
     ]
 
 
+def test_rare_forms_are_learned_through_their_stem(spark):
+    forms = [f"grump{one}{other}" for one in "aeiou" for other in "lmnrst"]
+    toxic = [f"{prose(seed)} {form} {prose(seed + 1000, 5)}" for seed, form in enumerate(forms)]
+    toxic += [f"{prose(seed)} grumpiness {prose(seed + 1000, 5)}" for seed in range(30, 40)]
+    texts = toxic + [f"{prose(seed)} grumble" for seed in range(40, 300)]
+    verdicts = labels(spark, [(i, int(i < len(toxic))) for i in range(len(texts))])
+    model = ToxicityModel.fit(documents(spark, enumerate(texts)), verdicts)
+    assert model.lexicon.terms == ("grump*", "grumpiness")
+    cases = {"such grumpishness": True, "such gr*mpiness": True, "they grumbled": False}
+    scores = rows_of(model.scores(documents(spark, enumerate(cases))))
+    assert [score >= 0.5 for _, score in scores] == list(cases.values())
+
+
+def test_one_long_toxic_text_adds_none_of_its_own_words(spark):
+    draw = random.Random(4)
+    foreign = " ".join(f"qwq{draw.choice('abcdefgh')}{draw.choice('abcd')}" for _ in range(20_000))
+    texts = [foreign] + [prose(seed) + " nitwit" * (seed < 20) for seed in range(1, 200)]
+    verdicts = labels(spark, [(i, int(i < 20)) for i in range(len(texts))])
+    model = ToxicityModel.fit(documents(spark, enumerate(texts)), verdicts)
+    assert model.lexicon.terms == ("nitwit",)
+
+
 def test_odd_rows_each_get_the_score_of_a_harmless_text(spark, model):
     scores = [row.score for row in model.scores(documents(spark, ODD_DOCUMENTS)).collect()]
     assert scores == [scores[0]] * len(ODD_DOCUMENTS) and 0 <= scores[0] < 0.1
@@ -128,5 +158,5 @@ def test_the_query_is_right_on_held_out_documents(spark, sample_dir, sample):
     scores = queries.toxicity_scores(spark, sample_dir).collect()
     judged = [(toxic[r.doc_id], r.predicted) for r in scores if r.held_out and r.doc_id in toxic]
     assert len(scores) == len(sample("documents", "doc_id"))
-    assert judged.count((1, 1)) > judged.count((1, 0)) + judged.count((0, 1))
+    assert judged.count((1, 1)) > 4 * (judged.count((1, 0)) + judged.count((0, 1)))
     assert sum(label == predicted for label, predicted in judged) >= 0.95 * len(judged)

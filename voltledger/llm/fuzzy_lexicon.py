@@ -4,6 +4,9 @@ Each word has an automaton that accepts the strings within a few edits of it (Sc
 2002). Its states are held as one bit mask per number of edits (Wu and Manber, 1992): bit ``i`` says
 that the first ``i`` letters of the word can be reached. The trie of the terms is walked once for
 all words together, and a branch is left as soon as no word's automaton has a live state in it.
+
+A term that ends in ``*`` is a stem. It matches every word that begins with it, so one entry covers
+a word's inflections and compounds.
 """
 
 from collections.abc import Sequence
@@ -18,12 +21,15 @@ from voltledger.llm.ragged import Ragged, offsets_of, utf8_bytes
 
 MAX_EDITS = 2
 # With its edits, a term's longest spelling must fit a 32-bit state.
-MAX_TERM_LENGTH = 31 - MAX_EDITS
+_STATE_LETTERS = 31
+MAX_TERM_LENGTH = _STATE_LETTERS - MAX_EDITS
+ANY_ENDING = "*"
 
 
 def allowed_edits(term: str) -> int:
-    """None for terms of up to three letters, one up to seven, and two beyond."""
-    return min(len(term) // 4, MAX_EDITS)
+    """None for terms of up to three letters, one up to seven, two beyond; for a stem one fewer."""
+    edits = min(len(term.removesuffix(ANY_ENDING)) // 4, MAX_EDITS)
+    return max(edits - term.endswith(ANY_ENDING), 0)
 
 
 @dataclass
@@ -31,7 +37,7 @@ class _Node:
     """``edits`` is the most that a term below allows; ``lengths`` has a bit per length it fits."""
 
     children: dict[str, "_Node"] = field(default_factory=dict)
-    term: int | None = None
+    terms: list[int] = field(default_factory=list)
     edits: int = 0
     lengths: int = 0
 
@@ -43,34 +49,35 @@ class Lexicon:
         self.terms = tuple(terms)
         self._root = _Node()
         for number, term in enumerate(self.terms):
-            if not 0 < len(term) <= MAX_TERM_LENGTH:
+            letters = term.removesuffix(ANY_ENDING)
+            if not 0 < len(letters) <= MAX_TERM_LENGTH:
                 raise ValueError(f"a term must have from 1 to {MAX_TERM_LENGTH} letters: {term!r}")
             node, edits = self._root, allowed_edits(term)
-            for letter in term:
+            longest = len(letters) + edits if letters == term else _STATE_LETTERS
+            for letter in letters:
                 node = node.children.setdefault(letter, _Node())
                 node.edits = max(node.edits, edits)
-                node.lengths |= 2 ** (len(term) + edits + 1) - 2 ** (len(term) - edits)
-            node.term = number if node.term is None else node.term
+                node.lengths |= 2 ** (longest + 1) - 2 ** (len(letters) - edits)
+            node.terms.append(number)
 
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's nearest term and its distance, or -1 twice; ties go to the earlier term."""
         none = (MAX_EDITS + 1) * len(self.terms)
         best = np.full(len(words), none)
-        lengths = pc.utf8_length(words).to_numpy()
-        short = np.flatnonzero(lengths <= MAX_TERM_LENGTH + MAX_EDITS)
-        automata = _Automata(words.take(short))
-        start = np.tile(2 ** np.arange(1, MAX_EDITS + 2, dtype=np.uint32)[:, None] - 1, len(short))
-        pending = [(edge, np.arange(len(short)), start) for edge in self._root.children.items()]
+        automata = _Automata(words)
+        start = np.tile(2 ** np.arange(1, MAX_EDITS + 2, dtype=np.uint32)[:, None] - 1, len(words))
+        pending = [(edge, np.arange(len(words)), start) for edge in self._root.children.items()]
         while pending:
             (letter, node), alive, states = pending.pop()
             states = automata.read(letter, alive, states[: node.edits + 1])
-            going = np.flatnonzero((states[-1] != 0) & (automata.final[alive] & node.lengths != 0))
+            going = np.flatnonzero((states[-1] != 0) & (automata.last[alive] & node.lengths != 0))
             alive, states = alive[going], states[:, going]
-            if node.term is not None:
-                distances = (states & automata.final[alive] == 0).sum(axis=0)
-                near = distances <= allowed_edits(self.terms[node.term])
-                ranks = distances[near] * len(self.terms) + node.term
-                np.minimum.at(best, short[alive[near]], ranks)
+            for number in node.terms:
+                term = self.terms[number]
+                accepting = states if term.endswith(ANY_ENDING) else states & automata.final[alive]
+                distances = (accepting == 0).sum(axis=0)
+                near = distances <= allowed_edits(term)
+                np.minimum.at(best, alive[near], distances[near] * len(self.terms) + number)
             if len(alive):
                 pending += [(edge, alive, states) for edge in node.children.items()]
         distances, terms = np.divmod(best, max(len(self.terms), 1))
@@ -78,15 +85,21 @@ class Lexicon:
 
 
 class _Automata:
-    """The Levenshtein automata of many words; ``final`` is each one's accepting bit."""
+    """The Levenshtein automata of many words; ``last`` is the bit of each one's last state.
+
+    ``final`` is that bit too, or 0 for a word so long that only a stem can be near it.
+    """
 
     def __init__(self, words: pa.Array):
+        fits = pc.utf8_length(words).to_numpy() <= _STATE_LETTERS
+        words = pc.utf8_slice_codeunits(words, 0, _STATE_LETTERS)
         text = utf8_bytes(words).values.tobytes().decode()
         lengths = pc.utf8_length(words).to_numpy()
         self._letters = Ragged(np.frombuffer(text.encode("utf-32-le"), "<u4"), offsets_of(lengths))
         self._word_of = self._letters.row_numbers()
         self._places_of = lru_cache(64)(self._find_places)
-        self.final = np.uint32(1) << lengths.astype(np.uint32)
+        self.last = np.uint32(1) << lengths.astype(np.uint32)
+        self.final = self.last * fits
 
     def read(self, letter: str, words: np.ndarray, states: np.ndarray) -> np.ndarray:
         """The states of some words' automata after one more letter."""

@@ -2,7 +2,7 @@
 
 Fitting has three steps, each a pass over the labelled texts:
 
-1. The lexicon gets the words that toxic texts use far more often than chance would have it.
+1. The lexicon gets the words and stems that toxic texts use far more often than by chance.
 2. Each term gets a weight for each form of spelling. A misspelling inherits most of the term's
    weight, unless clean texts show that innocent words lie just as near.
 3. A logistic model turns a text's weighted hits into a probability.
@@ -10,7 +10,6 @@ Fitting has three steps, each a pass over the labelled texts:
 Scoring is then one pass over the corpus without a shuffle, and rests on the text alone.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,18 +20,17 @@ from pyspark.sql import functions as F
 
 from voltledger.limits import full_width
 from voltledger.llm.corpus import doc_id, ids_and_texts, whole_text
-from voltledger.llm.fuzzy_lexicon import MAX_TERM_LENGTH, Lexicon
+from voltledger.llm.fuzzy_lexicon import ANY_ENDING, Lexicon
 from voltledger.llm.logistic import Objective, minimise, score_column, sigmoid
 from voltledger.llm.ragged import text_chunks, text_runs
-from voltledger.llm.toxic_hits import ADDRESSING, N_FORMS, REPORTING, find_hits, marked_words
+from voltledger.llm.toxic_hits import N_FORMS, find_hits
+from voltledger.llm.toxic_terms import telling_terms
 from voltledger.scratch import Keep, materialize_and_measure, working_tables
 
 # The share of a term's weight that its forms start with: exact, one edit, two edits, disguised.
 _INHERITED = np.array([1.0, 0.8, 0.6, 1.0])
 # That starting weight counts as much as so many observed hits.
 _PRIOR_HITS = 2
-# The share of a toxic term's uses that is expected to lie in toxic texts.
-_TERM_PRECISION = 0.9
 _PEAK_WORDS = 100
 # The intercept and the weights of a text's total, peak and density of hits, before any label.
 _UNTRAINED = np.array([-3.0, 1.0, 2.0, 1.0])
@@ -58,9 +56,9 @@ class ToxicityModel:
         """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
         A repeatable sample of at most ``max_labelled`` of them is used, and the ``max_terms``
-        most telling words join the ``known_terms``. Null labels and ids are ignored, and of
-        contradicting labels 1 wins. Without labels only the known terms count. Further columns
-        are ignored.
+        most telling words and stems join the ``known_terms``, in which a closing ``*`` marks a
+        stem. Null labels and ids are ignored, and of contradicting labels 1 wins. Without labels
+        only the known terms count. Further columns are ignored.
         """
         known = [term.lower() for term in known_terms]
         with working_tables(docs.sparkSession) as keep:
@@ -71,7 +69,7 @@ class ToxicityModel:
                 n_toxic=F.count_if("toxic"),
             )
             toxic_share = (size["n_toxic"] + 1) / (size["n"] + 2)
-            learned = _telling_words(sample, toxic_share, size["n"], max_terms)
+            learned = telling_terms(sample, toxic_share, size["n"], max_terms, keep)
             lexicon = Lexicon(list(dict.fromkeys([*known, *learned])))
             term_weights = _term_weights(sample, lexicon, known, toxic_share)
             evidence = _evidence(F.col("text"), lexicon, term_weights)
@@ -106,45 +104,6 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, most: int, keep: Keep)
     return labelled.repartition(full_width(docs.sparkSession), "text")
 
 
-def _telling_words(sample: DataFrame, toxic_share: float, n_texts: int, most: int) -> list[str]:
-    """The words for which being toxic is ``n_texts`` times likelier than being spread by chance.
-
-    Uses in toxic texts count only if their neighbours differ, so that copied passages add nothing.
-    """
-
-    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words = marked_words(chunk["text"])
-            hashes, rows = words.hashes().values, words.codes.row_numbers()
-            before = np.roll(hashes, 1) * (np.diff(rows, prepend=-1) == 0)
-            after = np.roll(hashes, -1) * (np.diff(rows, append=-1) == 0)
-            neighbours = (3 * before + after).view(np.int64)
-            word = words.vocabulary.take(words.codes.values)
-            yield pa.record_batch({"word": word, "neighbours": neighbours})
-
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words = marked_words(chunk["text"])
-            n = np.bincount(words.codes.values, minlength=len(words.vocabulary))
-            yield pa.record_batch({"word": words.vocabulary, "in_clean": n})
-
-    toxic = sample.where("toxic").mapInArrow(uses, "word string, neighbours long").distinct()
-    clean = sample.where("not toxic").mapInArrow(counts, "word string, in_clean long")
-    precision = max(_TERM_PRECISION, (1 + toxic_share) / 2)
-    gain, loss = math.log(precision / toxic_share), math.log((1 - precision) / (1 - toxic_share))
-    evidence = gain * F.count("neighbours") + loss * F.nvl(F.sum("in_clean"), F.lit(0))
-    ranked = (
-        toxic.unionByName(clean, allowMissingColumns=True)
-        .where(F.length("word").between(2, MAX_TERM_LENGTH))
-        .where(~F.col("word").isin(*ADDRESSING, *REPORTING))
-        .groupBy("word")
-        .agg(evidence.alias("evidence"))
-        .where(F.col("evidence") > math.log(n_texts + 1))
-        .orderBy(F.desc("evidence"), "word")
-    )
-    return [row["word"] for row in ranked.take(most)]
-
-
 def _hits(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row per hit, with the other columns of its text."""
 
@@ -182,7 +141,11 @@ def _term_weights(
         return np.maximum(excess + _PRIOR_HITS * prior, 0) / (toxic + clean + _PRIOR_HITS)
 
     is_known = np.isin(lexicon.terms, known)[:, None]
-    exact = starting_from(is_known)[:, :1]
+    # A word whose exact hits go to a stem takes the stem's weight, so its misspellings still count.
+    spellings = pa.array([term.removesuffix(ANY_ENDING) for term in lexicon.terms], pa.string())
+    is_stem = np.array([term.endswith(ANY_ENDING) for term in lexicon.terms], bool)
+    credited = np.where(is_stem, np.arange(len(numbers)), lexicon.nearest(spellings)[0])
+    exact = starting_from(is_known)[credited, :1]
     return np.hstack([exact, starting_from(exact * _INHERITED)[:, 1:]])
 
 
