@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 
 from tests.llm.support import table, with_clashes
 from tests.support import assert_same_table, rows_of
-from voltledger.llm import queries
+from voltledger.llm import queries, search
 from voltledger.llm.queries_sql import NEAREST_VECTORS
 from voltledger.llm.search import Shard, block_index, quantize, top_k
 
@@ -48,6 +48,30 @@ def test_most_blocks_are_skipped_where_neighbours_are_alike(spark):
     assert shard.n_blocks_scored < len(shard.maxima) / 10
 
 
+def test_queries_stay_away_from_shards_that_cannot_beat_their_own(spark, monkeypatch):
+    noise = np.random.default_rng(7).integers(-5, 5, (640, 16))
+    weights = dict(enumerate((np.repeat(99 * np.eye(16, dtype=int), 40, axis=0) + noise).tolist()))
+    n_visits, search_shards = [], search._search_shards
+
+    def counted(blocks, visits, n, k):
+        n_visits.append(n)
+        return search_shards(blocks, visits, n, k)
+
+    monkeypatch.setattr(search, "_search_shards", counted)
+    monkeypatch.setattr(search, "_PAGE_SHARDS", 5)
+    monkeypatch.setattr(search, "_MAX_BATCH", 7)
+    rows = vectors(spark, weights.items())
+    found = top_k(rows, rows.where("vec_id % 4 = 0"), 5, shard_weights=640)
+    assert rows_of(found) == plain_top_k(weights, list(weights)[::4], 5)
+    assert n_visits[0] == 160 and n_visits[1] <= 2 * 160
+
+
+def test_a_query_that_is_not_indexed_searches_all_shards(spark):
+    rows = vectors(spark, [(i, [i, 1]) for i in range(12)])
+    found = top_k(rows, vectors(spark, [(99, [1, -20])]), 5, shard_weights=6)
+    assert rows_of(found) == [(99, rank, 12 - rank, -8 - rank) for rank in range(1, 6)]
+
+
 def test_odd_vectors(spark):
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (None, [9.0])]
     rows = [(1, [1.0, 0.5]), (1, [1.0, 0.5]), (2, [-0.001]), (3, []), (4, [0.5, 1.0, 7.0])]

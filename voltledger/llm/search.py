@@ -6,12 +6,16 @@ block sums its weights times those extremes. Blocks are scored in descending ord
 until a bound falls below the k-th best score. See Mallia et al., "Faster Learned Sparse Retrieval
 with Block-Max Pruning" (2024).
 
-Blocks are dealt into shards and queries into batches, both of bounded size, and a task searches one
-shard for one batch. Pruning pays where vectors are sparse or neighbouring ids are alike. On dense
-vectors in random order nearly every block is scored; the result is exact either way.
+Consecutive blocks form shards and queries form batches, both of bounded size, and a task searches
+one shard for one batch. A query starts in the shard around its own id. The k-th score from there
+goes with it to the other shards, of which it visits only those whose own bound reaches that score.
+
+Pruning pays where vectors are sparse or neighbouring ids are alike. On dense vectors in random
+order nearly every block is scored; the result is exact either way.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +23,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltledger.operators.lookup import Lookup
 from voltledger.operators.ordering import top_within
 from voltledger.scratch import materialize_and_measure, working_tables, write_out
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
-_BATCH_QUERIES = (64, 4096)
+_VISITS = pa.schema({"vec_id": pa.int64(), "shard": pa.int64()})
+_NO_SCORE = -(2**63)
+_MIN_BATCH, _MAX_BATCH = 64, 4096
+# One task compares a batch of queries with the bounds of about so many shards.
+_PAGE_SHARDS = 1024
 _MAX_BLOCKS_PER_STEP = 256
 
 
@@ -54,39 +63,39 @@ def top_k(
             _one_per_id(vectors), keep, n=F.count("*"), terms=F.max(F.size("weights"))
         )
         n_terms = size["terms"] or 1
-        blocks = write_out(block_index(vectors, n_terms, block_size))
-    queries, asked = materialize_and_measure(_one_per_id(queries), write_out, n=F.count("*"))
-    n_shards = max(1, math.ceil(size["n"] * n_terms / shard_weights))
-    per_core = asked["n"] * n_shards / vectors.sparkSession.sparkContext.defaultParallelism
-    n_batches = max(1, math.ceil(asked["n"] / np.clip(per_core, *_BATCH_QUERIES)))
-
-    def one_of(n: int, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
-
-    def each_of(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    shards = blocks.withColumn("shard", one_of(n_shards, F.col("vec_ids")))
-    batches = queries.select(
-        "vec_id", _filled_up(n_terms), one_of(n_batches, F.col("vec_id")).alias("batch")
-    )
-    hits = (
-        shards.withColumn("batch", each_of(n_batches))
-        .groupBy("shard", "batch")
-        .cogroup(batches.withColumn("shard", each_of(n_shards)).groupBy("shard", "batch"))
-        .applyInArrow(
-            lambda shard, batch: _search(shard, batch, k), "query_id long, vec_id long, score long"
+        n_shards = max(1, math.ceil(size["n"] * n_terms / shard_weights))
+        blocks, shards = materialize_and_measure(
+            block_index(vectors, n_terms, block_size, n_shards), keep, last=F.max("shard")
         )
-    )
-    best = top_within(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
+        queries, asked = materialize_and_measure(
+            _at_home(queries, blocks, n_terms), keep, n=F.count("*")
+        )
+        hits = _search_shards(blocks, queries.withColumn("kth", F.lit(_NO_SCORE)), asked["n"], k)
+        if shards["last"] and asked["n"]:
+            hits = keep(hits)
+            queries = keep(_with_kth_score(queries, hits, k))
+            visits, planned = materialize_and_measure(
+                _promising_shards(blocks, shards["last"] + 1, queries, asked["n"]),
+                keep,
+                n=F.count("*"),
+            )
+            visits = visits.join(queries.drop("shard"), "vec_id")
+            hits = hits.union(_search_shards(blocks, visits, planned["n"], k))
+        best = top_within(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
+        return write_out(best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score"))
 
 
-def block_index(vectors: DataFrame, n_terms: int, block_size: int) -> DataFrame:
-    """Per block: ``vec_ids``, all their weights in ``forward``, ``maxima`` and ``minima``."""
-    ordered = vectors.repartitionByRange("vec_id").sortWithinPartitions("vec_id")
-    numbered = ordered.withColumn("serial", F.monotonically_increasing_id())
-    blocks = numbered.groupBy(F.col("serial") - F.col("serial") % block_size).agg(
+def block_index(vectors: DataFrame, n_terms: int, block_size: int, n_shards: int = 1) -> DataFrame:
+    """Per block: ``shard``, ``vec_ids``, their weights in ``forward``, ``maxima``, ``minima``."""
+    tasks_per_shard = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / n_shards)
+    ranges = vectors.repartitionByRange(n_shards * tasks_per_shard, "vec_id")
+    numbered = ranges.sortWithinPartitions("vec_id").withColumns(
+        {
+            "shard": F.floor(F.spark_partition_id() / tasks_per_shard),
+            "serial": F.monotonically_increasing_id(),
+        }
+    )
+    blocks = numbered.groupBy("shard", F.col("serial") - F.col("serial") % block_size).agg(
         F.sort_array(F.collect_list(F.struct("vec_id", _filled_up(n_terms)))).alias("rows")
     )
 
@@ -98,6 +107,7 @@ def block_index(vectors: DataFrame, n_terms: int, block_size: int) -> DataFrame:
         )
 
     return blocks.select(
+        "shard",
         F.col("rows.vec_id").alias("vec_ids"),
         F.flatten("rows.weights").alias("forward"),
         extremes(F.greatest).alias("maxima"),
@@ -105,28 +115,43 @@ def block_index(vectors: DataFrame, n_terms: int, block_size: int) -> DataFrame:
     )
 
 
-class Shard:
+class Extremes:
+    """Every term's largest and smallest weight in each of some blocks or shards."""
+
+    def __init__(self, rows: pa.Table):
+        self.maxima, self.minima = (_matrix(rows[name]) for name in ("maxima", "minima"))
+        self._magnitudes = np.maximum(self.maxima.max(axis=0), -1.0 * self.minima.min(axis=0))
+
+    def bounds(self, query_id: int, query: np.ndarray) -> np.ndarray:
+        """For each row, a score that none of its vectors exceeds."""
+        if self._magnitudes @ np.abs(query.astype(float)) >= 2.0**63:
+            raise OverflowError(f"the scores of query {query_id} may not fit 64 bits")
+        return self.maxima @ np.maximum(query, 0) + self.minima @ np.minimum(query, 0)
+
+
+class Shard(Extremes):
     """Some rows of a :func:`block_index`, ready to be searched."""
 
     def __init__(self, blocks: pa.Table):
+        super().__init__(blocks)
         sizes = pc.list_value_length(blocks["vec_ids"]).to_numpy()
-        self.maxima, self.minima = (_matrix(blocks[name]) for name in ("maxima", "minima"))
         self.filled = np.arange(sizes.max()) < sizes[:, None]
         self.vec_ids = np.zeros(self.filled.shape, np.int64)
         self.vec_ids[self.filled] = pc.list_flatten(blocks["vec_ids"]).to_numpy()
         self.forward = np.zeros((*self.filled.shape, self.maxima.shape[1]), np.int64)
         self.forward[self.filled] = _matrix(blocks["forward"], sizes.sum())
-        self.magnitudes = np.maximum(self.maxima.max(axis=0), -1.0 * self.minima.min(axis=0))
         self.n_blocks_scored = 0
 
-    def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best vectors. Steps grow, to spread NumPy's overhead."""
-        if self.magnitudes @ np.abs(query.astype(float)) >= 2.0**63:
-            raise OverflowError(f"the scores of query {query_id} may not fit 64 bits")
-        bounds = self.maxima @ np.maximum(query, 0) + self.minima @ np.minimum(query, 0)
+    def best(
+        self, query_id: int, query: np.ndarray, k: int, kth: int = _NO_SCORE
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the ``k`` best vectors that score ``kth`` or more.
+
+        Steps grow, to spread NumPy's overhead.
+        """
+        bounds = self.bounds(query_id, query)
         waiting, step = np.argsort(-bounds), 1
         ids = scores = np.zeros(0, np.int64)
-        kth = np.iinfo(np.int64).min
         while len(waiting) and bounds[waiting[0]] >= kth:
             blocks, waiting = waiting[:step], waiting[step:]
             blocks = blocks[bounds[blocks] >= kth]
@@ -141,13 +166,83 @@ class Shard:
         return ids, scores
 
 
-def _search(blocks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    if not (blocks.num_rows and queries.num_rows and k > 0):
-        return _HITS.empty_table()
-    shard, query_ids = Shard(blocks), queries["vec_id"].to_numpy()
-    found = [shard.best(*query, k) for query in zip(query_ids, _matrix(queries["weights"]))]
-    owners = np.repeat(query_ids, [len(ids) for ids, _ in found])
-    return pa.table([owners, *np.hstack(found)], schema=_HITS)
+def _at_home(queries: DataFrame, blocks: DataFrame, n_terms: int) -> DataFrame:
+    """Each query with the ``shard`` that holds its id, or with the first one if none does."""
+    homes = blocks.select(F.explode("vec_ids").alias("vec_id"), "shard")
+    filled = _one_per_id(queries).select("vec_id", _filled_up(n_terms))
+    return filled.join(homes, "vec_id", "left").fillna(0, "shard")
+
+
+def _with_kth_score(queries: DataFrame, hits: DataFrame, k: int) -> DataFrame:
+    """Add ``kth``, the score that a vector must reach to be among a query's best."""
+    reached = hits.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.when(F.count("*") == k, F.min("score")).alias("kth")
+    )
+    known = queries.join(reached, "vec_id", "left")
+    return known.withColumn("kth", F.nvl("kth", F.lit(_NO_SCORE)))
+
+
+def _promising_shards(
+    blocks: DataFrame, n_shards: int, queries: DataFrame, n_queries: int
+) -> DataFrame:
+    """A query's ``vec_id`` with every further ``shard`` whose bound reaches its k-th score."""
+
+    def summarize(rows: pa.Table) -> pa.Table:
+        maxima, minima = _matrix(rows["maxima"]).max(axis=0), _matrix(rows["minima"]).min(axis=0)
+        return pa.table({"shard": rows["shard"][:1], "maxima": [maxima], "minima": [minima]})
+
+    def choose(page: pa.Table, batch: pa.Table) -> pa.Table:
+        if not (page.num_rows and batch.num_rows):
+            return _VISITS.empty_table()
+        extremes, shards = Extremes(page), page["shard"].to_numpy()
+        chosen = [
+            shards[(extremes.bounds(query_id, query) >= kth) & (shards != home)]
+            for (query_id, query, kth), home in zip(_queries_of(batch), batch["shard"].to_numpy())
+        ]
+        owners = np.repeat(batch["vec_id"].to_numpy(), [len(some) for some in chosen])
+        return pa.table([owners, np.concatenate(chosen)], schema=_VISITS)
+
+    n_pages, n_batches = math.ceil(n_shards / _PAGE_SHARDS), math.ceil(n_queries / _MAX_BATCH)
+    summaries = blocks.select("shard", "maxima", "minima")
+    pages = summaries.groupBy("shard").applyInArrow(summarize, summaries.schema)
+    pages = pages.withColumns({"page": _one_of(n_pages, "shard"), "batch": _each_of(n_batches)})
+    asking = queries.withColumns({"page": _each_of(n_pages), "batch": _one_of(n_batches, "vec_id")})
+    pairs = pages.groupBy("page", "batch").cogroup(asking.groupBy("page", "batch"))
+    return pairs.applyInArrow(choose, "vec_id long, shard long")
+
+
+def _search_shards(blocks: DataFrame, visits: DataFrame, n_visits: int, k: int) -> DataFrame:
+    """Each visit's best hits. A shard is copied once per batch of its visitors, if it has any."""
+
+    def search(rows: pa.Table, batch: pa.Table) -> pa.Table:
+        if not (rows.num_rows and batch.num_rows and k > 0):
+            return _HITS.empty_table()
+        shard = Shard(rows)
+        found = [shard.best(query_id, query, k, kth) for query_id, query, kth in _queries_of(batch)]
+        owners = np.repeat(batch["vec_id"].to_numpy(), [len(ids) for ids, _ in found])
+        return pa.table([owners, *np.hstack(found)], schema=_HITS)
+
+    per_core = n_visits // blocks.sparkSession.sparkContext.defaultParallelism
+    n_batches = F.ceil(F.count("*") / min(max(per_core, _MIN_BATCH), _MAX_BATCH))
+    demand = Lookup(visits.groupBy("shard").agg(n_batches.alias("n_batches")))
+    copies = demand.join_to(blocks, ["shard"], even_keys=True)
+    copies = copies.withColumn("batch", _each_of(F.col("n_batches")))
+    batches = demand.join_to(visits, ["shard"])
+    batches = batches.withColumn("batch", _one_of(F.col("n_batches"), "vec_id"))
+    pairs = copies.groupBy("shard", "batch").cogroup(batches.groupBy("shard", "batch"))
+    return pairs.applyInArrow(search, "query_id long, vec_id long, score long")
+
+
+def _queries_of(batch: pa.Table) -> Iterator[tuple[int, np.ndarray, int]]:
+    return zip(batch["vec_id"].to_numpy(), _matrix(batch["weights"]), batch["kth"].to_numpy())
+
+
+def _one_of(n: Column | int, key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n))
+
+
+def _each_of(n: Column | int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n) - 1))
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
