@@ -3,7 +3,9 @@
 The insults and their misspellings in this file are made up for the tests.
 """
 
+import gc
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -72,6 +74,21 @@ def test_the_automata_agree_with_the_edit_distance(terms, stems, words):
     assert list(zip(*Lexicon(terms).nearest(pa.array(words)))) == expected
 
 
+def test_matching_frees_its_arrays_without_the_garbage_collector():
+    lexicon, words = Lexicon(INSULTS), pa.array(prose(1, 100_000).split())
+    lexicon.nearest(words)
+    gc.disable()
+    tracemalloc.start()
+    try:
+        lexicon.nearest(words)
+        own = tracemalloc.Filter(True, "*fuzzy_lexicon.py")
+        held = sum(trace.size for trace in tracemalloc.take_snapshot().filter_traces([own]).traces)
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    assert held < len(words)
+
+
 def test_context_separates_quotation_from_abuse():
     cases = {
         "What a nitwit.": [1.0],

@@ -11,7 +11,7 @@ a word's inflections and compounds.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -95,9 +95,9 @@ class _Automata:
         words = pc.utf8_slice_codeunits(words, 0, _STATE_LETTERS)
         text = utf8_bytes(words).values.tobytes().decode()
         lengths = pc.utf8_length(words).to_numpy()
-        self._letters = Ragged(np.frombuffer(text.encode("utf-32-le"), "<u4"), offsets_of(lengths))
-        self._word_of = self._letters.row_numbers()
-        self._places_of = lru_cache(64)(self._find_places)
+        letters = Ragged(np.frombuffer(text.encode("utf-32-le"), "<u4"), offsets_of(lengths))
+        # Caching a bound method would make a cycle, which keeps every chunk's arrays alive.
+        self._places_of = lru_cache(64)(partial(_find_places, letters, letters.row_numbers()))
         self.last = np.uint32(1) << lengths.astype(np.uint32)
         self.final = self.last * fits
 
@@ -109,8 +109,10 @@ class _Automata:
             after[edits] |= fewer | (fewer | after[edits - 1]) << 1
         return after
 
-    def _find_places(self, letter: str) -> np.ndarray:
-        found = np.flatnonzero(self._letters.values == ord(letter))
-        words = self._word_of[found]
-        bits = 2 << (found - self._letters.offsets[words])
-        return np.bincount(words, bits, len(self.final)).astype(np.uint32)
+
+def _find_places(letters: Ragged, word_of: np.ndarray, letter: str) -> np.ndarray:
+    """Per word, a bit for each place that holds the letter."""
+    found = np.flatnonzero(letters.values == ord(letter))
+    words = word_of[found]
+    bits = 2 << (found - letters.offsets[words])
+    return np.bincount(words, bits, len(letters.offsets) - 1).astype(np.uint32)
