@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import fact, frame, reading, rows_of, staged
+from tests.support import fact, frame, reading, rows_of, staged, write_extracts
 from voltledger.jobs.load import build_facts
 from voltledger.operators import audits, pivoting
 from voltledger.operators.cleaning import clean_readings, rejected_readings
 from voltledger.operators.precedence import merge_staged_sources
 from voltledger.operators.quality import Rules, SchemaMismatch, check_schema, failure_cases
+from voltledger.plans.readings import pivot_all_indicators
 from voltledger.session import session_settings
 
 CSV_LINES = [
@@ -134,6 +135,21 @@ def test_the_rarest_codes_of_a_runaway_vocabulary_stay_in_a_map(spark):
     assert (row.ind_dec, row.ind_xyz, row.other_indicators) == (2, 5, {"junk": 7, "more junk": 8})
 
 
+def test_codes_without_a_column_are_profiled_like_the_others(spark, tmp_path):
+    sent = ["1;DEC;1", "1;DEC;3", "2;DEC;4", "1;XYZ;4", "1;XYZ;6", "3;XYZ;1"]
+    sent += ["1;junk;7", "2;junk;9", "3;more junk;8"]
+    rows = [reading(i, f"A;1;1;N;2020;{figure}", "csv") for i, figure in enumerate(sent)]
+    with session_settings(spark, {"spark.sql.pivotMaxValues": "2"}):
+        profile = pivot_all_indicators(spark, write_extracts(tmp_path, {"raw_readings": rows}))
+    assert rows_of(profile) == [
+        ("DEC", 3, 0, 2.0),
+        *[(code, 3, 0, 0.0) for code in ("DIC", "FEC", "FIC")],
+        ("XYZ", 2, 1, 3.0),
+        ("junk", 2, 1, 8.0),
+        ("more junk", 1, 2, 8.0),
+    ]
+
+
 def test_merging_the_kept_rows_again_keeps_them_all(spark):
     rows = [staged(1, feed="api"), staged(2), staged(2), staged(3, month=2), staged(4, month=2)]
     once = merge_staged_sources(frame(spark, "staged_months", rows))

@@ -152,7 +152,7 @@ def standardize(
 
 
 def profile_indicators(wide: DataFrame) -> DataFrame:
-    """Filled cells, null cells and the mean of every indicator column of a wide table."""
+    """Filled cells, null cells and the mean of every code of a wide table, in a column or not."""
     codes = {f.name: f.metadata["indicator"] for f in wide.schema if "indicator" in f.metadata}
     listed = ", ".join(f"string(X'{code.encode().hex()}')" for code in codes.values())
     known = wide.sparkSession.sql(f"SELECT posexplode(array({listed})) AS (place, indicator)")
@@ -162,7 +162,19 @@ def profile_indicators(wide: DataFrame) -> DataFrame:
         F.count_if(F.isnull("value")).alias("n_null"),
         F.avg("value").alias("mean_value"),
     )
-    return known.join(profiles, "place", "left").fillna(0, ["n_filled", "n_null"]).drop("place")
+    result = known.join(profiles, "place", "left").fillna(0, ["n_filled", "n_null"]).drop("place")
+    return result.unionByName(_profile_others(wide)) if OTHER_INDICATORS in wide.columns else result
+
+
+def _profile_others(wide: DataFrame) -> DataFrame:
+    """The profiles of the codes in the map. A row whose map lacks a code is a null cell of it."""
+    n_null = wide.select(F.count("*")).scalar() - F.col("n_filled")
+    return (
+        wide.select(F.explode(OTHER_INDICATORS).alias("indicator", "value"))
+        .groupBy("indicator")
+        .agg(F.count("value").alias("n_filled"), F.avg("value").alias("mean_value"))
+        .withColumn("n_null", n_null)
+    )
 
 
 def _are_few(columns: Columns) -> bool:
