@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltledger.llm.corpus import doc_id, whole_text
-from voltledger.llm.spans import by_kind, find_matches, mask_spans, struct_of
+from voltledger.llm.spans import by_kind, find_matches, mask_spans, struct_of, with_context
 
 MIN_SCORE = 0.5
 _CONTEXT_CHARACTERS = 40
@@ -142,7 +142,8 @@ def personal_spans(
         return struct_of(**place, score=by_kind(match["kind"], scores))
 
     patterns = {kind: recognizer.pattern for kind, recognizer in recognizers.items()}
-    proposed = F.transform(find_matches(text, patterns, _CONTEXT_CHARACTERS), scored)
+    matches = with_context(text, find_matches(text, patterns), _CONTEXT_CHARACTERS)
+    proposed = F.transform(matches, scored)
     confirmed = F.filter(proposed, lambda span: span["score"] >= min_score)
     return F.when(text.rlike("[0-9@]"), confirmed).otherwise(F.array())
 

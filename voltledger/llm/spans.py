@@ -19,12 +19,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def find_matches(text: Column, patterns: Mapping[str, str], context: int = 0) -> Column:
+def find_matches(text: Column, patterns: Mapping[str, str]) -> Column:
     """Each kind's leftmost non-overlapping matches, by start and then in the order of the kinds.
 
-    A match has ``start``, ``end``, ``kind`` and ``value``. Up to ``context`` characters ``before``
-    and ``after`` it come with it, but none beyond the nearest matches of its kind. The text must
-    not be null, and no pattern may match nothing.
+    A match has ``start``, ``end``, ``kind`` and ``value``. The text must not be null, and no
+    pattern may match nothing.
     """
 
     def cut(number: int, kind: str) -> Column:
@@ -45,8 +44,6 @@ def find_matches(text: Column, patterns: Mapping[str, str], context: int = 0) ->
                 end=end,
                 kind=found["kind"],
                 value=values[i],
-                before=F.right(gaps[i], F.lit(context)),
-                after=F.left(gaps[i + 1], F.lit(context)),
             ),
         )
 
@@ -55,21 +52,32 @@ def find_matches(text: Column, patterns: Mapping[str, str], context: int = 0) ->
     return F.sort_array(F.flatten(F.transform(present, locate)))
 
 
+def with_context(text: Column, spans: Column, width: int) -> Column:
+    """The spans, each with up to ``width`` characters of the text ``before`` and ``after`` it."""
+
+    def surrounded(span: Column, wide: Column) -> Column:
+        before = _between(wide, F.greatest(span["start"] - width, F.lit(0)), span["start"])
+        after = _between(wide, span["end"], span["end"] + width)
+        return span.withField("before", before).withField("after", after)
+
+    def all_surrounded(found: Column) -> Column:
+        encoded = F.when(F.size(found) > 0, F.encode(text, "UTF-32"))
+        return let(encoded, lambda wide: F.transform(found, lambda span: surrounded(span, wide)))
+
+    return let(spans, all_surrounded)
+
+
 def mask_spans(text: Column, spans: Column) -> Column:
     """Replace spans, given by ascending start, with ``[KIND]``; overlapping ones share a mask."""
 
     def masked(found: Column, wide: Column, reach: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            # A decoder drops a leading byte order mark, so it gets one that is not the text's.
-            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(_UTF32_MARK), piece), "UTF-32")
-
         def up_to_end_of(span: Column, i: Column) -> Column:
             done = F.coalesce(F.get(reach, i - 1), F.lit(0))
             mask = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), mask))
+            gap = _between(wide, done, span["start"])
+            return F.when(span["start"] >= done, F.concat(gap, mask))
 
-        rest = between(F.element_at(reach, -1), F.length(text))
+        rest = _between(wide, F.element_at(reach, -1), F.length(text))
         return F.concat(F.array_join(F.transform(found, up_to_end_of), ""), rest)
 
     def replaced(found: Column) -> Column:
@@ -125,3 +133,10 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 def struct_of(**fields: Column) -> Column:
     """A struct with these fields."""
     return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    """A piece of a text in UTF-32, whose fixed width spares counting from the text's beginning."""
+    # A decoder drops a leading byte order mark, so it gets one that is not the text's.
+    piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(_UTF32_MARK), piece), "UTF-32")
