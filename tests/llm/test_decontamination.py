@@ -64,12 +64,21 @@ def test_each_odd_row_is_judged_by_its_own_text(spark):
     docs = documents(spark, [*halves, *ODD_DOCUMENTS, *leaks])
     items = benchmark(spark, [None, "", ITEM, ITEM])
     clean = [(doc_id, False, 0) for doc_id, _ in [*halves, *ODD_DOCUMENTS]]
-    assert rows_of(contamination(docs, items)) == ordered(clean + [(i, True, 1) for i, _ in leaks])
+    assert rows_of(contamination(docs, items)) == ordered(clean + [(i, True, 2) for i, _ in leaks])
     kept = decontaminate(docs, items)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == ordered([*halves, *ODD_DOCUMENTS])
 
 
+def test_every_item_that_shares_a_passage_is_listed_and_counted_once(spark, either_size):
+    longer = [f"{prose(seed, 30)} {ITEM} {prose(seed + 1, 30)}" for seed in (10, 20)]
+    items = benchmark(spark, [ITEM, ITEM, *longer, prose(30, 30)])
+    docs = documents(spark, enumerate([" ".join(ITEM.split()[13:26]), longer[0], prose(20, 30)]))
+    expected = [(doc_id, item_id) for doc_id in (0, 1) for item_id in range(4)] + [(2, 3)]
+    assert rows_of(find_overlaps(docs, items), "key.doc_id", "item_id") == expected
+    assert rows_of(contamination(docs, items)) == [(0, True, 4), (1, True, 4), (2, True, 1)]
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark, [ITEM])).isEmpty()
     assert decontaminate(documents(spark, [(1, ITEM)]), benchmark(spark, [])).count() == 1

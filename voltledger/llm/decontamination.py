@@ -25,7 +25,7 @@ from voltledger.llm.corpus import document_key, whole_text, without
 from voltledger.llm.ragged import Ragged, text_chunks
 from voltledger.llm.spans import let, struct_of
 from voltledger.llm.words import plain_words, scramble
-from voltledger.operators.lookup import Lookup
+from voltledger.operators.lookup import Lookup, join_lookup
 from voltledger.scratch import write_out
 
 _SEED_FIELDS = "seed long, position long, around array<long>, span int"
@@ -65,10 +65,15 @@ class Overlap:
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that overlap.
 
-    The overlaps lie from ``first_word`` up to ``end_word`` of the document with that ``key``. Where
-    several items have the very same passage, the smallest ``item_id`` stands for them.
+    The overlaps lie from ``first_word`` up to ``end_word`` of the document with that ``key``. Items
+    that share a passage each get their row; items with one ``item_id`` count as one.
     """
-    return _search(docs, benchmark, overlap)[1]
+    _, overlaps, members = _search(docs, benchmark, overlap)
+    return (
+        join_lookup(overlaps, members, ["group"])
+        .groupBy("key", "item_id")
+        .agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"))
+    )
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -78,36 +83,60 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     searched to their end. Rows with equal or null ids are each judged by their own text, and
     repeated rows each get a result. Further columns are ignored.
     """
-    keys, overlaps = _search(docs, benchmark, overlap)
-    n_items = F.zeroifnull("count")
-    return keys.join(overlaps.groupBy("key").count(), "key", "left").select(
+    keys, overlaps, members = _search(docs, benchmark, overlap)
+    n_items = F.zeroifnull("n_items")
+    return keys.join(_count_items(overlaps, members), "key", "left").select(
         "key.doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items")
     )
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows that :func:`contamination` finds clean, with all their columns."""
-    return without(docs, find_overlaps(docs, benchmark, overlap))
+    _, overlaps, _ = _search(docs, benchmark, overlap)
+    return without(docs, overlaps.select("key").distinct())
+
 
+def _search(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``key`` of every row, the overlaps by ``group``, and the ``item_id`` of its members.
 
-def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
-    """The ``key`` of every row, and the overlaps, from one pass over the texts."""
+    The items that share a passage form a group, so that a hit is compared once for all of them.
+    The documents are read in one pass.
+    """
     items = benchmark.select(F.col("item_id").alias("key"), whole_text().alias("text"))
-    wanted = Lookup(
+    passage = ["seed", "expected"]
+    passages = (
         _seeds(items, overlap)
         .dropna(subset="seed")
-        .groupBy("seed", F.col("around").alias("expected"))
-        .agg(F.min("key").alias("item_id"))
+        .select("seed", F.col("around").alias("expected"), F.col("key").alias("item_id"))
+        .distinct()
     )
+    wanted = Lookup(passages.groupBy(passage).agg(F.bit_xor(F.xxhash64("item_id")).alias("group")))
+    members = passages.join(wanted.entries, passage).select("group", "item_id").distinct()
     texts = docs.select(document_key(), whole_text().alias("text"))
     found = write_out(_seeds(texts, overlap, _bloom_filter(wanted.entries)))
     overlaps = (
         wanted.join_to(found.dropna(subset="seed"), ["seed"])
-        .select("key", "item_id", F.inline(_confirmed_windows(overlap)))
-        .groupBy("key", "item_id")
+        .select("key", "group", F.inline(_confirmed_windows(overlap)))
+        .groupBy("key", "group")
         .agg(F.min("start").alias("first_word"), F.max("end").alias("end_word"))
     )
-    return found.where(F.isnull("seed")).select("key"), overlaps
+    return found.where(F.isnull("seed")).select("key"), overlaps, members
+
+
+def _count_items(overlaps: DataFrame, members: DataFrame) -> DataFrame:
+    """``n_items`` per ``key``, counted once for all documents that overlap the same groups."""
+    met = write_out(overlaps.groupBy("key").agg(F.sort_array(F.collect_set("group")).alias("met")))
+    groups = met.select("met").distinct().select(F.xxhash64("met"), F.explode("met"))
+    counts = (
+        join_lookup(groups.toDF("combination", "group"), members, ["group"])
+        .groupBy("combination")
+        # The struct makes a null id count too.
+        .agg(F.count_distinct(F.struct("item_id")).alias("n_items"))
+    )
+    keys = met.select("key", F.xxhash64("met").alias("combination"))
+    return join_lookup(keys, counts, ["combination"])
 
 
 def _seeds(texts: DataFrame, overlap: Overlap, bloom: Broadcast | None = None) -> DataFrame:
