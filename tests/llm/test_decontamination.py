@@ -26,7 +26,7 @@ def plain_overlap(text: str, item: str) -> tuple[int, int] | None:
     if not 7 <= width <= len(ours):
         return None
     unequal = sliding_window_view(ours, width)[:, None] != sliding_window_view(theirs, width)
-    starts = np.flatnonzero(unequal.sum(axis=2).min(axis=1) <= (2 if width == 13 else 0))
+    starts = np.flatnonzero(unequal.sum(axis=2).min(axis=1) <= (2 if width == 13 else 1))
     return (starts[0], starts[-1] + width) if len(starts) else None
 
 
@@ -38,6 +38,26 @@ def test_two_substitutions_are_found_wherever_they_fall_and_three_are_not(spark)
     assert [row[1] for row in rows_of(verdicts)] == [len(at) == 2 for at in changes]
 
 
+def test_one_substitution_in_a_short_item_is_found_wherever_it_falls_and_two_are_not(spark):
+    items = [prose(700 + n, n).split() for n in range(7, 13)]
+    changes = [(x, at) for x in items for k in (1, 2) for at in combinations(range(len(x)), k)]
+    texts = [" ".join("x" if i in at else word for i, word in enumerate(x)) for x, at in changes]
+    docs = documents(spark, enumerate(texts))
+    verdicts = contamination(docs, benchmark(spark, map(" ".join, items)))
+    marked = [doc_id for doc_id, contaminated, _ in rows_of(verdicts) if contaminated]
+    assert marked == [doc_id for doc_id, (_, at) in enumerate(changes) if len(at) == 1]
+
+
+def test_the_shortest_items_are_reported_and_can_be_searched_too(spark, caplog):
+    short = ["quux", "one two three four five six"]
+    items = benchmark(spark, [*short, ITEM])
+    texts = [f"{prose(1, 20)} {text}" for text in (*short, "one two three x five six")]
+    docs = documents(spark, enumerate(texts))
+    assert decontaminate(docs, items).count() == 3
+    assert "2 of 3 benchmark items are too short" in caplog.text
+    assert rows_of(decontaminate(docs, items, Overlap(min_words=1)), "doc_id") == [(2,)]
+
+
 def test_overlaps_agree_with_comparing_all_windows(spark, either_size):
     draw, items = random.Random(3), [prose(500 + n, n) for n in (0, 3, 7, 9, 12, 13, 14, 30, 50)]
     texts = []

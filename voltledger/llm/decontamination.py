@@ -9,7 +9,8 @@ Nearly all seeds of a corpus match nothing. A Bloom filter of bounded size drops
 that made them; a larger benchmark only lets more of them through to the join.
 """
 
-from collections.abc import Callable, Iterator
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -28,6 +29,12 @@ from voltledger.llm.words import plain_words, scramble
 from voltledger.operators.lookup import Lookup, join_lookup
 from voltledger.scratch import write_out
 
+log = logging.getLogger(__name__)
+
+# From this length on, an item that is shorter than an overlap may have one word replaced.
+_MIN_INEXACT_WORDS = 7
+# Lossless for one substitution in that many words.
+_SHORT_MASKS = ("11111", "110111", "111011")
 _SEED_FIELDS = "seed long, position long, around array<long>, span int"
 _SEEDS_PER_BATCH = 16_384
 _FILTER_BITS_PER_SEED = 64
@@ -41,13 +48,15 @@ class Overlap:
     """What counts as an overlap: ``words`` aligned words with at most ``substitutions`` unequal.
 
     Words are runs of letters and digits in lower case. In the ``masks``, 0 marks an ignored word.
-    A shorter benchmark item overlaps only where it stands whole and unchanged. An item shorter than
-    every mask could stand anywhere by chance, and overlaps nothing.
+    A shorter benchmark item overlaps where it stands whole, from 7 words on with one substitution.
+    Items of fewer than ``min_words`` could stand anywhere by chance. They overlap nothing, and a
+    warning says how many there are; with ``min_words=1`` every item is searched.
     """
 
     words: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1101111", "110010111")
+    min_words: int = 7
 
     def __post_init__(self) -> None:
         if not all(len(mask) <= self.words <= 31 for mask in self.masks):
@@ -61,6 +70,15 @@ class Overlap:
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"the masks would miss substitutions at words {replaced}")
 
+    def masks_for(self, n_words: int) -> tuple[str, ...]:
+        """The masks that find every overlap with an item of so many words."""
+        if n_words >= self.words:
+            return self.masks
+        if n_words < max(self.min_words, 1):
+            return ()
+        is_inexact = self.substitutions and n_words >= _MIN_INEXACT_WORDS
+        return _SHORT_MASKS if is_inexact else ("1" * n_words,)
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that overlap.
@@ -105,9 +123,9 @@ def _search(
     The documents are read in one pass.
     """
     items = benchmark.select(F.col("item_id").alias("key"), whole_text().alias("text"))
-    passage = ["seed", "expected"]
+    masks, passage = _needed_masks(items, overlap), ["seed", "expected"]
     passages = (
-        _seeds(items, overlap)
+        _seeds(items, overlap, masks)
         .dropna(subset="seed")
         .select("seed", F.col("around").alias("expected"), F.col("key").alias("item_id"))
         .distinct()
@@ -115,7 +133,7 @@ def _search(
     wanted = Lookup(passages.groupBy(passage).agg(F.bit_xor(F.xxhash64("item_id")).alias("group")))
     members = passages.join(wanted.entries, passage).select("group", "item_id").distinct()
     texts = docs.select(document_key(), whole_text().alias("text"))
-    found = write_out(_seeds(texts, overlap, _bloom_filter(wanted.entries)))
+    found = write_out(_seeds(texts, overlap, masks, _bloom_filter(wanted.entries)))
     overlaps = (
         wanted.join_to(found.dropna(subset="seed"), ["seed"])
         .select("key", "group", F.inline(_confirmed_windows(overlap)))
@@ -139,11 +157,29 @@ def _count_items(overlaps: DataFrame, members: DataFrame) -> DataFrame:
     return join_lookup(keys, counts, ["combination"])
 
 
-def _seeds(texts: DataFrame, overlap: Overlap, bloom: Broadcast | None = None) -> DataFrame:
+def _needed_masks(items: DataFrame, overlap: Overlap) -> list[str]:
+    """The masks that the items' lengths call for. Items too short for any are reported."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            sizes = plain_words(chunk["text"]).codes.sizes
+            yield pa.record_batch({"n_words": np.minimum(sizes, overlap.words).astype(np.int32)})
+
+    lengths = dict(items.mapInArrow(measure, "n_words int").groupBy("n_words").count().collect())
+    if n_short := sum(n for n_words, n in lengths.items() if not overlap.masks_for(n_words)):
+        total = sum(lengths.values())
+        log.warning("%d of %d benchmark items are too short to be searched", n_short, total)
+    return sorted({mask for n_words in lengths for mask in overlap.masks_for(n_words)})
+
+
+def _seeds(
+    texts: DataFrame, overlap: Overlap, masks: Sequence[str], bloom: Broadcast | None = None
+) -> DataFrame:
     """The seeds of ``text`` that pass the filter, with the hashes of the words ``around`` each.
 
     Those are all words of the windows that hold the seed; ``position`` is the first one's place.
     Places beyond the ends of the text have the hash 0. Each text also gets one row without a seed.
+    Without a filter the texts are benchmark items, and each uses only the masks for its length.
     """
     key_type = texts.schema["key"].dataType.simpleString()
     schema = StructType.fromDDL(f"key {key_type}, {_SEED_FIELDS}")
@@ -154,9 +190,14 @@ def _seeds(texts: DataFrame, overlap: Overlap, bloom: Broadcast | None = None) -
             blanks = {field.name: pa.nulls(len(chunk), field.type) for field in seed_fields}
             yield pa.record_batch({"key": chunk["key"], **blanks})
             words = plain_words(chunk["text"]).hashes()
-            for number, mask in enumerate(overlap.masks):
+            for number, mask in enumerate(masks):
                 seeds = _masked_hashes(words.values, mask, number)
-                starts = _passing(seeds, bloom.value) if bloom else np.arange(len(seeds))
+                if bloom:
+                    starts = _passing(seeds, bloom.value)
+                else:
+                    suits = [mask in overlap.masks_for(n) for n in range(overlap.words + 1)]
+                    suited = np.take(suits, words.sizes, mode="clip")
+                    starts = np.flatnonzero(np.repeat(suited, words.sizes)[: len(seeds)])
                 starts = starts[words.row_of(starts) == words.row_of(starts + len(mask) - 1)]
                 for first in range(0, len(starts), _SEEDS_PER_BATCH):
                     part = starts[first : first + _SEEDS_PER_BATCH]
@@ -204,7 +245,8 @@ def _confirmed_windows(overlap: Overlap) -> Column:
         covered = F.call_function("shiftleft", F.lit(2**overlap.words - 1).cast("long"), shift)
         length, n_equal = (F.bit_count(places[x].bitwiseAND(covered)) for x in ("both", "equal"))
         close = (length == overlap.words) & (length - n_equal <= overlap.substitutions)
-        whole_item = n_equal == F.bit_count(places["item"])
+        allowed = F.when(length >= _MIN_INEXACT_WORDS, min(overlap.substitutions, 1)).otherwise(0)
+        whole_item = (length == F.bit_count(places["item"])) & (length - n_equal <= allowed)
         before_item = F.bit_count(F.bitwise_not(places["item"]).bitwiseAND(places["item"] - 1))
         start = F.col("position") + F.greatest(shift, before_item)
         return F.when(close | whole_item, struct_of(start=start, end=start + length))
