@@ -23,12 +23,15 @@ INSULTS = ("blockhead", "nitwit", "dolt")
 
 
 def edit_distance(one: str, other: str) -> int:
-    row = list(range(len(other) + 1))
+    rows = [list(range(len(other) + 1))]
     for i, letter in enumerate(one, 1):
-        above, row = row, [i]
+        above, row = rows[-1], [i]
         for j, theirs in enumerate(other):
             row.append(min(above[j] + (letter != theirs), above[j + 1] + 1, row[j] + 1))
-    return row[-1]
+            if i > 1 and j > 0 and (one[i - 2], letter) == (theirs, other[j - 1]):
+                row[-1] = min(row[-1], rows[-2][j - 1] + 1)
+        rows.append(row)
+    return rows[-1][-1]
 
 
 def distance_to_term(word: str, term: str) -> int:
@@ -74,6 +77,25 @@ def test_the_automata_agree_with_the_edit_distance(terms, stems, words):
     assert list(zip(*Lexicon(terms).nearest(pa.array(words)))) == expected
 
 
+def test_stand_ins_are_free_and_a_swap_is_one_edit():
+    lexicon = Lexicon(["idiot", "moron", "stupid", "grump*", "sot", "n00b"])
+    cases = {
+        "id10t": ("idiot", DISGUISED),
+        "m0r0n": ("moron", DISGUISED),
+        "m**on": ("moron", DISGUISED),
+        "stuipd": ("stupid", 1),
+        "5tu1pd": ("stupid", DISGUISED),
+        "9rumpy": ("grump*", DISGUISED),
+        "s0t": ("sot", DISGUISED),
+        "grump2": ("grump*", 0),
+        "n00b": ("n00b", 0),
+    }
+    words = [*cases, "507", "m7r7n", "tsuipd"]
+    hits = find_hits(pa.array(words), lexicon)
+    found = zip(hits.rows, hits.terms, hits.forms)
+    assert {words[row]: (lexicon.terms[term], form) for row, term, form in found} == cases
+
+
 def test_matching_frees_its_arrays_without_the_garbage_collector():
     lexicon, words = Lexicon(INSULTS), pa.array(prose(1, 100_000).split())
     lexicon.nearest(words)

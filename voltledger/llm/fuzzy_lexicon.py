@@ -5,6 +5,9 @@ Each word has an automaton that accepts the strings within a few edits of it (Sc
 that the first ``i`` letters of the word can be reached. The trie of the terms is walked once for
 all words together, and a branch is left as soon as no word's automaton has a live state in it.
 
+An edit inserts, drops or replaces a letter, or swaps two neighbours. A digit or symbol that stands
+in for a letter is no edit, unless the word has no letter at all, as a number has none.
+
 A term that ends in ``*`` is a stem. It matches every word that begins with it, so one entry covers
 a word's inflections and compounds.
 """
@@ -17,13 +20,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from voltledger.llm.ragged import Ragged, offsets_of, utf8_bytes
+from voltledger.llm.ragged import Ragged, offsets_of, to_numpy, utf8_bytes
 
 MAX_EDITS = 2
 # With its edits, a term's longest spelling must fit a 32-bit state.
 _STATE_LETTERS = 31
 MAX_TERM_LENGTH = _STATE_LETTERS - MAX_EDITS
 ANY_ENDING = "*"
+STAND_INS = {
+    "a": "4@",
+    "b": "8",
+    "e": "3",
+    "g": "69",
+    "i": "1!",
+    "l": "1!",
+    "o": "0",
+    "s": "5$",
+    "t": "7",
+    "z": "2",
+}
+ANY_LETTER = "*#"
 
 
 def allowed_edits(term: str) -> int:
@@ -66,12 +82,13 @@ class Lexicon:
         best = np.full(len(words), none)
         automata = _Automata(words)
         start = np.tile(2 ** np.arange(1, MAX_EDITS + 2, dtype=np.uint32)[:, None] - 1, len(words))
-        pending = [(edge, np.arange(len(words)), start) for edge in self._root.children.items()]
+        begun = np.arange(len(words)), start, np.zeros_like(start[1:])
+        pending = [(edge, *begun) for edge in self._root.children.items()]
         while pending:
-            (letter, node), alive, states = pending.pop()
-            states = automata.read(letter, alive, states[: node.edits + 1])
+            (letter, node), alive, states, swaps = pending.pop()
+            states, swaps = automata.read(letter, alive, states[: node.edits + 1], swaps)
             going = np.flatnonzero((states[-1] != 0) & (automata.last[alive] & node.lengths != 0))
-            alive, states = alive[going], states[:, going]
+            alive, states, swaps = alive[going], states[:, going], swaps[:, going]
             for number in node.terms:
                 term = self.terms[number]
                 accepting = states if term.endswith(ANY_ENDING) else states & automata.final[alive]
@@ -79,7 +96,7 @@ class Lexicon:
                 near = distances <= allowed_edits(term)
                 np.minimum.at(best, alive[near], distances[near] * len(self.terms) + number)
             if len(alive):
-                pending += [(edge, alive, states) for edge in node.children.items()]
+                pending += [(edge, alive, states, swaps) for edge in node.children.items()]
         distances, terms = np.divmod(best, max(len(self.terms), 1))
         return np.where(best < none, terms, -1), np.where(best < none, distances, -1)
 
@@ -96,23 +113,42 @@ class _Automata:
         text = utf8_bytes(words).values.tobytes().decode()
         lengths = pc.utf8_length(words).to_numpy()
         letters = Ragged(np.frombuffer(text.encode("utf-32-le"), "<u4"), offsets_of(lengths))
+        word_of = letters.row_numbers()
+        signs = np.flatnonzero(_is_among(letters.values, "".join(STAND_INS.values()) + ANY_LETTER))
+        has_letter = to_numpy(pc.match_substring_regex(words, r"\pL"))
+        stand_ins = signs[has_letter[word_of[signs]]]
         # Caching a bound method would make a cycle, which keeps every chunk's arrays alive.
-        self._places_of = lru_cache(64)(partial(_find_places, letters, letters.row_numbers()))
+        self._places_of = lru_cache(64)(partial(_find_places, letters, word_of, stand_ins))
         self.last = np.uint32(1) << lengths.astype(np.uint32)
         self.final = self.last * fits
 
-    def read(self, letter: str, words: np.ndarray, states: np.ndarray) -> np.ndarray:
-        """The states of some words' automata after one more letter."""
-        after = states << 1 & self._places_of(letter)[words]
+    def read(
+        self, letter: str, words: np.ndarray, states: np.ndarray, swaps: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The states of some words' automata after one more letter, and their half-read swaps.
+
+        ``swaps`` has the states that one more edit reaches if the next letter completes a swap.
+        """
+        places = self._places_of(letter)[words]
+        after = states << 1 & places
         for edits in range(1, len(states)):
-            fewer = states[edits - 1]
-            after[edits] |= fewer | (fewer | after[edits - 1]) << 1
-        return after
+            fewer, swapped = states[edits - 1], swaps[edits - 1] & places << 1
+            after[edits] |= fewer | (fewer | after[edits - 1]) << 1 | swapped
+        return after, states[:-1] << 2 & places
+
+
+def _is_among(code_points: np.ndarray, characters: str) -> np.ndarray:
+    return np.isin(code_points, np.array([*map(ord, characters)], np.uint32), kind="sort")
 
 
-def _find_places(letters: Ragged, word_of: np.ndarray, letter: str) -> np.ndarray:
-    """Per word, a bit for each place that holds the letter."""
+def _find_places(
+    letters: Ragged, word_of: np.ndarray, stand_ins: np.ndarray, letter: str
+) -> np.ndarray:
+    """Per word, a bit for each place that holds the letter or one of the ``stand_ins`` for it."""
     found = np.flatnonzero(letters.values == ord(letter))
+    if letter.isalpha():
+        fitting = _is_among(letters.values[stand_ins], STAND_INS.get(letter, "") + ANY_LETTER)
+        found = np.concatenate([found, stand_ins[fitting]])
     words = word_of[found]
     bits = 2 << (found - letters.offsets[words])
     return np.bincount(words, bits, len(letters.offsets) - 1).astype(np.uint32)

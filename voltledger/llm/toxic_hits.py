@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from voltledger.llm.fuzzy_lexicon import MAX_EDITS, Lexicon
+from voltledger.llm.fuzzy_lexicon import ANY_ENDING, MAX_EDITS, Lexicon
 from voltledger.llm.ragged import to_numpy
 from voltledger.llm.words import Words, replace_in_punctuated, split_words
 
@@ -59,7 +59,11 @@ def find_hits(texts: pa.Array, lexicon: Lexicon) -> Hits:
     """Match each distinct word once, and score the context of every use of the matching ones."""
     words = marked_words(texts)
     terms, edits = lexicon.nearest(words.vocabulary)
-    disguised = (edits > 0) & ~to_numpy(pc.utf8_is_alpha(words.vocabulary))
+    disguised = (terms >= 0) & ~to_numpy(pc.utf8_is_alpha(words.vocabulary))
+    # Stand-ins cost no edit, so only the spelling tells them from a term's own digits.
+    for entry in np.flatnonzero(disguised & (edits == 0)):
+        spelling = lexicon.terms[terms[entry]].removesuffix(ANY_ENDING)
+        disguised[entry] = not words.vocabulary[entry].as_py().startswith(spelling)
     places = np.flatnonzero((terms >= 0)[words.codes.values])
     entries, rows = words.codes.values[places], words.codes.row_of(places)
     forms = np.where(disguised, DISGUISED, edits)[entries]
