@@ -138,6 +138,22 @@ def test_reads_by_partition_never_list_the_files_of_the_others(table, facts):
     assert len(table.read_partitions(facts.where("ref_year = 2021")).inputFiles()) == 1
 
 
+def test_concurrent_jobs_can_share_one_read_by_partition(spark, table):
+    rows = [fact(str(n), distributor=f"FORÇA {n}") for n in range(200)]
+    stored = frame(spark, "set_months", rows)
+    table.replace(stored)
+    wanted = stored.where("set_id in ('7', '150')")
+    shared, together = table.read_partitions(wanted), Barrier(4, timeout=60)
+
+    def read() -> list[tuple]:
+        together.wait()
+        return rows_of(shared)
+
+    expected = [rows_of(wanted)] * 4
+    for _ in range(15):
+        assert concurrently(spark, *[read] * 4) == expected
+
+
 def test_absent_partitions_read_as_no_rows(spark, table, facts):
     elsewhere = frame(spark, "set_months", [fact(year=2021, distributor="BETA")])
     reads = [table.read(distributor=name) for name in ("ALF", "ALFA ", None)]
