@@ -2,8 +2,11 @@
 
 import re
 
-from tests.support import fact, frame, physical_plan, rows_of, staged
+from tests.support import day, fact, frame, physical_plan, rows_of, staged
+from voltledger.operators.lookup import Lookup
 from voltledger.operators.precedence import newest_of
+from voltledger.operators.restatements import selections_as_of
+from voltledger.operators.revisions import revision_history
 
 
 def steps_of(result, capsys) -> list[str]:
@@ -18,3 +21,21 @@ def test_a_merge_does_not_sort_the_stored_rows_before_their_shuffle(spark, capsy
     steps = steps_of(merged, capsys)
     assert steps[steps.index("Union") + 1] == "Exchange"
     assert rows_of(merged, "ref_month", "ind_dec") == [(-1, 1), (1, 1), (2, 1), (65, 4)]
+
+
+def test_selections_of_one_state_are_not_multiplied_for_a_join(spark, monkeypatch, either_size):
+    stored = frame(spark, "set_months", [fact(month=month) for month in (-1, 1, 63, 65)])
+    later = [staged(n, on_day=100 * n, month=63, dec=1.0 + 4 * n) for n in (1, 2)]
+    versions = revision_history(stored, frame(spark, "staged_months", later))
+    asked = [{"selection_id": n, "selected_at": day(n), "distributor": "ALFA"} for n in range(300)]
+    n_joined, join_to = [], Lookup.join_to
+
+    def counted(lookup, rows, *args, **options):
+        n_joined.append(rows.count())
+        return join_to(lookup, rows, *args, **options)
+
+    monkeypatch.setattr(Lookup, "join_to", counted)
+    found = selections_as_of(frame(spark, "selections", asked), versions)
+    expected = [(n, 1 + n // 100, 3) for n in range(300)]
+    assert rows_of(found, "selection_id", "mean_value", "final_mean") == expected
+    assert max(n_joined) <= len(asked) + len(later)

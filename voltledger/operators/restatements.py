@@ -1,10 +1,11 @@
 """The KPIs that analysts saw when they asked, and how later deliveries restated them.
 
-Pairing each selection with its distributor's versions would be quadratic. Instead time is halved
-again and again, as in a segment tree. A version's period of validity is a union of a few nodes of
-that tree, and figures are totalled per node. An instant lies in one node per level, and these nodes
-hold each version that was valid then exactly once. Nothing is ever subtracted, so a replaced figure
-leaves no trace, not even in a maximum or in the last digit of a sum.
+Pairing each selection with its distributor's versions would be quadratic. Instead the states that a
+distributor goes through, one after each instant of change, become the leaves of a segment tree. A
+version's period of validity is a union of a few nodes of that tree, and figures are totalled per
+node. A state lies in one node per level, and these nodes hold each version that was valid then
+exactly once. Each state is totalled once, however many selections saw it. Nothing is ever
+subtracted, so a replaced figure leaves no trace, not even in a maximum or in a sum's last digit.
 """
 
 from collections.abc import Callable
@@ -14,36 +15,41 @@ from pyspark.sql import functions as F
 
 from voltledger.operators.choices import resolve_requests, selection_status
 from voltledger.operators.indicators import aggregate_indicators
-from voltledger.operators.lookup import join_lookup
+from voltledger.operators.lookup import Lookup, join_lookup
+from voltledger.operators.ordering import running_total
 from voltledger.schema import INDICATOR_COLUMNS, INDICATORS, RANKING_KEY
-from voltledger.scratch import materialize
+from voltledger.scratch import materialize, materialize_and_measure, write_out
 
-# Node n has the children 2n and 2n + 1. The leaves are microseconds, with 1970 in their middle.
-_LEVELS = 60
-_FIRST_LEAF, _END = 2**_LEVELS, 2 ** (_LEVELS + 1)
 _REQUEST = ("selection_id", "distributor", "indicator_code", "ref_year")
+_STATE = ("distributor", "state_no")
 
 
 def selections_as_of(selections: DataFrame, history: DataFrame) -> DataFrame:
     """Each selection's KPIs in a ``revision_history`` as of ``selected_at``, and today's mean."""
     periods = materialize(_combined(_versions(history), "distributor", "year", "start", "end"))
-    nodes = _combined(periods.withColumn("node", _covering_nodes()), "distributor", "year", "node")
-    probes = selections.select(*_REQUEST, _leaf("selected_at").alias("leaf")).distinct()
-    above = _per_level(lambda level: F.call_function("shiftright", F.col("leaf"), level))
-    seen = join_lookup(probes.withColumn("node", F.explode(above)), nodes, ["distributor", "node"])
+    timeline, found = materialize_and_measure(
+        _timeline(selections, periods), write_out, last_state=F.max("state_no")
+    )
+    depth = (found["last_state"] or 0).bit_length()
+    nodes = _node_totals(periods, timeline.where("n_changes = 1"), depth)
+    probes = timeline.where("n_changes = 0").select(*_REQUEST, "state_no")
+    leaf = F.col("state_no") + 2**depth
+    above = _per_level(depth, lambda level: F.call_function("shiftright", leaf, level))
+    states = probes.select(*_STATE).distinct()
+    seen = join_lookup(states.withColumn("node", F.explode(above)), nodes, ["distributor", "node"])
 
     offered = [F.when(F.max(f"{name}_worst") > 0, code) for code, name in INDICATORS.items()]
     figures = F.map_from_arrays(F.lit(list(INDICATORS)), F.array(*map(_kpis, INDICATOR_COLUMNS)))
     profiles = (
-        _combined(seen, "selection_id", "year")
-        .groupBy("selection_id")
+        _combined(seen, *_STATE, "year")
+        .groupBy(*_STATE)
         .agg(
             F.array_compact(F.array(*offered)).alias("indicators"),
             F.sort_array(F.collect_list("year"), asc=False).alias("years"),
             F.map_from_entries(F.collect_list(F.struct("year", figures))).alias("kpis"),
         )
     )
-    resolved = resolve_requests(probes.join(profiles, "selection_id", "left"))
+    resolved = resolve_requests(join_lookup(probes, profiles, _STATE, "left"))
     is_ok = F.col("status") == "ok"
     answers = resolved.withColumn("status", selection_status()).select(
         "selection_id",
@@ -59,12 +65,39 @@ def selections_as_of(selections: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def _timeline(selections: DataFrame, periods: DataFrame) -> DataFrame:
+    """Selections and instants of change; ``state_no`` counts their distributor's changes so far."""
+    changes = periods.select("distributor", F.explode(F.array("start", "end")).alias("instant"))
+    changes = changes.dropna().distinct().withColumn("n_changes", F.lit(1))
+    asked = selections.select(*_REQUEST, F.col("selected_at").alias("instant")).distinct()
+    events = asked.withColumn("n_changes", F.lit(0)).unionByName(changes, allowMissingColumns=True)
+    is_placed = F.isnotnull("distributor") & F.isnotnull("instant")
+    order = ["instant", F.desc("n_changes"), "selection_id"]
+    counted = running_total(events.where(is_placed), ["distributor"], order, "n_changes")
+    numbered = counted.select(*events.columns, F.col("running_total").alias("state_no"))
+    return numbered.unionByName(events.where(~is_placed), allowMissingColumns=True)
+
+
+def _node_totals(periods: DataFrame, changes: DataFrame, depth: int) -> DataFrame:
+    """Figures per distributor, year and node. Node n has the children 2n and 2n + 1."""
+    leaves = Lookup(changes.select("distributor", "instant", "state_no"))
+    for bound, if_open in {"start": 0, "end": 2**depth}.items():
+        bounded = periods.withColumnRenamed(bound, "instant")
+        periods = (
+            leaves.join_to(bounded, ["distributor", "instant"], "left")
+            .withColumn(bound, F.coalesce("state_no", F.lit(if_open)) + 2**depth)
+            .drop("instant", "state_no")
+        )
+    covered = periods.withColumn("node", _covering_nodes(depth))
+    return _combined(covered, "distributor", "year", "node")
+
+
 def _versions(history: DataFrame) -> DataFrame:
     return history.select(
         "distributor",
         F.col("ref_year").alias("year"),
-        F.nvl(_leaf("valid_from"), F.lit(_FIRST_LEAF)).alias("start"),
-        F.nvl(_leaf("valid_to"), F.lit(_END)).alias("end"),
+        F.col("valid_from").alias("start"),
+        F.col("valid_to").alias("end"),
         F.lit(1).alias("n_rows"),
         *INDICATOR_COLUMNS,
         *[F.col(name).alias(f"{name}_worst") for name in INDICATOR_COLUMNS],
@@ -94,13 +127,13 @@ def _kpis(name: str) -> Column:
 
 def _final_means(periods: DataFrame) -> DataFrame:
     return aggregate_indicators(
-        periods.where(F.col("end") == _END).withColumnRenamed("year", "ref_year"),
+        periods.where(F.isnull("end")).withColumnRenamed("year", "ref_year"),
         ["distributor", "ref_year"],
         lambda total: {"final_mean": F.sum(total) / F.sum("n_rows")},
     )
 
 
-def _covering_nodes() -> Column:
+def _covering_nodes(depth: int) -> Column:
     """One row for each of the largest nodes that lie wholly from ``start`` up to ``end``."""
 
     def at_the_edges(level: Column) -> Column:
@@ -111,12 +144,8 @@ def _covering_nodes() -> Column:
             F.when((first < stop) & (stop % 2 == 1), stop - 1),
         )
 
-    return F.explode(F.array_compact(F.flatten(_per_level(at_the_edges))))
-
-
-def _per_level(figure: Callable[[Column], Column]) -> Column:
-    return F.transform(F.sequence(F.lit(0), F.lit(_LEVELS)), figure)
+    return F.explode(F.array_compact(F.flatten(_per_level(depth, at_the_edges))))
 
 
-def _leaf(instant: str) -> Column:
-    return F.unix_micros(instant) + (_FIRST_LEAF + _END) // 2
+def _per_level(depth: int, figure: Callable[[Column], Column]) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.lit(depth)), figure)

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltledger.functions.dates import month_bit, month_block
 from voltledger.functions.text import names_where
-from voltledger.operators.lookup import Lookup
+from voltledger.operators.lookup import join_lookup
 from voltledger.operators.precedence import (
     DELIVERY_ORDER,
     latest_deliveries,
@@ -15,7 +16,8 @@ from voltledger.operators.precedence import (
 )
 from voltledger.operators.quality import DEFAULT_RULES, Rules
 from voltledger.operators.runs import collapse_runs
-from voltledger.schema import FACT_KEY, INDICATOR_COLUMNS
+from voltledger.schema import FACT_KEY, INDICATOR_COLUMNS, SET_KEY
+from voltledger.scratch import write_out
 
 _COMPARED = ("tax_id", "set_name", *INDICATOR_COLUMNS)
 _MICROS_PER_DAY = 86_400_000_000
@@ -66,9 +68,11 @@ def revision_history(
         *[F.max_by(name, "staged_id").alias(name) for name in INDICATOR_COLUMNS]
     )
     stored = facts.select(*FACT_KEY, F.lit(_ALWAYS).alias("since"), *INDICATOR_COLUMNS)
-    touched = Lookup(valid.select(*FACT_KEY).distinct())
+    versions = write_out(
+        _mark_touched(stored, valid).unionByName(delivered.withColumn("touched", F.lit(True)))
+    )
     revised = collapse_runs(
-        touched.join_to(stored, FACT_KEY, "left_semi", even_keys=True).unionByName(delivered),
+        versions.where("touched"),
         FACT_KEY,
         position=F.col("since"),
         state=INDICATOR_COLUMNS,
@@ -80,7 +84,7 @@ def revision_history(
         _instant("run_next").alias("valid_to"),
         *INDICATOR_COLUMNS,
     )
-    unrevised = touched.join_to(stored.drop("since"), FACT_KEY, "left_anti", even_keys=True)
+    unrevised = versions.where("not touched").drop("since", "touched")
     only_versions = unrevised.withColumn("version_no", F.lit(1))
     return revised.unionByName(only_versions, allowMissingColumns=True)
 
@@ -91,5 +95,16 @@ def as_of(history: DataFrame, instant: datetime) -> DataFrame:
     return history.where(begun & (F.isnull("valid_to") | (F.col("valid_to") > instant)))
 
 
+def _mark_touched(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Flag the delivered months, looked up in one row per set and year with a bit for each."""
+    key = [*SET_KEY, "ref_year", "_block"]
+    blocks = delivered.withColumn("_block", month_block()).groupBy(*key)
+    months = blocks.agg(F.bit_or(month_bit()).alias("_months"))
+    rows = stored.withColumn("_block", month_block())
+    touched = F.zeroifnull(F.col("_months").bitwiseAND(month_bit())) != 0
+    marked = join_lookup(rows, months, key, "left", even_keys=True)
+    return marked.select(*stored.columns, touched.alias("touched"))
+
+
 def _instant(position: str) -> Column:
     return F.timestamp_micros(F.when(F.col(position) != _ALWAYS, F.col(position)))
