@@ -2,11 +2,23 @@
 
 import re
 
-from tests.support import day, fact, frame, physical_plan, rows_of, staged
+import pytest
+
+from tests.support import day, fact, frame, history, physical_plan, rows_of, staged
+from voltledger.operators import runs
+from voltledger.operators.identity import set_identity_history
 from voltledger.operators.lookup import Lookup
 from voltledger.operators.precedence import newest_of
 from voltledger.operators.restatements import selections_as_of
 from voltledger.operators.revisions import revision_history
+from voltledger.scratch import materialize
+from voltledger.session import session_settings
+
+
+@pytest.fixture
+def hundred_rows_per_task(spark):
+    with session_settings(spark, {"spark.voltledger.rowsPerTask": "100"}):
+        yield
 
 
 def steps_of(result, capsys) -> list[str]:
@@ -39,3 +51,21 @@ def test_selections_of_one_state_are_not_multiplied_for_a_join(spark, monkeypatc
     expected = [(n, 1 + n // 100, 3) for n in range(300)]
     assert rows_of(found, "selection_id", "mean_value", "final_mean") == expected
     assert max(n_joined) <= len(asked) + len(later)
+
+
+@pytest.mark.parametrize("n_sets", [20, 60])
+def test_more_history_gets_more_tasks_for_its_runs(
+    spark, monkeypatch, hundred_rows_per_task, n_sets
+):
+    n_tasks = []
+
+    def watched(rows):
+        pieces = materialize(rows)
+        n_tasks.append(pieces.rdd.getNumPartitions())
+        return pieces
+
+    monkeypatch.setattr(runs, "materialize", watched)
+    rows = [row for n in range(n_sets) for row in history([1] * 20, set_id=str(n))]
+    spells = set_identity_history(frame(spark, "set_months", rows))
+    assert rows_of(spells, "spell_no", "n_rows") == [(1, 20)] * n_sets
+    assert n_tasks == [len(rows) // 100]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltledger.operators.group_sizes import spread_by
 from voltledger.scratch import materialize
 
 
@@ -16,6 +17,7 @@ def collapse_runs(
     ``position`` orders a key's rows and is unique among them. ``period`` is a non-null value
     that never falls as ``position`` rises, such as its year. Runs are found per key and period
     and then stitched together at the borders, so a key with a huge history is spread over tasks.
+    ``rows`` is counted to size these tasks, so it should be a scan or a checkpoint.
 
     Returns the key, the state, ``run_no`` from 1, ``n_rows``, and the positions ``run_first``,
     ``run_last`` and ``run_next``, the last being where the following run starts, if any.
@@ -23,13 +25,11 @@ def collapse_runs(
     part = [*key, "_period"]
     in_order = Window.partitionBy(*part).orderBy("_position")
     changed = ~F.col("_state").eqNullSafe(F.lag("_state").over(in_order))
+    placed = rows.select(
+        *key, period.alias("_period"), position.alias("_position"), F.struct(*state).alias("_state")
+    )
     pieces = materialize(
-        rows.select(
-            *key,
-            period.alias("_period"),
-            position.alias("_position"),
-            F.struct(*state).alias("_state"),
-        )
+        spread_by(placed, part)
         .withColumns({"_changed": changed.cast("int"), "_next": F.lead("_position").over(in_order)})
         .withColumn("_piece", F.sum("_changed").over(in_order))
         .groupBy(*part, "_piece", "_state")
