@@ -8,7 +8,7 @@ from tests.support import day, fact, frame, history, physical_plan, rows_of, sta
 from voltledger.operators import runs
 from voltledger.operators.identity import set_identity_history
 from voltledger.operators.lookup import Lookup
-from voltledger.operators.precedence import newest_of
+from voltledger.operators.precedence import merge_feeds, newest_of
 from voltledger.operators.restatements import selections_as_of
 from voltledger.operators.revisions import revision_history
 from voltledger.scratch import materialize
@@ -69,3 +69,10 @@ def test_more_history_gets_more_tasks_for_its_runs(
     spells = set_identity_history(frame(spark, "set_months", rows))
     assert rows_of(spells, "spell_no", "n_rows") == [(1, 20)] * n_sets
     assert n_tasks == [len(rows) // 100]
+
+
+def test_feeds_are_merged_in_a_single_sort(spark, capsys):
+    rows = [staged(1, feed="api", dec=2.0), staged(2, tax_id="999"), staged(3, month=65)]
+    merged = merge_feeds(frame(spark, "staged_months", rows))
+    assert steps_of(merged, capsys).count("Sort") == 1
+    assert rows_of(merged, "ref_month", "feed", "ind_dec") == [(1, "api", 2), (65, "csv", 1)]

@@ -33,7 +33,7 @@ def last_per_month(rows: DataFrame, order: Order, **extras: Column) -> DataFrame
 
 def merge_feeds(wide: DataFrame, **extras: Column) -> DataFrame:
     """Keep one standardized row per set and month, by source precedence."""
-    return keep_last(wide, FACT_KEY, source_order(), **extras)
+    return last_per_month(wide, source_order(), **extras)
 
 
 def merge_staged_sources(staged: DataFrame) -> DataFrame:
