@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from voltledger.operators.cleaning import clean_readings, is_placeable
 from voltledger.operators.lookup import Lookup, join_lookup
-from voltledger.operators.ordering import keep_last
 from voltledger.operators.pivoting import fill_indicators, indicator_means
-from voltledger.operators.precedence import source_order
+from voltledger.operators.precedence import last_per_month, source_order
 from voltledger.operators.quality import DEFAULT_RULES, Rules, failure_cases
 from voltledger.schema import FACT_COLUMNS, FACT_KEY, INDICATOR_COLUMNS, PARTITION_KEY, PIVOT_KEY
 from voltledger.scratch import materialize
@@ -126,4 +125,4 @@ class LiveTable(StreamJob):
 
 
 def _winners(contenders: DataFrame) -> DataFrame:
-    return keep_last(contenders, FACT_KEY, [*source_order(), "changed"])
+    return last_per_month(contenders, [*source_order(), "changed"])
