@@ -2,10 +2,23 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import day, fact, frame, history, physical_plan, rows_of, staged
+from tests.support import (
+    arrow_table,
+    day,
+    fact,
+    frame,
+    history,
+    physical_plan,
+    reading,
+    rows_of,
+    staged,
+)
+from voltledger.jobs import load, updates
 from voltledger.operators import runs
+from voltledger.operators.cleaning import clean_readings
 from voltledger.operators.identity import set_identity_history
 from voltledger.operators.lookup import Lookup
 from voltledger.operators.precedence import merge_feeds, newest_of
@@ -13,6 +26,7 @@ from voltledger.operators.restatements import selections_as_of
 from voltledger.operators.revisions import revision_history
 from voltledger.scratch import materialize
 from voltledger.session import session_settings
+from voltledger.storage.table import fact_table
 
 
 @pytest.fixture
@@ -21,6 +35,24 @@ def hundred_rows_per_task(spark):
         yield
 
 
+@pytest.fixture
+def readings_in_splits(spark, tmp_path):
+    """400 cleaned readings in one file, which fail any task that reads over half of them."""
+    rows = [reading(n, f"ALFA;1;{n};Set {n};2020;1;DEC;{n}") for n in range(400)]
+    file = tmp_path / "readings.parquet"
+    pq.write_table(arrow_table("raw_readings", rows), file, row_group_size=20)
+
+    def refuse_large_tasks(batches):
+        received = list(batches)
+        assert sum(map(len, received)) <= 200
+        yield from received
+
+    raw = spark.read.parquet(str(file))
+    limit = {"spark.voltledger.maxSortedSplitBytes": str(file.stat().st_size // 5)}
+    with session_settings(spark, limit):
+        yield clean_readings(raw.mapInArrow(refuse_large_tasks, raw.schema))
+
+
 def steps_of(result, capsys) -> list[str]:
     """The plan's operators, each input before the step that reads it."""
     return re.findall(r"^\(\d+\) (\w+)", physical_plan(result, capsys), re.MULTILINE)
@@ -76,3 +108,10 @@ def test_feeds_are_merged_in_a_single_sort(spark, capsys):
     merged = merge_feeds(frame(spark, "staged_months", rows))
     assert steps_of(merged, capsys).count("Sort") == 1
     assert rows_of(merged, "ref_month", "feed", "ind_dec") == [(1, "api", 2), (65, "csv", 1)]
+
+
+def test_a_backfill_sorts_its_readings_in_splits(spark, tmp_path, findings, readings_in_splits):
+    table = fact_table(spark, str(tmp_path / "facts"))
+    table.replace(frame(spark, "set_months", [fact()]))
+    totals = updates.backfill(table, load.build_facts(readings_in_splits), findings)
+    assert rows_of(totals) == [(2020, "ALFA", "replaced", 400, sum(range(400)))]

@@ -17,6 +17,7 @@ from voltledger.operators.lookup import join_lookup
 from voltledger.operators.ordering import keep_last
 from voltledger.schema import FACT_COLUMNS, INDICATORS, PIVOT_KEY
 from voltledger.scratch import Keep, write_out
+from voltledger.session import small_splits
 
 # The column name for each code. The code ``None`` stands for all the rest, kept in one map.
 Columns = Mapping[str | None, str]
@@ -105,7 +106,8 @@ def gather_with_names(
     cleaned: DataFrame, order: Sequence[str], columns: Columns, keep: Keep = write_out
 ) -> tuple[DataFrame, DataFrame]:
     """The placeable gathered rows and each set's latest name, from one pass over the readings."""
-    cells = keep(gather_indicators(cleaned, columns, sighting=F.struct(*order, "set_name")))
+    with small_splits(cleaned.sparkSession):
+        cells = keep(gather_indicators(cleaned, columns, sighting=F.struct(*order, "set_name")))
     names = cells.groupBy("set_id", "feed").agg(F.max("sighting")["set_name"].alias("set_name"))
     return cells.where(is_placeable()).drop("sighting"), names
 
