@@ -26,7 +26,7 @@ from voltledger.operators.restatements import selections_as_of
 from voltledger.operators.revisions import revision_history
 from voltledger.scratch import materialize
 from voltledger.session import session_settings
-from voltledger.storage.table import fact_table
+from voltledger.storage.table import Table, fact_table
 
 
 @pytest.fixture
@@ -115,3 +115,9 @@ def test_a_backfill_sorts_its_readings_in_splits(spark, tmp_path, findings, read
     table.replace(frame(spark, "set_months", [fact()]))
     totals = updates.backfill(table, load.build_facts(readings_in_splits), findings)
     assert rows_of(totals) == [(2020, "ALFA", "replaced", 400, sum(range(400)))]
+
+
+def test_a_load_with_quarantine_sorts_its_readings_in_splits(spark, tmp_path, readings_in_splits):
+    table, quarantine = (Table(spark, str(tmp_path / name)) for name in ("facts", "quarantine"))
+    load.publish_with_quarantine(load.build_facts(readings_in_splits), table, quarantine)
+    assert (table.read().count(), quarantine.read().count()) == (400, 0)
