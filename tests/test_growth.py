@@ -21,6 +21,7 @@ from voltledger.operators import runs
 from voltledger.operators.cleaning import clean_readings
 from voltledger.operators.identity import set_identity_history
 from voltledger.operators.lookup import Lookup
+from voltledger.operators.pivoting import standardize
 from voltledger.operators.precedence import merge_feeds, newest_of
 from voltledger.operators.restatements import selections_as_of
 from voltledger.operators.revisions import revision_history
@@ -121,3 +122,8 @@ def test_a_load_with_quarantine_sorts_its_readings_in_splits(spark, tmp_path, re
     table, quarantine = (Table(spark, str(tmp_path / name)) for name in ("facts", "quarantine"))
     load.publish_with_quarantine(load.build_facts(readings_in_splits), table, quarantine)
     assert (table.read().count(), quarantine.read().count()) == (400, 0)
+
+
+def test_standardizing_sorts_its_readings_in_splits(readings_in_splits):
+    wide = standardize(readings_in_splits)
+    assert rows_of(wide, "ind_dec", "set_name") == [(n, f"Set {n}") for n in range(400)]
