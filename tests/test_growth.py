@@ -127,3 +127,9 @@ def test_a_load_with_quarantine_sorts_its_readings_in_splits(spark, tmp_path, re
 def test_standardizing_sorts_its_readings_in_splits(readings_in_splits):
     wide = standardize(readings_in_splits)
     assert rows_of(wide, "ind_dec", "set_name") == [(n, f"Set {n}") for n in range(400)]
+
+
+def test_a_guarded_load_sorts_its_readings_in_splits(spark, tmp_path, findings, readings_in_splits):
+    table = fact_table(spark, str(tmp_path / "facts"))
+    assert load.publish_if_valid(load.build_facts(readings_in_splits), table, findings).published
+    assert table.read().count() == 400
