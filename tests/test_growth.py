@@ -18,6 +18,7 @@ from tests.support import (
 )
 from voltledger.jobs import load, updates
 from voltledger.operators import runs
+from voltledger.operators.audits import conflicting_readings
 from voltledger.operators.cleaning import clean_readings
 from voltledger.operators.identity import set_identity_history
 from voltledger.operators.lookup import Lookup
@@ -133,3 +134,11 @@ def test_a_guarded_load_sorts_its_readings_in_splits(spark, tmp_path, findings,
     table = fact_table(spark, str(tmp_path / "facts"))
     assert load.publish_if_valid(load.build_facts(readings_in_splits), table, findings).published
     assert table.read().count() == 400
+
+
+@pytest.mark.parametrize("n_readings", [400, 1200])
+def test_more_readings_get_more_tasks_for_their_conflicts(spark, hundred_rows_per_task, n_readings):
+    rows = [reading(n, f"ALFA;1;{n // 2};Set;2020;1;DEC;{n % 2}") for n in range(n_readings)]
+    conflicts = conflicting_readings(clean_readings(frame(spark, "raw_readings", rows)))
+    assert rows_of(conflicts, "latest_value", "mean_value") == [(1, 0.5)] * (n_readings // 2)
+    assert conflicts.rdd.getNumPartitions() == n_readings // 100

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltledger.operators.cleaning import is_placeable, type_readings
+from voltledger.operators.group_sizes import spread_by
 from voltledger.operators.indicators import aggregate_indicators, unpivot_indicators
 from voltledger.operators.pivoting import fill_indicators, pivot_indicators
 from voltledger.operators.precedence import merge_feeds
@@ -48,9 +49,11 @@ def load_counts(raw: DataFrame) -> DataFrame:
 
 def conflicting_readings(cleaned: DataFrame) -> DataFrame:
     """Figures that one feed sent with different values, and whether the mean hides a negative."""
+    figure = ["feed", *PIVOT_KEY, "indicator"]
+    # Most figures are sent once, so aggregating before the shuffle would only fill the memory.
     return (
-        cleaned.where(is_placeable())
-        .groupBy("feed", *PIVOT_KEY, "indicator")
+        spread_by(cleaned.where(is_placeable()), figure)
+        .groupBy(*figure)
         .agg(
             F.count("*").alias("n_readings"),
             F.min("value").alias("min_value"),
