@@ -24,6 +24,7 @@ from voltledger.operators.identity import set_identity_history
 from voltledger.operators.lookup import Lookup
 from voltledger.operators.pivoting import standardize
 from voltledger.operators.precedence import merge_feeds, newest_of
+from voltledger.operators.rankings import longest_outages
 from voltledger.operators.restatements import selections_as_of
 from voltledger.operators.revisions import revision_history
 from voltledger.scratch import materialize
@@ -142,3 +143,8 @@ def test_more_readings_get_more_tasks_for_their_conflicts(spark, hundred_rows_pe
     conflicts = conflicting_readings(clean_readings(frame(spark, "raw_readings", rows)))
     assert rows_of(conflicts, "latest_value", "mean_value") == [(1, 0.5)] * (n_readings // 2)
     assert conflicts.rdd.getNumPartitions() == n_readings // 100
+
+
+def test_a_ranking_from_readings_sorts_them_in_splits(readings_in_splits):
+    worst = longest_outages(load.build_facts(readings_in_splits))
+    assert rows_of(worst, "rank_no", "mean_dec") == [(n, 400 - n) for n in range(1, 21)]
