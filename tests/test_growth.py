@@ -16,6 +16,7 @@ from tests.support import (
     rows_of,
     staged,
 )
+from voltledger.forecasting.forecasts import forecast_sets
 from voltledger.jobs import load, updates
 from voltledger.operators import runs
 from voltledger.operators.audits import conflicting_readings
@@ -148,3 +149,11 @@ def test_more_readings_get_more_tasks_for_their_conflicts(spark, hundred_rows_pe
 def test_a_ranking_from_readings_sorts_them_in_splits(readings_in_splits):
     worst = longest_outages(load.build_facts(readings_in_splits))
     assert rows_of(worst, "rank_no", "mean_dec") == [(n, 400 - n) for n in range(1, 21)]
+
+
+@pytest.mark.parametrize("n_sets", [20, 60])
+def test_more_sets_get_more_tasks_for_their_forecasts(spark, hundred_rows_per_task, n_sets):
+    rows = [row for n in range(n_sets) for row in history([1] * 20, set_id=str(n))]
+    forecasts = forecast_sets(frame(spark, "set_months", rows))
+    assert rows_of(forecasts, "n_months") == [(20,)] * (12 * n_sets)
+    assert forecasts.rdd.getNumPartitions() == len(rows) // 100
