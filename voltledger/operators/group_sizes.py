@@ -4,20 +4,16 @@ A window or an array is the cheapest way to work through a group, but it puts th
 task. So groups are counted first, and only those too large for a task take a costlier way.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.limits import MAX_GROUP_ROWS, ROWS_PER_TASK
+from voltledger.limits import MAX_GROUP_ROWS, tasks_for
 from voltledger.operators.lookup import Lookup
 
 Step = Callable[[DataFrame], DataFrame]
 
-# Fewer rows are not worth a task of their own, even on an idle core.
-_MIN_TASK_ROWS = 5_000
-
 
 def by_group_size(rows: DataFrame, group: Sequence[str], small: Step, large: Step) -> DataFrame:
     """Apply ``small`` to the groups that fit one task and ``large`` to the rest, as one table.
@@ -43,6 +39,4 @@ def spread_by(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     Spark sizes tasks by compressed bytes, which says little about the memory that rows take.
     ``rows`` is counted first, so it should be a scan or a checkpoint.
     """
-    spark, n_rows = rows.sparkSession, rows.count()
-    n_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_TASK_ROWS)
-    return rows.repartition(max(math.ceil(n_rows / ROWS_PER_TASK.of(spark)), n_cores, 1), *group)
+    return rows.repartition(tasks_for(rows.sparkSession, rows.count()), *group)

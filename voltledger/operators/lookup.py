@@ -44,6 +44,15 @@ class Lookup:
             return rows.join(self.entries.hint("merge"), list(on), how)
         return _salted_join(rows, self.entries, list(on), how)
 
+    def join_in_tasks(
+        self, rows: DataFrame, on: Sequence[str], how: str, n_tasks: int | None
+    ) -> DataFrame:
+        """:meth:`join_to` on even keys, sorting in ``n_tasks`` if the join needs a shuffle."""
+        if self.fits_broadcast or not n_tasks:
+            return self.join_to(rows, on, how, even_keys=True)
+        entries = self.entries.repartition(n_tasks, *on).hint("merge")
+        return rows.repartition(n_tasks, *on).join(entries, list(on), how)
+
 
 def join_lookup(
     rows: DataFrame,

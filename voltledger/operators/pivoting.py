@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from voltledger.limits import tasks_for
 from voltledger.operators.cleaning import is_placeable
-from voltledger.operators.lookup import join_lookup
+from voltledger.operators.lookup import Lookup
 from voltledger.operators.ordering import keep_last
 from voltledger.schema import FACT_COLUMNS, INDICATORS, PIVOT_KEY
 from voltledger.scratch import Keep, write_out
-from voltledger.session import small_splits
+from voltledger.session import small_tasks
 
 # The column name for each code. The code ``None`` stands for all the rest, kept in one map.
 Columns = Mapping[str | None, str]
@@ -105,10 +106,15 @@ def spread_indicators(gathered: DataFrame, columns: Columns) -> DataFrame:
 def gather_with_names(
     cleaned: DataFrame, order: Sequence[str], columns: Columns, keep: Keep = write_out
 ) -> tuple[DataFrame, DataFrame]:
-    """The placeable gathered rows and each set's latest name, from one pass over the readings."""
-    with small_splits(cleaned.sparkSession):
+    """The placeable gathered rows and each set's latest name, from one pass over the readings.
+
+    Spark finds the latest name by sorting, so both results are computed here, in small tasks.
+    """
+    with small_tasks(cleaned):
         cells = keep(gather_indicators(cleaned, columns, sighting=F.struct(*order, "set_name")))
-    names = cells.groupBy("set_id", "feed").agg(F.max("sighting")["set_name"].alias("set_name"))
+    latest = F.max("sighting")["set_name"].alias("set_name")
+    with small_tasks(cells):
+        names = keep(cells.groupBy("set_id", "feed").agg(latest))
     return cells.where(is_placeable()).drop("sighting"), names
 
 
@@ -134,10 +140,13 @@ def latest_names(cleaned: DataFrame, order: Sequence[str] = ("reading_id",)) ->
     return keep_last(sightings, ["feed", "set_id"], order, n_names=F.count("*"))
 
 
-def attach_names(wide: DataFrame, names: DataFrame) -> DataFrame:
-    """Give each wide row its feed's name for the set, and put the fact columns first."""
+def attach_names(wide: DataFrame, names: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """Give each wide row its feed's name for the set, and put the fact columns first.
+
+    Names that are too many to broadcast are joined in ``n_tasks``; by default Spark chooses.
+    """
     key = ["feed", "set_id"]
-    named = join_lookup(wide, names.select(*key, "set_name"), key, "left", even_keys=True)
+    named = Lookup(names.select(*key, "set_name")).join_in_tasks(wide, key, "left", n_tasks)
     others = [name for name in wide.columns if name not in FACT_COLUMNS]
     return named.fillna({"set_name": UNKNOWN_SET_NAME}).select(*FACT_COLUMNS, *others)
 
@@ -150,7 +159,8 @@ def standardize(
 ) -> DataFrame:
     """Pivot, fill and name cleaned readings. Feeds never affect each other."""
     gathered, names = gather_with_names(cleaned, order, columns)
-    return spread_indicators(attach_names(fill_indicators(gathered, fill), names), columns)
+    n_tasks = tasks_for(cleaned.sparkSession, gathered.count())
+    return spread_indicators(attach_names(fill_indicators(gathered, fill), names, n_tasks), columns)
 
 
 def profile_indicators(wide: DataFrame) -> DataFrame:
