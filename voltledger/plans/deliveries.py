@@ -52,7 +52,7 @@ def upsert_staged_months(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     table = work.loaded_table()
     updates.upsert_deliveries(table, work.read("staged_months"), work.findings)
-    return table.read().select(*FACT_COLUMNS, "staged_id")
+    return table.packed().read().select(*FACT_COLUMNS, "staged_id")
 
 
 def change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
