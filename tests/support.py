@@ -1,7 +1,10 @@
 """Builders of small inputs, and comparisons of results."""
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -125,6 +128,22 @@ def physical_plan(result: DataFrame, capsys: pytest.CaptureFixture) -> str:
     return capsys.readouterr().out
 
 
+@contextmanager
+def counted_rows(spark: SparkSession) -> Iterator[Counter]:
+    """After the block: how many rows its jobs have ``read`` from files, and ``shuffled``."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def _close(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-11)

@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import (
     arrow_table,
+    counted_rows,
     day,
     fact,
     frame,
@@ -23,6 +24,7 @@ from voltledger.operators.audits import conflicting_readings
 from voltledger.operators.cleaning import clean_readings
 from voltledger.operators.identity import set_identity_history
 from voltledger.operators.lookup import Lookup
+from voltledger.operators.percentiles import record_percentiles
 from voltledger.operators.pivoting import standardize
 from voltledger.operators.precedence import merge_feeds, newest_of
 from voltledger.operators.rankings import longest_outages
@@ -157,3 +159,26 @@ def test_more_sets_get_more_tasks_for_their_forecasts(spark, hundred_rows_per_ta
     forecasts = forecast_sets(frame(spark, "set_months", rows))
     assert rows_of(forecasts, "n_months") == [(20,)] * (12 * n_sets)
     assert forecasts.rdd.getNumPartitions() == len(rows) // 100
+
+
+def test_percentiles_beyond_a_broadcast_shuffle_only_the_rare_figures(spark):
+    values = [1.0, 2.0, 3.0] * 1000 + [float(n) for n in range(4, 104)]
+    facts = frame(spark, "set_months", [fact(str(n), dec=dec) for n, dec in enumerate(values)])
+    limit = {"spark.voltledger.maxBroadcastBytes": "2000"}
+    with session_settings(spark, limit), counted_rows(spark) as counts:
+        found = rows_of(record_percentiles(facts), "value", "pct_below")
+    values.sort()
+    assert found == [(value, 100.0 * values.index(value) / len(values)) for value in values]
+    assert counts["shuffled"] < len(values) / 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 900, 1, -1])
+def test_percentiles_of_odd_rows_do_not_depend_on_the_broadcast_limit(spark, broadcast_bytes):
+    values = [None, -1.0, -0.0, 0.0, 2.0, 2.0, 2.0, 3.0, float("inf"), float("nan")]
+    rows = [*[fact(None, dec=value) for value in values], fact(distributor=None)]
+    with session_settings(spark, {"spark.voltledger.maxBroadcastBytes": str(broadcast_bytes)}):
+        found = record_percentiles(frame(spark, "set_months", rows))
+        assert record_percentiles(frame(spark, "set_months", [])).isEmpty()
+    assert rows_of(found, "distributor", "indicator", "set_id", "pct_below") == [
+        ("ALFA", "DEC", None, share) for share in (10, 20, 20, 40, 40, 40, 70, 80, 90)
+    ]

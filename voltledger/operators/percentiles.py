@@ -38,7 +38,10 @@ def record_percentiles(facts: DataFrame) -> DataFrame:
     figures, key = _figures(facts, FACT_KEY), [*SERIES_KEY, "value"]
     shares = _shares_below(figures.groupBy(*key).agg(F.count("*").alias("n")), SERIES_KEY, "value")
     never_reported = (F.col("value") == 0) & (F.col("n") == F.col("group_total"))
-    placed = join_lookup(figures, shares.where(~never_reported).select(*key, "pct_below"), key)
+    # Unreported zeros keep their entry: they are many, and would be shuffled if they had none.
+    pct_below = F.when(~never_reported, F.col("pct_below"))
+    entries = shares.select(*key, "n", pct_below.alias("pct_below"))
+    placed = join_lookup(figures, entries, key, counts="n").where(F.isnotnull("pct_below"))
     return placed.select(*SERIES_KEY, *FACT_KEY[1:], "value", "pct_below")
 
 
